@@ -7,9 +7,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.clock import SNAPSHOT, Clock
-from visitloom.plans.profile.activity import first_visit_date, summarize_activity, with_latest_visit
+from visitloom.operators.joins import enrich
+from visitloom.operators.rows import with_values
+from visitloom.plans.profile.activity import first_visit_date, summarize_activity
 from visitloom.plans.profile.demographics import with_age_band, with_all_lookups
-from visitloom.plans.profile.staging import stage_bookings, stage_visits
+from visitloom.plans.profile.staging import latest_visits, stage_bookings, stage_visits
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import StoredTable, output_folder, publish_view
@@ -18,13 +20,16 @@ MART_TABLE = "patient_mart"
 
 
 def build_mart(tables: Warehouse, clock: Clock, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The mart's rows: one per profile row, and one for the visits without a record number.
+    """The mart's rows: one per profile row, and a bare total of the visits with no record number.
 
     Lookups that supply no column are joined all the same, so that rows repeat as in the profile.
     """
     visits = stage_visits(tables["appointment"], clock)
-    patients = with_latest_visit(summarize_activity(visits, clock), visits, clock)
-    return with_all_lookups(with_age_band(patients, rules), tables).select(
+    totals = summarize_activity(visits, clock).selectExpr(
+        "mrn", "total_visits", "nvl2(mrn, first_visit, null) first_visit"
+    )
+    ages = with_age_band(latest_visits(with_values(visits, "mrn")), rules)
+    return with_all_lookups(enrich(totals, ages, "mrn"), tables).select(
         "mrn", "pat_id", "age_bucket", "age_bucket_order", "total_visits", first_visit_date()
     )
 

@@ -23,9 +23,10 @@ from visitloom.storage import publish_view
 TIE_BREAKERS = [c for c in ENCOUNTER if c not in ("mrn", "appt_status", "appt_date", "csn")]
 
 
-def newest_first() -> list[Column]:
+def newest_first(visits: DataFrame) -> list[Column]:
     """The order of a patient's visits. It is total, so results never depend on partitioning."""
-    return [F.desc("appt_date"), F.desc_nulls_last("csn"), *ascending(TIE_BREAKERS)]
+    ties = [column for column in TIE_BREAKERS if column in visits.columns]
+    return [F.desc("appt_date"), F.desc_nulls_last("csn"), *ascending(ties)]
 
 
 def earliest_first() -> list[Column]:
@@ -57,7 +58,7 @@ def read_visits(spark: SparkSession, source: Source, clock: Clock, *required: st
 
 def latest_visits(visits: DataFrame) -> DataFrame:
     """Each patient's whole latest visit; its nulls are not filled from earlier ones."""
-    return first_per_key(visits, ["mrn"], newest_first())
+    return first_per_key(visits, ["mrn"], newest_first(visits))
 
 
 def number_visits(visits: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def number_visits(visits: DataFrame) -> DataFrame:
         -hour_number("appt_date"),
         F.struct(reversed_time("appt_date"), encounter_block),
     )
-    return sequences.number(visits.select(*ENCOUNTER), newest_first(), "rn")
+    return sequences.number(visits, newest_first(visits), "rn")
 
 
 def number_bookings(bookings: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def completed_visits(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, view: str = "completed_visits"
 ) -> DataFrame:
     """Publish the visits of the lookback as a staging view, numbered newest first per patient."""
-    numbered = number_visits(read_visits(spark, source, clock))
+    numbered = number_visits(read_visits(spark, source, clock).select(*ENCOUNTER))
     return publish_view(numbered.withColumnRenamed("csn", "pat_enc_csn_id"), view)
 
 
