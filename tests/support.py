@@ -1,19 +1,26 @@
 """Building small warehouses and comparing results."""
 
-import importlib
+import importlib.util
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from visitloom.sources.schemas import SCHEMAS
+from visitloom.storage.files import SharedPath
 
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
+    "long": pa.int64(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -24,6 +31,14 @@ def at(text):
     return datetime.fromisoformat(text)
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples, with a schema such as ``'k string, v long'``."""
+    fields = [field.split() for field in schema.split(",")]
+    columns = zip(fields, zip(*rows), strict=True)
+    arrays = {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in columns}
+    return spark.createDataFrame(pa.table(arrays))
+
+
 def to_arrow(table, rows):
     """Rows given as dicts, in a source's schema. Omitted columns are null; times may be text."""
 
@@ -117,6 +132,35 @@ def assert_matches_sql(frame, folder, statement):
     assert_same_rows(rows_of(frame), expected)
 
 
+@contextmanager
+def stopping_at_commit(number, after=False):
+    """Expect the job inside to be stopped just before, or just after, its n-th table commit."""
+    commit, counter = SharedPath.create_text, itertools.count(1)
+
+    def commit_or_stop(path, text):
+        stops = next(counter) == number
+        if after or not stops:
+            commit(path, text)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(SharedPath, "create_text", commit_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def solve_page_rank(nodes, weights, damping=0.85):
+    """Exact scores, from a dict of weights by (source, destination)."""
+    index = {node: position for position, node in enumerate(nodes)}
+    moves = np.zeros((len(index), len(index)))
+    for (src, dst), weight in weights.items():
+        moves[index[src], index[dst]] = weight
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    jumps = np.full(len(index), (1 - damping) / len(index))
+    return dict(zip(index, np.linalg.solve(np.eye(len(index)) - damping * moves.T, jumps)))
+
+
 def edit_distance(a, b):
     previous = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):

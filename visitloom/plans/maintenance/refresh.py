@@ -76,9 +76,12 @@ class RefreshedTable:
         entries = stack(feed.select("feed", "change_id") for feed in pending.values())
         if stored_clock == clock and also is None and entries.isEmpty():
             return
+        # Every row that an appointment has ever had: any of them may be in the stored result.
+        versions = stack([tables["appointment"], tables["appointment_change"]])
         causes = [
-            *_touched_by_changes(tables, pending),
-            *self._touched_by_clock(tables["appointment"], stored_clock, clock),
+            versions.join(pending["appointment"].select("csn").distinct(), "csn", "left_semi"),
+            pending["dim_patient"].selectExpr("patient_mrn mrn"),
+            *self._touched_by_clock(versions, stored_clock, clock),
             *([] if also is None else [also]),
         ]
         affected = materialize(stack(cause.select("mrn") for cause in causes).distinct())
@@ -111,15 +114,6 @@ def _between(time: str, one: Column, other: Column) -> Column:
     return within(time, F.least(one, other), F.greatest(one, other))
 
 
-def _touched_by_changes(tables: Warehouse, pending: dict[str, DataFrame]) -> list[DataFrame]:
-    """Everyone whom a changed encounter has ever belonged to, and every changed patient."""
-    owners = stack(tables[t].select("csn", "mrn") for t in ("appointment", "appointment_change"))
-    return [
-        owners.join(pending["appointment"].select("csn").distinct(), "csn", "left_semi"),
-        pending["dim_patient"].selectExpr("patient_mrn mrn"),
-    ]
-
-
 def _current_sources_of(patients: DataFrame, tables: Warehouse) -> Warehouse:
     """The sources with all changes applied, narrowed to some patients before any shuffle."""
     wanted = KeyFilter(patients, "mrn")

@@ -82,7 +82,7 @@ _NUMBERS = _CONVERTIBLE["double"] | {"bigint", "double"}
 
 
 class SchemaError(ValueError):
-    """A source lacks a declared column, or holds it in a type that cannot stand in for it."""
+    """A source or one of its declared columns is missing, or a column has the wrong type."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

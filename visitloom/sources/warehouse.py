@@ -7,7 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.sources.schemas import conform
+from visitloom.sources.schemas import SchemaError, conform
 from visitloom.storage.files import SharedPath
 
 CATALOG_PREFIX = "table:"
@@ -78,7 +78,7 @@ class Warehouse:
             location = self._locations[table]
             return location if isinstance(location, DataFrame) else str(location)
         if self._folder is None:
-            raise KeyError(f"no location is given for the table {table}")
+            raise SchemaError(f"{table} is missing: no location is given for it")
         return f"{self._folder}/{table}.parquet"
 
     def _open(self, table: str) -> DataFrame:
