@@ -42,6 +42,12 @@ def test_a_stopped_mart_build_leaves_the_old_mart_and_a_rerun_replaces_it(spark,
     assert spark.table("prod_staged_visits").count() > spark.table("prod_staged_bookings").count() > 0
 
 
+def test_the_marts_name_in_the_catalog_follows_each_build(spark, messy, empty, tmp_path):
+    for source in (messy, empty):
+        mart = profile.profile_mart_build(spark, source, target=tmp_path, catalog_name="default.mart")
+        assert_same_rows(rows_of(spark.newSession().sql("select * from mart")), rows_of(mart))
+
+
 def test_the_gate_promotes_a_clean_mart_and_keeps_it_when_the_next_fails(spark, messy, tmp_path):
     rows = [visit("A", 1, "2024-01-01", fin_class_name="Medicare")]
     clean = write_warehouse(tmp_path / "clean", appointment=rows)

@@ -14,7 +14,12 @@ from visitloom.operators.communities import find_communities
 from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.graphs import connected_components, follow_pointers, page_rank
 from visitloom.operators.joins import KeyFilter, tiled_join
-from visitloom.operators.sequences import CROWDED_ROWS_SETTING, Sequences
+from visitloom.operators.sequences import (
+    CROWDED_ROWS_SETTING,
+    crowded_keys,
+    number_rows,
+    per_sequence,
+)
 from visitloom.operators.sets import similar_sets
 
 
@@ -35,26 +40,28 @@ def test_sliced_sequences_equal_plain_windows(spark, dice, configure, levels):
             for t in range(400)
         ],
     )
-    slices = [F.expr("t div 50"), F.expr("t div 10")][:levels]
-    sequences = Sequences.of(rows, ["k", "sub"], *slices)
-    assert {row.k for row in rows.where(sequences.crowded).collect()} == {"hot", None}
+    assert {row.k for row in rows.where(crowded_keys(rows, "k")).collect()} == {"hot", None}
+
+    def compute(part, sequences):
+        part = sequences.previous(part, ["t"], F.col("v"), "previous")
+        part = sequences.following(part, ["t"], F.col("v"), "following")
+        return sequences.running_total(part, ["t"], F.col("t"), "total")
 
     in_order = Window.partitionBy("k", "sub").orderBy("t")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = in_order.rowsBetween(1, Window.unboundedFollowing)
-    for operator, value, expected in [
-        (sequences.previous, F.col("v"), F.last("v", True).over(earlier)),
-        (sequences.following, F.col("v"), F.first("v", True).over(later)),
-        (sequences.running_total, F.col("t"), F.sum("t").over(in_order)),
-    ]:
-        actual = operator(rows, ["t"], value, "result")
-        assert_same_rows(rows_of(actual), rows_of(rows.withColumn("result", expected)))
+    expected = rows.select(
+        "*",
+        F.last("v", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first("v", True).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
+        F.sum("t").over(in_order),
+    )
+    slices = [F.expr("t div 50"), F.expr("t div 10")][:levels]
+    assert_same_rows(rows_of(per_sequence(rows, ["k", "sub"], slices, compute)), rows_of(expected))
 
 
 def test_a_flood_of_copies_is_numbered_without_gaps_and_in_many_tasks(spark, configure):
     configure(CROWDED_ROWS_SETTING, "20")
     rows = frame(spark, "k string, t long", [("hot", 5)] * 500 + [("hot", 1), ("hot", 9), ("a", 1)])
-    numbered = Sequences.of(rows, ["k"], F.col("t")).number(rows, ["t"], "n")
+    numbered = number_rows(rows, "k", ["t"], [F.col("t")], "n")
     found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     expected = [("a", 1, 1), ("hot", 1, 1), ("hot", 9, 502), *(("hot", 5, n) for n in range(2, 502))]
     assert_same_rows([row[:3] for row in found], expected)

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, sql_rows
+from visitloom import Clock
 from visitloom.plans import prediction
 from visitloom.plans.profile.sql import SPECIALTY_COUNTS
 from visitloom.plans.sql import NOW, PATIENTS, TWO_YEARS_AGO, YEAR_AGO
@@ -89,6 +91,23 @@ def test_later_rows_influence_no_prediction(spark, sample, job, cutoff, outcome)
     assert_same_rows(rows_of(blind), rows_of(job(spark, sample).drop(outcome)))
 
 
+def test_current_churn_risks_are_those_that_are_tested_a_year_later(spark, messy):
+    back_then = prediction.current_churn_risk(spark, messy, Clock(at("2023-02-28 12:00")))
+    tested = prediction.churn_risk_model(spark, messy).drop("lapsed")
+    assert_same_rows(rows_of(back_then), rows_of(tested))
+
+
+def test_upcoming_no_show_risks_foretell_what_became_of_the_bookings(spark, largest):
+    was_ahead = "appt_date >= timestamp_ntz '2023-09-01' and appt_status in ('Completed', 'No Show')"
+    back_then = read_table(spark, largest, "appointment").withColumn(
+        "appt_status", F.expr(f"if({was_ahead}, 'Scheduled', appt_status)")
+    )
+    scored = prediction.upcoming_no_show_risk(spark, {"appointment": back_then}, Clock(at("2023-09-01")))
+    risks = {row[:3]: row.risk for row in scored.collect()}
+    cases = sql_rows(largest, NO_SHOW_CASES)
+    assert area_under_roc([case[3] for case in cases], [risks[case[:3]] for case in cases]) > 0.63
+
+
 def test_outcomes_of_the_same_or_a_later_day_influence_no_no_show_risk(spark, sample):
     appointment = read_table(spark, sample, "appointment")
     is_hidden = "appt_date >= timestamp_ntz '2023-11-07'"

@@ -15,8 +15,8 @@ from tests.support import (
     visit,
     write_warehouse,
 )
-from visitloom import streaming
-from visitloom.storage import KeyedTable
+from visitloom import FEED_END, streaming
+from visitloom.storage import KeyedTable, SettingsChanged
 from visitloom.streaming.runner import Pace
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -86,3 +86,9 @@ def test_changes_without_a_key_are_set_aside_once_each(spark, messy, tmp_path):
     quarantine = KeyedTable(spark, tmp_path / "live_dim_patient_quarantine", ["change_id"]).read()
     expected = "select distinct * from dim_patient_change where patient_mrn is null"
     assert_matches_sql(quarantine, messy, expected)
+
+
+def test_a_stream_is_not_continued_under_another_clock(spark, messy, tmp_path):
+    streaming.stream_visit_totals(spark, messy, target=tmp_path)
+    with pytest.raises(SettingsChanged, match="2024-02-29"):
+        streaming.stream_visit_totals(spark, messy, FEED_END, target=tmp_path)

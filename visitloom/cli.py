@@ -20,6 +20,7 @@ from visitloom.session import create_session
 from visitloom.sources import SchemaError, Warehouse
 from visitloom.sources.schemas import SCHEMAS
 from visitloom.sources.spelling import in_any_case
+from visitloom.storage import SettingsChanged
 from visitloom.streaming.runner import Pace
 
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         tables = in_any_case(tables, parameters.get("rules", STANDARD_RULES))
     try:
         result = job(spark, tables, **parameters)
-    except SchemaError as error:
+    except (SchemaError, SettingsChanged) as error:
         raise SystemExit(f"visitloom: {error}") from error
     if options.output:
         result.write.save(options.output, format=options.format, header=True)

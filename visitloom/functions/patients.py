@@ -27,9 +27,9 @@ def has_status(*statuses: str) -> Column:
     return F.col("appt_status").isin(*statuses)
 
 
-def payer_group(rules: Rules = STANDARD_RULES, default: str | None = UNKNOWN) -> Column:
+def payer_group(rules: Rules = STANDARD_RULES) -> Column:
     """The payer group of a visit's financial class."""
-    return recode(F.col("fin_class_name"), rules.payer_groups, default)
+    return recode(F.col("fin_class_name"), rules.payer_groups, UNKNOWN)
 
 
 def is_trainee(rules: Rules = STANDARD_RULES) -> Column:

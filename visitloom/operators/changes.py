@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.dates import hour_number
 from visitloom.operators.rows import ascending, first_per_key, stack, with_values
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.sequences import Sequences, per_sequence
 
 
 def leaves_a_row() -> Column:
@@ -42,30 +42,24 @@ def version_history(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     ``version_no``, ``valid_from``, ``valid_to`` and ``is_current`` to the table's columns.
     """
     values = [column for column in table.columns if column != key]
-
-    def state(present: Column) -> Column:
-        fields = (F.when(present, F.col(column)).alias(column) for column in values)
-        return F.struct(present.alias("_present"), *fields).alias("state")
-
-    initial = first_per_key(with_values(table, key), [key], ascending(values))
-    changes = first_per_key(with_values(feed, key), [key, "changed_at"], [F.desc("change_id")])
-    states = stack(
-        [
-            changes.select(key, state(leaves_a_row()), F.col("changed_at").alias("valid_from")),
-            initial.select(key, state(F.lit(True))),
-        ]
-    )
-
-    order = ["valid_from"]
-    timelines = Sequences.of(feed, [key], hour_number("valid_from"))
-    states = timelines.previous(states, order, F.col("state"), "before")
-    states = states.where("not state <=> before").drop("before")
-    states = timelines.following(states, order, F.col("valid_from"), "valid_to")
-    versions = timelines.running_total(states.where("state._present"), order, F.lit(1), "number")
-    return versions.selectExpr(
-        *(column if column == key else f"state.{column}" for column in table.columns),
-        "int(number) version_no",
-        "valid_from",
-        "valid_to",
-        "valid_to is null is_current",
-    )
+    order = ["changed_at"]
+
+    def versions(entries: DataFrame, timelines: Sequences) -> DataFrame:
+        # The table's rows have no time of change, so they compete with each other and come first.
+        states = first_per_key(entries, [key, *order], [F.desc("change_id"), *ascending(values)])
+        state = F.when(F.isnull("change_kind") | leaves_a_row(), F.struct(*values))
+        states = states.select(key, *order, state.alias("state"))
+        states = timelines.previous(states, order, F.struct("state"), "before")
+        states = states.where("not state <=> before.state").drop("before")
+        states = timelines.running_total(states, order, F.expr("nvl2(state, 1, 0)"), "number")
+        states = timelines.following(states, order, F.col("changed_at"), "valid_to")
+        return with_values(states, "state").selectExpr(
+            *(column if column == key else f"state.{column}" for column in table.columns),
+            "int(number) version_no",
+            "changed_at valid_from",
+            "valid_to",
+            "valid_to is null is_current",
+        )
+
+    entries = with_values(stack([feed, table]), key)
+    return per_sequence(entries, [key], [hour_number("changed_at")], versions)

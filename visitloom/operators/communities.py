@@ -1,9 +1,10 @@
 """Communities in a weighted graph, by a parallel form of the Louvain method.
 
 Nodes move to the neighbouring community that raises modularity most. Communities then become the
-nodes of a smaller graph, and the same is done there (Blondel et al., 2008). Only half the nodes
-move at a time, which keeps neighbours from swapping places forever. The halves are drawn by hash
-and the weights are integers, so the result does not depend on how the rows are partitioned.
+nodes of a smaller graph, and the same is done there (Blondel et al., 2008). All nodes decide at
+once, so neighbours could swap places forever. To prevent that, a move to a larger community is
+always made, but one to a smaller community only in every other pass, and never by a node on its
+own. Turns are drawn by hash and weights are integers, so partitioning does not affect the result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from visitloom.storage import materialize
 
 # A level is settled when no more than this share of its nodes would rather be elsewhere.
 _RESTLESS_SHARE = 0.05
-_MOST_PASSES_PER_LEVEL = 6
+_MOST_PASSES_PER_LEVEL = 3
 
 # Another level is worth trying only if the last one left at most this share of its nodes.
 _WORTHWHILE_SHRINKAGE = 0.5
@@ -67,13 +68,14 @@ def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _settle(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
     for number in range(_MOST_PASSES_PER_LEVEL):
-        has_turn = f"xxhash64(node, {number // 2}) & 1 = {number % 2}"
+        has_turn = f"xxhash64(node) & 1 = {number % 2} and own_volume > degree"
+        is_upward = "(best.volume, best.community) > (own_volume, own)"
         members = materialize(
             _best_communities(arcs, members, crowding).selectExpr(
                 "node",
-                f"if({has_turn}, best, own) community",
+                f"if({is_upward} or {has_turn}, best.community, own) community",
                 "degree",
-                "best != own restless",
+                "best.community != own restless",
             )
         )
         if members.selectExpr("avg(int(restless))").first()[0] <= _RESTLESS_SHARE:
@@ -89,10 +91,13 @@ def _best_communities(arcs: DataFrame, members: DataFrame, crowding: float) -> D
         .agg(F.expr("sum(if(node = other, 0, weight)) tie"))
     )
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    chance_tie = f"{crowding}d * degree * (volume - if(community = own, degree, 0))"
+    gain = f"tie - {crowding}d * degree * (volume - if(community = own, degree, 0))"
     return (
         ties.join(volumes, "community")
         .join(members.selectExpr("node", "community own", "degree"), "node")
         .groupBy("node", "own", "degree")
-        .agg(F.expr(f"max(struct(tie - {chance_tie}, community = own, community)).community best"))
+        .agg(
+            F.expr(f"max(struct({gain} as gain, community = own as stays, volume, community)) best"),
+            F.expr("max(if(community = own, volume, null)) own_volume"),
+        )
     )

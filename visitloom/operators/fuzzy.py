@@ -18,21 +18,25 @@ from visitloom.storage import materialize
 # Each cut can multiply a text's buckets. What is still crowded after so many is compared in tiles.
 _MOST_CUTS = 4
 
+# One bit per letter, set if it occurs an odd number of times. An edit flips at most two, so most
+# pairs in a bucket can be ruled out without working out their distance.
+_LETTER_PARITIES = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))"
+
 
 def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> DataFrame:
     """Every pair of different texts in one block that are at most ``max_edits`` edits apart.
 
-    ``texts`` has distinct rows of non-null ``block`` and ``text``, and is read several times. The
-    result has ``block``, ``text_a``, ``text_b`` and ``distance``, once for each pair. An edit
-    inserts, deletes or replaces one code point.
+    ``texts`` has distinct rows of non-null ``block`` and ``text``. The result has ``block``,
+    ``text_a``, ``text_b`` and ``distance``, once for each pair. An edit inserts, deletes or replaces
+    one code point.
     """
     # A text waits under its own length, and probes for texts of that length or slightly more.
-    probing = texts.selectExpr(
-        "block", "text", "text rest", f"explode(sequence(0, {max_edits})) shorter_by"
-    ).withColumn("bucket", F.expr("xxhash64(block, length(text) + shorter_by)"))
-    waiting = texts.selectExpr(
-        "block", "text", "text rest", "0 shorter_by", "xxhash64(block, length(text)) bucket"
-    )
+    texts = materialize(texts.withColumn("letters", F.expr(_LETTER_PARITIES)))
+    whole = texts.withColumn("rest", F.col("text"))
+    bucket = F.expr("xxhash64(block, length(text) + shorter_by)")
+    waiting = whole.withColumn("shorter_by", F.lit(0)).withColumn("bucket", bucket)
+    probing = whole.withColumn("shorter_by", F.expr(f"explode(sequence(0, {max_edits}))"))
+    probing = probing.withColumn("bucket", bucket)
 
     candidates = []
     for _ in range(_MOST_CUTS):
@@ -51,6 +55,7 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
 
     return (
         stack(candidates)
+        .where(f"bit_count(letters_a ^ letters_b) <= {2 * max_edits}")
         .where("block_a = block_b and (length(text_a) < length(text_b) or text_a < text_b)")
         .selectExpr(
             "block_a block", "text_a", "text_b", f"levenshtein(text_a, text_b, {max_edits}) distance"
@@ -61,7 +66,7 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.selectExpr("bucket", f"block block_{side}", f"text text_{side}")
+    return rows.selectExpr("bucket", *(f"{c} {c}_{side}" for c in ("block", "text", "letters")))
 
 
 def _cut(rows: DataFrame, max_edits: int, shifted: bool = False) -> DataFrame:
@@ -90,6 +95,7 @@ def _cut(rows: DataFrame, max_edits: int, shifted: bool = False) -> DataFrame:
             "xxhash64(bucket, part, substring(rest, start + 1, stop - start)) bucket",
             "block",
             "text",
+            "letters",
             "concat(substring(rest, 1, start), substring(rest, stop + 1)) rest",
             "shorter_by",
         )

@@ -101,9 +101,10 @@ def page_rank(
 
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
+        # With this hint the arcs are shuffled once per pass and never sorted; only scores move.
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = (
-                arcs.join(scores.selectExpr("node src", "score"), "src")
+                arcs.join(scores.selectExpr("node src", "score").hint("shuffle_hash"), "src")
                 .groupBy(F.expr("dst node"))
                 .agg(
                     F.expr(f"1 + {damping}d * sum(score * share) score"),

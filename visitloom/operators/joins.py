@@ -72,9 +72,16 @@ class KeyFilter:
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose key may be in the set."""
+        return self._join(rows, column, "left_semi")
+
+    def rest(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that ``narrow`` leaves out, whose key is certainly not in the set."""
+        return self._join(rows, column, "left_anti")
+
+    def _join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
         word, bit = self._position(column)
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return rows.join(F.broadcast(self._words), is_set, "left_semi")
+        return rows.join(F.broadcast(self._words), is_set, how)
 
     @staticmethod
     def _position(column: str) -> tuple[Column, Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.labels import first_match
 from visitloom.storage import materialize
 
-_HASHED_FEATURES = 1 << 13
+_HASH_SLOTS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,17 @@ class Features:
     @property
     def columns(self) -> dict[str, Column]:
         """The expressions, under names that do not clash with those of the cases."""
-        expressions = {name: f"double({value})" for name, value in self.numbers.items()}
-        for name, value in self.categories.items():
-            expressions[name] = f"nvl('=' || string({value}), 'null')"
+        expressions = {**self.numbers, **self.categories}
         return {f"_feature_{name}": F.expr(value) for name, value in expressions.items()}
 
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features`` to rows that have the ``columns``."""
+        typed = {name: f"double(_feature_{name})" for name in self.numbers}
+        typed |= {name: f"nvl('=' || string(_feature_{name}), 'null')" for name in self.categories}
+        inputs = {f"_feature_{name}": F.expr(value) for name, value in typed.items()}
+        hasher = FeatureHasher(inputCols=[*inputs], outputCol="features", numFeatures=_HASH_SLOTS)
+        return hasher.transform(rows.withColumns(inputs))
+
 
 @dataclass(frozen=True)
 class ProbabilityModel:
@@ -45,8 +51,8 @@ class ProbabilityModel:
         """Add each case's probability, rounded to hide the noise of summing in varying order."""
         if self.regression is None:
             return cases.withColumn(name, F.lit(self.base_rate))
-        columns = self.features.columns
-        predicted = self.regression.transform(_vectorize(cases.withColumns(columns), list(columns)))
+        described = self.features.vectorize(cases.withColumns(self.features.columns))
+        predicted = self.regression.transform(described)
         probability = F.round(vector_to_array(F.col("probability"))[1], 9)
         return predicted.select(*cases.columns, probability.alias(name))
 
@@ -68,12 +74,7 @@ def fit_probability(cases: DataFrame, outcome: str, features: Features) -> Proba
     learner = LogisticRegression(
         weightCol="count", regParam=1 / total, standardization=False, maxIter=100, tol=1e-5
     )
-    return ProbabilityModel(features, base_rate, learner.fit(_vectorize(kinds, list(columns))))
-
-
-def _vectorize(rows: DataFrame, columns: list[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+    return ProbabilityModel(features, base_rate, learner.fit(features.vectorize(kinds)))
 
 
 @dataclass(frozen=True)
@@ -89,14 +90,20 @@ class Clustering:
         options = ", ".join(f"struct({self._distance(n)} as d, {n} as n)" for n in self.means)
         return F.expr(f"array_min(array({options})).n")
 
-    def squared_distance(self, cluster: Column) -> Column:
-        """The squared distance from a point to the mean of the given cluster."""
-        cases = ((cluster == number, F.expr(self._distance(number))) for number in self.means)
-        return first_match(cases).cast("double")
+    def assign(self, points: DataFrame, name: str) -> DataFrame:
+        """Add each point's cluster, and its ``squared_distance`` from the mean of that cluster."""
+        cases = ((F.col(name) == number, F.expr(self._distance(number))) for number in self.means)
+        assigned = _never_null(points, self.axes).withColumn(name, self.assignment)
+        return assigned.withColumn("squared_distance", first_match(cases).cast("double"))
 
     def _distance(self, cluster: int) -> str:
-        gaps = (f"(`{axis}` - {mean!r}d)" for axis, mean in zip(self.axes, self.means[cluster]))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        coordinates = zip(self.axes, self.means[cluster], strict=True)
+        return " + ".join(f"pow(`{axis}` - {mean!r}d, 2)" for axis, mean in coordinates)
+
+
+def _never_null(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    # With a null check in every term, the generated code would be too long for the JVM to compile.
+    return points.fillna(0.0, list(axes))
 
 
 def k_means(
@@ -108,7 +115,7 @@ def k_means(
     MLlib's, it starts from a given assignment, so it is repeatable and never ends worse than that.
     Equal points are handled once, and only the means are fetched.
     """
-    weighted = materialize(points.groupBy(*axes).count())
+    weighted = _never_null(materialize(points.groupBy(*axes).count()), axes)
     means = [F.expr(f"sum(`{axis}` * count) / sum(count)") for axis in axes]
 
     def regroup(assignment: Column, previous: Column) -> tuple[Clustering, bool]:

@@ -46,6 +46,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def fullest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the row with the fewest nulls of each non-null key, and of those the least."""
+    nulls = F.expr(" + ".join(f"int(`{column}` is null)" for column in rows.columns))
+    return first_per_key(with_values(rows, key), [key], [nulls, *ascending(rows.columns)])
+
+
 def fill_calendar(
     counts: DataFrame, keys: Sequence[str], period: str, calendar: Column
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Row numbers, running totals and neighbours within a key, without giving one task a whole key.
 
-A plain window sorts all rows of a key in one task, and a shared record number can hold a large
-part of a table. Here the rows of such *crowded* keys are cut into consecutive slices, for example
-by the hour. Each slice gets its own window, and what it needs from the slices before it comes from
-a summary with one row per slice. Other keys stay whole, and if no key is crowded the plan is a
-plain window. The result is the same whichever keys are taken for crowded.
+A plain window sorts all rows of a key in one task, and a shared record number can hold a large part
+of a table. So the rows of such *crowded* keys take a path of their own, on which they are cut into
+consecutive slices, for example by the hour. Each slice gets its own window, and what it needs from
+the slices before it comes from a summary with one row per slice. All other keys take plain windows
+after a single shuffle. The result is the same whichever keys are taken for crowded.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitloom.operators.joins import join_groups
 from visitloom.operators.rows import spread
 
 CROWDED_ROWS_SETTING = "spark.visitloom.crowdedKeyRows"
@@ -29,7 +30,7 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class _Fold:
-    """How values accumulate along a sequence."""
+    """How values accumulate: along a window, over a whole slice, and from both together."""
 
     running: Callable[[str], Column]
     of_slice: Callable[[str, Order], Column]
@@ -61,23 +62,16 @@ _FOLLOWING = _Fold(
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key, seen as an ordered sequence. Null is a key like any other.
+    """Operations on the rows of each key in order. Null is a key like any other.
 
     Attributes:
         keys: The columns that identify a sequence.
-        slices: Expressions that cut a sequence, from coarse to fine. Sorting by them, ascending
-            with nulls first, must agree with every order that is passed to the methods.
-        crowded: True for the rows of the keys to cut, or None if there are none.
+        slices: Expressions that cut a sequence, from coarse to fine; with none it stays whole.
+            Sorting by them, ascending with nulls first, must agree with every order that is used.
     """
 
     keys: Sequence[str]
-    slices: Sequence[Column]
-    crowded: Column | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], *slices: Column) -> Sequences:
-        """Prepare for rows like these. Runs one small job to find the crowded first keys."""
-        return cls(keys, slices, _find_crowded(rows, keys[0]))
+    slices: Sequence[Column] = ()
 
     def previous(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         """Add the nearest non-null value before each row. ``order`` is ascending and unique."""
@@ -88,60 +82,96 @@ class Sequences:
         return self._accumulate(rows.withColumn(name, value), order, name, _FOLLOWING)
 
     def running_total(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-        """Add the sum of a non-null value up to and including each row."""
+        """Add the sum of a non-null value up to and including each row. ``order`` is unique."""
         before = self._accumulate(rows.withColumn(name, value), order, name, _SUM)
         return before.withColumn(name, F.zeroifnull(name) + value)
 
-    def number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Number the rows of each key 1, 2, 3, ... Copies of a row take consecutive numbers.
-
-        No slice can part exact copies, so those of a crowded key are folded into one weighted row
-        and unfolded again once their numbers are known.
-        """
-        position = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
-        if self.crowded is None:
-            return rows.withColumn(name, position)
-        folded = rows.where(self.crowded).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        placed = self.running_total(folded, order, F.col("_copies"), "_last")
-        return rows.where(~self.crowded).withColumn(name, position).unionByName(_unfold(placed, name))
-
     def _accumulate(self, rows: DataFrame, order: Order, name: str, fold: _Fold) -> DataFrame:
         """Replace the column ``name`` by its fold over the rows that come before in the key."""
-        if self.crowded is None or not self.slices:
-            return _fold_within(rows, self.keys, order, name, fold)
-
-        cuts = {f"_cut_{n}": F.when(self.crowded, cut) for n, cut in enumerate(self.slices)}
-        # As a struct, keys with nulls are equal, and the join below reuses the window's shuffle.
-        # The hash in front of it gives the sort a cheap first comparison.
-        identity = F.struct(*self.keys, *(cut.alias(label) for label, cut in cuts.items()))
-        sliced = rows.withColumns({"_slice_hash": F.xxhash64(identity), "_slice": identity})
-        slice_keys = ["_slice_hash", "_slice"]
-
-        summary = (
-            sliced.where(self.crowded)
-            .groupBy(*(F.col("_slice")[field].alias(field) for field in [*self.keys, *cuts]))
-            .agg(fold.of_slice(name, order).alias(name))
-        )
-        coarser = Sequences(self.keys, [F.col(label) for label in cuts][:-1], F.lit(True))
-        carried = coarser._accumulate(summary, list(cuts), name, fold).select(
-            F.xxhash64(F.struct(*self.keys, *cuts)).alias("_slice_hash"),
-            F.struct(*self.keys, *cuts).alias("_slice"),
-            F.col(name).alias("_carried"),
-        )
+        if not self.slices:
+            direction = [F.desc(column) for column in order] if fold.backwards else order
+            in_order = Window.partitionBy(*self.keys).orderBy(*direction)
+            before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            return rows.withColumn(name, fold.running(name).over(before))
+
+        cuts = {f"_cut_{level}": cut for level, cut in enumerate(self.slices)}
+        sliced = rows.withColumns(cuts)
+        summary = sliced.groupBy(*self.keys, *cuts).agg(fold.of_slice(name, order).alias(name))
+        coarser = Sequences(self.keys, [F.col(label) for label in cuts][:-1])
+        carried = coarser._accumulate(summary, list(cuts), name, fold)
+
+        # As a struct, keys with nulls are equal, and the join reuses the window's shuffle. The hash
+        # in front of it gives the sort a cheap first comparison.
+        identity = F.struct(*self.keys, *cuts)
+        slice_keys = {"_slice_hash": F.xxhash64(identity), "_slice": identity}
+        carried = carried.withColumns(slice_keys).select(*slice_keys, F.col(name).alias("_carried"))
         return (
-            _fold_within(sliced, slice_keys, order, name, fold)
-            .join(carried, slice_keys, "left")
+            Sequences(list(slice_keys))
+            ._accumulate(sliced.withColumns(slice_keys), order, name, fold)
+            .join(carried, list(slice_keys), "left")
             .withColumn(name, fold.combine(name, "_carried"))
-            .drop(*slice_keys, "_carried")
+            .select(*rows.columns)
         )
 
 
-def _fold_within(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, fold: _Fold
+def per_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slices: Sequence[Column],
+    compute: Callable[[DataFrame, Sequences], DataFrame],
 ) -> DataFrame:
-    direction = [F.desc(column) for column in order] if fold.backwards else order
-    before = Window.partitionBy(*keys).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn(name, fold.running(name).over(before))
+    """Apply ``compute`` to the ordinary keys as they are and to the crowded ones in slices.
+
+    ``compute`` gets all rows of some keys and the operations that suit them. It must treat each key
+    on its own. ``slices`` are read from the rows that it passes to those operations.
+    """
+    crowded = crowded_keys(rows, keys[0])
+    ordinary = rows if crowded is None else rows.where(~crowded)
+    result = compute(ordinary.repartition(*keys), Sequences(keys))
+    if crowded is None:
+        return result
+    return result.unionByName(compute(rows.where(crowded), Sequences(keys, slices)))
+
+
+def per_day(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    annotate: Callable[[DataFrame], DataFrame],
+    summed: Sequence[str] = (),
+) -> list[DataFrame]:
+    """Add ``day``, the number of a time's date, and window columns that are constant within it.
+
+    ``annotate`` must give the same values whether it sees the rows themselves or one row per day
+    with the totals of the ``summed`` columns. For crowded keys it sees those totals, of which there
+    are no more than the calendar has days. Returns the ordinary and the crowded rows apart, so that
+    the former can be grouped by key without another shuffle.
+    """
+    rows = rows.withColumn("day", F.unix_date(F.to_date(time)))
+    crowded = crowded_keys(rows, keys[0])
+    if crowded is None:
+        return [annotate(rows)]
+    day = [*keys, "day"]
+    totals = [F.count("*").alias("_rows"), *(F.sum(column).alias(column) for column in summed)]
+    days = annotate(rows.where(crowded).groupBy(*day).agg(*totals)).drop("_rows", *summed)
+    return [annotate(rows.where(~crowded)), join_groups(rows.where(crowded), days, day)]
+
+
+def number_rows(
+    rows: DataFrame, key: str, order: Order, slices: Sequence[Column], name: str
+) -> DataFrame:
+    """Number the rows of each key 1, 2, 3, ... Copies of a row take consecutive numbers.
+
+    No slice can part exact copies, so those of a crowded key are folded into one weighted row, and
+    unfolded again once their numbers are known.
+    """
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    crowded = crowded_keys(rows, key)
+    if crowded is None:
+        return rows.withColumn(name, position)
+    folded = rows.where(crowded).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    placed = Sequences([key], slices).running_total(folded, order, F.col("_copies"), "_last")
+    return rows.where(~crowded).withColumn(name, position).unionByName(_unfold(placed, name))
 
 
 def _unfold(placed: DataFrame, name: str) -> DataFrame:
@@ -153,8 +183,11 @@ def _unfold(placed: DataFrame, name: str) -> DataFrame:
     return runs.withColumn(name, numbers).drop("_copies", "_last", "_start")
 
 
-def _find_crowded(rows: DataFrame, key: str) -> Column | None:
-    """A never-null test for the most frequent keys, estimated from a thin sample of the column."""
+def crowded_keys(rows: DataFrame, key: str) -> Column | None:
+    """A never-null test for the keys with too many rows for one task; None if there are none.
+
+    Runs one small job, which estimates frequencies from a thin sample of the key column.
+    """
     threshold = _crowded_rows(rows)
     fraction = min(1.0, _SIGHTINGS_WHEN_CROWDED / threshold)
     sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
@@ -163,7 +196,7 @@ def _find_crowded(rows: DataFrame, key: str) -> Column | None:
     if not values:
         return None
     listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
+    return F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
 
 
 def _crowded_rows(rows: DataFrame) -> int:

@@ -28,12 +28,12 @@ def namesake_pairs(names: DataFrame, max_edits: int) -> DataFrame:
     equal = repeated_keys(records, name).selectExpr(
         "block", "text text_a", "text text_b", "0 distance"
     )
-    close = similar_texts(records.select(*name).distinct(), max_edits)
+    close = [similar_texts(records.select(*name).distinct(), max_edits)] if max_edits else []
 
     def bearers(side: str) -> DataFrame:
         return records.selectExpr("block", f"text text_{side}", f"mrn {side}")
 
-    halves = stack([equal, close]).join(bearers("a"), ["block", "text_a"])
+    halves = stack([equal, *close]).join(bearers("a"), ["block", "text_a"])
     return (
         tiled_join(halves, bearers("b"), ["block", "text_b"])
         .where("if(distance = 0, a < b, a != b)")

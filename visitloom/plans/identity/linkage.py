@@ -1,10 +1,10 @@
 """Proposing record merges with a model learned from the merges that staff have already made.
 
-Candidates are pairs with nearly the same name and either the same ZIP code or about the same year
-of birth. A logistic model learns how agreement in each field tells the merged candidates from the
-others. Those others include the duplicates nobody has found yet, so its scores are divided by the
-share of duplicates that has been found, estimated as the mean score of the merged pairs (Elkan and
-Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
+Candidates are pairs with one ZIP code and nearly the same name, or with one name and about the same
+year of birth. A logistic model learns how agreement in each field tells the merged candidates from
+the others. Those others include the duplicates nobody has found yet, so its scores are divided by
+the share of duplicates that has been found, estimated as the mean score of the merged pairs (Elkan
+and Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
 """
 
 from __future__ import annotations
@@ -132,10 +132,12 @@ def _candidate_pairs(records: DataFrame, max_edits: int) -> DataFrame:
     """
     keyed = records.select("mrn", F.struct(*records.drop("mrn").columns).alias("values"))
     firsts = keyed.groupBy("values").agg(F.expr("min(mrn) mrn_a"), F.expr("count(*) size"))
+    firsts = materialize(firsts)
     copies = keyed.join(firsts.where("size > 1"), "values").where("mrn != mrn_a")
+    names = firsts.selectExpr("mrn_a mrn", "values.name text", "values.zip", "values.born")
+    neighbours = namesake_pairs(names.selectExpr("mrn", "zip block", "text"), max_edits)
     # Births less than a year apart share one of two staggered two-year periods.
-    blocks = """explode(array('zip ' || values.zip,
-                              'born ' || floor(values.born / 2) * 2,
-                              'born ' || (floor((values.born + 1) / 2) * 2 - 1))) block"""
-    close = namesake_pairs(firsts.selectExpr("mrn_a mrn", blocks, "values.name text"), max_edits)
-    return stack([close, copies.selectExpr("mrn_a", "mrn mrn_b", "0 name_distance")])
+    periods = "explode(array(floor(born), floor(born) + 1)) block"
+    peers = namesake_pairs(names.selectExpr("mrn", periods, "text"), max_edits=0)
+    equals = copies.selectExpr("mrn_a", "mrn mrn_b", "0 name_distance")
+    return stack([neighbours, peers, equals]).distinct()

@@ -1,16 +1,19 @@
-"""One row per record number from the three patient lookups."""
+"""One row per record number, however often the lookups repeat it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.patients import resolved_gender
 from visitloom.operators.joins import enrich
-from visitloom.operators.rows import ascending, first_per_key, stack, with_values
+from visitloom.operators.rows import fullest_per_key, stack, with_values
+from visitloom.plans.maintenance.merges import current_encounters
+from visitloom.plans.profile.view import build_profile
 from visitloom.rules import STANDARD_RULES, UNKNOWN, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.sources.schemas import PATIENT_KEYS
+from visitloom.sources.schemas import INTENDED_KEYS, PATIENT_KEYS
 from visitloom.storage import StoredTable, output_folder
 
 
@@ -34,15 +37,10 @@ def master_records(tables: Warehouse, rules: Rules = STANDARD_RULES) -> DataFram
     )
     for lookup in ("dim_patient", "patient"):
         key = PATIENT_KEYS[lookup]
-        records = enrich(records, _fullest_rows(tables[lookup], key), "mrn", key)
+        records = enrich(records, fullest_per_key(tables[lookup], key), "mrn", key)
     return records
 
 
-def _fullest_rows(lookup: DataFrame, key: str) -> DataFrame:
-    nulls = F.expr(" + ".join(f"int({column} is null)" for column in lookup.columns))
-    return first_per_key(with_values(lookup, key), [key], [nulls, *ascending(lookup.columns)])
-
-
 def patient_master_record(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, target: str | None = None
 ) -> DataFrame:
@@ -60,3 +58,18 @@ def patient_master_record(
         )
     )
     return master.read()
+
+
+def patient_profile_deduplicated(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Give the profile with exactly one row per patient, and each encounter counted once.
+
+    Unlike the published profile, it can be summed as it is. Each encounter is taken as it was last
+    loaded, so a booking that has since been settled no longer hides churn.
+    """
+    tables = Warehouse(spark, source)
+    lookups = {name: key for name, key in INTENDED_KEYS.items() if name != "appointment"}
+    cleaned = {name: fullest_per_key(tables[name], key) for name, key in lookups.items()}
+    cleaned["appointment"] = current_encounters(tables["appointment"])
+    return build_profile(Warehouse(spark, tables, **cleaned), clock, rules)

@@ -1,13 +1,16 @@
 """The identity jobs in plain SQL."""
 
+from visitloom.plans.maintenance.sql import ENCOUNTER_DEDUP
+from visitloom.plans.profile.sql import profile_rows
 from visitloom.plans.sql import GENDER, patient_tables
-from visitloom.sources.schemas import PATIENT_KEYS, SCHEMAS
+from visitloom.sources.schemas import INTENDED_KEYS, SCHEMAS
 
 
 def _fullest(table: str) -> str:
     columns = ", ".join(SCHEMAS[table])
-    return f"""(select distinct on ({PATIENT_KEYS[table]}) * from {table}
-    order by list_count([{columns}]) desc, {columns})"""
+    as_texts = ", ".join(f"{column}::varchar" for column in SCHEMAS[table])
+    return f"""(select distinct on ({INTENDED_KEYS[table]}) * from main.{table}
+    order by list_count([{as_texts}]) desc, {columns})"""
 
 
 PATIENT_MASTER_RECORD = f"""
@@ -24,6 +27,10 @@ select mrn, pat_id, patient_name, patient_zip_code, {GENDER} gender, languages,
 from records left join {_fullest("patient")} using (mrn)
 left join {_fullest("dim_patient")} on patient_mrn = mrn"""
 
+PATIENT_PROFILE_DEDUPLICATED = f"""
+with {", ".join(f"{name} as {_fullest(name)}" for name in INTENDED_KEYS if name != "appointment")}
+select * from ({patient_tables(f"({ENCOUNTER_DEDUP})")} {profile_rows()})"""
+
 MRN_MERGE_SURVIVORS = """
 with recursive pointer as (
     select distinct on (old_mrn) old_mrn, new_mrn from mrn_merge

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from visitloom.clock import FEED_END, Clock
 from visitloom.operators.changes import apply_changes, version_history
 from visitloom.operators.checks import repeated_keys
-from visitloom.operators.rows import ascending, first_per_key, with_values
+from visitloom.operators.joins import KeyFilter, enrich
+from visitloom.operators.rows import ascending, first_per_key, stack, with_values
 from visitloom.plans.profile.activity import has_churned, patient_activity
 from visitloom.sources import Source, Warehouse, read_table
-from visitloom.storage import StoredTable, output_folder
+from visitloom.storage import StoredTable, materialize, output_folder
 
 
 def appointment_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -46,13 +47,18 @@ def current_encounters(appointment: DataFrame) -> DataFrame:
     columns = appointment.columns
     others = [column for column in columns if column not in ("csn", "loaded_at")]
     last_loaded_first = [F.desc_nulls_last("loaded_at"), *ascending(others)]
-    numbered = (
-        first_per_key(with_values(appointment, "csn"), ["csn"], last_loaded_first)
-        .join(repeated_keys(appointment, ["csn"]), "csn", "left")
-        .selectExpr(*columns, "nvl(row_count, 1) source_rows")
-    )
+    # Most encounters have one row, and these go from the scan to the result without a shuffle.
+    repeats = materialize(repeated_keys(appointment, ["csn"]))
+    repeated, numbered = KeyFilter(repeats, "csn"), with_values(appointment, "csn")
+    chosen = first_per_key(repeated.narrow(numbered, "csn"), ["csn"], last_loaded_first)
     unnumbered = appointment.where("csn is null").groupBy(*columns)
-    return numbered.unionByName(unnumbered.agg(F.count("*").alias("source_rows")))
+    return stack(
+        [
+            repeated.rest(numbered, "csn"),
+            enrich(chosen, repeats, "csn"),
+            unnumbered.agg(F.count("*").alias("row_count")),
+        ]
+    ).selectExpr(*columns, "nvl(row_count, 1) source_rows")
 
 
 def encounter_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from visitloom.plans.profile.view import build_profile
 from visitloom.rules import CHURN_HORIZONS, COMPLETED, SCHEDULED, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
 from visitloom.sources.schemas import PATIENT_KEYS
-from visitloom.storage import KeyedTable, StoredTable, materialize, output_folder
+from visitloom.storage import KeyedTable, StoredTable, materialize, output_folder, pin_settings
 
 _FEED_KEYS = {"appointment": "csn", "dim_patient": "patient_mrn"}
 _RECORD_NUMBERS = {"appointment": "mrn", **PATIENT_KEYS}
@@ -172,6 +172,7 @@ def mart_incremental_refresh(
     If there is none yet, it is first built at ``since``, by default the end of the month before.
     """
     path = output_folder(spark, target, "patient_mart_current")
+    pin_settings(spark, path, rules=rules)
     model = Model(partial(build_mart, rules=rules))
     return _bring_up_to_date(Warehouse(spark, source), path, model, clock, since)
 
@@ -189,6 +190,7 @@ def profile_incremental_refresh(
     If there is none yet, it is first built at ``since``, by default the end of the month before.
     """
     path = output_folder(spark, target, "patient_profile_current")
+    pin_settings(spark, path, rules=rules)
     model = Model(partial(build_profile, rules=rules), CHURN_HORIZONS, "most_recent_visit")
     return _bring_up_to_date(Warehouse(spark, source), path, model, clock, since)
 

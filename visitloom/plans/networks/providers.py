@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
-from visitloom.functions.dates import hour_number
 from visitloom.operators.communities import find_communities
 from visitloom.operators.graphs import page_rank
 from visitloom.operators.joins import enrich
-from visitloom.operators.sequences import Sequences
 from visitloom.operators.sets import similar_sets
 from visitloom.plans.profile.staging import read_visits
+from visitloom.plans.utilization.pathways import visit_steps
 from visitloom.sources import Source
 from visitloom.storage import materialize
 
@@ -22,11 +21,8 @@ _WHOLE_PATIENT = 1_000_000
 
 def provider_steps(visits: DataFrame) -> DataFrame:
     """For each distinct visit: ``mrn``, its provider ``dst`` and that of the one before, ``src``."""
-    order = ["appt_date", "visit_prov_id"]
-    patients = Sequences.of(visits, ["mrn"], hour_number("appt_date"))
-    stops = visits.select("mrn", *order).distinct()
-    steps = patients.previous(stops, order, F.col("visit_prov_id"), "src")
-    return steps.selectExpr("mrn", "src", "visit_prov_id dst")
+    steps = visit_steps(visits, "visit_prov_id")
+    return steps.selectExpr("mrn", "origin.visit_prov_id src", "visit_prov_id dst")
 
 
 def provider_flow_rank(

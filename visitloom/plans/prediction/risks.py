@@ -9,8 +9,9 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import shift_months, within
 from visitloom.functions.patients import age_years, has_status, plausible
 from visitloom.operators.learning import Features, fit_probability
-from visitloom.operators.rows import with_values
-from visitloom.rules import CHURN_MONTHS, COMPLETED, FOLLOW_UP, NO_SHOW, OUTCOMES
+from visitloom.operators.rows import stack, with_values
+from visitloom.operators.sequences import per_day
+from visitloom.rules import CHURN_MONTHS, COMPLETED, FOLLOW_UP, NO_SHOW, OUTCOMES, SCHEDULED
 from visitloom.sources import Source, read_table
 from visitloom.storage import materialize
 
@@ -51,6 +52,15 @@ def churn_risk_model(spark: SparkSession, source: Source, clock: Clock = SNAPSHO
     return scored.select("mrn", "last_visit", "lapsed", "risk")
 
 
+def current_churn_risk(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+    """Score today's active patients for the risk of no visit in the coming year.
+
+    This puts to use the model that ``churn_risk_model`` tests, trained on the year just ended.
+    """
+    scored = lapse_risks(read_table(spark, source, "appointment"), clock.now, clock.lookback_months)
+    return scored.select("mrn", "last_visit", "risk")
+
+
 def lapse_risks(appointment: DataFrame, cutoff: Column, history_months: int) -> DataFrame:
     """The ``risk`` of the patients active at a cutoff, from rows dated before it alone."""
     learned_from = _active_patients(appointment, shift_months(cutoff, -CHURN_MONTHS), history_months)
@@ -96,9 +106,34 @@ def no_show_risk_model(
     A score uses what was known of the appointment beforehand, and the patient's record of showing
     up on earlier days. ``no_show`` tells what really happened.
     """
-    appointment = with_values(read_table(spark, source, "appointment"), "mrn")
-    due = appointment.where(has_status(COMPLETED, NO_SHOW) & (F.col("appt_date") < clock.now))
-    cases = due.withColumn("years", age_years()).select(
+    cases = _attendance_cases(read_table(spark, source, "appointment").where(_was_due(clock)))
+    is_test = F.col("appt_date") >= clock.month_start(test_months - 1)
+    model = fit_probability(cases.where(~is_test), "no_show", _NO_SHOW_FEATURES)
+    scored = model.score(cases.where(is_test), "risk")
+    return scored.select("mrn", "csn", "appt_date", "no_show", "risk")
+
+
+def upcoming_no_show_risk(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+    """Score every upcoming booking for the risk of a no-show, to decide who gets a reminder call.
+
+    This puts to use the model that ``no_show_risk_model`` tests, trained on all past appointments.
+    """
+    is_upcoming = has_status(SCHEDULED) & (F.col("appt_date") >= clock.now)
+    appointment = read_table(spark, source, "appointment")
+    cases = _attendance_cases(appointment.where(_was_due(clock) | is_upcoming))
+    model = fit_probability(with_values(cases, "no_show"), "no_show", _NO_SHOW_FEATURES)
+    scored = model.score(cases.where("no_show is null"), "risk")
+    return scored.select("mrn", "csn", "appt_date", "dept_specialty_name", "risk")
+
+
+def _was_due(clock: Clock) -> Column:
+    return has_status(COMPLETED, NO_SHOW) & (F.col("appt_date") < clock.now)
+
+
+def _attendance_cases(appointments: DataFrame) -> DataFrame:
+    """What the model may know of each appointment, and ``no_show``, which is null for a booking."""
+    known = with_values(appointments, "mrn").withColumn("years", age_years())
+    cases = known.select(
         "mrn",
         "csn",
         "appt_date",
@@ -106,25 +141,18 @@ def no_show_risk_model(
         "dept_specialty_name",
         "appt_group",
         plausible(F.col("years")).alias("years"),
-        has_status(NO_SHOW).alias("no_show"),
+        F.when(~has_status(SCHEDULED), has_status(NO_SHOW)).alias("no_show"),
     )
-    cases = materialize(_with_attendance_record(cases))
-    is_test = F.col("appt_date") >= clock.month_start(test_months - 1)
-    model = fit_probability(cases.where(~is_test), "no_show", _NO_SHOW_FEATURES)
-    scored = model.score(cases.where(is_test), "risk")
-    return scored.select("mrn", "csn", "appt_date", "no_show", "risk")
+    return materialize(_with_attendance_record(cases))
 
 
 def _with_attendance_record(cases: DataFrame) -> DataFrame:
-    """Add ``missed_before`` and ``kept_before``. The window sees one row per patient and day."""
-    cases = cases.withColumn("day", F.to_date("appt_date"))
-    earlier = Window.partitionBy("mrn").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = cases.groupBy("mrn", "day").agg(
-        F.expr("count_if(no_show) missed"), F.expr("count_if(not no_show) kept")
-    )
-    record = per_day.select(
-        "mrn",
-        "day",
-        *(F.zeroifnull(F.sum(n).over(earlier)).alias(f"{n}_before") for n in ("missed", "kept")),
-    )
-    return cases.join(record, ["mrn", "day"]).drop("day")
+    """Add how many appointments the patient had ``missed_before`` and ``kept_before`` that day."""
+    earlier = Window.partitionBy("mrn").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    tallies = {"missed": F.expr("int(no_show)"), "kept": F.expr("int(not no_show)")}
+
+    def look_back(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"{n}_before": F.zeroifnull(F.sum(n).over(earlier)) for n in tallies})
+
+    parts = per_day(cases.withColumns(tallies), ["mrn"], "appt_date", look_back, list(tallies))
+    return stack(parts).drop("day", *tallies)

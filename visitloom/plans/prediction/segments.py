@@ -38,14 +38,13 @@ def patient_segments(
         .selectExpr("mrn", "visits", *(f"`{share}` / visits `{share}`" for share in shares))
     )
     clustering = k_means(patients, list(shares), _by_main_specialty(patients, list(shares), segments))
-    assigned = patients.withColumn("segment", clustering.assignment)
+    assigned = clustering.assign(patients, "segment")
     StoredTable(spark, output_folder(spark, target, "patient_segment")).replace(
         assigned.groupBy("segment").agg(
             F.count("*").alias("patients"), *(F.avg(share).alias(share) for share in shares)
         )
     )
-    distance = clustering.squared_distance(F.col("segment"))
-    return assigned.select("mrn", "visits", "segment", distance.alias("squared_distance"))
+    return assigned.select("mrn", "visits", "segment", "squared_distance")
 
 
 def _by_main_specialty(patients: DataFrame, shares: list[str], segments: int) -> Column:

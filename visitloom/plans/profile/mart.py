@@ -41,6 +41,15 @@ def environment_folder(spark: SparkSession, target: str | None, environment: str
     return output_folder(spark, target, environment)
 
 
+def publish_mart(rows: DataFrame, folder: str, clock: Clock, catalog_name: str | None) -> DataFrame:
+    """Replace an environment's mart, give it a name in the catalog if asked, and read it back."""
+    mart = StoredTable(rows.sparkSession, f"{folder}/{MART_TABLE}")
+    mart.replace(rows, as_of=clock.as_of.isoformat())
+    if catalog_name:
+        mart.register(catalog_name)
+    return mart.read()
+
+
 def patient_profile_mart(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -55,6 +64,7 @@ def profile_mart_build(
     rules: Rules = STANDARD_RULES,
     target: str | None = None,
     environment: str = "dev",
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Build the mart layer by layer and store it as ``<target>/<environment>/patient_mart``.
 
@@ -62,11 +72,10 @@ def profile_mart_build(
     ``<environment>_staged_bookings``. The models between them and the mart are not stored. The
     previous mart stays readable until the new one is complete.
     """
-    mart = StoredTable(spark, f"{environment_folder(spark, target, environment)}/{MART_TABLE}")
+    folder = environment_folder(spark, target, environment)
     tables = Warehouse(spark, source)
     appointment = tables["appointment"]
     visits = publish_view(stage_visits(appointment, clock), f"{environment}_staged_visits")
     publish_view(stage_bookings(appointment, clock), f"{environment}_staged_bookings")
     staged = Warehouse(spark, tables, appointment=visits)
-    mart.replace(build_mart(staged, clock, rules), as_of=clock.as_of.isoformat())
-    return mart.read()
+    return publish_mart(build_mart(staged, clock, rules), folder, clock, catalog_name)

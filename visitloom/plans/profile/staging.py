@@ -13,7 +13,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import hour_number, reversed_time
 from visitloom.functions.patients import has_status
 from visitloom.operators.rows import ascending, first_per_key, with_values
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.sequences import number_rows
 from visitloom.rules import COMPLETED, SCHEDULED
 from visitloom.sources import Source, read_table
 from visitloom.sources.schemas import ENCOUNTER
@@ -65,19 +65,14 @@ def number_visits(visits: DataFrame) -> DataFrame:
     """Add ``rn``, which counts each patient's visits from the newest."""
     # Slices by the hour, then, should one hour hold too much, by time and block of encounters.
     encounter_block = F.expr("struct(csn is null as missing, shiftright(~csn, 16) as block)")
-    sequences = Sequences.of(
-        visits,
-        ["mrn"],
-        -hour_number("appt_date"),
-        F.struct(reversed_time("appt_date"), encounter_block),
-    )
-    return sequences.number(visits, newest_first(visits), "rn")
+    slices = [-hour_number("appt_date"), F.struct(reversed_time("appt_date"), encounter_block)]
+    return number_rows(visits, "mrn", newest_first(visits), slices, "rn")
 
 
 def number_bookings(bookings: DataFrame) -> DataFrame:
     """Each patient's booked times, with ``rn`` counting them from the earliest."""
-    sequences = Sequences.of(bookings, ["mrn"], hour_number("appt_date"))
-    return sequences.number(bookings.select("mrn", "appt_date"), ["appt_date"], "rn")
+    times = bookings.select("mrn", "appt_date")
+    return number_rows(times, "mrn", ["appt_date"], [hour_number("appt_date")], "rn")
 
 
 def completed_visits(

@@ -22,38 +22,32 @@ def source_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     Opening a source checks it against its schema, so a missing or mistyped column stops the audit.
     """
     tables = Warehouse(spark, source)
-    columns = [(table, column) for table in INTENDED_KEYS for column in SCHEMAS[table]]
-    numbers = {column: number for number, column in enumerate(columns)}
-    cells = stack(
-        _cells(tables[table], {column: numbers[table, column] for column in SCHEMAS[table]})
+    figures = stack(
+        _column_figures(tables[table], kind).withColumn("table_name", F.lit(table))
         for table in INTENDED_KEYS
+        for kind in dict.fromkeys(SCHEMAS[table].values())
     )
-    is_null = " and ".join(f"{slot} is null" for slot in cells.drop("column_no").columns)
-    figures = (
-        cells.groupBy(*cells.columns)
+    listed = ", ".join(f"('{table}', '{c}')" for table in INTENDED_KEYS for c in SCHEMAS[table])
+    declared = spark.sql(f"values {listed} declared(table_name, column_name)")
+    return declared.join(figures, declared.columns, "left").fillna(0)
+
+
+def _column_figures(rows: DataFrame, kind: str) -> DataFrame:
+    """The figures of all columns of one type, from one scan and the frequency of each value."""
+    columns = [name for name, stored_as in rows.dtypes if stored_as == kind]
+    is_blank = "trim(value) = ''" if kind == "string" else "false"
+    return (
+        rows.unpivot([], columns, "column_name", "value")
+        .groupBy("column_name", "value")
         .count()
-        .groupBy("column_no")
+        .groupBy("column_name")
         .agg(
             F.expr("sum(count) row_count"),
-            F.expr(f"sum(count) filter (where {is_null}) null_count"),
-            F.expr("sum(count) filter (where trim(as_string) = '') blank_count"),
-            F.expr(f"count_if(not ({is_null})) distinct_count"),
+            F.expr("sum(if(value is null, count, 0)) null_count"),
+            F.expr(f"sum(if({is_blank}, count, 0)) blank_count"),
+            F.expr("count(value) distinct_count"),
         )
     )
-    listed = ", ".join(f"({n}, '{table}', '{column}')" for (table, column), n in numbers.items())
-    declared = spark.sql(f"values {listed} declared(column_no, table_name, column_name)")
-    return declared.join(figures, "column_no", "left").drop("column_no").fillna(0)
-
-
-def _cells(rows: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """One row per cell: its column's number, and its value in a slot of its own type."""
-    slots = sorted({kind for _, kind in rows.dtypes})
-    cells = ", ".join(
-        ", ".join([str(numbers[name]), *(name if slot == kind else "null" for slot in slots)])
-        for name, kind in rows.dtypes
-    )
-    names = ", ".join(f"as_{slot}" for slot in slots)
-    return rows.selectExpr(f"stack({len(numbers)}, {cells}) as (column_no, {names})")
 
 
 def age_audit(spark: SparkSession, source: Source) -> DataFrame:

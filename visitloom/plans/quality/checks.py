@@ -24,8 +24,11 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """List the repeated keys of the profile's sources; one version means exact copies."""
     tables = Warehouse(spark, source)
+    # Finding the repeated encounters first spares the other appointments a shuffle in full width.
+    repeated = KeyFilter(repeated_keys(tables["appointment"], ["csn"]), "csn")
+    suspects = tables.adjusted(appointment=lambda rows: repeated.narrow(rows, "csn"))
     return stack(
-        _repeats_with_versions(tables[name], key).select(
+        _repeats_with_versions(suspects[name], key).select(
             F.lit(name).alias("table_name"),
             F.col(key).cast("string").alias("key_value"),
             "row_count",
@@ -36,9 +39,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeats_with_versions(rows: DataFrame, key: str) -> DataFrame:
-    # Finding the repeated keys first spares all other rows from being shuffled in full width.
-    suspects = KeyFilter(repeated_keys(rows, [key]), key).narrow(with_values(rows, key), key)
-    versions = suspects.groupBy(*rows.columns).count()
+    versions = with_values(rows, key).groupBy(*rows.columns).count()
     return (
         versions.groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

@@ -9,7 +9,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.checks import null_violations, repeated_keys, unexpected_values
 from visitloom.operators.rows import stack
 from visitloom.plans.profile.activity import build_visit_totals
-from visitloom.plans.profile.mart import MART_TABLE, build_mart, environment_folder
+from visitloom.plans.profile.mart import MART_TABLE, build_mart, environment_folder, publish_mart
 from visitloom.plans.profile.staging import stage_visits
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
@@ -23,6 +23,7 @@ def model_test_gate(
     rules: Rules = STANDARD_RULES,
     target: str | None = None,
     environment: str = "dev",
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Build a candidate mart, run every data test, and publish it only if all of them pass.
 
@@ -41,7 +42,7 @@ def model_test_gate(
     )
     promoted = outcomes.agg(F.bool_and("passed")).first()[0]
     if promoted:
-        StoredTable(spark, f"{folder}/{MART_TABLE}").replace(mart, as_of=clock.as_of.isoformat())
+        publish_mart(mart, folder, clock, catalog_name)
     return outcomes.withColumn("promoted", F.lit(promoted))
 
 

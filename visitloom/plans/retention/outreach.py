@@ -12,7 +12,7 @@ from visitloom.functions.dates import hour_number, within
 from visitloom.functions.labels import folder_name
 from visitloom.operators.joins import enrich
 from visitloom.operators.rows import ascending, first_per_key
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.sequences import Sequences, per_sequence
 from visitloom.plans.profile.activity import has_churned, patient_activity, with_latest_visit
 from visitloom.plans.profile.staging import earliest_first, stage_bookings
 from visitloom.rules import CHURN_MONTHS, LONG_CHURN_MONTHS
@@ -49,11 +49,12 @@ def churn_outreach_list(
         )
     )
 
-    priority = [F.desc("total_visits"), F.desc("last_visit"), "mrn"]
-    centers = Sequences.of(
-        to_call, ["center_name"], F.struct(-F.col("total_visits"), -hour_number("last_visit"))
-    )
-    ranked = centers.running_total(to_call, priority, F.lit(1), "call_rank").withColumns(
+    def rank(patients: DataFrame, centers: Sequences) -> DataFrame:
+        priority = [F.desc("total_visits"), F.desc("last_visit"), "mrn"]
+        return centers.running_total(patients, priority, F.lit(1), "call_rank")
+
+    equally_urgent = F.struct(-F.col("total_visits"), -hour_number("last_visit"))
+    ranked = per_sequence(to_call, ["center_name"], [equally_urgent], rank).withColumns(
         {"call_rank": F.expr("int(call_rank)"), "center": folder_name(F.col("center_name"))}
     )
     lists = StoredTable(spark, output_folder(spark, target, "call_list"), partition_by="center")

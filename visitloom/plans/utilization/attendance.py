@@ -9,7 +9,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import hour_number, within
 from visitloom.functions.patients import has_status
 from visitloom.operators.rows import with_values
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.sequences import Sequences, per_sequence
 from visitloom.rules import COMPLETED, OUTCOMES
 from visitloom.sources import Source, read_table
 
@@ -48,18 +48,21 @@ def missed_visit_recovery(
 ) -> DataFrame:
     """For each missed or canceled appointment, find the patient's next visit to that specialty."""
     course = ["mrn", "dept_specialty_name"]
-    settled = with_values(_settled_appointments(spark, source, clock), *course)
-    events = settled.select(*course, "appt_date", "appt_status").distinct()
-    # Visits sort before misses of the same time, so the one that follows a miss is strictly later.
-    events = Sequences.of(settled, course, hour_number("appt_date")).following(
-        events.withColumn("is_miss", ~has_status(COMPLETED)),
-        ["appt_date", "is_miss", "appt_status"],
-        F.expr("if(is_miss, null, appt_date)"),
-        "next_visit",
-    )
+
+    def misses(settled: DataFrame, courses: Sequences) -> DataFrame:
+        events = settled.select(*course, "appt_date", "appt_status").distinct()
+        # Visits sort before misses of the same time, so one that follows a miss is strictly later.
+        events = courses.following(
+            events.withColumn("is_miss", ~has_status(COMPLETED)),
+            ["appt_date", "is_miss", "appt_status"],
+            F.expr("if(is_miss, null, appt_date)"),
+            "next_visit",
+        )
+        return events.where("is_miss").drop("is_miss")
+
+    appointments = with_values(_settled_appointments(spark, source, clock), *course)
     return (
-        events.where("is_miss")
-        .drop("is_miss")
+        per_sequence(appointments, course, [hour_number("appt_date")], misses)
         .withColumn("days_to_visit", F.datediff("next_visit", "appt_date"))
         .withColumn("recovered", F.coalesce(F.col("days_to_visit") <= within_days, F.lit(False)))
     )

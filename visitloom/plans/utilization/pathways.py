@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import hour_number
 from visitloom.functions.patients import payer_group
-from visitloom.operators.rows import with_values
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.rows import stack, with_values
+from visitloom.operators.sequences import Sequences, per_day, per_sequence
 from visitloom.operators.sets import member_pairs
 from visitloom.plans.profile.staging import read_visits
 from visitloom.rules import STANDARD_RULES, Rules
@@ -21,25 +21,23 @@ def care_episodes(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, gap_days: int = 60
 ) -> DataFrame:
     """Group each patient's visits to a specialty into episodes, which a long gap ends."""
+    course = ["mrn", "dept_specialty_name"]
+    in_order = Window.partitionBy(*course).orderBy("day")
+
+    def number_episodes(days: DataFrame) -> DataFrame:
+        gaps = days.withColumn("gap", F.col("day") - F.lag("day").over(in_order))
+        breaks = F.count_if(F.col("gap") > gap_days).over(in_order)
+        return gaps.withColumn("episode_no", (1 + breaks).cast("int"))
+
     visits = read_visits(spark, source, clock, "mrn", "csn")
-    course, order = ["mrn", "dept_specialty_name"], ["day", "visit_prov_id"]
-    days = visits.groupBy(*course, F.to_date("appt_date").alias("day"), "visit_prov_id").agg(
-        F.min("appt_date").alias("first_visit"),
-        F.max("appt_date").alias("last_visit"),
-        F.count("*").alias("visits"),
-    )
-    courses = Sequences.of(visits, course, F.col("day"))
-    days = courses.previous(days, order, F.col("day"), "day_before")
-    starts = F.isnull("day_before") | (F.datediff("day", "day_before") > gap_days)
-    return (
-        courses.running_total(days, order, starts.cast("int"), "episode_no")
-        .groupBy(*course, F.expr("int(episode_no) episode_no"))
-        .agg(
-            F.min("first_visit").alias("first_visit"),
-            F.max("last_visit").alias("last_visit"),
-            F.sum("visits").alias("visits"),
+    return stack(
+        numbered.groupBy(*course, "episode_no").agg(
+            F.min("appt_date").alias("first_visit"),
+            F.max("appt_date").alias("last_visit"),
+            F.count("*").alias("visits"),
             F.count_distinct("visit_prov_id").alias("providers"),
         )
+        for numbered in per_day(visits, course, "appt_date", number_episodes)
     )
 
 
@@ -50,33 +48,43 @@ def payer_spells(
 
     Visits whose payer class belongs to no group neither extend nor break a spell.
     """
-    visits = read_visits(spark, source, clock, "mrn", "csn")
-    covered = with_values(visits.withColumn("payer_group", payer_group(rules, None)), "payer_group")
     order = ["appt_date", "payer_group"]
-    patients = Sequences.of(visits, ["mrn"], hour_number("appt_date"))
-    steps = patients.previous(
-        covered.groupBy("mrn", *order).count(), order, F.col("payer_group"), "group_before"
-    ).withColumn("starts", F.expr("not payer_group <=> group_before"))
-    return (
-        patients.running_total(steps, order, F.expr("int(starts)"), "spell_no")
-        .groupBy("mrn", F.expr("int(spell_no) spell_no"), "payer_group")
-        .agg(
-            F.min("appt_date").alias("first_visit"),
-            F.max("appt_date").alias("last_visit"),
-            F.sum("count").alias("visits"),
-            F.expr("max(if(starts, group_before, null)) previous_group"),
+
+    def spells(visits: DataFrame, patients: Sequences) -> DataFrame:
+        steps = visits.groupBy("mrn", *order).count()
+        steps = patients.previous(steps, order, F.col("payer_group"), "group_before")
+        steps = steps.withColumn("starts", F.expr("not payer_group <=> group_before"))
+        return (
+            patients.running_total(steps, order, F.expr("int(starts)"), "spell_no")
+            .groupBy("mrn", F.expr("int(spell_no) spell_no"), "payer_group")
+            .agg(
+                F.min("appt_date").alias("first_visit"),
+                F.max("appt_date").alias("last_visit"),
+                F.sum("count").alias("visits"),
+                F.expr("max(if(starts, group_before, null)) previous_group"),
+            )
         )
-    )
+
+    counted = read_visits(spark, source, clock, "mrn", "csn")
+    covered = counted.where(F.col("fin_class_name").isin(rules.payer_classes))
+    covered = covered.withColumn("payer_group", payer_group(rules))
+    return per_sequence(covered, ["mrn"], [hour_number("appt_date")], spells)
+
+
+def visit_steps(visits: DataFrame, label: str) -> DataFrame:
+    """Each patient's distinct visits by time and a label, with the one before as ``origin``."""
+    order = ["appt_date", label]
+
+    def steps(rows: DataFrame, patients: Sequences) -> DataFrame:
+        return patients.previous(rows.distinct(), order, F.struct(*order), "origin")
+
+    return per_sequence(visits.select("mrn", *order), ["mrn"], [hour_number("appt_date")], steps)
 
 
 def specialty_transitions(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
     """Show which specialty patients visit next after each one, and the median days until then."""
     visits = read_visits(spark, source, clock, "mrn", "dept_specialty_name")
-    order = ["appt_date", "dept_specialty_name"]
-    patients = Sequences.of(visits, ["mrn"], hour_number("appt_date"))
-    stops = visits.select("mrn", *order).distinct()
-    moves = with_values(patients.previous(stops, order, F.struct(*order), "origin"), "origin")
-    moves = moves.selectExpr(
+    moves = with_values(visit_steps(visits, "dept_specialty_name"), "origin").selectExpr(
         "origin.dept_specialty_name from_specialty",
         "dept_specialty_name to_specialty",
         "datediff(appt_date, origin.appt_date) days",

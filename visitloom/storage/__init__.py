@@ -1,15 +1,18 @@
 """Where results go: views, Parquet tables that change all at once, and shared scratch space."""
 
 from visitloom.storage.keyed import KeyedTable
+from visitloom.storage.settings import SettingsChanged, pin_settings
 from visitloom.storage.tables import StoredTable
 from visitloom.storage.views import publish_view, read_view
 from visitloom.storage.workspace import materialize, output_folder
 
 __all__ = [
     "KeyedTable",
+    "SettingsChanged",
     "StoredTable",
     "materialize",
     "output_folder",
+    "pin_settings",
     "publish_view",
     "read_view",
 ]

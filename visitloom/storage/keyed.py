@@ -61,10 +61,15 @@ class KeyedTable:
             self.replace(self._flatten(layer.unionByName(self._table.read(version))), **notes)
 
     def _flatten(self, layers: DataFrame) -> DataFrame:
-        keyed = layers.withColumn("_key", F.struct(*self._keys))
-        newest = keyed.where("_layer > 0").groupBy("_key").agg(F.max("_layer").alias("_newest"))
-        current = keyed.join(newest, "_key", "left").where("_is_row and _layer = nvl(_newest, 0)")
-        return current.drop("_key", "_newest", "_layer", "_is_row")
+        newest = layers.where("_layer > 0").groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
+        same_key = F.expr(" and ".join(f"stored.`{key}` <=> newest.`{key}`" for key in self._keys))
+        return (
+            layers.alias("stored")
+            .join(newest.alias("newest"), same_key, "left")
+            .where("_is_row and _layer = nvl(_newest, 0)")
+            .select("stored.*")
+            .drop("_layer", "_is_row")
+        )
 
 
 def _as_layer(rows: DataFrame, number: int, is_row: bool) -> DataFrame:

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
 to new folders, and only then does a small numbered file name the folders that make up the table::
 
-    <table>/[<column>=<value>/]write_id=<id>/part-*.parquet
+    <table>/write-<id>/part-*.parquet, or <table>/<column>=<value>/write_id=<id>/part-*.parquet
     <table>/_versions/0000000007.json
 
 A reader therefore sees the old table or the new one, and a stopped job leaves the old one as it
@@ -82,6 +82,15 @@ class StoredTable:
         replaced = tuple(f"{self._partition_by}={value}/" for value in values)
         self._commit(rows, notes, keeps=lambda folder: not folder.startswith(replaced))
 
+    def register(self, name: str) -> None:
+        """Point a lasting view in the catalog at the current rows, for users of plain SQL."""
+        folders = self.version().folders
+        if self._partition_by is not None or len(folders) != 1:
+            raise ValueError("only a table that has been written in one piece can be registered")
+        location = escape_glob(f"{self._root}/{folders[0]}").replace("`", "``")
+        quoted_name = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+        self._spark.sql(f"create or replace view {quoted_name} as select * from parquet.`{location}`")
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention policy to clear."""
         current = set(self.version().folders)
@@ -104,12 +113,13 @@ class StoredTable:
         # The letter keeps Spark from trying to read the folder's name as a number.
         write_id = f"w{uuid4().hex}"
         if self._partition_by is None:
-            rows.write.parquet(f"{self._root}/{_WRITE_ID}={write_id}")
+            rows.write.parquet(f"{self._root}/write-{write_id}")
         else:
             writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
             writer.partitionBy(self._partition_by, _WRITE_ID).parquet(str(self._root))
         return self._folders(write_id)
 
     def _folders(self, write_id: str) -> list[str]:
-        parent = "" if self._partition_by is None else f"{self._partition_by}=*/"
-        return self._root.matches(f"{parent}{_WRITE_ID}={write_id}")
+        if self._partition_by is None:
+            return self._root.matches(f"write-{write_id}")
+        return self._root.matches(f"{self._partition_by}=*/{_WRITE_ID}={write_id}")

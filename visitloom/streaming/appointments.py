@@ -15,7 +15,7 @@ from visitloom.plans.profile.demographics import with_lookups
 from visitloom.plans.profile.staging import TIE_BREAKERS, stage_visits
 from visitloom.rules import OUTCOMES, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import KeyedTable, output_folder
+from visitloom.storage import KeyedTable, output_folder, pin_settings
 from visitloom.streaming.runner import CATCH_UP, Pace, run_stream, upsert_stream
 
 
@@ -39,7 +39,9 @@ def stream_visit_totals(
         F.expr("int(is_new) new_patient"),
         *churn_flags(clock),
     )
-    return upsert_stream(totals, output_folder(spark, target, "live_visit_totals"), ["mrn"], pace)
+    folder = output_folder(spark, target, "live_visit_totals")
+    pin_settings(spark, folder, clock=clock)
+    return upsert_stream(totals, folder, ["mrn"], pace)
 
 
 def stream_latest_visit(
@@ -53,6 +55,7 @@ def stream_latest_visit(
     """Keep each patient's latest visit current, joined to their identity and address."""
     tables = Warehouse(spark, source)
     folder = output_folder(spark, target, "live_latest_visit")
+    pin_settings(spark, folder, clock=clock, trainee_terms=rules.trainee_terms)
     table = KeyedTable(spark, folder, ["mrn"])
 
     def store(latest: DataFrame) -> None:
@@ -132,4 +135,5 @@ def stream_load_quality(
         )
     )
     folder = output_folder(spark, target, "live_load_quality")
+    pin_settings(spark, folder, late_after_days=late_after_days)
     return upsert_stream(figures, folder, ["load_day"], pace)

@@ -19,8 +19,8 @@ from visitloom.operators.rows import stack, with_values
 from visitloom.rules import SCHEDULED
 from visitloom.sources import Source, Warehouse
 from visitloom.sources.schemas import CHANGE, DIM_PATIENT
-from visitloom.storage import KeyedTable, materialize, output_folder
-from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
+from visitloom.storage import KeyedTable, output_folder, pin_settings
+from visitloom.streaming.runner import CATCH_UP, Pace, cached, run_stream
 
 _PLACE = ["center_name", "dept_specialty_name"]
 _BOOKING = ["csn", "mrn", "appt_date", *_PLACE]
@@ -46,10 +46,10 @@ def stream_dim_patient_upsert(
         dimension.replace(tables["dim_patient"])
 
     def apply(batch: DataFrame) -> None:
-        changes = materialize(batch)
-        quarantine.upsert(changes.where("patient_mrn is null"))
-        keyed = with_values(changes, "patient_mrn")
-        dimension.upsert(keyed.where(leaves_a_row()).select(*DIM_PATIENT), clear=keyed)
+        with cached(batch) as changes:
+            quarantine.upsert(changes.where("patient_mrn is null"))
+            keyed = with_values(changes, "patient_mrn")
+            dimension.upsert(keyed.where(leaves_a_row()).select(*DIM_PATIENT), clear=keyed)
 
     # Each change without a key is a group of its own, so that none of them displaces another.
     keys = ["patient_mrn", F.expr("if(patient_mrn is null, change_id, null) unkeyed")]
@@ -72,6 +72,7 @@ def stream_open_bookings(
     """
     tables = Warehouse(spark, source)
     folder = output_folder(spark, target, "live_open_bookings")
+    pin_settings(spark, folder, as_of=clock.as_of)
     counts = KeyedTable(spark, folder, _PLACE)
     bookings = KeyedTable(spark, f"{folder}_detail", ["csn"])
     is_open = has_status(SCHEDULED) & (F.col("appt_date") >= clock.now)
@@ -80,14 +81,16 @@ def stream_open_bookings(
         counts.replace(_count_bookings(bookings.read()))
 
     def apply(batch: DataFrame) -> None:
-        changes, before = materialize(batch), bookings.read()
-        opened = changes.where(leaves_a_row() & is_open).select(*_BOOKING)
-        after = stack([before.join(changes, "csn", "left_anti"), opened])
-        touched = stack([before.join(changes, "csn", "left_semi"), opened])
-        places = touched.select(*_PLACE).distinct()
-        # The counts go first: once the bookings are replaced, their old places are forgotten.
-        counts.upsert(_count_bookings(join_groups(after, places, _PLACE, "left_semi")), clear=places)
-        bookings.upsert(opened, clear=changes)
+        with cached(batch) as changes:
+            before = bookings.read()
+            opened = changes.where(leaves_a_row() & is_open).select(*_BOOKING)
+            after = stack([before.join(changes, "csn", "left_anti"), opened])
+            touched = stack([before.join(changes, "csn", "left_semi"), opened])
+            places = touched.select(*_PLACE).distinct()
+            recounted = _count_bookings(join_groups(after, places, _PLACE, "left_semi"))
+            # The counts go first: once the bookings are replaced, their old places are forgotten.
+            counts.upsert(recounted, clear=places)
+            bookings.upsert(opened, clear=changes)
 
     feed = with_values(tables.stream("appointment_change", pace.files_per_batch), "csn")
     feed = feed.select(*CHANGE, *_BOOKING, "appt_status")

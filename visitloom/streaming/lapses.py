@@ -14,8 +14,8 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import shift_months
 from visitloom.plans.profile.staging import visits_before
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import KeyedTable, materialize, output_folder
-from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
+from visitloom.storage import KeyedTable, output_folder, pin_settings
+from visitloom.streaming.runner import CATCH_UP, Pace, cached, run_stream
 
 
 def stream_lapse_alerts(
@@ -31,6 +31,7 @@ def stream_lapse_alerts(
     withdraws or corrects its alert.
     """
     folder = output_folder(spark, target, "live_lapse_alerts")
+    pin_settings(spark, folder, as_of=clock.as_of)
     alerts = KeyedTable(spark, folder, ["mrn"])
     years = KeyedTable(spark, f"{folder}_visit_years", ["mrn"])
 
@@ -39,9 +40,9 @@ def stream_lapse_alerts(
         if years.exists():
             arrived = visits.select("mrn").distinct()
             spans = spans.unionByName(years.read().join(arrived, "mrn", "left_semi"))
-        spans = materialize(_one_span_per_year(spans))
-        years.upsert(spans)
-        alerts.upsert(_lapses(spans, clock), clear=spans.select("mrn").distinct())
+        with cached(_one_span_per_year(spans)) as merged:
+            years.upsert(merged)
+            alerts.upsert(_lapses(merged, clock), clear=merged.select("mrn").distinct())
 
     arrivals = Warehouse(spark, source).stream("appointment", pace.files_per_batch)
     run_stream(visits_before(arrivals, clock.now).select("mrn", "appt_date"), folder, apply, pace)

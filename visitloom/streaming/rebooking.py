@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from visitloom.functions.dates import hour_number
 from visitloom.functions.patients import has_status
 from visitloom.operators.rows import with_values
-from visitloom.operators.sequences import Sequences
+from visitloom.operators.sequences import Sequences, per_sequence
 from visitloom.rules import CANCELED, SCHEDULED
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import KeyedTable, StoredTable, output_folder
+from visitloom.storage import KeyedTable, StoredTable, output_folder, pin_settings
 from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 _COURSE = ["mrn", "dept_specialty_name"]
@@ -36,13 +36,14 @@ def stream_cancel_rebook(
     Those left without one are the patients to call.
     """
     folder = output_folder(spark, target, "live_cancellations")
+    pin_settings(spark, folder, within_hours=within_hours)
     matches = KeyedTable(spark, folder, ["change_id"])
     log = StoredTable(spark, f"{folder}_events", partition_by="month")
     reach = timedelta(hours=within_hours)
 
     def apply(events: DataFrame) -> None:
         nearby = _with_neighbours(events, log.read(), reach) if log.exists() else events
-        matches.upsert(match_rebookings(nearby.distinct(), reach))
+        matches.upsert(match_rebookings(nearby, reach))
         log.append(events.withColumn("month", F.trunc("changed_at", "month")))
 
     feed = Warehouse(spark, source).stream("appointment_change", pace.files_per_batch)
@@ -79,21 +80,22 @@ def _with_neighbours(events: DataFrame, log: DataFrame, reach: timedelta) -> Dat
 
 
 def match_rebookings(events: DataFrame, reach: timedelta) -> DataFrame:
-    """Give each cancellation among distinct events its first booking of another encounter."""
+    """Give each cancellation the first booking of another encounter that is made in time."""
     order = ["changed_at", "is_booking", "change_id"]
+
+    def cancellations(rows: DataFrame, courses: Sequences) -> DataFrame:
+        booking = F.expr("if(is_booking, struct(csn, changed_at), null)")
+        rows = courses.following(rows.distinct(), order, booking, "next")
+        # If the next booking is of the canceled encounter itself, take the first one after it at
+        # which the encounter changes.
+        successor = F.expr("if(is_booking and next.csn != csn, next, null)")
+        rows = courses.following(rows, order, successor, "next_other")
+        taken = F.expr("if(next.csn = csn, next_other, next)")
+        return rows.where("not is_booking").withColumn("taken", taken)
+
     same_moment = F.expr("struct(changed_at, is_booking, shiftright(change_id, 16) as block)")
-    courses = Sequences.of(events, _COURSE, hour_number("changed_at"), same_moment)
-    events = courses.following(
-        events, order, F.expr("if(is_booking, struct(csn, changed_at), null)"), "next"
-    )
-    # If the next booking is of the canceled encounter itself, take the first one after it at which
-    # the encounter changes.
-    events = courses.following(
-        events, order, F.expr("if(is_booking and next.csn != csn, next, null)"), "next_other"
-    )
     return (
-        events.where("not is_booking")
-        .withColumn("taken", F.expr("if(next.csn = csn, next_other, next)"))
+        per_sequence(events, _COURSE, [hour_number("changed_at"), same_moment], cancellations)
         .withColumn("in_time", F.col("taken.changed_at") <= F.col("changed_at") + reach)
         .selectExpr(
             "change_id",
