@@ -8,21 +8,24 @@ appointments.
 import random
 from datetime import timedelta
 
-from tests.support import at
+from tests.support import at, change
 from visitloom import rules
 from visitloom.sources.schemas import ENCOUNTER
 
 SHARED_NUMBER = "9999999999"
 NUMBERS = [f"{n:010}" for n in range(1, 121)] + ["", " ", "7", " 0000000008", "0", "é", "😀", "￮"]
 PROVIDERS = [str(n) for n in range(95, 115)] + [""]
+PROVIDER_TYPES = ["Physician", "Chief Resident", "Fellow", "resident"]
 SPECIALTIES = [*rules.PRIMARY_CARE, "CARDIOLOGY", "INFUSION", "DERMATOLOGY", "Cardiology", ""]
 CENTERS = ["North Clinic", "north clinic", "Süd/Ost = 50%", "", "x" * 400]
 ZIPS = [f"{n:05}" for n in range(1, 13)]
 LANGUAGES = ["English", "Spanish", "ENGLISH", "中文", "Unknown", "", *rules.LANGUAGE_PLACEHOLDERS]
 RACES = ["White", "Asian", "", *rules.RACE_PLACEHOLDERS]
 SEXES = ["Female", "Male", "Unknown", ""]
-NAMES = ["Doe, Jo", "DOE,JO", "Doe, Joe", "Deo, Jo", "Dôe, Jo", "Roe, Anna", "Rowe, Ana", "A", "", " "]
-AGES = ["1.99", "2", "17.9999999", "18", "36", "50.5", "51", "65", " 42 ", "-1", "+.5", "120", "999"]
+NAMES = ["Doe, Jo", "DOE,JO", "Doe, Joe", "Deo, Jo", "Dôe, Jo", "Roe, Anna", "Rowe, Ana"]
+NAMES += ["A", "", " "]
+AGES = ["1.99", "2", "17.9999999", "18", "36", "50.5", "51", "65"]
+AGES += [" 42 ", "-1", "+.5", "120", "999"]
 BAD_AGES = ["", "NaN", "inf", "3d", "5.", "1e1", "42\n", "\t42", "٤٢"]
 CUTOFFS = [
     "2021-02-01 00:00",
@@ -74,7 +77,7 @@ class _Dice(random.Random):
             "center_name": self.maybe(CENTERS),
             "visit_prov_id": self.maybe(PROVIDERS),
             "visit_provider_name": self.maybe(NAMES),
-            "visit_provider_type": self.maybe(["Physician", "Chief Resident", "Fellow", "resident"]),
+            "visit_provider_type": self.maybe(PROVIDER_TYPES),
             "loaded_at": self.maybe(load_times),
         }
 
@@ -111,7 +114,7 @@ class _Dice(random.Random):
             hours = self.randrange(6) * 84 + self.choice([0, 0, 1])
             time = at("2024-03-03 01:30") + timedelta(hours=hours)
             content = {key: row[key]} if kind == "delete" and self.random() < 0.7 else row
-            changes.append({"change_id": change_id, "change_kind": kind, "changed_at": time} | content)
+            changes.append(change(change_id, kind, time, content))
         return self.with_repeats(changes)
 
     def extract_line(self):
@@ -151,7 +154,8 @@ def messy_tables(seed=0):
     appointments += [dice.appointment() | ahead for _ in range(25)]
     changed = [dice.appointment() | dice.choice([{}, {}, ahead]) for _ in range(120)]
     people = [dice.person() for _ in range(140)]
-    moves = [person | dice.choice([{}, {}, {"patient_city": "Celton"}]) for person in people[:12] * 3]
+    moved = {"patient_city": "Celton"}
+    moves = [person | dice.choice([{}, {}, moved]) for person in people[:12] * 3]
     moves += [dice.person() | {"patient_mrn": dice.number()} for _ in range(60)]
     lines = dice.with_repeats([dice.extract_line() for _ in range(150)] + ["|".join(ENCOUNTER)] * 2)
     chain = dice.sample(NUMBERS[:60], 30)

@@ -14,9 +14,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from visitloom.operators.sequences import CROWDED_ROWS_SETTING
 from visitloom.sources.schemas import SCHEMAS
 from visitloom.storage.files import SharedPath
 
+# Settings under which small tables take the paths meant for large ones: slices and shuffled joins.
+AS_IF_LARGE = {CROWDED_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -138,7 +142,7 @@ def stopping_at_commit(number, after=False):
     commit, counter = SharedPath.create_text, itertools.count(1)
 
     def commit_or_stop(path, text):
-        stops = next(counter) == number
+        stops = "/_versions/" in str(path) and next(counter) == number
         if after or not stops:
             commit(path, text)
         if stops:

@@ -1,35 +1,65 @@
-"""Every job whose result can be stated in SQL must give exactly those columns and rows."""
+"""Every job whose result can be stated in SQL must give exactly those columns and rows.
+
+On tables this small Spark mostly waits for its own planning, so the jobs of a class run side by
+side, and each test then reports the outcome of one.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, statement_for
+from tests.support import AS_IF_LARGE, assert_matches_sql, statement_for
 from visitloom.jobs import JOBS
 from visitloom.plans import steps
 
 STATED = [name for name, job in JOBS.items() if statement_for(job)]
-WHOLE_JOBS = [name for name in STATED if name not in steps.__all__]
+WHOLE_JOBS = [name for name in JOBS if name not in steps.__all__]
+
+
+def check_selected_jobs(request, spark, folder):
+    def check(job):
+        if statement_for(job):
+            assert_matches_sql(job(spark, folder), folder, statement_for(job))
+        else:
+            assert job(spark, folder).collect() == []
 
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, JOBS[name]) for name in names}
 
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, folder), folder, statement_for(JOBS[name]))
 
+class TestSampleWarehouse:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, sample):
+        return check_selected_jobs(request, spark, sample)
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_warehouse(spark, sample, name):
-    check(spark, name, sample)
+    @pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in STATED])
+    def test_job_equals_its_sql(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_rows_with_the_plans_for_large_data(spark, messy, name):
-    check(spark, name, messy)
+class TestMessyRowsWithThePlansForLargeData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, messy):
+        session = spark.newSession()
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
+        return check_selected_jobs(request, session, messy)
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_job_equals_its_sql(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, empty):
+        return check_selected_jobs(request, spark, empty)
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_other_jobs_give_nothing_for_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+    @pytest.mark.parametrize("name", WHOLE_JOBS)
+    def test_job_equals_its_sql_or_gives_nothing(self, outcomes, name):
+        outcomes[name].result()

@@ -25,8 +25,8 @@ def test_every_job_is_listed_with_what_it_does():
 def test_the_as_of_time_is_now_unless_it_is_given(spark, tmp_path):
     visits = [visit("recent", 1, datetime.now() - timedelta(days=2)), visit("old", 2, "2019-01-01")]
     source = write_warehouse(tmp_path / "in", appointment=visits)
-    main(["first_visit", "--source", source, "--output", f"{tmp_path}/now"])
-    main(["first_visit", "--source", source, "--output", f"{tmp_path}/then", "--as-of", "2020-01-01"])
+    main(f"first_visit --source {source} --output {tmp_path}/now".split())
+    main(f"first_visit --source {source} --output {tmp_path}/then --as-of 2020-01-01".split())
     assert spark.read.parquet(f"{tmp_path}/now").count() == 1
     assert spark.read.parquet(f"{tmp_path}/then").count() == 2
 
@@ -42,7 +42,8 @@ def test_rules_locations_and_job_options_reach_the_job(spark, tmp_path):
         --table appointment={source}/appointment.parquet
         --table provider_panel={source}/provider_panel.parquet""".split()
     )
-    assert rows_of(spark.read.json(f"{tmp_path}/out").select("mrn", "provider_visits")) == [("A", 1)]
+    written = spark.read.json(f"{tmp_path}/out")
+    assert rows_of(written.select("mrn", "provider_visits")) == [("A", 1)]
 
 
 def test_a_wrong_source_ends_the_run_with_a_plain_message(messy):

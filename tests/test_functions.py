@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, frame
 from visitloom import FEED_END, SNAPSHOT, Clock, Rules
 from visitloom.functions import dates, labels, patients
 
 
 def evaluate(spark, expression, column, texts):
-    values = spark.range(1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias(column))
+    values = frame(spark, f"{column} string", [(text,) for text in texts])
     return [row[0] for row in values.select(expression).collect()]
 
 
@@ -37,7 +37,11 @@ def test_a_zoned_time_is_refused():
 
 @pytest.mark.parametrize(
     ("start", "end", "expected"),
-    [("2024-01-31", "2024-02-01", 1), ("1900-01-01", "2024-02-29", 1489), ("2024-03-01", "2024-02-29", -1)],
+    [
+        ("2024-01-31", "2024-02-01", 1),
+        ("1900-01-01", "2024-02-29", 1489),
+        ("2024-03-01", "2024-02-29", -1),
+    ],
 )
 def test_month_boundaries(spark, start, end, expected):
     crossed = dates.month_boundaries(dates.local_time(at(start)), dates.local_time(at(end)))
@@ -52,7 +56,8 @@ def test_age_bands_are_half_open(spark):
 
 def test_unreadable_ages_are_unknown_or_an_error(spark):
     junk = [None, "", "x", "NaN", "inf", "3d", "5.", "1e1", "42\n", "\t42", "4 2", "٤٢"]
-    assert set(evaluate(spark, patients.age_bucket(patients.age_years()), "age", junk)) == {"unknown"}
+    bucket = patients.age_bucket(patients.age_years())
+    assert set(evaluate(spark, bucket, "age", junk)) == {"unknown"}
     strict = patients.age_years(Rules(strict_ages=True))
     assert evaluate(spark, strict, "age", ["7", None]) == [7.0, None]
     with pytest.raises(SparkRuntimeException, match="not a number: 3d"):

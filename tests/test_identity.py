@@ -27,7 +27,7 @@ def all_close_pairs(source):
             if a != b and abs(len(x) - len(y)) <= 2:
                 least[a, b] = min(edit_distance(x, y), least.get((a, b), 3))
     merged = {frozenset(row) for row in sql_rows(source, "select old_mrn, new_mrn from mrn_merge")}
-    return [(*pair, edits, frozenset(pair) in merged) for pair, edits in least.items() if edits <= 2]
+    return [(a, b, edits, {a, b} in merged) for (a, b), edits in least.items() if edits <= 2]
 
 
 @pytest.mark.parametrize("warehouse", ["sample", "messy"])

@@ -3,8 +3,6 @@
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from tests.messy import messy_tables
 from tests.support import (
     assert_matches_sql,
@@ -13,7 +11,6 @@ from tests.support import (
     change,
     deliver,
     rows_of,
-    sql_rows,
     statement_for,
     stopping_at_commit,
     visit,
@@ -24,7 +21,7 @@ from visitloom.operators.changes import apply_changes
 from visitloom.plans import maintenance, profile, quality, retention
 from visitloom.plans.maintenance.refresh import Model, RefreshedTable, patients_with_new_lookups
 from visitloom.plans.profile.mart import build_mart
-from visitloom.storage import StoredTable
+from visitloom.storage import KeyedTable, StoredTable
 
 
 def check(spark, job, source, target, **options):
@@ -39,12 +36,15 @@ def test_a_stopped_mart_build_leaves_the_old_mart_and_a_rerun_replaces_it(spark,
     assert StoredTable(spark, tmp_path / "out/prod/patient_mart").read().count() == 1
     check(spark, profile.profile_mart_build, messy, tmp_path / "out", environment="prod")
     assert [path.name for path in (tmp_path / "out/prod").iterdir()] == ["patient_mart"]
-    assert spark.table("prod_staged_visits").count() > spark.table("prod_staged_bookings").count() > 0
+    for view, status in [("visits", "Completed"), ("bookings", "Scheduled")]:
+        assert {row.appt_status for row in spark.table(f"prod_staged_{view}").collect()} == {status}
 
 
 def test_the_marts_name_in_the_catalog_follows_each_build(spark, messy, empty, tmp_path):
     for source in (messy, empty):
-        mart = profile.profile_mart_build(spark, source, target=tmp_path, catalog_name="default.mart")
+        mart = profile.profile_mart_build(
+            spark, source, target=tmp_path, catalog_name="default.mart"
+        )
         assert_same_rows(rows_of(spark.newSession().sql("select * from mart")), rows_of(mart))
 
 
@@ -52,7 +52,8 @@ def test_the_gate_promotes_a_clean_mart_and_keeps_it_when_the_next_fails(spark,
     rows = [visit("A", 1, "2024-01-01", fin_class_name="Medicare")]
     clean = write_warehouse(tmp_path / "clean", appointment=rows)
     published = StoredTable(spark, tmp_path / "dev/patient_mart")
-    assert all(row.promoted for row in quality.model_test_gate(spark, clean, target=tmp_path).collect())
+    outcomes = quality.model_test_gate(spark, clean, target=tmp_path).collect()
+    assert all(row.promoted for row in outcomes)
     promoted = published.version()
 
     outcomes = quality.model_test_gate(spark, messy, target=tmp_path).collect()
@@ -73,18 +74,19 @@ def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path):
             visit("churns", 4, "2023-03-15"),
             visit("loses booking", 5, "2022-06-01"),
             booking("loses booking", 6, "2021-02-20"),
-            visit("gives visit", 7, "2024-01-01"),
+            visit("gives", 7, "2024-01-01"),
             visit("moves house", 8, "2024-01-01"),
         ],
-        appointment_change=[change(1, "update", "2024-03-02", visit("takes visit", 7, "2024-01-01"))],
+        appointment_change=[change(1, "update", "2024-03-02", visit("takes", 7, "2024-01-01"))],
         dim_patient_change=[change(1, "insert", "2024-03-02", {"patient_mrn": "moves house"})],
     )
     check(spark, maintenance.profile_incremental_refresh, source, tmp_path)
     table = StoredTable(spark, tmp_path / "patient_profile_current")
     redone = {row.mrn for row in table.read().where("_layer > 0").collect()}
-    assert redone == {"ages out", "churns", "loses booking", "gives visit", "takes visit", "moves house"}
+    assert redone == {"ages out", "churns", "loses booking", "gives", "takes", "moves house"}
     assert table.version().notes["clock"]["as_of"] == "2024-03-31T12:00:00"
-    assert StoredTable(spark, tmp_path / "patient_profile_current_applied_changes").read().count() == 2
+    ledger = StoredTable(spark, tmp_path / "patient_profile_current_applied_changes")
+    assert ledger.read().count() == 2
 
     before = table.version()
     maintenance.profile_incremental_refresh(spark, source, target=tmp_path)
@@ -94,12 +96,13 @@ def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path):
 def test_refreshes_with_stops_and_late_changes_end_in_a_full_build(spark, tmp_path):
     tables = messy_tables(seed=1)
     feeds = {name: tables.pop(name) for name in ("appointment_change", "dim_patient_change")}
-    source = write_warehouse(tmp_path / "in", **tables, **{n: rows[::2] for n, rows in feeds.items()})
+    on_time = {name: rows[::2] for name, rows in feeds.items()}
+    source = write_warehouse(tmp_path / "in", **tables, **on_time)
     job = maintenance.mart_incremental_refresh
     with stopping_at_commit(2):
         job(spark, source, target=tmp_path)
-    before_changes = sql_rows(source, statement_for(profile.profile_mart_build))
-    assert StoredTable(spark, tmp_path / "patient_mart_current").read().count() == len(before_changes)
+    stored = KeyedTable(spark, tmp_path / "patient_mart_current", ["mrn"])
+    assert_matches_sql(stored.read(), source, statement_for(profile.profile_mart_build))
     check(spark, job, source, tmp_path)
     for name, rows in feeds.items():
         deliver(source, name, rows[1::2])
@@ -110,7 +113,8 @@ def test_refreshes_with_stops_and_late_changes_end_in_a_full_build(spark, tmp_pa
 
 def test_a_refresh_can_move_the_clock_alone_in_either_direction(spark, messy, tmp_path):
     tables = Warehouse(spark, messy)
-    current = {"appointment": apply_changes(tables["appointment"], tables["appointment_change"], "csn")}
+    changed = apply_changes(tables["appointment"], tables["appointment_change"], "csn")
+    current = Warehouse(spark, appointment=changed)
     for clock in (FEED_END.at_month_end(7), SNAPSHOT):
         stored = maintenance.visit_totals_incremental_refresh(spark, messy, clock, target=tmp_path)
         assert_same_rows(rows_of(stored), rows_of(profile.visit_totals(spark, current, clock)))
@@ -138,10 +142,12 @@ def test_a_refresh_takes_in_changes_to_lookups_that_have_no_feed(spark, tmp_path
 
 def test_merging_twice_changes_nothing_and_keyless_changes_are_set_aside(spark, messy, tmp_path):
     once = maintenance.appointment_merge(spark, messy, tmp_path)
-    twice = maintenance.appointment_merge(spark, Warehouse(spark, messy, appointment=once), tmp_path)
+    merged = Warehouse(spark, messy, appointment=once)
+    twice = maintenance.appointment_merge(spark, merged, tmp_path)
     assert_same_rows(rows_of(twice), rows_of(once))
     quarantine = StoredTable(spark, tmp_path / "appointment_merged_quarantine").read()
-    assert_matches_sql(quarantine, messy, "select distinct * from appointment_change where csn is null")
+    keyless = "select distinct * from appointment_change where csn is null"
+    assert_matches_sql(quarantine, messy, keyless)
 
 
 def test_daily_appends_resume_and_leave_other_months_alone(spark, tmp_path):
@@ -166,7 +172,8 @@ def test_daily_appends_resume_and_leave_other_months_alone(spark, tmp_path):
     deliver(source, "appointment", [visit("E", 6, "2023-07-02", loaded_at="2024-02-29 17:00")])
     check(spark, maintenance.appointment_daily_append, source, tmp_path)
     assert_matches_sql(table.read().drop("appt_month", "increment_day"), source, "from appointment")
-    assert files and files == {path: path.stat().st_mtime_ns for path in old_month.rglob("*.parquet")}
+    assert len(files) == 1
+    assert files == {path: path.stat().st_mtime_ns for path in old_month.rglob("*.parquet")}
 
 
 def test_a_backfill_finishes_missing_months_and_rebuilds_only_those_asked(spark, messy, tmp_path):
@@ -195,7 +202,8 @@ def test_no_extract_line_is_loaded_twice_across_stops_and_deliveries(spark, tmp_
     for _ in range(2):
         check(spark, maintenance.extract_ingest, source, tmp_path)
     set_aside = StoredTable(spark, tmp_path / "extract_appointment_quarantine").read().collect()
-    assert {row.verdict for row in set_aside} == {"bad_shape", "header", "bad_csn", "bad_date", "repeat"}
+    verdicts = {row.verdict for row in set_aside}
+    assert verdicts == {"bad_shape", "header", "bad_csn", "bad_date", "repeat"}
     assert all(row.raw_line == lines[row.line_id]["raw_line"] for row in set_aside)
 
 

@@ -39,7 +39,8 @@ def test_care_teams_are_found_despite_a_number_that_visits_everyone(spark, tmp_p
         visit(mrn, csn, f"2023-01-01 00:00:00.{dice.randrange(10**6):06}", visit_prov_id=provider)
         for csn, (mrn, provider) in enumerate(seen)
     ]
-    rows = networks.provider_care_teams(spark, write_warehouse(tmp_path, appointment=visits)).collect()
+    source = write_warehouse(tmp_path, appointment=visits)
+    rows = networks.provider_care_teams(spark, source).collect()
     expected = {provider: (team[0], 8) for team in teams for provider in team} | {"z0": ("z0", 1)}
     assert {row.visit_prov_id: (row.team_id, row.team_size) for row in rows} == expected
     assert all(row.in_team_share > 0.7 for row in rows if row.team_size > 1)
@@ -47,6 +48,7 @@ def test_care_teams_are_found_despite_a_number_that_visits_everyone(spark, tmp_p
 
 def test_every_provider_is_in_exactly_one_team_on_messy_rows(spark, messy):
     rows = networks.provider_care_teams(spark, messy).collect()
-    assert sorted(row.visit_prov_id for row in rows) == sorted({s for s, _ in sql_rows(messy, STEPS)})
+    providers = {provider for provider, _ in sql_rows(messy, STEPS)}
+    assert sorted(row.visit_prov_id for row in rows) == sorted(providers)
     sizes = Counter(row.team_id for row in rows)
     assert all(row.team_size == sizes[row.team_id] for row in rows)

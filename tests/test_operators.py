@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, edit_distance, frame, rows_of, solve
 from visitloom.operators.communities import find_communities
 from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.graphs import connected_components, follow_pointers, page_rank
-from visitloom.operators.joins import KeyFilter, tiled_join
+from visitloom.operators.joins import KeyFilter, join_summary, tiled_join
 from visitloom.operators.sequences import (
     CROWDED_ROWS_SETTING,
     crowded_keys,
@@ -63,7 +63,8 @@ def test_a_flood_of_copies_is_numbered_without_gaps_and_in_many_tasks(spark, con
     rows = frame(spark, "k string, t long", [("hot", 5)] * 500 + [("hot", 1), ("hot", 9), ("a", 1)])
     numbered = number_rows(rows, "k", ["t"], [F.col("t")], "n")
     found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
-    expected = [("a", 1, 1), ("hot", 1, 1), ("hot", 9, 502), *(("hot", 5, n) for n in range(2, 502))]
+    expected = [("a", 1, 1), ("hot", 1, 1), ("hot", 9, 502)]
+    expected += [("hot", 5, n) for n in range(2, 502)]
     assert_same_rows([row[:3] for row in found], expected)
     assert np.bincount([row[3] for row in found]).max() < 200
 
@@ -80,6 +81,26 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_a_frequent_key(spark, as
     assert np.bincount([row[3] for row in found]).max() < len(found) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_frequent_key_is_split_when_joined_to_a_summary(spark, configure, capsys, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    keys = "if(id % 4 = 0, nullif(id % 400, 8), 0) k"
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr(keys, "xxhash64(id) v")
+    summary = rows.where("not k <=> 12").groupBy("k").count()
+
+    def run(joined):
+        found = rows_of(joined)
+        joined.explain()
+        return found, "skew=true" in capsys.readouterr().out
+
+    expected, plain_is_split = run(rows.join(summary, "k", how))
+    actual, is_split = run(join_summary(rows, summary, ["k"], how))
+    assert_same_rows(actual, expected)
+    assert is_split and not plain_is_split
+
+
 def test_a_key_filter_passes_all_rows_of_its_keys_and_hardly_any_others(spark):
     rows = spark.range(40_000).selectExpr("nullif(string(id div 2), '7') k")
     wanted = frame(spark, "k string", [(None,), *((str(n),) for n in range(100, 1100))])
@@ -143,7 +164,8 @@ def test_pointers_are_followed_through_long_chains_and_into_cycles(spark, dice):
 
 
 def test_components_of_chains_stars_and_tangles(spark, dice):
-    links = [*itertools.pairwise(range(200)), *itertools.pairwise(dice.sample(range(200, 400), 200))]
+    shuffled = dice.sample(range(200, 400), 200)
+    links = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled)]
     links += [(599, leaf) for leaf in range(400, 500)] + [(7, 7), (9000, 9000)]
     links += [(dice.randrange(600, 900), dice.randrange(600, 900)) for _ in range(200)]
     groups = defaultdict(set)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, sql_rows
 from visitloom import Clock
+from visitloom.functions.patients import has_status
 from visitloom.plans import prediction
 from visitloom.plans.profile.sql import SPECIALTY_COUNTS
 from visitloom.plans.sql import NOW, PATIENTS, TWO_YEARS_AGO, YEAR_AGO
@@ -24,7 +25,8 @@ group by mrn having last_visit >= {TWO_YEARS_AGO}"""
 
 NO_SHOW_CASES = f"""
 select mrn, csn, appt_date, appt_status = 'No Show' no_show,
-    avg(no_show::int) filter (appt_date < '2023-09-01') over (partition by fin_class_name) payer_rate
+    avg(no_show::int) filter (appt_date < '2023-09-01')
+        over (partition by fin_class_name) payer_rate
 from appointment
 where mrn is not null and appt_status in ('Completed', 'No Show') and appt_date < {NOW}
 qualify appt_date >= '2023-09-01'"""
@@ -33,6 +35,9 @@ SPECIALTY_USE = f"""{PATIENTS}
 select distinct mrn, dept_specialty_name, appt_date < {YEAR_AGO} from seen
 where mrn is not null and dept_specialty_name is not null and appt_date < {NOW}"""
 
+SPECIALTY_MIX = f"""{PATIENTS}
+select mrn, {SPECIALTY_COUNTS} from seen where mrn is not null group by 1"""
+
 DAILY_VISITS = f"""{PATIENTS}
 select dept_specialty_name, appt_date::date, count(*) from seen
 where csn is not null and dept_specialty_name is not null group by 1, 2"""
@@ -86,7 +91,8 @@ def test_every_messy_case_gets_a_probability(spark, messy, job, cases):
     ids=["churn", "next_specialty", "forecast"],
 )
 def test_later_rows_influence_no_prediction(spark, sample, job, cutoff, outcome):
-    earlier = read_table(spark, sample, "appointment").where(f"appt_date < timestamp_ntz '{cutoff}'")
+    appointment = read_table(spark, sample, "appointment")
+    earlier = appointment.where(f"appt_date < timestamp_ntz '{cutoff}'")
     blind = job(spark, {"appointment": earlier}).drop(outcome)
     assert_same_rows(rows_of(blind), rows_of(job(spark, sample).drop(outcome)))
 
@@ -98,11 +104,12 @@ def test_current_churn_risks_are_those_that_are_tested_a_year_later(spark, messy
 
 
 def test_upcoming_no_show_risks_foretell_what_became_of_the_bookings(spark, largest):
-    was_ahead = "appt_date >= timestamp_ntz '2023-09-01' and appt_status in ('Completed', 'No Show')"
+    clock = Clock(at("2023-09-01"))
+    was_ahead = (F.col("appt_date") >= clock.now) & has_status("Completed", "No Show")
     back_then = read_table(spark, largest, "appointment").withColumn(
-        "appt_status", F.expr(f"if({was_ahead}, 'Scheduled', appt_status)")
+        "appt_status", F.when(was_ahead, "Scheduled").otherwise(F.col("appt_status"))
     )
-    scored = prediction.upcoming_no_show_risk(spark, {"appointment": back_then}, Clock(at("2023-09-01")))
+    scored = prediction.upcoming_no_show_risk(spark, {"appointment": back_then}, clock)
     risks = {row[:3]: row.risk for row in scored.collect()}
     cases = sql_rows(largest, NO_SHOW_CASES)
     assert area_under_roc([case[3] for case in cases], [risks[case[:3]] for case in cases]) > 0.63
@@ -154,7 +161,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, warehouse):
     rows = rows_of(prediction.visit_volume_forecast(spark, source))
     known = {specialty for specialty, day in counts if day < start}
     days = [start + timedelta(days=n) for n in range(28)]
-    assert sorted(row[:3] for row in rows) == [(s, d, counts[s, d]) for s in sorted(known) for d in days]
+    assert_same_rows([row[:3] for row in rows], [(s, d, counts[s, d]) for s in known for d in days])
     assert all(0 <= forecast < np.inf for *_, forecast in rows)
 
     error = sum(abs(forecast - actual) for *_, actual, forecast in rows)
@@ -164,10 +171,11 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, warehouse):
 
 
 @pytest.mark.parametrize("warehouse", ["sample", "messy"])
-def test_segments_are_settled_and_tighter_than_main_specialties(spark, request, tmp_path, warehouse):
+def test_segments_are_settled_and_tighter_than_main_specialties(
+    spark, request, tmp_path, warehouse
+):
     source = request.getfixturevalue(warehouse)
-    statement = f"{PATIENTS} select mrn, {SPECIALTY_COUNTS} from seen where mrn is not null group by 1"
-    counts = {mrn: np.array(row) for mrn, *row in sql_rows(source, statement) if any(row)}
+    counts = {mrn: np.array(row) for mrn, *row in sql_rows(source, SPECIALTY_MIX) if any(row)}
     rows = prediction.patient_segments(spark, source, target=tmp_path).collect()
     assert sorted(row[:2] for row in rows) == sorted((mrn, c.sum()) for mrn, c in counts.items())
 

@@ -14,8 +14,8 @@ from visitloom.sources.schemas import SCHEMAS
 from visitloom.sources.spelling import in_any_case
 from visitloom.storage import read_view
 
-VISIT_COLUMNS = """mrn csn appt_date appt_group dept_specialty_name visit_prov_id visit_provider_type
-    fin_class_name age""".split()
+VISIT_COLUMNS = """mrn csn appt_date appt_group dept_specialty_name visit_prov_id
+    visit_provider_type fin_class_name age""".split()
 VISITS = [
     ("A", 1, "2023-06-01", "New", "CARDIOLOGY", "p2", "Physician", "Self-Pay", "35"),
     ("A", 2, "2024-03-05", "Follow-Up", "FAMILY MEDICINE", "p1", "Resident", "Managed Care", "36"),
@@ -30,7 +30,7 @@ VISITS = [
     ("G", 12, "2024-01-05", "Follow-Up", "RHEUMATOLOGY", "p2", None, "Medicare Managed Care", "51"),
     (None, 15, "2022-06-01"),
 ]
-PEOPLE_COLUMNS = "patient_mrn pat_id patient_sex ethnic_group race language patient_zip_code".split()
+DIM_COLUMNS = "patient_mrn pat_id patient_sex ethnic_group race language patient_zip_code".split()
 PEOPLE = [
     ("A", "P1", "Male", HISPANIC_GROUPS[0], "White", "Spanish", "00001"),
     ("B", "P2", "Unknown", None, "Unspecified Race", "Unknown.", "99999"),
@@ -69,7 +69,7 @@ TABLES = {
         SCHEMAS["patient_language"],
         [("A", "English"), ("B", "Spanish"), ("D", "Tagalog"), ("G", "English"), ("G", "Korean")],
     ),
-    "dim_patient": named(PEOPLE_COLUMNS, PEOPLE),
+    "dim_patient": named(DIM_COLUMNS, PEOPLE),
     "population_zipcode_irs": [ALPHA],
     "provider_panel": [{"visit_prov_id": "p1"}],
 }
@@ -181,7 +181,8 @@ def test_past_bookings_can_be_made_not_to_count(spark, warehouse):
 
 def test_rules_and_lookback_can_be_changed(spark, warehouse):
     rules = Rules(specialties={"skin": "DERMATOLOGY"}, age_bands={"child": 0, "adult": 18})
-    changed = profile.patient_profile(spark, warehouse, replace(SNAPSHOT, lookback_months=12), rules)
+    one_year = replace(SNAPSHOT, lookback_months=12)
+    changed = profile.patient_profile(spark, warehouse, one_year, rules)
     found = values(changed.collect(), "skin_visit_count", "age_bucket", "age_bucket_order")
     assert found.keys() == set("ABCFG")
     assert (found["B"], found["C"]) == ((0, "adult", "1"), (1, "child", "0"))

@@ -61,7 +61,8 @@ def test_a_version_cannot_be_written_twice(spark, tmp_path):
 @pytest.mark.parametrize("max_layers", [2, 16])
 def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, max_layers):
     table = KeyedTable(spark, tmp_path, ["k"], max_layers)
-    table.upsert(pairs(spark, "('a', 1), ('a', 1), ('b', 2), ('c', 3), ('z', 0), ('z', 0), (null, 4)"))
+    first = pairs(spark, "('a', 1), ('a', 1), ('b', 2), ('c', 3), ('z', 0), ('z', 0), (null, 4)")
+    table.upsert(first)
     for _ in range(2):
         changed = pairs(spark, "('a', 5), ('d', 6), ('d', 7), (null, 8)")
         table.upsert(changed, clear=pairs(spark, "('a', 0), ('b', 0), ('c', 0)"))

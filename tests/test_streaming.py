@@ -44,7 +44,8 @@ def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path,
     with stopping_at_commit(commit, after=True):
         job(spark, source, target=tmp_path, pace=ONE_FILE)
     deliver(source, streamed, rows[2::3])
-    assert_matches_sql(job(spark, source, target=tmp_path, pace=ONE_FILE), source, statement_for(job))
+    resumed = job(spark, source, target=tmp_path, pace=ONE_FILE)
+    assert_matches_sql(resumed, source, statement_for(job))
 
 
 def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path):

@@ -74,7 +74,7 @@ def _add_common_options(command: ArgumentParser) -> None:
         help="a source's own Parquet path, or table:<catalog name>; can be repeated",
     )
     add("--any-case", action="store_true", help="ignore case and trailing spaces in labels")
-    add("--output", metavar="FOLDER", help="new folder to write the result to, instead of showing it")
+    add("--output", metavar="FOLDER", help="new folder to write the result to")
     add("--format", default="parquet", help="format of --output (default: parquet)")
     add("--show", metavar="ROWS", type=int, default=20, help="how many rows to show (default: 20)")
 
@@ -89,9 +89,9 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
             add("--lookback-months", type=int, default=Clock.lookback_months, help="default: 36")
             add("--future-bookings-only", action="store_true", help="ignore bookings in the past")
         elif name == "since":
-            add(flag, metavar="TIME", type=datetime.fromisoformat, help="as-of time of the old build")
+            add(flag, metavar="TIME", type=datetime.fromisoformat, help="as-of time of the base")
         elif name == "rules":
-            add(flag, metavar="FILE", type=_rules, default=STANDARD_RULES, help="overrides, as JSON")
+            add(flag, metavar="FILE", type=_rules, default=STANDARD_RULES, help="JSON overrides")
         elif name == "pace":
             add("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: 1000")
             add("--interval", help="keep running and look for files this often, e.g. '5 minutes'")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.dates import hour_number
+from visitloom.operators.joins import drop_matches
 from visitloom.operators.rows import ascending, first_per_key, stack, with_values
 from visitloom.operators.sequences import Sequences, per_sequence
 
@@ -29,9 +30,8 @@ def apply_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
 
     Rows of other keys stay as they are, repeats and null keys included.
     """
-    untouched = table.join(feed.select(key).distinct(), key, "left_anti").select(*table.columns)
     changed = last_changes(feed, key).where(leaves_a_row())
-    return untouched.unionByName(changed.select(*table.columns))
+    return drop_matches(table, feed, key).unionByName(changed.select(*table.columns))
 
 
 def version_history(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.operators.joins import join_summary
 from visitloom.storage import materialize
 
 # A level is settled when no more than this share of its nodes would rather be elsewhere.
@@ -39,8 +40,10 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     graph = arcs
     while True:
         level = _settle(graph, level, crowding)
-        regrouped = members.join(level.selectExpr("node community", "community merged"), "community")
-        members = materialize(regrouped.selectExpr("node", "merged community", "degree"))
+        mergers = level.selectExpr("node community", "community merged")
+        members = materialize(
+            members.join(mergers, "community").selectExpr("node", "merged community", "degree")
+        )
         size_before, size = size, level.select("community").distinct().count()
         if size > size_before * _WORTHWHILE_SHRINKAGE:
             break
@@ -50,7 +53,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     # Whole groups have moved since single nodes last could, so these get a final turn.
     members = _settle(arcs, members, crowding)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return members.join(names, "community").selectExpr("node", "name community")
+    return join_summary(members, names, ["community"]).selectExpr("node", "name community")
 
 
 def _singletons(arcs: DataFrame) -> DataFrame:
@@ -75,11 +78,13 @@ def _settle(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
                 "node",
                 f"if({is_upward} or {has_turn}, best.community, own) community",
                 "degree",
+                "best.community wanted",
                 "best.community != own restless",
             )
         )
         if members.selectExpr("avg(int(restless))").first()[0] <= _RESTLESS_SHARE:
-            break
+            # So few will hardly get in each other's way, and can all move.
+            return members.selectExpr("node", "wanted community", "degree")
     return members
 
 
@@ -93,11 +98,11 @@ def _best_communities(arcs: DataFrame, members: DataFrame, crowding: float) -> D
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     gain = f"tie - {crowding}d * degree * (volume - if(community = own, degree, 0))"
     return (
-        ties.join(volumes, "community")
+        join_summary(ties, volumes, ["community"])
         .join(members.selectExpr("node", "community own", "degree"), "node")
         .groupBy("node", "own", "degree")
         .agg(
-            F.expr(f"max(struct({gain} as gain, community = own as stays, volume, community)) best"),
+            F.expr(f"max(struct({gain}, community = own, volume, community)) best"),
             F.expr("max(if(community = own, volume, null)) own_volume"),
         )
     )

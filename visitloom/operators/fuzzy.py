@@ -27,8 +27,8 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
     """Every pair of different texts in one block that are at most ``max_edits`` edits apart.
 
     ``texts`` has distinct rows of non-null ``block`` and ``text``. The result has ``block``,
-    ``text_a``, ``text_b`` and ``distance``, once for each pair. An edit inserts, deletes or replaces
-    one code point.
+    ``text_a``, ``text_b`` and ``distance``, once for each pair. An edit inserts, deletes or
+    replaces one code point.
     """
     # A text waits under its own length, and probes for texts of that length or slightly more.
     texts = materialize(texts.withColumn("letters", F.expr(_LETTER_PARITIES)))
@@ -57,9 +57,8 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
         stack(candidates)
         .where(f"bit_count(letters_a ^ letters_b) <= {2 * max_edits}")
         .where("block_a = block_b and (length(text_a) < length(text_b) or text_a < text_b)")
-        .selectExpr(
-            "block_a block", "text_a", "text_b", f"levenshtein(text_a, text_b, {max_edits}) distance"
-        )
+        .selectExpr("block_a block", "text_a", "text_b")
+        .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
         .where("distance > 0")
         .distinct()
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.operators.joins import join_summary
 from visitloom.operators.rows import stack
 from visitloom.storage import materialize
 
@@ -65,13 +66,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge down along lowest neighbours."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     for _ in range(_JUMPS_PER_PASS):
-        edges = edges.join(below, "low", "left").selectExpr("high", "nvl(lowest, low) low")
+        edges = join_summary(edges, below, ["low"], "left")
+        edges = edges.selectExpr("high", "nvl(lowest, low) low")
     return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other lower neighbours, to its lowest neighbour."""
-    rewired = edges.join(_lowest_neighbours(edges), "high")
+    rewired = join_summary(edges, _lowest_neighbours(edges), ["high"])
     return rewired.selectExpr("if(low = lowest, high, low) high", "lowest low").distinct()
 
 
@@ -87,7 +89,7 @@ def page_rank(
     """The share of time that a random walker spends at each ``node``, as ``score``.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``, and no loops. From a node without
-    edges, the walker jumps to any node. Every score is within a relative ``tolerance`` of the truth.
+    edges, the walker jumps to any node. No score is off by more than a share ``tolerance``.
 
     The scores are proportional to the solution of x = 1 + damping * P'x. Once a step changes no
     entry by more than r, each entry is within r times its true value; normalizing can double that.
@@ -95,7 +97,8 @@ def page_rank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").selectExpr("src", "dst", "weight / outflow share")
+    shares = join_summary(edges, outflow, ["src"])
+    shares = shares.selectExpr("src", "dst", "weight / outflow share")
     # A loop that carries nothing keeps every node in the result and brings its last score along.
     arcs = materialize(stack([shares, nodes.selectExpr("node src", "node dst", "0d share")]))
 

@@ -1,7 +1,7 @@
 """Joins.
 
-Only ``KeyFilter``, whose size is fixed by construction, asks for a broadcast. Everywhere else Spark
-broadcasts a side if it has measured it to be small, and shuffles and splits skew otherwise.
+The library asks for a broadcast only where the size is bounded by construction. Everywhere else
+Spark broadcasts a side if it has measured it to be small, and shuffles and splits skew otherwise.
 """
 
 from __future__ import annotations
@@ -11,20 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.operators.rows import spread
+from visitloom.operators.rows import spread, with_values
 
 
-def enrich(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None) -> DataFrame:
+def enrich(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None
+) -> DataFrame:
     """Add a lookup's columns. A miss or a null key gives nulls; repeated matches multiply rows."""
     return rows.join(lookup.withColumnRenamed(lookup_key or key, key), key, "left")
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add whether the keys occur in another table. A null key never does, and no row multiplies."""
-    present = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return rows.join(present, list(keys), "left").withColumn(name, F.isnotnull(name))
-
-
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -35,6 +31,34 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have very many, to an aggregate by the same keys.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and a plain join
+    would reuse the aggregate's partitioning instead. The null-safe comparison makes it shuffle the
+    summary anew, so that the split applies. Null keys still match nothing.
+    """
+    return join_groups(rows, with_values(summary, *keys), keys, how)
+
+
+def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add whether the keys occur in another table. A null key never does, and no row multiplies."""
+    present = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return join_summary(rows, present, keys, "left").withColumn(name, F.isnotnull(name))
+
+
+def keep_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in another table. It may be very frequent in either."""
+    return join_summary(rows, other.select(key).distinct(), [key], "left_semi")
+
+
+def drop_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or does not occur in another table."""
+    return join_summary(rows, other.select(key).distinct(), [key], "left_anti")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
 ) -> DataFrame:
@@ -49,7 +73,7 @@ def tiled_join(
     tile_count = F.coalesce("_tiles", F.lit(1))
 
     def placed(side: DataFrame, tile: Column) -> DataFrame:
-        tiled = side.join(tiles, list(keys), "left").withColumn("_tile", tile).drop("_tiles")
+        tiled = join_summary(side, tiles, keys, "left").withColumn("_tile", tile).drop("_tiles")
         return spread(tiled, *keys, "_tile")
 
     visiting = placed(left, F.explode(F.sequence(F.lit(0), tile_count - 1)))

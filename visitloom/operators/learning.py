@@ -1,42 +1,45 @@
-"""Learning probabilities and clusters from DataFrames."""
+"""Learning the probability of an outcome, with MLlib."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.labels import first_match
-from visitloom.storage import materialize
+from visitloom.storage import cached, materialize
 
-_HASH_SLOTS = 1 << 13
+# The model has a weight for this many categories at most. Rarer and new ones count as average.
+_MOST_CATEGORIES = 1_000
 
 
 @dataclass(frozen=True)
 class Features:
-    """Named SQL expressions that describe a case. A null category is a category of its own."""
+    """Named SQL expressions that describe a case. Numbers are never null; categories may be."""
 
-    numbers: Mapping[str, str] = field(default_factory=dict)
+    numbers: Mapping[str, str]
     categories: Mapping[str, str] = field(default_factory=dict)
 
-    @property
     def columns(self) -> dict[str, Column]:
-        """The expressions, under names that do not clash with those of the cases."""
+        """The expressions, under names that no case uses."""
         expressions = {**self.numbers, **self.categories}
-        return {f"_feature_{name}": F.expr(value) for name, value in expressions.items()}
+        return {f"_{name}": F.expr(value) for name, value in expressions.items()}
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features`` to rows that have the ``columns``."""
-        typed = {name: f"double(_feature_{name})" for name in self.numbers}
-        typed |= {name: f"nvl('=' || string(_feature_{name}), 'null')" for name in self.categories}
-        inputs = {f"_feature_{name}": F.expr(value) for name, value in typed.items()}
-        hasher = FeatureHasher(inputCols=[*inputs], outputCol="features", numFeatures=_HASH_SLOTS)
-        return hasher.transform(rows.withColumns(inputs))
+    def stages(self) -> list[Estimator | Transformer]:
+        """The steps that turn ``columns`` into the vector ``features``."""
+        inputs, stages = [f"_{name}" for name in self.numbers], []
+        if self.categories:
+            labels = ", ".join(f"concat_ws('=', '{n}', string(_{n}))" for n in self.categories)
+            stages = [
+                SQLTransformer(statement=f"select *, array({labels}) _labels from __THIS__"),
+                CountVectorizer(inputCol="_labels", outputCol="_flags", vocabSize=_MOST_CATEGORIES),
+            ]
+            inputs.append("_flags")
+        return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 
 @dataclass(frozen=True)
@@ -45,97 +48,31 @@ class ProbabilityModel:
 
     features: Features
     base_rate: float
-    regression: LogisticRegressionModel | None = None
+    regression: PipelineModel | None = None
 
     def score(self, cases: DataFrame, name: str) -> DataFrame:
         """Add each case's probability, rounded to hide the noise of summing in varying order."""
         if self.regression is None:
             return cases.withColumn(name, F.lit(self.base_rate))
-        described = self.features.vectorize(cases.withColumns(self.features.columns))
-        predicted = self.regression.transform(described)
-        probability = F.round(vector_to_array(F.col("probability"))[1], 9)
-        return predicted.select(*cases.columns, probability.alias(name))
+        predicted = self.regression.transform(cases.withColumns(self.features.columns()))
+        return predicted.select(*cases.columns, F.round("prediction", 9).alias(name))
 
 
 def fit_probability(cases: DataFrame, outcome: str, features: Features) -> ProbabilityModel:
-    """Fit a logistic regression of a boolean column, with a standard normal prior on its weights.
+    """Fit a logistic regression of a boolean column, with its weights drawn slightly towards 0.
 
-    Cases with equal features are counted together first. With coarse features, the repeated passes
-    of the fit then run over a table that stops growing long before the cases do. Categories are
-    hashed, so new ones need no dictionary and simply carry no weight.
+    Cases with equal features are counted together first. With coarse features, the few passes of
+    the fit then run over a table that stops growing long before the cases do.
     """
-    columns = features.columns
-    labelled = cases.withColumns(columns | {"label": F.col(outcome).cast("double")})
-    kinds = materialize(labelled.groupBy(*columns, "label").count())
+    columns = features.columns() | {"label": F.col(outcome).cast("double")}
+    kinds = materialize(cases.withColumns(columns).groupBy(*columns).count())
     total, positive = kinds.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first()
     base_rate = (positive + 1) / (total + 2)
     if positive in (0, total):
         return ProbabilityModel(features, base_rate)
-    learner = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, maxIter=100, tol=1e-5
-    )
-    return ProbabilityModel(features, base_rate, learner.fit(features.vectorize(kinds)))
-
-
-@dataclass(frozen=True)
-class Clustering:
-    """A rule that puts a point into a numbered cluster, and the mean point of each cluster."""
-
-    axes: Sequence[str]
-    assignment: Column
-    means: Mapping[int, Sequence[float]]
-
-    def nearest_mean(self) -> Column:
-        """The cluster whose mean is nearest to a point."""
-        options = ", ".join(f"struct({self._distance(n)} as d, {n} as n)" for n in self.means)
-        return F.expr(f"array_min(array({options})).n")
-
-    def assign(self, points: DataFrame, name: str) -> DataFrame:
-        """Add each point's cluster, and its ``squared_distance`` from the mean of that cluster."""
-        cases = ((F.col(name) == number, F.expr(self._distance(number))) for number in self.means)
-        assigned = _never_null(points, self.axes).withColumn(name, self.assignment)
-        return assigned.withColumn("squared_distance", first_match(cases).cast("double"))
-
-    def _distance(self, cluster: int) -> str:
-        coordinates = zip(self.axes, self.means[cluster], strict=True)
-        return " + ".join(f"pow(`{axis}` - {mean!r}d, 2)" for axis, mean in coordinates)
-
-
-def _never_null(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    # With a null check in every term, the generated code would be too long for the JVM to compile.
-    return points.fillna(0.0, list(axes))
-
-
-def k_means(
-    points: DataFrame, axes: Sequence[str], start: Column, settled_share: float = 0.005
-) -> Clustering:
-    """Improve a first assignment of points to clusters by Lloyd's algorithm.
-
-    It stops when at most ``settled_share`` of the points have a nearer mean than their own. Unlike
-    MLlib's, it starts from a given assignment, so it is repeatable and never ends worse than that.
-    Equal points are handled once, and only the means are fetched.
-    """
-    weighted = _never_null(materialize(points.groupBy(*axes).count()), axes)
-    means = [F.expr(f"sum(`{axis}` * count) / sum(count)") for axis in axes]
-
-    def regroup(assignment: Column, previous: Column) -> tuple[Clustering, bool]:
-        clusters = (
-            weighted.withColumns({"cluster": assignment, "previous": previous})
-            .groupBy("cluster")
-            .agg(
-                F.array(*means).alias("mean"),
-                F.expr("sum(count) size"),
-                F.expr("sum(if(cluster = previous, 0, count)) moved"),
-            )
-            .collect()
-        )
-        is_settled = sum(c.moved for c in clusters) <= settled_share * sum(c.size for c in clusters)
-        return Clustering(axes, assignment, {c.cluster: c.mean for c in clusters}), is_settled
-
-    current, _ = regroup(start, start)
-    while current.means:
-        improved, is_settled = regroup(current.nearest_mean(), current.assignment)
-        if is_settled:
-            break
-        current = improved
-    return current
+    # Spark scales the penalty by the cases' summed variance; this makes it a standard normal prior.
+    penalty = 1 / (total * base_rate * (1 - base_rate))
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
+    encoder = Pipeline(stages=features.stages()).fit(kinds)
+    with cached(encoder.transform(kinds).select("features", "label", "count")) as vectors:
+        return ProbabilityModel(features, base_rate, PipelineModel([encoder, learner.fit(vectors)]))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies that lie close together, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no step before its shuffle, and would send every copy of a
+    row to one task. After this, each Arrow batch sends one at most.
+    """
+
+    def distinct_in_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_in_each, rows.schema)
+
+
 def ascending(columns: Iterable[str]) -> list[Column]:
     """A sort order that puts the least values first and nulls last."""
     return [F.asc_nulls_last(column) for column in columns]

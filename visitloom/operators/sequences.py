@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from visitloom.operators.joins import join_groups
 from visitloom.operators.rows import spread
+from visitloom.storage import materialize
 
 CROWDED_ROWS_SETTING = "spark.visitloom.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 50_000
@@ -153,7 +154,9 @@ def per_day(
         return [annotate(rows)]
     day = [*keys, "day"]
     totals = [F.count("*").alias("_rows"), *(F.sum(column).alias(column) for column in summed)]
-    days = annotate(rows.where(crowded).groupBy(*day).agg(*totals)).drop("_rows", *summed)
+    # Stored, the days have a known size; if that is small, the crowded rows are not even shuffled.
+    days = annotate(rows.where(crowded).groupBy(*day).agg(*totals))
+    days = materialize(days.drop("_rows", *summed))
     return [annotate(rows.where(~crowded)), join_groups(rows.where(crowded), days, day)]
 
 

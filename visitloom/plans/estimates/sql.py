@@ -8,7 +8,8 @@ APPROX_VISIT_GAP_QUANTILES = f"""{PATIENTS}, gaps as (
     from (select distinct mrn, dept_specialty_name, appt_date::date seen_on from seen
           where mrn is not null and dept_specialty_name is not null)
 ), sorted as (
-    select dept_specialty_name, list(gap order by gap) in_order, unnest([25, 50, 90, 99]) percent_point
+    select dept_specialty_name, list(gap order by gap) in_order,
+        unnest([25, 50, 90, 99]) percent_point
     from gaps where gap is not null group by 1
 )
 select dept_specialty_name, percent_point, len(in_order) gaps,

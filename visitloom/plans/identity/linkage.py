@@ -20,7 +20,7 @@ from visitloom.functions.patients import (
     resolved_race,
     standard_zip,
 )
-from visitloom.operators.joins import enrich, flag_matches
+from visitloom.operators.joins import enrich, flag_matches, join_summary
 from visitloom.operators.learning import Features, fit_probability
 from visitloom.operators.rows import stack, with_values
 from visitloom.plans.identity.duplicates import PAIR, namesake_pairs
@@ -67,7 +67,7 @@ def patient_record_linkage(
     records = materialize(_describe_records(tables))
     namesakes = records.groupBy("name").agg(F.count("*").alias("namesakes"))
     known = enrich(records, merge_survivors(tables["mrn_merge"]), "mrn", "old_mrn")
-    known = known.join(namesakes, "name")
+    known = join_summary(known, namesakes, ["name"])
 
     pairs = _candidate_pairs(records, max_edits)
     for side in "ab":

@@ -9,7 +9,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.graphs import connected_components, follow_pointers
 from visitloom.operators.joins import enrich
 from visitloom.operators.rows import first_per_key, with_values
-from visitloom.plans.profile.activity import has_churned, patient_activity
+from visitloom.plans.profile.activity import has_churned, pool_tallies, tally_activity, with_visits
 from visitloom.sources import Source, Warehouse, read_table
 from visitloom.storage import StoredTable, output_folder
 
@@ -30,8 +30,10 @@ def merge_survivors(mrn_merge: DataFrame) -> DataFrame:
     )
 
 
-def mrn_merge_survivors(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store a crosswalk from retired record numbers to surviving ones, flagging chains that loop."""
+def mrn_merge_survivors(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Store a crosswalk from retired record numbers to surviving ones, flagging endless chains."""
     crosswalk = StoredTable(spark, output_folder(spark, target, "mrn_crosswalk"))
     crosswalk.replace(merge_survivors(read_table(spark, source, "mrn_merge")))
     return crosswalk.read()
@@ -44,10 +46,11 @@ def person_level_totals(spark: SparkSession, source: Source, clock: Clock = SNAP
     """
     tables = Warehouse(spark, source)
     aliases = connected_components(merged_pairs(tables["mrn_merge"]).toDF("a", "b"))
-    pooled = enrich(with_values(tables["appointment"], "mrn"), aliases, "mrn", "node")
-    people = patient_activity(pooled.withColumn("mrn", F.coalesce("component", "mrn")), clock)
-    return enrich(people, aliases.groupBy("component").count(), "mrn", "component").select(
-        F.expr("mrn person_id"),
+    tallies = tally_activity(with_values(tables["appointment"], "mrn"), clock)
+    person = F.coalesce("component", "mrn").alias("person_id")
+    people = with_visits(pool_tallies(enrich(tallies, aliases, "mrn", "node"), person))
+    return enrich(people, aliases.groupBy("component").count(), "person_id", "component").select(
+        "person_id",
         F.expr("1 + nvl(count, 0) record_numbers"),
         "total_visits",
         "last_visit",

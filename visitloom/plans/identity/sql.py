@@ -38,7 +38,8 @@ with recursive pointer as (
 ), resolved(old_mrn, surviving_mrn, hops) as (
     select old_mrn, new_mrn, 1 from pointer where new_mrn not in (select old_mrn from pointer)
     union all
-    select p.old_mrn, surviving_mrn, hops + 1 from pointer p join resolved r on p.new_mrn = r.old_mrn
+    select p.old_mrn, surviving_mrn, hops + 1
+    from pointer p join resolved r on p.new_mrn = r.old_mrn
 )
 select old_mrn, surviving_mrn, hops, hops is null unresolved
 from pointer left join resolved using (old_mrn)"""

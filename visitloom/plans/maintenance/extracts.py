@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.labels import first_match
+from visitloom.operators.joins import join_summary
 from visitloom.operators.rows import stack
 from visitloom.sources import Source, read_table
 from visitloom.sources.schemas import ENCOUNTER
@@ -66,7 +67,7 @@ def assess_lines(lines: DataFrame, already_loaded: DataFrame | None = None) -> D
     )
     is_repeat = F.expr("copies is not null and not line_id <=> winner")
     verdict = F.coalesce("defect", F.when(is_repeat, "repeat").otherwise(LOADED))
-    return checked.join(resent, "line_digest", "left").select(
+    return join_summary(checked, resent, ["line_digest"], "left").select(
         *lines.columns, "line_digest", verdict.alias("verdict")
     )
 

@@ -30,7 +30,9 @@ def appointment_merge(spark: SparkSession, source: Source, target: str | None =
     return merged.read()
 
 
-def dim_patient_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def dim_patient_history(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store every version of each patient's address and demographics, with its validity times."""
     tables = Warehouse(spark, source)
     versions = version_history(tables["dim_patient"], tables["dim_patient_change"], "patient_mrn")

@@ -22,7 +22,7 @@ from visitloom.clock import FEED_END, Clock
 from visitloom.functions.dates import within
 from visitloom.functions.patients import has_status
 from visitloom.operators.changes import apply_changes
-from visitloom.operators.joins import KeyFilter
+from visitloom.operators.joins import KeyFilter, keep_matches
 from visitloom.operators.rows import stack
 from visitloom.plans.profile.activity import build_visit_totals
 from visitloom.plans.profile.mart import build_mart
@@ -79,7 +79,7 @@ class RefreshedTable:
         # Every row that an appointment has ever had: any of them may be in the stored result.
         versions = stack([tables["appointment"], tables["appointment_change"]])
         causes = [
-            versions.join(pending["appointment"].select("csn").distinct(), "csn", "left_semi"),
+            keep_matches(versions, pending["appointment"], "csn"),
             pending["dim_patient"].selectExpr("patient_mrn mrn"),
             *self._touched_by_clock(versions, stored_clock, clock),
             *([] if also is None else [also]),
@@ -106,8 +106,9 @@ class RefreshedTable:
                 touched.append(stored.where(_between(self._model.last_visit, *cutoffs)))
             else:
                 visit_crossed |= _between("appt_date", *cutoffs)
-        crossed = (has_status(COMPLETED) & visit_crossed) | (has_status(SCHEDULED) & booking_crossed)
-        return [appointment.where(crossed), *touched]
+        visit_crossed &= has_status(COMPLETED)
+        booking_crossed &= has_status(SCHEDULED)
+        return [appointment.where(visit_crossed | booking_crossed), *touched]
 
 
 def _between(time: str, one: Column, other: Column) -> Column:
@@ -204,7 +205,7 @@ def visit_totals_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored visit totals and churn flags up to date with the feeds and the clock.
 
-    If there are none yet, they are first built at ``since``, by default the end of the month before.
+    If there is no table yet, it is built at ``since``, by default the end of the month before.
     """
     path = output_folder(spark, target, "visit_totals_current")
     model = Model(build_visit_totals, CHURN_HORIZONS)

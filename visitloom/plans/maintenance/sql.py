@@ -39,7 +39,8 @@ with states as (
     qualify state is distinct from
         lag(state) over (partition by patient_mrn order by valid_from nulls first)
 ), closed as (
-    select *, lead(valid_from) over (partition by patient_mrn order by valid_from nulls first) valid_to
+    select *,
+        lead(valid_from) over (partition by patient_mrn order by valid_from nulls first) valid_to
     from remaining
 )
 select {_DIMENSION},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.communities import find_communities
 from visitloom.operators.graphs import page_rank
-from visitloom.operators.joins import enrich
+from visitloom.operators.joins import enrich, join_summary
 from visitloom.operators.sets import similar_sets
 from visitloom.plans.profile.staging import read_visits
 from visitloom.plans.utilization.pathways import visit_steps
@@ -20,7 +20,7 @@ _WHOLE_PATIENT = 1_000_000
 
 
 def provider_steps(visits: DataFrame) -> DataFrame:
-    """For each distinct visit: ``mrn``, its provider ``dst`` and that of the one before, ``src``."""
+    """For each distinct visit: ``mrn``, its provider ``dst`` and the provider before, ``src``."""
     steps = visit_steps(visits, "visit_prov_id")
     return steps.selectExpr("mrn", "origin.visit_prov_id src", "visit_prov_id dst")
 
@@ -64,7 +64,7 @@ def provider_care_teams(
         .distinct()
     )
     ties = materialize(
-        links.join(links.groupBy("mrn").count(), "mrn")
+        join_summary(links, links.groupBy("mrn").count(), ["mrn"])
         .groupBy("a", "b")
         .agg(F.expr(f"sum(ceil({_WHOLE_PATIENT} / sqrt(count))) weight"))
     )
@@ -75,8 +75,8 @@ def provider_care_teams(
         .join(teams.toDF("other", "their_community"), "other")
         .groupBy("node", "community")
         .agg(F.expr("sum(if(community = their_community, weight, 0)) / sum(weight) in_team_share"))
-        .join(teams.groupBy("community").count(), "community")
     )
+    loyalty = join_summary(loyalty, teams.groupBy("community").count(), ["community"])
     providers = visits.groupBy("visit_prov_id").agg(F.count_distinct("mrn").alias("patients"))
     return enrich(providers, loyalty, "visit_prov_id", "node").selectExpr(
         "visit_prov_id",

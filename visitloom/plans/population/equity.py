@@ -36,9 +36,9 @@ def churn_equity_report(
     """Compare churn by race and gender, hiding the figures of groups small enough to identify."""
     tables = Warehouse(spark, source)
     patients = patient_activity(tables["appointment"], clock)
-    patients = _with_distinct(patients, tables, "dim_patient", "patient_sex", "ethnic_group", "race")
-    patients = _with_distinct(patients, tables, "patient", "sex_name", "race_1", "race_2")
-    members = patients.select(
+    stated = _with_distinct(patients, tables, "dim_patient", "patient_sex", "ethnic_group", "race")
+    stated = _with_distinct(stated, tables, "patient", "sex_name", "race_1", "race_2")
+    members = stated.select(
         "mrn",
         resolved_race(rules).alias("race"),
         resolved_gender(rules).alias("gender"),
@@ -60,7 +60,8 @@ def interpreter_demand(
 ) -> DataFrame:
     """Count upcoming appointments by center, week and patient language, to plan interpreters."""
     tables = Warehouse(spark, source)
-    upcoming = stage_bookings(tables["appointment"], replace(clock, future_bookings_only=True), "mrn")
+    clock = replace(clock, future_bookings_only=True)
+    upcoming = stage_bookings(tables["appointment"], clock, "mrn")
     booked = upcoming.groupBy(
         "mrn", "center_name", F.trunc("appt_date", "week").alias("week_start")
     ).count()

@@ -71,4 +71,5 @@ INTERPRETER_DEMAND = f"""{PATIENTS}, speakers as (
 )
 select center_name, date_trunc('week', appt_date)::date week_start, spoken pt_language,
     count(*) bookings, count(distinct mrn) patients
-from booked join speakers using (mrn) where appt_date >= {NOW} and spoken <> 'English' group by all"""
+from booked join speakers using (mrn)
+where appt_date >= {NOW} and spoken <> 'English' group by all"""

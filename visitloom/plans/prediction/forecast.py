@@ -35,7 +35,7 @@ def visit_volume_forecast(
     is_history = F.col("appt_date") < start.cast("timestamp_ntz")
 
     def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dept_specialty_name", F.to_date("appt_date").alias("visit_day")).count()
+        return rows.groupBy("dept_specialty_name", F.expr("date(appt_date) visit_day")).count()
 
     rates = _weekday_rates(per_day(visits.where(is_history)), clock, start, half_life_weeks)
     days = rates.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumn(
@@ -55,7 +55,7 @@ def _weekday_rates(history: DataFrame, clock: Clock, end: Column, half_life: flo
     weeks_ago = F.floor((F.datediff(end, "visit_day") - 1) / 7)
     # The weights of all weeks sum to 1, also those of weeks that have no visits and so no rows.
     all_weeks = (1 - F.pow(decay, F.datediff(end, clock.lookback_start) / 7)) / (1 - decay)
-    per_weekday = history.groupBy("dept_specialty_name", F.weekday("visit_day").alias("weekday")).agg(
+    per_weekday = history.groupBy("dept_specialty_name", F.expr("weekday(visit_day) weekday")).agg(
         F.sum("count").alias("visits"),
         F.sum(F.col("count") * F.pow(decay, weeks_ago) / all_weeks).alias("recent_visits"),
     )

@@ -55,8 +55,7 @@ def next_specialty_prediction(
         "mrn", "choice_rank", "candidate dept_specialty_name"
     )
     since = visits.where(within("appt_date", cutoff, clock.now))
-    checked = flag_matches(predictions, since, ["mrn", "dept_specialty_name"], "hit")
-    return checked.select(*predictions.columns, "hit")
+    return flag_matches(predictions, since, ["mrn", "dept_specialty_name"], "hit")
 
 
 def _score_candidates(kinds: DataFrame) -> DataFrame:

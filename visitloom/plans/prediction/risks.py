@@ -11,7 +11,7 @@ from visitloom.functions.patients import age_years, has_status, plausible
 from visitloom.operators.learning import Features, fit_probability
 from visitloom.operators.rows import stack, with_values
 from visitloom.operators.sequences import per_day
-from visitloom.rules import CHURN_MONTHS, COMPLETED, FOLLOW_UP, NO_SHOW, OUTCOMES, SCHEDULED
+from visitloom.rules import CHURN_MONTHS, COMPLETED, FOLLOW_UP, NEW, NO_SHOW, OUTCOMES, SCHEDULED
 from visitloom.sources import Source, read_table
 from visitloom.storage import materialize
 
@@ -33,7 +33,7 @@ _NO_SHOW_FEATURES = Features(
     categories={
         "payer": "fin_class_name",
         "specialty": "dept_specialty_name",
-        "kind": "appt_group",
+        "new": f"appt_group <=> '{NEW}'",
         "decade": "floor(years / 10)",
         "early": "hour(appt_date) < 9",
         "monday": "weekday(appt_date) = 0",
@@ -63,8 +63,8 @@ def current_churn_risk(spark: SparkSession, source: Source, clock: Clock = SNAPS
 
 def lapse_risks(appointment: DataFrame, cutoff: Column, history_months: int) -> DataFrame:
     """The ``risk`` of the patients active at a cutoff, from rows dated before it alone."""
-    learned_from = _active_patients(appointment, shift_months(cutoff, -CHURN_MONTHS), history_months)
-    model = fit_probability(learned_from, "lapsed", _LAPSE_FEATURES)
+    earlier = _active_patients(appointment, shift_months(cutoff, -CHURN_MONTHS), history_months)
+    model = fit_probability(earlier, "lapsed", _LAPSE_FEATURES)
     return model.score(_active_patients(appointment, cutoff, history_months), "risk")
 
 
@@ -101,7 +101,7 @@ def _active_patients(appointment: DataFrame, cutoff: Column, history_months: int
 def no_show_risk_model(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, test_months: int = 6
 ) -> DataFrame:
-    """Score the appointments of the last months for the risk of a no-show, learning from older ones.
+    """Score the last months' appointments for the risk of a no-show, learning from older ones.
 
     A score uses what was known of the appointment beforehand, and the patient's record of showing
     up on earlier days. ``no_show`` tells what really happened.
@@ -113,7 +113,9 @@ def no_show_risk_model(
     return scored.select("mrn", "csn", "appt_date", "no_show", "risk")
 
 
-def upcoming_no_show_risk(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+def upcoming_no_show_risk(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Score every upcoming booking for the risk of a no-show, to decide who gets a reminder call.
 
     This puts to use the model that ``no_show_risk_model`` tests, trained on all past appointments.
@@ -152,7 +154,8 @@ def _with_attendance_record(cases: DataFrame) -> DataFrame:
     tallies = {"missed": F.expr("int(no_show)"), "kept": F.expr("int(not no_show)")}
 
     def look_back(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({f"{n}_before": F.zeroifnull(F.sum(n).over(earlier)) for n in tallies})
+        totals = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in tallies}
+        return rows.withColumns(totals)
 
     parts = per_day(cases.withColumns(tallies), ["mrn"], "appt_date", look_back, list(tallies))
     return stack(parts).drop("day", *tallies)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
-from visitloom.operators.learning import k_means
+from visitloom.operators.clustering import k_means
 from visitloom.plans.profile.staging import read_visits
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source
@@ -37,8 +37,8 @@ def patient_segments(
         )
         .selectExpr("mrn", "visits", *(f"`{share}` / visits `{share}`" for share in shares))
     )
-    clustering = k_means(patients, list(shares), _by_main_specialty(patients, list(shares), segments))
-    assigned = clustering.assign(patients, "segment")
+    start = _by_main_specialty(patients, list(shares), segments)
+    assigned = k_means(patients, list(shares), start).assign(patients, "segment")
     StoredTable(spark, output_folder(spark, target, "patient_segment")).replace(
         assigned.groupBy("segment").agg(
             F.count("*").alias("patients"), *(F.avg(share).alias(share) for share in shares)
@@ -48,7 +48,7 @@ def patient_segments(
 
 
 def _by_main_specialty(patients: DataFrame, shares: list[str], segments: int) -> Column:
-    """A first assignment: one segment for each of the commonest main specialties, 0 for the rest."""
+    """A first assignment: a segment each for the commonest main specialties, 0 for the rest."""
     main = F.array_position(F.array(*shares), F.array_max(F.array(*shares))).cast("int")
     tally = patients.groupBy(main.alias("main")).count().orderBy(F.desc("count"), "main")
     commonest = [row.main for row in tally.take(segments - 1)]

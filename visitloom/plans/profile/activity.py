@@ -26,36 +26,58 @@ from visitloom.rules import (
     STANDARD_RULES,
     Rules,
 )
-from visitloom.sources import Source, Warehouse, read_table
+from visitloom.sources import Source, Warehouse
 from visitloom.sources.spelling import in_any_case
 
 
-def summarize_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
-    """One row per record number with visits; works on a stream as well.
+def tally_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
+    """Counts and extreme dates per record number with visits or bookings; works on a stream too.
 
-    Gives ``total_visits``, ``first_visit``, ``last_visit``, ``is_new``, ``first_booking`` and
-    ``last_booking``. Only the total is limited to counted visits. Rows without a record number form
-    one group, which is never booked since its bookings cannot be tied to its visits. Further
-    measures may use the flags ``is_visit`` and ``is_counted``.
+    Only ``total_visits`` is limited to counted visits. Rows without a record number form one group,
+    which is never booked since its bookings cannot be tied to its visits. Further measures may use
+    the flags ``is_visit`` and ``is_counted``.
     """
     is_visit, appt_date = has_status(COMPLETED), F.col("appt_date")
-    relevant = appointment.where(
-        has_status(COMPLETED, SCHEDULED) & (appt_date >= clock.lookback_start)
-    )
-    is_booking = ~is_visit & (appt_date >= clock.bookings_start) & F.isnotnull("mrn")
-    flagged = relevant.withColumns(
-        {"is_visit": is_visit, "is_counted": is_visit & F.isnotnull("csn"), "is_booking": is_booking}
+    flags = {
+        "is_visit": is_visit,
+        "is_counted": is_visit & F.isnotnull("csn"),
+        "is_booking": ~is_visit & (appt_date >= clock.bookings_start) & F.isnotnull("mrn"),
+    }
+    return (
+        appointment.where(has_status(COMPLETED, SCHEDULED) & (appt_date >= clock.lookback_start))
+        .withColumns(flags)
+        .groupBy("mrn")
+        .agg(
+            F.expr("count_if(is_counted) total_visits"),
+            F.expr(f"count_if(is_visit and appt_group = '{NEW}') new_visits"),
+            F.expr(f"count_if(is_visit and appt_group = '{FOLLOW_UP}') follow_up_visits"),
+            F.expr("min(if(is_visit, appt_date, null)) first_visit"),
+            F.expr("max(if(is_visit, appt_date, null)) last_visit"),
+            F.expr("min(if(is_booking, appt_date, null)) first_booking"),
+            F.expr("max(if(is_booking, appt_date, null)) last_booking"),
+            *measures,
+        )
     )
-    per_patient = flagged.groupBy("mrn").agg(
-        F.expr("count_if(is_counted) total_visits"),
-        F.expr("min(if(is_visit, appt_date, null)) first_visit"),
-        F.expr("max(if(is_visit, appt_date, null)) last_visit"),
-        is_new_patient(F.expr("if(is_visit, appt_group, null)")).alias("is_new"),
-        F.expr("min(if(is_booking, appt_date, null)) first_booking"),
-        F.expr("max(if(is_booking, appt_date, null)) last_booking"),
-        *measures,
+
+
+def pool_tallies(tallies: DataFrame, key: Column) -> DataFrame:
+    """Combine the tallies of all record numbers that share a key."""
+    return tallies.groupBy(key).agg(
+        *(F.sum(name).alias(name) for name in ("total_visits", "new_visits", "follow_up_visits")),
+        *(F.min(name).alias(name) for name in ("first_visit", "first_booking")),
+        *(F.max(name).alias(name) for name in ("last_visit", "last_booking")),
     )
-    return with_values(per_patient, "last_visit")
+
+
+def with_visits(tallies: DataFrame) -> DataFrame:
+    """Keep the tallies with a visit, and add ``is_new``: seen as new and never followed up."""
+    is_new = F.expr("new_visits > 0 and follow_up_visits = 0")
+    return with_values(tallies, "last_visit").withColumn("is_new", is_new)
+
+
+def summarize_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
+    """The tallies and ``is_new`` of every record number with visits."""
+    return with_visits(tally_activity(appointment, clock, *measures))
 
 
 def patient_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
@@ -92,11 +114,6 @@ def with_latest_visit(activity: DataFrame, appointment: DataFrame, clock: Clock)
     return activity.join(latest_visits(stage_visits(appointment, clock, "mrn")), "mrn", "left")
 
 
-def is_new_patient(appt_group: Column) -> Column:
-    """Aggregate: whether some visit was as a new patient and none was a follow-up."""
-    return (F.count_if(appt_group == NEW) > 0) & (F.count_if(appt_group == FOLLOW_UP) == 0)
-
-
 def has_churned(clock: Clock, months: int = CHURN_MONTHS) -> Column:
     """Whether a summarized patient has no booking, and no visit in the last months or later."""
     return F.isnull("first_booking") & (F.col("last_visit") < clock.months_ago(months))

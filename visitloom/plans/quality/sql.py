@@ -7,6 +7,7 @@ from visitloom.sources.schemas import INTENDED_KEYS, PATIENT_KEYS, SCHEMAS
 
 _PAYER_CLASSES = listed(STANDARD_RULES.payer_classes)
 _SPECIALTIES = listed(STANDARD_RULES.specialties.values())
+_ACCEPTED = {"fin_class_name": _PAYER_CLASSES, "dept_specialty_name": _SPECIALTIES}
 
 CHECK_NOT_NULL = " union all ".join(
     f"""select '{column}' column_name, mrn, csn, appt_status, appt_date, loaded_at
@@ -25,7 +26,7 @@ CHECK_ACCEPTED_VALUES = " union all ".join(
     f"""select '{column}' column_name, {column} found_value, count(*) row_count,
         count(distinct mrn) patients
     from appointment where {column} not in {accepted} group by {column}"""
-    for column, accepted in (("fin_class_name", _PAYER_CLASSES), ("dept_specialty_name", _SPECIALTIES))
+    for column, accepted in _ACCEPTED.items()
 )
 
 MODEL_TEST_GATE = f"""{PATIENTS}, mart as ({mart_rows()}),

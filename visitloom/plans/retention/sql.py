@@ -113,7 +113,8 @@ RETURN_TIME_SURVIVAL = f"""{PATIENTS}, cases as (
           group by mrn, dept_specialty_name)
 ), events as (
     select *, (select count(*) from cases c
-               where c.dept_specialty_name = e.dept_specialty_name and duration >= days_after) at_risk
+               where c.dept_specialty_name = e.dept_specialty_name
+                   and duration >= days_after) at_risk
     from (select dept_specialty_name, duration::int days_after, count(*) returned
           from cases where came_back group by 1, 2) e
 )

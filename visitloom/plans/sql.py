@@ -30,7 +30,8 @@ def as_text(condition: str) -> str:
 TIES = """fin_class_name, appt_group, age, department_name, dept_specialty_name, center_name,
     visit_prov_id, visit_provider_name, visit_provider_type"""
 
-YEARS = "if(regexp_full_match(trim(age, ' '), '[+-]?[0-9]*[.]?[0-9]+'), try_cast(age as double), null)"
+YEARS = """if(regexp_full_match(trim(age, ' '), '[+-]?[0-9]*[.]?[0-9]+'),
+    try_cast(age as double), null)"""
 
 _GROUP_OF_CLASS = ", ".join(
     f"'{name}': '{group}'" for group, names in rules.PAYER_GROUPS.items() for name in names
@@ -48,7 +49,9 @@ RACE = f"""coalesce(
     {SOURCE_RACE},
     '{rules.UNKNOWN_RACE}')"""
 LANGUAGE = f"""coalesce(
-    if(language in {listed(rules.LANGUAGE_PLACEHOLDERS)}, null, language), pt_language, 'Unknown')"""
+    if(language in {listed(rules.LANGUAGE_PLACEHOLDERS)}, null, language),
+    pt_language,
+    'Unknown')"""
 
 
 def after_changes(table: str, key: str) -> str:
@@ -63,7 +66,7 @@ def after_changes(table: str, key: str) -> str:
 
 
 def patient_tables(appointments: str = "appointment", now: str = NOW) -> str:
-    """A WITH clause for ``seen`` and ``booked`` rows, and per mrn its ``newest`` and ``standing``."""
+    """A WITH clause: the rows ``seen`` and ``booked``, and per mrn ``newest`` and ``standing``."""
     return f"""
 with recent as (
     select * from {appointments} where appt_date >= date_trunc('month', {now}) - interval 3 year
@@ -72,7 +75,8 @@ with recent as (
 ), booked as (
     select * from recent where appt_status = 'Scheduled'
 ), newest as (
-    select *, if(years is null, 6, len([1 for limit_ in [2, 18, 36, 51, 65] if years >= limit_])) band,
+    select *,
+        if(years is null, 6, len([1 for edge in [2, 18, 36, 51, 65] if years >= edge])) band,
         {listed([*rules.AGE_BANDS, rules.UNKNOWN_AGE])}[band + 1] age_bucket,
         band::varchar age_bucket_order
     from (select distinct on (mrn) *, {YEARS} as years from seen

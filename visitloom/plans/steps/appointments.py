@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import month_floor
 from visitloom.functions.patients import age_years, has_status, is_primary_care, is_trainee
+from visitloom.operators.joins import keep_matches
 from visitloom.operators.rows import with_values
 from visitloom.plans.profile.staging import (
     latest_visits,
@@ -39,8 +40,8 @@ def appointments_in_lookback(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
 ) -> DataFrame:
     """List the appointments of any status that are dated in the lookback or later."""
-    appointment = read_table(spark, source, "appointment")
-    return appointment.where(F.col("appt_date") >= clock.lookback_start).select(*_ROW, "appt_status")
+    appointment = read_table(spark, source, "appointment").select(*_ROW, "appt_status")
+    return appointment.where(F.col("appt_date") >= clock.lookback_start)
 
 
 def identified_appointments(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,8 +81,7 @@ def visits_of_counted_patients(
 ) -> DataFrame:
     """List all visits of the patients who have at least one with an encounter number."""
     visits = read_visits(spark, source, clock, "mrn")
-    counted_patients = with_values(visits, "csn").select("mrn").distinct()
-    return visits.select(*_ROW).join(counted_patients, "mrn", "left_semi")
+    return keep_matches(visits.select(*_ROW), with_values(visits, "csn"), "mrn")
 
 
 def visits_newest_first(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:

@@ -45,7 +45,9 @@ def specialty_visit_counts(
     return department_counts(spark, source, clock, rules).select("mrn", *rules.specialty_columns)
 
 
-def provider_panel_cohort(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+def provider_panel_cohort(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Flag the patients with a counted visit to a provider on the panel."""
     return department_counts(spark, source, clock).select("mrn", "ucop_pcp_population")
 

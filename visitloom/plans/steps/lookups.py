@@ -51,7 +51,9 @@ def totals_with_identity(spark: SparkSession, source: Source, clock: Clock = SNA
     return with_lookups(counted_visits(spark, tables, clock), tables, "dim_patient")
 
 
-def totals_with_geography(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+def totals_with_geography(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Add county, coordinates and population to the visit counts, by way of the address."""
     tables = Warehouse(spark, source)
     homes = totals_with_identity(spark, tables, clock)

@@ -38,7 +38,9 @@ def visit_totals_table(
     return table.read()
 
 
-def provider_visit_shares(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+def provider_visit_shares(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Give each provider's share of a patient's visits, from two models over one unstored stage."""
     visits = read_visits(spark, source, clock)
     return (

@@ -11,7 +11,7 @@ from visitloom.functions.labels import first_match, text_flag
 from visitloom.functions.patients import is_primary_care
 from visitloom.plans.profile.activity import has_churned, summarize_activity, summarize_by_provider
 from visitloom.plans.profile.staging import read_visits, stage_bookings
-from visitloom.rules import CHURN_HORIZONS, FOLLOW_UP, LONG_CHURN_MONTHS, NEW, STANDARD_RULES, Rules
+from visitloom.rules import CHURN_HORIZONS, LONG_CHURN_MONTHS, STANDARD_RULES, Rules
 from visitloom.sources import Source, read_table
 
 
@@ -33,14 +33,13 @@ def patients_with_counted_visits(
 
 def visit_kind_counts(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
     """Count each patient's new, follow-up and recent visits, on which the flags turn."""
-    kinds = {
-        "new_visits": F.col("appt_group") == NEW,
-        "follow_up_visits": F.col("appt_group") == FOLLOW_UP,
+    recent = {
+        f"visits_in_{months}_months": F.col("appt_date") >= clock.months_ago(months)
+        for months in CHURN_HORIZONS
     }
-    for months in CHURN_HORIZONS:
-        kinds[f"visits_in_{months}_months"] = F.col("appt_date") >= clock.months_ago(months)
-    per_patient = read_visits(spark, source, clock).groupBy("mrn")
-    return per_patient.agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
+    measures = (F.count_if(is_recent).alias(name) for name, is_recent in recent.items())
+    tallies = summarize_activity(read_visits(spark, source, clock), clock, *measures)
+    return tallies.select("mrn", "new_visits", "follow_up_visits", *recent)
 
 
 def visits_by_provider(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
@@ -52,8 +51,8 @@ def provider_specialty_counts(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Spread each provider's counted visits over one column per profiled specialty."""
-    visits = read_visits(spark, source, clock)
-    tallies = visits.groupBy("visit_prov_id", "dept_specialty_name").agg(F.expr("count(csn) visits"))
+    groups = read_visits(spark, source, clock).groupBy("visit_prov_id", "dept_specialty_name")
+    tallies = groups.agg(F.count("csn").alias("visits"))
     specialty, count = F.col("dept_specialty_name"), F.col("visits")
     return tallies.groupBy("visit_prov_id").agg(
         *(

@@ -1,4 +1,4 @@
-"""The course of each patient's care: episodes, changes of coverage and moves between specialties."""
+"""The course of each patient's care: episodes, spells of coverage and the specialties used."""
 
 from __future__ import annotations
 
@@ -81,7 +81,9 @@ def visit_steps(visits: DataFrame, label: str) -> DataFrame:
     return per_sequence(visits.select("mrn", *order), ["mrn"], [hour_number("appt_date")], steps)
 
 
-def specialty_transitions(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
+def specialty_transitions(
+    spark: SparkSession, source: Source, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Show which specialty patients visit next after each one, and the median days until then."""
     visits = read_visits(spark, source, clock, "mrn", "dept_specialty_name")
     moves = with_values(visit_steps(visits, "dept_specialty_name"), "origin").selectExpr(
@@ -128,7 +130,8 @@ def specialty_overlap(spark: SparkSession, source: Source, clock: Clock = SNAPSH
         .agg(F.sum("patients").alias("shared_patients"))
     )
     for side in "ab":
-        shared = shared.join(sizes.toDF(f"specialty_{side}", f"patients_{side}"), f"specialty_{side}")
+        specialty = f"specialty_{side}"
+        shared = shared.join(sizes.toDF(specialty, f"patients_{side}"), specialty)
     everyone = mixes.select(F.sum("patients").cast("double")).scalar()
     lift = F.col("shared_patients") * everyone / F.expr("double(patients_a) * patients_b")
     return shared.select(

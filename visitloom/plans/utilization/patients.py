@@ -38,7 +38,7 @@ def high_utilizers(
         )
         .where(f"(visit_rank - 1) * 100 < patients * {top_percent}")
     )
-    top = materialize(per_patient.join(ranks, "visits"))
+    top = materialize(per_patient.join(F.broadcast(ranks), "visits"))
     breadth = _breadth_of_use(KeyFilter(top, "mrn").narrow(visits, "mrn"))
     return top.join(breadth, "mrn").select(
         "mrn", "visits", "visit_rank", "specialties", "providers", "main_specialty", "visit_share"
@@ -82,8 +82,7 @@ def primary_care_attribution(
         .select("mrn", "provider.*", "primary_care_visits")
     )
     panel = read_table(spark, source, "provider_panel")
-    marked = flag_matches(assigned, panel, ["visit_prov_id"], "on_panel")
-    return marked.select(*assigned.columns, "on_panel")
+    return flag_matches(assigned, panel, ["visit_prov_id"], "on_panel")
 
 
 def continuity_of_care(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:

@@ -20,18 +20,21 @@ select case grouping(center_name, dept_specialty_name, department_name)
     end level_name,
     center_name, dept_specialty_name, department_name,
     count(*) visits, count(distinct mrn) patients, count(distinct visit_prov_id) providers
-from counted group by rollup (center_name, dept_specialty_name, department_name) having visits > 0"""
+from counted group by rollup (center_name, dept_specialty_name, department_name)
+having visits > 0"""
 
 SPECIALTY_MONTHLY_TREND = f"""{_COUNTED}, dated as (
     select *, date_trunc('month', appt_date)::date month_start from counted
     where dept_specialty_name is not null and appt_date < '2024-02-01'
 ), grid as (
-    select dept_specialty_name, (date '2021-02-01' + to_months(unnest(range(36))::int))::date month_start
+    select dept_specialty_name,
+        (date '2021-02-01' + to_months(unnest(range(36))::int))::date month_start
     from (select distinct dept_specialty_name from dated)
 )
 select dept_specialty_name, month_start, count(csn) visits,
     count(csn) filter (appt_group = 'New') new_visits,
-    if(month_start >= '2021-04-01', avg(count(csn)) over (months rows 2 preceding), null) mean_3_months,
+    if(month_start >= '2021-04-01', avg(count(csn)) over (months rows 2 preceding), null)
+        as mean_3_months,
     (visits - lag(count(csn), 12) over months) / nullif(lag(count(csn), 12) over months, 0)
         as growth_12_months
 from grid left join dated using (dept_specialty_name, month_start) group by 1, 2
@@ -77,8 +80,8 @@ PAYER_SPELLS = f"""{_COUNTED}, covered as (
           from covered)
     group by mrn, payer_group, island
 )
-select mrn, (row_number() over in_order)::int spell_no, payer_group, first_visit, last_visit, visits,
-    lag(payer_group) over in_order previous_group
+select mrn, (row_number() over in_order)::int spell_no, payer_group, first_visit, last_visit,
+    visits, lag(payer_group) over in_order previous_group
 from spells window in_order as (partition by mrn order by first_visit, payer_group)"""
 
 SPECIALTY_TRANSITIONS = f"""{PATIENTS}, moves as (
@@ -119,7 +122,8 @@ MISSED_VISIT_RECOVERY = f"""{PATIENTS}, missed as (
 select m.*, v.appt_date next_visit, (next_visit::date - m.appt_date::date)::int days_to_visit,
     ifnull(days_to_visit <= 30, false) recovered
 from missed m asof left join (select * from seen where appt_date < {NOW}) v
-    on m.mrn = v.mrn and m.dept_specialty_name = v.dept_specialty_name and m.appt_date < v.appt_date"""
+    on m.mrn = v.mrn and m.dept_specialty_name = v.dept_specialty_name
+    and m.appt_date < v.appt_date"""
 
 HIGH_UTILIZERS = f"""{_COUNTED}, last_year as (
     select * from identified where appt_date >= {YEAR_AGO}

@@ -18,7 +18,7 @@ _HIERARCHY = ["center_name", "dept_specialty_name", "department_name"]
 
 
 def visit_volume_rollup(spark: SparkSession, source: Source, clock: Clock = SNAPSHOT) -> DataFrame:
-    """Count visits, patients and providers for the system, its centers, specialties and departments.
+    """Count visits, patients and providers in all, and by center, specialty and department.
 
     ``level_name`` tells a subtotal from a group whose name is null.
     """

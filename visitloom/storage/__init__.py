@@ -4,12 +4,13 @@ from visitloom.storage.keyed import KeyedTable
 from visitloom.storage.settings import SettingsChanged, pin_settings
 from visitloom.storage.tables import StoredTable
 from visitloom.storage.views import publish_view, read_view
-from visitloom.storage.workspace import materialize, output_folder
+from visitloom.storage.workspace import cached, materialize, output_folder
 
 __all__ = [
     "KeyedTable",
     "SettingsChanged",
     "StoredTable",
+    "cached",
     "materialize",
     "output_folder",
     "pin_settings",

@@ -61,7 +61,8 @@ class KeyedTable:
             self.replace(self._flatten(layer.unionByName(self._table.read(version))), **notes)
 
     def _flatten(self, layers: DataFrame) -> DataFrame:
-        newest = layers.where("_layer > 0").groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
+        upserts = layers.where("_layer > 0")
+        newest = upserts.groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
         same_key = F.expr(" and ".join(f"stored.`{key}` <=> newest.`{key}`" for key in self._keys))
         return (
             layers.alias("stored")

@@ -88,8 +88,8 @@ class StoredTable:
         if self._partition_by is not None or len(folders) != 1:
             raise ValueError("only a table that has been written in one piece can be registered")
         location = escape_glob(f"{self._root}/{folders[0]}").replace("`", "``")
-        quoted_name = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
-        self._spark.sql(f"create or replace view {quoted_name} as select * from parquet.`{location}`")
+        view = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+        self._spark.sql(f"create or replace view {view} as select * from parquet.`{location}`")
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention policy to clear."""

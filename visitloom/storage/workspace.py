@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{shared_folder(spark)}/visitloom-scratch/{application}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block uses them repeatedly. Lost parts are recomputed."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

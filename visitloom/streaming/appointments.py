@@ -9,7 +9,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import reversed_time
 from visitloom.functions.labels import text_flag
 from visitloom.functions.patients import has_status, is_trainee
-from visitloom.operators.rows import with_values
+from visitloom.operators.rows import thin_copies, with_values
 from visitloom.plans.profile.activity import churn_flags, patient_activity
 from visitloom.plans.profile.demographics import with_lookups
 from visitloom.plans.profile.staging import TIE_BREAKERS, stage_visits
@@ -106,6 +106,7 @@ def stream_daily_center_volume(
         with_values(_arrivals(spark, source, pace), "csn", "appt_date")
         .where(has_status(*OUTCOMES.values()))
         .select("center_name", F.to_date("appt_date").alias("appt_day"), "appt_status", "csn")
+        .transform(thin_copies)
         .dropDuplicates()
         .groupBy(*day)
         .agg(*(F.count_if(has_status(status)).alias(name) for name, status in OUTCOMES.items()))

@@ -19,8 +19,8 @@ from visitloom.operators.rows import stack, with_values
 from visitloom.rules import SCHEDULED
 from visitloom.sources import Source, Warehouse
 from visitloom.sources.schemas import CHANGE, DIM_PATIENT
-from visitloom.storage import KeyedTable, output_folder, pin_settings
-from visitloom.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from visitloom.storage import KeyedTable, cached, output_folder, pin_settings
+from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 _PLACE = ["center_name", "dept_specialty_name"]
 _BOOKING = ["csn", "mrn", "appt_date", *_PLACE]

@@ -14,8 +14,8 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import shift_months
 from visitloom.plans.profile.staging import visits_before
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import KeyedTable, output_folder, pin_settings
-from visitloom.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from visitloom.storage import KeyedTable, cached, output_folder, pin_settings
+from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def stream_lapse_alerts(

@@ -70,9 +70,9 @@ def _with_neighbours(events: DataFrame, log: DataFrame, reach: timedelta) -> Dat
         F.max("changed_at").alias("cancellations_until"),
         (F.max("changed_at") + reach).alias("bookings_until"),
     )
-    first, last = periods.selectExpr("trunc(min(since), 'month')", "date(max(bookings_until))").first()
+    months = periods.selectExpr("trunc(min(since), 'month')", "date(max(bookings_until))").first()
     stored = (
-        log.where(F.col("month").between(first, last))
+        log.where(F.col("month").between(*months))
         .join(periods, _COURSE)
         .where("changed_at between since and if(is_booking, bookings_until, cancellations_until)")
     )

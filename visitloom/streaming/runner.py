@@ -42,7 +42,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None], pace: Pace) -> None:
+def run_stream(
+    rows: DataFrame, folder: str, handle: Callable[[DataFrame], None], pace: Pace
+) -> None:
     """Pass each batch of new or updated rows to ``handle``, going on from the last run."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
@@ -66,16 +68,6 @@ def upsert_stream(rows: DataFrame, folder: str, keys: Sequence[str], pace: Pace)
     return table.read()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep part of a batch while it is used several times, with its size known to the optimizer."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them as it starts."""
