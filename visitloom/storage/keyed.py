@@ -60,6 +60,10 @@ class KeyedTable:
         else:
             self.replace(self._flatten(layer.unionByName(self._table.read(version))), **notes)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and of unfinished writes, for a retention policy to clear."""
+        return self._table.unused_folders()
+
     def _flatten(self, layers: DataFrame) -> DataFrame:
         upserts = layers.where("_layer > 0")
         newest = upserts.groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
