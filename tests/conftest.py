@@ -17,9 +17,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     # The rest only cuts the fixed cost of thousands of tiny queries and files.
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

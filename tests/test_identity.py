@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, edit_distance, rows_of, sql_rows
+from tests.support import assert_same_rows, edit_distance, rows_of, sql_rows, write_warehouse
 from visitloom import Warehouse
 from visitloom.plans import identity
 
@@ -62,3 +62,12 @@ def test_linkage_gives_each_pair_once_on_messy_rows(spark, messy):
     proposals = identity.patient_record_linkage(spark, messy, min_probability=0).collect()
     assert len({(row.mrn_a, row.mrn_b) for row in proposals}) == len(proposals) > 0
     assert all(row.mrn_a < row.mrn_b and 0 <= row.match_probability <= 1 for row in proposals)
+
+
+def test_linkage_chains_the_bearers_of_a_placeholder_name_instead_of_pairing_all(spark, tmp_path):
+    placeholder = {"patient_name": "Doe, Jo", "patient_zip_code": "99999"}
+    people = [placeholder | {"patient_mrn": str(number)} for number in range(2000)]
+    source = write_warehouse(tmp_path, dim_patient=people)
+    pairs = identity.patient_record_linkage(spark, source, min_probability=0).collect()
+    assert len(pairs) == 1999 + 1998
+    assert len({mrn for pair in pairs for mrn in pair[:2]}) == 2000

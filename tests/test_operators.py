@@ -14,6 +14,7 @@ from visitloom.operators.communities import find_communities
 from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.graphs import connected_components, follow_pointers, page_rank
 from visitloom.operators.joins import KeyFilter, join_summary, tiled_join
+from visitloom.operators.learning import Features, fit_probability
 from visitloom.operators.sequences import (
     CROWDED_ROWS_SETTING,
     crowded_keys,
@@ -194,3 +195,12 @@ def test_planted_communities_are_found(spark, dice):
     ]
     found = find_communities(frame(spark, "a long, b long, weight long", edges))
     assert dict(rows_of(found)) == {node: node // 20 * 20 for node in range(120)}
+
+
+def test_a_fit_copes_with_constant_features_perfect_separation_and_new_categories(spark):
+    features = Features({"constant": "1", "size": "x"}, {"same": "'a'", "kind": "kind"})
+    cases = frame(spark, "x long, kind string", [(0, None), (0, None), (5, "big"), (6, "big")])
+    model = fit_probability(cases.withColumn("outcome", F.col("x") > 0), "outcome", features)
+    scored = model.score(frame(spark, "x long, kind string", [(0, "new"), (6, "big")]), "p")
+    low, high = (row.p for row in scored.orderBy("x").collect())
+    assert 0 < low < 0.5 < high < 1

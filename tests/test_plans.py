@@ -5,6 +5,8 @@ import re
 import pytest
 
 from visitloom.plans import population, profile, quality, retention, utilization
+from visitloom.sources import Warehouse, read_table
+from visitloom.sources.schemas import PATIENT_KEYS
 
 
 @pytest.fixture
@@ -42,6 +44,17 @@ def test_the_profile_reduces_appointments_before_shuffling_and_shuffles_each_inp
     assert "SortAggregate" not in plan
 
 
+def test_sources_bucketed_by_record_number_need_no_shuffle(spark, messy, capsys, configure):
+    keys = {"appointment": "mrn", **PATIENT_KEYS}
+    for name, key in keys.items():
+        read_table(spark, messy, name).write.bucketBy(4, key).saveAsTable(f"bucketed_{name}")
+    bucketed = Warehouse(spark, messy, **{name: f"table:bucketed_{name}" for name in keys})
+    configure("spark.sql.autoBroadcastJoinThreshold", "2kb")
+    profile.patient_profile(spark, bucketed).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [

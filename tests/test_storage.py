@@ -50,6 +50,18 @@ def test_partitions_are_replaced_one_by_one_also_by_nothing(spark, tmp_path):
         table.append(days("(4, 4)"))
 
 
+def test_compaction_gathers_only_the_scattered_partitions(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="v")
+    for values in ("('a', 1), ('b', 2)", "('c', 1)", "('c', 1)"):
+        table.append(pairs(spark, values), progress=values)
+    before = table.version()
+    table.compact(max_folders=2)
+    after = table.version()
+    assert_same_rows(rows_of(table.read(after)), rows_of(table.read(before)))
+    assert len(after.folders) == 2 and len(set(after.folders) & set(before.folders)) == 1
+    assert after.notes == before.notes
+
+
 def test_a_version_cannot_be_written_twice(spark, tmp_path):
     file = SharedPath(spark, str(tmp_path)) / "1.json"
     file.create_text("first é")

@@ -85,7 +85,9 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
     for name, parameter in _own_parameters(job).items():
         flag = f"--{name.replace('_', '-')}"
         if name == "clock":
-            add("--as-of", metavar="TIME", type=datetime.fromisoformat, help="default: now")
+            is_stream = "pace" in hints
+            note = "must be the same on every run" if is_stream else "default: now"
+            add("--as-of", type=datetime.fromisoformat, required=is_stream, help=note)
             add("--lookback-months", type=int, default=Clock.lookback_months, help="default: 36")
             add("--future-bookings-only", action="store_true", help="ignore bookings in the past")
         elif name == "since":

@@ -55,10 +55,10 @@ def version_history(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
         states = timelines.following(states, order, F.col("changed_at"), "valid_to")
         return with_values(states, "state").selectExpr(
             *(column if column == key else f"state.{column}" for column in table.columns),
-            "int(number) version_no",
-            "changed_at valid_from",
+            "int(number) as version_no",
+            "changed_at as valid_from",
             "valid_to",
-            "valid_to is null is_current",
+            "valid_to is null as is_current",
         )
 
     entries = with_values(stack([feed, table]), key)

@@ -59,8 +59,8 @@ def k_means(
             .groupBy("cluster")
             .agg(
                 F.array(*means).alias("mean"),
-                F.expr("sum(count) size"),
-                F.expr("sum(if(cluster = previous, 0, count)) moved"),
+                F.expr("sum(count) as size"),
+                F.expr("sum(if(cluster = previous, 0, count)) as moved"),
             )
             .collect()
         )

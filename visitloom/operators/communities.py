@@ -30,7 +30,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     smaller communities.
     """
     both_ways = "stack(4, a, b, weight, b, a, weight, a, a, 0L, b, b, 0L) as (node, other, weight)"
-    arcs = materialize(edges.selectExpr("a", "b", "bigint(weight) weight").selectExpr(both_ways))
+    arcs = materialize(edges.selectExpr("a", "b", "bigint(weight) as weight").selectExpr(both_ways))
     members = level = _singletons(arcs)
     size, total_weight = members.selectExpr("count(*)", "sum(degree)").first()
     if size == 0:
@@ -40,9 +40,9 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     graph = arcs
     while True:
         level = _settle(graph, level, crowding)
-        mergers = level.selectExpr("node community", "community merged")
+        mergers = level.selectExpr("node as community", "community as merged")
         members = materialize(
-            members.join(mergers, "community").selectExpr("node", "merged community", "degree")
+            members.join(mergers, "community").selectExpr("node", "merged as community", "degree")
         )
         size_before, size = size, level.select("community").distinct().count()
         if size > size_before * _WORTHWHILE_SHRINKAGE:
@@ -53,18 +53,18 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     # Whole groups have moved since single nodes last could, so these get a final turn.
     members = _settle(arcs, members, crowding)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return join_summary(members, names, ["community"]).selectExpr("node", "name community")
+    return join_summary(members, names, ["community"]).selectExpr("node", "name as community")
 
 
 def _singletons(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("node").agg(F.expr("node community"), F.expr("sum(weight) degree"))
+    return arcs.groupBy("node").agg(F.expr("node as community"), F.expr("sum(weight) as degree"))
 
 
 def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return (
-        arcs.join(members.selectExpr("node", "community here"), "node")
-        .join(members.selectExpr("node other", "community there"), "other")
-        .groupBy(F.expr("here node"), F.expr("there other"))
+        arcs.join(members.selectExpr("node", "community as here"), "node")
+        .join(members.selectExpr("node as other", "community as there"), "other")
+        .groupBy(F.expr("here as node"), F.expr("there as other"))
         .agg(F.sum("weight").alias("weight"))
     )
 
@@ -76,33 +76,33 @@ def _settle(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
         members = materialize(
             _best_communities(arcs, members, crowding).selectExpr(
                 "node",
-                f"if({is_upward} or {has_turn}, best.community, own) community",
+                f"if({is_upward} or {has_turn}, best.community, own) as community",
                 "degree",
-                "best.community wanted",
-                "best.community != own restless",
+                "best.community as wanted",
+                "best.community != own as restless",
             )
         )
         if members.selectExpr("avg(int(restless))").first()[0] <= _RESTLESS_SHARE:
             # So few will hardly get in each other's way, and can all move.
-            return members.selectExpr("node", "wanted community", "degree")
+            return members.selectExpr("node", "wanted as community", "degree")
     return members
 
 
 def _best_communities(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
     """Each node's ``own`` community, and the ``best`` among that and those of its neighbours."""
     ties = (
-        arcs.join(members.selectExpr("node other", "community"), "other")
+        arcs.join(members.selectExpr("node as other", "community"), "other")
         .groupBy("node", "community")
-        .agg(F.expr("sum(if(node = other, 0, weight)) tie"))
+        .agg(F.expr("sum(if(node = other, 0, weight)) as tie"))
     )
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     gain = f"tie - {crowding}d * degree * (volume - if(community = own, degree, 0))"
     return (
         join_summary(ties, volumes, ["community"])
-        .join(members.selectExpr("node", "community own", "degree"), "node")
+        .join(members.selectExpr("node", "community as own", "degree"), "node")
         .groupBy("node", "own", "degree")
         .agg(
-            F.expr(f"max(struct({gain}, community = own, volume, community)) best"),
-            F.expr("max(if(community = own, volume, null)) own_volume"),
+            F.expr(f"max(struct({gain}, community = own, volume, community)) as best"),
+            F.expr("max(if(community = own, volume, null)) as own_volume"),
         )
     )

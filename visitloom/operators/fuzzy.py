@@ -57,7 +57,7 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
         stack(candidates)
         .where(f"bit_count(letters_a ^ letters_b) <= {2 * max_edits}")
         .where("block_a = block_b and (length(text_a) < length(text_b) or text_a < text_b)")
-        .selectExpr("block_a block", "text_a", "text_b")
+        .selectExpr("block_a as block", "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
         .where("distance > 0")
         .distinct()
@@ -65,7 +65,7 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 64) -> Da
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.selectExpr("bucket", *(f"{c} {c}_{side}" for c in ("block", "text", "letters")))
+    return rows.selectExpr("bucket", *(f"{c} as {c}_{side}" for c in ("block", "text", "letters")))
 
 
 def _cut(rows: DataFrame, max_edits: int, shifted: bool = False) -> DataFrame:
@@ -81,7 +81,7 @@ def _cut(rows: DataFrame, max_edits: int, shifted: bool = False) -> DataFrame:
         for shift in (range(-part, part + 1) if shifted else [0])
     )
     return (
-        rows.selectExpr("*", "length(rest) own_length")
+        rows.selectExpr("*", "length(rest) as own_length")
         .selectExpr("*", f"inline(array({placements}))")
         .selectExpr(
             "*",
@@ -91,11 +91,11 @@ def _cut(rows: DataFrame, max_edits: int, shifted: bool = False) -> DataFrame:
         .where(f"abs(shift + shorter_by) <= {max_edits} - part")
         .where("start >= 0 and stop <= own_length")
         .selectExpr(
-            "xxhash64(bucket, part, substring(rest, start + 1, stop - start)) bucket",
+            "xxhash64(bucket, part, substring(rest, start + 1, stop - start)) as bucket",
             "block",
             "text",
             "letters",
-            "concat(substring(rest, 1, start), substring(rest, stop + 1)) rest",
+            "concat(substring(rest, 1, start), substring(rest, stop + 1)) as rest",
             "shorter_by",
         )
     )

@@ -23,7 +23,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``root`` and ``hops``; the last two are null if the walk meets a cycle. Walks
     jump along the walks found so far, so the passes grow with the logarithm of the longest chain.
     """
-    walks = materialize(pointers.selectExpr("node", "next reached", "1L hops", "false ended"))
+    walks = materialize(
+        pointers.selectExpr("node", "next as reached", "1L as hops", "false as ended")
+    )
     still_open = None
     while True:
         ahead = walks.toDF("reached", "further", "more_hops", "ends")
@@ -31,16 +33,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             extended = extended.join(ahead, "reached", "left").selectExpr(
                 "node",
-                "nvl(further, reached) reached",
-                "hops + nvl(more_hops, 0) hops",
-                "nvl(ends, true) ended",
+                "nvl(further, reached) as reached",
+                "hops + nvl(more_hops, 0) as hops",
+                "nvl(ends, true) as ended",
             )
         walks = materialize(walks.where("ended").unionByName(extended))
         open_before, still_open = still_open, walks.where("not ended").count()
         # While any open walk has an end, each pass ends one. So if none ended, only cycles remain.
         if still_open in (0, open_before):
             return walks.selectExpr(
-                "node", "if(ended, reached, null) root", "if(ended, hops, null) hops"
+                "node", "if(ended, reached, null) as root", "if(ended, hops, null) as hops"
             )
 
 
@@ -51,11 +53,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It rewires
     the edges into stars without ever adding any, and needs few passes even for long chains.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) high", "least(a, b) low")
+    edges = links.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
     edges = materialize(edges.distinct())
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("high node", "low component")
+    return edges.selectExpr("high as node", "low as component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -67,19 +69,19 @@ def _large_star(edges: DataFrame) -> DataFrame:
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     for _ in range(_JUMPS_PER_PASS):
         edges = join_summary(edges, below, ["low"], "left")
-        edges = edges.selectExpr("high", "nvl(lowest, low) low")
+        edges = edges.selectExpr("high", "nvl(lowest, low) as low")
     return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other lower neighbours, to its lowest neighbour."""
     rewired = join_summary(edges, _lowest_neighbours(edges), ["high"])
-    return rewired.selectExpr("if(low = lowest, high, low) high", "lowest low").distinct()
+    return rewired.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) as (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("count(*) > 1 and bool_or(is_high) tangled"))
+    tangled = ends.groupBy("node").agg(F.expr("count(*) > 1 and bool_or(is_high) as tangled"))
     return tangled.where("tangled").isEmpty()
 
 
@@ -98,20 +100,22 @@ def page_rank(
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = join_summary(edges, outflow, ["src"])
-    shares = shares.selectExpr("src", "dst", "weight / outflow share")
+    shares = shares.selectExpr("src", "dst", "weight / outflow as share")
     # A loop that carries nothing keeps every node in the result and brings its last score along.
-    arcs = materialize(stack([shares, nodes.selectExpr("node src", "node dst", "0d share")]))
+    arcs = materialize(
+        stack([shares, nodes.selectExpr("node as src", "node as dst", "0d as share")])
+    )
 
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         # With this hint the arcs are shuffled once per pass and never sorted; only scores move.
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = (
-                arcs.join(scores.selectExpr("node src", "score").hint("shuffle_hash"), "src")
-                .groupBy(F.expr("dst node"))
+                arcs.join(scores.selectExpr("node as src", "score").hint("shuffle_hash"), "src")
+                .groupBy(F.expr("dst as node"))
                 .agg(
-                    F.expr(f"1 + {damping}d * sum(score * share) score"),
-                    F.expr("max(if(src = dst, score, null)) last_score"),
+                    F.expr(f"1 + {damping}d * sum(score * share) as score"),
+                    F.expr("max(if(src = dst, score, null)) as last_score"),
                 )
             )
         scores = materialize(scores)

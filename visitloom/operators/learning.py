@@ -59,7 +59,7 @@ class ProbabilityModel:
 
 
 def fit_probability(cases: DataFrame, outcome: str, features: Features) -> ProbabilityModel:
-    """Fit a logistic regression of a boolean column, with its weights drawn slightly towards 0.
+    """Fit a logistic regression of a flag or a probability, with weights drawn slightly to 0.
 
     Cases with equal features are counted together first. With coarse features, the few passes of
     the fit then run over a table that stops growing long before the cases do.

@@ -83,5 +83,5 @@ def fill_calendar(
         .agg(F.map_from_entries(entries).alias("_known"))
         .withColumn(period, F.explode(calendar))
         .withColumn("_found", F.try_element_at("_known", F.col(period)))
-        .selectExpr(*keys, period, *(f"nvl(_found.{name}, 0) {name}" for name in measures))
+        .selectExpr(*keys, period, *(f"nvl(_found.{name}, 0) as {name}" for name in measures))
     )

@@ -39,7 +39,7 @@ def similar_sets(links: DataFrame, threshold: float, hub_owners: int = 32) -> Da
     links = materialize(flag_matches(links, hubs, ["member"], "is_hub"))
     hub_links = links.where("is_hub").select("owner", "member")
     sets = materialize(
-        links.groupBy("owner").agg(F.expr("count(*) size"), F.expr("count_if(is_hub) hubs"))
+        links.groupBy("owner").agg(F.expr("count(*) as size"), F.expr("count_if(is_hub) as hubs"))
     )
 
     owners = F.sort_array(F.collect_list("owner")).alias("owners")
@@ -77,10 +77,10 @@ def _pairs_through_hubs(hub_links: DataFrame, threshold: float) -> DataFrame:
     Their overlap must cover a share t of the larger set and 2t / (1 + t) of the smaller.
     """
     share, lenient = F.expr("hubs / size"), threshold * (1 - 1e-9)
-    larger = hub_links.where(share >= lenient).selectExpr("member", "owner larger")
+    larger = hub_links.where(share >= lenient).selectExpr("member", "owner as larger")
     smaller = hub_links.where(share >= 2 * lenient / (1 + lenient))
     return (
-        tiled_join(larger, smaller.selectExpr("member", "owner smaller"), ["member"])
+        tiled_join(larger, smaller.selectExpr("member", "owner as smaller"), ["member"])
         .where("larger != smaller")
-        .selectExpr("least(larger, smaller) owner_a", "greatest(larger, smaller) owner_b")
+        .selectExpr("least(larger, smaller) as owner_a", "greatest(larger, smaller) as owner_b")
     )

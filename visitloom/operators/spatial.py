@@ -33,10 +33,10 @@ def points_within(centers: DataFrame, points: DataFrame, radius_km: float) -> Da
     searching, located = centers, points
     for axis, position in _AXES.items():
         touched = f"sequence(floor(_{axis} / {width}d - 0.5), floor(_{axis} / {width}d + 0.5))"
-        searching = searching.selectExpr("*", f"{position} _{axis}")
-        searching = searching.selectExpr("*", f"explode({touched}) _cube_{axis}")
+        searching = searching.selectExpr("*", f"{position} as _{axis}")
+        searching = searching.selectExpr("*", f"explode({touched}) as _cube_{axis}")
         located = located.selectExpr(
-            "*", f"{position} _to_{axis}", f"floor({position} / {width}d) _cube_{axis}"
+            "*", f"{position} as _to_{axis}", f"floor({position} / {width}d) as _cube_{axis}"
         )
     chord = F.sqrt(F.expr(" + ".join(f"pow(_{axis} - _to_{axis}, 2)" for axis in _AXES)))
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0)))

@@ -31,7 +31,10 @@ def monthly_sketches(visits: DataFrame) -> DataFrame:
 def estimate_patients(sketches: DataFrame) -> DataFrame:
     """Visits and patients by each subset of center, specialty and year; the others are null."""
     groups = [*_PLACE, "visit_year"]
-    merged = [F.expr("sum(visits) visits"), F.expr("hll_union_agg(patient_sketch) patient_sketch")]
+    merged = [
+        F.sum("visits").alias("visits"),
+        F.hll_union_agg("patient_sketch").alias("patient_sketch"),
+    ]
     return (
         sketches.groupBy(*_PLACE, F.year("month_start").alias("visit_year"))
         .agg(*merged)

@@ -10,12 +10,10 @@ from visitloom.operators.checks import repeated_keys
 from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.joins import flag_matches, tiled_join
 from visitloom.operators.rows import stack, with_values
-from visitloom.plans.identity.merges import merged_pairs
+from visitloom.plans.identity.merges import PAIR, merged_pairs
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import materialize
 
-PAIR = ["mrn_a", "mrn_b"]
-
 
 def namesake_pairs(names: DataFrame, max_edits: int) -> DataFrame:
     """All pairs of numbers with similar names in one block, and their least ``name_distance``.
@@ -26,18 +24,18 @@ def namesake_pairs(names: DataFrame, max_edits: int) -> DataFrame:
     records = materialize(with_values(names, "mrn", "block").where("text != ''").distinct())
     name = ["block", "text"]
     equal = repeated_keys(records, name).selectExpr(
-        "block", "text text_a", "text text_b", "0 distance"
+        "block", "text as text_a", "text as text_b", "0 as distance"
     )
-    close = [similar_texts(records.select(*name).distinct(), max_edits)] if max_edits else []
+    close = similar_texts(records.select(*name).distinct(), max_edits)
 
     def bearers(side: str) -> DataFrame:
-        return records.selectExpr("block", f"text text_{side}", f"mrn {side}")
+        return records.selectExpr("block", f"text as text_{side}", f"mrn as {side}")
 
-    halves = stack([equal, *close]).join(bearers("a"), ["block", "text_a"])
+    halves = stack([equal, close]).join(bearers("a"), ["block", "text_a"])
     return (
         tiled_join(halves, bearers("b"), ["block", "text_b"])
         .where("if(distance = 0, a < b, a != b)")
-        .groupBy(F.expr("least(a, b) mrn_a"), F.expr("greatest(a, b) mrn_b"))
+        .groupBy(F.expr("least(a, b) as mrn_a"), F.expr("greatest(a, b) as mrn_b"))
         .agg(F.min("distance").alias("name_distance"))
     )
 
@@ -52,8 +50,8 @@ def duplicate_patient_candidates(
     """
     tables = Warehouse(spark, source)
     names = tables["dim_patient"].select(
-        F.expr("patient_mrn mrn"),
-        F.expr("patient_zip_code block"),
+        F.expr("patient_mrn as mrn"),
+        F.expr("patient_zip_code as block"),
         ascii_upper(F.expr("replace(patient_name, ' ')")).alias("text"),
     )
     pairs = namesake_pairs(names, max_edits)

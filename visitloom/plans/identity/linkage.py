@@ -1,10 +1,14 @@
 """Proposing record merges with a model learned from the merges that staff have already made.
 
-Candidates are pairs with one ZIP code and nearly the same name, or with one name and about the same
-year of birth. A logistic model learns how agreement in each field tells the merged candidates from
-the others. Those others include the duplicates nobody has found yet, so its scores are divided by
-the share of duplicates that has been found, estimated as the mean score of the merged pairs (Elkan
-and Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
+A *circle* holds the records with one name, or those in one ZIP code with one name or with either of
+two nearly equal names. Each record is compared with the two born just before it in each of its
+circles. One person's records are neighbours in that order, so merging these pairs unites them all,
+and even a placeholder name gives only two pairs per record.
+
+A logistic model learns how agreement in each field tells the merged pairs from the others. Those
+others include the duplicates nobody has found yet. So a first fit estimates how likely each of them
+is an overlooked duplicate, and a second one learns from these estimates too (Elkan and Noto,
+"Learning Classifiers from Only Positive and Unlabeled Data", 2008).
 """
 
 from __future__ import annotations
@@ -20,18 +24,20 @@ from visitloom.functions.patients import (
     resolved_race,
     standard_zip,
 )
+from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.joins import enrich, flag_matches, join_summary
-from visitloom.operators.learning import Features, fit_probability
+from visitloom.operators.learning import Features, ProbabilityModel, fit_probability
 from visitloom.operators.rows import stack, with_values
-from visitloom.plans.identity.duplicates import PAIR, namesake_pairs
+from visitloom.operators.sequences import Sequences, per_sequence
 from visitloom.plans.identity.master import master_records
-from visitloom.plans.identity.merges import merge_survivors, merged_pairs
+from visitloom.plans.identity.merges import PAIR, merge_survivors, merged_pairs
 from visitloom.rules import UNKNOWN, UNKNOWN_RACE
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import materialize
 
 # How two records compare; null where either lacks the value.
 _EVIDENCE = {
+    "name_distance": "if(a.name = b.name, 0, levenshtein(a.name, b.name))",
     "same_zip": "a.zip = b.zip",
     "same_city": "a.city = b.city",
     "birth_gap_years": "round(abs(a.born - b.born), 1)",
@@ -81,16 +87,23 @@ def patient_record_linkage(
         )
     )
 
-    scored = fit_probability(pairs, "merged", _FEATURES).score(pairs, "score")
-    found_share = scored.where("merged").agg(F.avg("score")).first()[0] or 1.0
-    probability = F.round(F.least(F.col("score") / found_share, F.lit(1.0)), 6)
     return (
-        scored.where("not merged")
-        .select(*PAIR, probability.alias("match_probability"), "name_distance", *_EVIDENCE)
+        _learn_from_merges(pairs)
+        .score(pairs.where("not merged"), "match_probability")
+        .select(*PAIR, "match_probability", *_EVIDENCE)
         .where(F.col("match_probability") >= min_probability)
     )
 
 
+def _learn_from_merges(pairs: DataFrame) -> ProbabilityModel:
+    """A model of being one person, from pairs of which only some true ones have been merged."""
+    scored = fit_probability(pairs, "merged", _FEATURES).score(pairs, "score")
+    found_share = scored.where("merged").agg(F.avg("score")).first()[0] or 1.0
+    overlooked = f"least(1, try_divide(score, 1 - score) * {(1 - found_share) / found_share}d)"
+    likely = scored.withColumn("same_person", F.expr(f"if(merged, 1, {overlooked})"))
+    return fit_probability(likely, "same_person", _FEATURES)
+
+
 def _describe_records(tables: Warehouse) -> DataFrame:
     """One row of standardized values for each record number with a name."""
 
@@ -119,25 +132,38 @@ def _birth_times(appointment: DataFrame) -> DataFrame:
     return (
         aged.withColumn("implied", F.expr(implied))
         .groupBy("mrn")
-        .agg(F.expr("round(avg(implied), 1) born"), F.stddev_pop("implied").alias("scatter"))
+        .agg(F.expr("round(avg(implied), 1) as born"), F.stddev_pop("implied").alias("scatter"))
         .where(f"scatter <= {_WIDEST_AGE_SCATTER}")
     )
 
 
 def _candidate_pairs(records: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs worth scoring, with their ``name_distance``.
+    """The pairs worth scoring: those at most two places apart by birth in some circle."""
+    named = records.selectExpr("mrn", "born", "zip as block", "name as text")
+    placed = with_values(named, "block")
+    spellings = similar_texts(placed.select("block", "text").distinct(), max_edits).selectExpr(
+        "block",
+        "explode(array(text_a, text_b)) as text",
+        "xxhash64(block, text_a, text_b) as circle",
+    )
+    members = stack(
+        [
+            placed.join(spellings, ["block", "text"]),
+            placed.withColumn("circle", F.xxhash64("block", "text")),
+            with_values(named, "born").withColumn("circle", F.xxhash64("text")),
+        ]
+    )
+    # The lot orders those born at the same or an unknown time, and lets even them be sliced.
+    members = materialize(members.selectExpr("circle", "born", "hash(mrn) & 255 as lot", "mrn"))
 
-    Records that agree in everything, as placeholder patients do, are paired only with the first of
-    them, which stands for them all. Merging those pairs unites the whole group.
-    """
-    keyed = records.select("mrn", F.struct(*records.drop("mrn").columns).alias("values"))
-    firsts = keyed.groupBy("values").agg(F.expr("min(mrn) mrn_a"), F.expr("count(*) size"))
-    firsts = materialize(firsts)
-    copies = keyed.join(firsts.where("size > 1"), "values").where("mrn != mrn_a")
-    names = firsts.selectExpr("mrn_a mrn", "values.name text", "values.zip", "values.born")
-    neighbours = namesake_pairs(names.selectExpr("mrn", "zip block", "text"), max_edits)
-    # Births less than a year apart share one of two staggered two-year periods.
-    periods = "explode(array(floor(born), floor(born) + 1)) block"
-    peers = namesake_pairs(names.selectExpr("mrn", periods, "text"), max_edits=0)
-    equals = copies.selectExpr("mrn_a", "mrn mrn_b", "0 name_distance")
-    return stack([neighbours, peers, equals]).distinct()
+    def chain(rows: DataFrame, circles: Sequences) -> DataFrame:
+        order = ["born", "lot", "mrn"]
+        rows = circles.previous(rows, order, F.col("mrn"), "elder")
+        rows = circles.previous(rows, order, F.col("elder"), "next_elder")
+        return rows.selectExpr("mrn", "explode(array_compact(array(elder, next_elder))) as other")
+
+    return (
+        per_sequence(members, ["circle"], [F.struct("born", "lot")], chain)
+        .selectExpr("least(mrn, other) as mrn_a", "greatest(mrn, other) as mrn_b")
+        .distinct()
+    )

@@ -21,8 +21,8 @@ def master_records(tables: Warehouse, rules: Rules = STANDARD_RULES) -> DataFram
     """Per ``mrn``: its fullest dimension and source rows, ``languages`` and ``source_rows``."""
     mentions = stack(
         [
-            tables["dim_patient"].selectExpr("patient_mrn mrn", "language"),
-            tables["patient_language"].selectExpr("pat_mrn_id mrn", "pt_language language"),
+            tables["dim_patient"].selectExpr("patient_mrn as mrn", "language"),
+            tables["patient_language"].selectExpr("pat_mrn_id as mrn", "pt_language as language"),
             tables["patient"].select("mrn"),
         ]
     )

@@ -13,11 +13,13 @@ from visitloom.plans.profile.activity import has_churned, pool_tallies, tally_ac
 from visitloom.sources import Source, Warehouse, read_table
 from visitloom.storage import StoredTable, output_folder
 
+PAIR = ["mrn_a", "mrn_b"]
+
 
 def merged_pairs(mrn_merge: DataFrame) -> DataFrame:
     """The two different numbers of each entry, with ``mrn_a`` before ``mrn_b``."""
     return mrn_merge.where("old_mrn != new_mrn").selectExpr(
-        "least(old_mrn, new_mrn) mrn_a", "greatest(old_mrn, new_mrn) mrn_b"
+        "least(old_mrn, new_mrn) as mrn_a", "greatest(old_mrn, new_mrn) as mrn_b"
     )
 
 
@@ -25,8 +27,11 @@ def merge_survivors(mrn_merge: DataFrame) -> DataFrame:
     """Where each retired number ends up, going by the latest entry of every number on the way."""
     entries = mrn_merge.where("old_mrn != new_mrn")
     latest = first_per_key(entries, ["old_mrn"], [F.desc("merged_at"), F.desc("merge_id")])
-    return follow_pointers(latest.selectExpr("old_mrn node", "new_mrn next")).selectExpr(
-        "node old_mrn", "root surviving_mrn", "int(hops) hops", "root is null unresolved"
+    return follow_pointers(latest.selectExpr("old_mrn as node", "new_mrn as next")).selectExpr(
+        "node as old_mrn",
+        "root as surviving_mrn",
+        "int(hops) as hops",
+        "root is null as unresolved",
     )
 
 
@@ -51,9 +56,9 @@ def person_level_totals(spark: SparkSession, source: Source, clock: Clock = SNAP
     people = with_visits(pool_tallies(enrich(tallies, aliases, "mrn", "node"), person))
     return enrich(people, aliases.groupBy("component").count(), "person_id", "component").select(
         "person_id",
-        F.expr("1 + nvl(count, 0) record_numbers"),
+        F.expr("1 + nvl(count, 0) as record_numbers"),
         "total_visits",
         "last_visit",
-        F.expr("is_new new_patient"),
+        F.expr("is_new as new_patient"),
         has_churned(clock).alias("churned"),
     )

@@ -44,7 +44,7 @@ class MonthlyAppointments:
             self.table.read()
             .groupBy("appt_month")
             .agg(
-                F.expr("count_if(increment_day is null) initial_rows"),
+                F.expr("count_if(increment_day is null) as initial_rows"),
                 F.count("increment_day").alias("appended_rows"),
                 F.count_distinct("increment_day").alias("increments"),
                 F.max("increment_day").alias("last_increment"),

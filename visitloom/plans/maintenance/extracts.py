@@ -57,12 +57,17 @@ def assess_lines(lines: DataFrame, already_loaded: DataFrame | None = None) -> D
     digest = F.unhex(F.sha2("raw_line", 256)).alias("line_digest")
     checked = fields.select(*lines.columns, digest, defect.alias("defect"))
 
-    sightings = checked.selectExpr("line_digest", "line_id", "false is_stored")
+    sightings = checked.selectExpr("line_digest", "line_id", "false as is_stored")
     if already_loaded is not None:
-        sightings = stack([sightings, already_loaded.selectExpr("line_digest", "true is_stored")])
+        sightings = stack(
+            [sightings, already_loaded.selectExpr("line_digest", "true as is_stored")]
+        )
     resent = (
         sightings.groupBy("line_digest")
-        .agg(F.expr("count(*) copies"), F.expr("if(bool_or(is_stored), null, min(line_id)) winner"))
+        .agg(
+            F.expr("count(*) as copies"),
+            F.expr("if(bool_or(is_stored), null, min(line_id)) as winner"),
+        )
         .where("copies > 1")
     )
     is_repeat = F.expr("copies is not null and not line_id <=> winner")
@@ -74,11 +79,11 @@ def assess_lines(lines: DataFrame, already_loaded: DataFrame | None = None) -> D
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn assessed, well-formed lines into typed rows that remember where they came from."""
-    typed = (f"try_cast({name} as {kind}) {name}" for name, kind in ENCOUNTER.items())
+    typed = (f"try_cast({name} as {kind}) as {name}" for name, kind in ENCOUNTER.items())
     return _with_fields(lines).selectExpr(*typed, "line_id", "file_name", "line_digest")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Split at every bar, with no quoting or trimming. Empty and missing fields are null."""
-    texts = (f"nullif(get(fields, {place}), '') {name}" for place, name in enumerate(ENCOUNTER))
+    texts = (f"nullif(get(fields, {place}), '') as {name}" for place, name in enumerate(ENCOUNTER))
     return lines.withColumn("fields", F.split("raw_line", r"\|")).selectExpr("*", *texts)

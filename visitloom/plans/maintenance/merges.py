@@ -60,7 +60,7 @@ def current_encounters(appointment: DataFrame) -> DataFrame:
             enrich(chosen, repeats, "csn"),
             unnumbered.agg(F.count("*").alias("row_count")),
         ]
-    ).selectExpr(*columns, "nvl(row_count, 1) source_rows")
+    ).selectExpr(*columns, "nvl(row_count, 1) as source_rows")
 
 
 def encounter_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def visit_totals_change_log(
             "mrn",
             """case when old_visits is null then 'added'
                     when new_visits is null then 'removed'
-                    else 'changed' end difference""",
+                    else 'changed' end as difference""",
             "old_visits",
             "new_visits",
             "old_churned",

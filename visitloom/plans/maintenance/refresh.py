@@ -80,7 +80,7 @@ class RefreshedTable:
         versions = stack([tables["appointment"], tables["appointment_change"]])
         causes = [
             keep_matches(versions, pending["appointment"], "csn"),
-            pending["dim_patient"].selectExpr("patient_mrn mrn"),
+            pending["dim_patient"].selectExpr("patient_mrn as mrn"),
             *self._touched_by_clock(versions, stored_clock, clock),
             *([] if also is None else [also]),
         ]
@@ -132,13 +132,13 @@ def patients_with_new_lookups(before: Warehouse, after: Warehouse) -> DataFrame:
         old, new = before[table], after[table]
         return old.exceptAll(new).unionByName(new.exceptAll(old))
 
-    zips = differences("population_zipcode_irs").selectExpr("zip patient_zip_code")
+    zips = differences("population_zipcode_irs").selectExpr("zip as patient_zip_code")
     addresses = stack([after["dim_patient"], after["dim_patient_change"]])
     return stack(
         [
             differences("patient").select("mrn"),
-            differences("patient_language").selectExpr("pat_mrn_id mrn"),
-            addresses.join(zips, "patient_zip_code", "left_semi").selectExpr("patient_mrn mrn"),
+            differences("patient_language").selectExpr("pat_mrn_id as mrn"),
+            addresses.join(zips, "patient_zip_code", "left_semi").selectExpr("patient_mrn as mrn"),
         ]
     ).distinct()
 

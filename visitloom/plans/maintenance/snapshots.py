@@ -86,7 +86,7 @@ def _snapshots(monthly: DataFrame, months: Sequence[date], lookback: int) -> Dat
         .agg(
             F.sum("visits").alias("total_visits"),
             F.max("last_visit").alias("last_visit"),
-            F.expr("bool_or(as_new) and not bool_or(followed_up) new_patient"),
+            F.expr("bool_or(as_new) and not bool_or(followed_up) as new_patient"),
         )
     )
     return per_snapshot.withColumns(

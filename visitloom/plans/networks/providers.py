@@ -22,7 +22,7 @@ _WHOLE_PATIENT = 1_000_000
 def provider_steps(visits: DataFrame) -> DataFrame:
     """For each distinct visit: ``mrn``, its provider ``dst`` and the provider before, ``src``."""
     steps = visit_steps(visits, "visit_prov_id")
-    return steps.selectExpr("mrn", "origin.visit_prov_id src", "visit_prov_id dst")
+    return steps.selectExpr("mrn", "origin.visit_prov_id as src", "visit_prov_id as dst")
 
 
 def provider_flow_rank(
@@ -32,14 +32,16 @@ def provider_flow_rank(
     visits = read_visits(spark, source, clock, "mrn", "visit_prov_id")
     steps = materialize(provider_steps(visits).groupBy("src", "dst").count())
     handovers = steps.where("src != dst").withColumnRenamed("count", "weight")
-    providers = steps.groupBy(F.expr("dst node")).agg(
-        F.expr("sum(if(src != dst, count, 0)) handovers_in")
+    providers = steps.groupBy(F.expr("dst as node")).agg(
+        F.expr("sum(if(src != dst, count, 0)) as handovers_in")
     )
     given = handovers.groupBy("src").agg(F.sum("weight").alias("given"))
     return (
         enrich(providers, given, "node", "src")
         .join(page_rank(providers, handovers, damping), "node")
-        .selectExpr("node visit_prov_id", "handovers_in", "nvl(given, 0) handovers_out", "score")
+        .selectExpr(
+            "node as visit_prov_id", "handovers_in", "nvl(given, 0) as handovers_out", "score"
+        )
     )
 
 
@@ -60,13 +62,13 @@ def provider_care_teams(
     links = (
         provider_steps(visits)
         .where("src != dst")
-        .selectExpr("mrn", "least(src, dst) a", "greatest(src, dst) b")
+        .selectExpr("mrn", "least(src, dst) as a", "greatest(src, dst) as b")
         .distinct()
     )
     ties = materialize(
         join_summary(links, links.groupBy("mrn").count(), ["mrn"])
         .groupBy("a", "b")
-        .agg(F.expr(f"sum(ceil({_WHOLE_PATIENT} / sqrt(count))) weight"))
+        .agg(F.expr(f"sum(ceil({_WHOLE_PATIENT} / sqrt(count))) as weight"))
     )
     teams = find_communities(ties, resolution)
     loyalty = (
@@ -74,14 +76,16 @@ def provider_care_teams(
         .join(teams, "node")
         .join(teams.toDF("other", "their_community"), "other")
         .groupBy("node", "community")
-        .agg(F.expr("sum(if(community = their_community, weight, 0)) / sum(weight) in_team_share"))
+        .agg(
+            F.expr("sum(if(community = their_community, weight, 0)) / sum(weight) as in_team_share")
+        )
     )
     loyalty = join_summary(loyalty, teams.groupBy("community").count(), ["community"])
     providers = visits.groupBy("visit_prov_id").agg(F.count_distinct("mrn").alias("patients"))
     return enrich(providers, loyalty, "visit_prov_id", "node").selectExpr(
         "visit_prov_id",
-        "nvl(community, visit_prov_id) team_id",
-        "nvl(count, 1) team_size",
+        "nvl(community, visit_prov_id) as team_id",
+        "nvl(count, 1) as team_size",
         "patients",
         "in_team_share",
     )
@@ -96,5 +100,7 @@ def approx_similar_provider_panels(
     cannot qualify, so no pair is missed.
     """
     visits = read_visits(spark, source, clock, "mrn", "visit_prov_id")
-    pairs = similar_sets(visits.selectExpr("visit_prov_id owner", "mrn member"), min_similarity)
+    pairs = similar_sets(
+        visits.selectExpr("visit_prov_id as owner", "mrn as member"), min_similarity
+    )
     return pairs.toDF("provider_a", "provider_b", "shared_patients", "similarity")

@@ -18,7 +18,7 @@ from visitloom.storage import materialize
 
 def home_zips(tables: Warehouse) -> DataFrame:
     """One ``zip`` for each ``mrn`` that has any: the smallest, if there are several."""
-    addresses = tables["dim_patient"].selectExpr("patient_mrn mrn", "patient_zip_code zip")
+    addresses = tables["dim_patient"].selectExpr("patient_mrn as mrn", "patient_zip_code as zip")
     return with_values(addresses, "mrn", "zip").groupBy("mrn").agg(F.min("zip").alias("zip"))
 
 
@@ -42,7 +42,9 @@ def zip_market_penetration(
     return (
         enrich(zips.select("zip", "county", "population"), per_zip, "zip")
         .fillna(0, ["patients", "churned"])
-        .selectExpr("*", "if(population > 0, 1000 * patients / population, null) patients_per_1000")
+        .selectExpr(
+            "*", "if(population > 0, 1000 * patients / population, null) as patients_per_1000"
+        )
     )
 
 
@@ -52,9 +54,9 @@ def county_patient_summary(
     """Summarize patients, visits and churn by state and county, once per patient and place."""
     tables = Warehouse(spark, source)
     addresses = with_geography(tables["dim_patient"], tables)
-    places = addresses.selectExpr("patient_mrn mrn", "patient_state state", "county").distinct()
+    places = addresses.selectExpr("patient_mrn as mrn", "patient_state as state", "county")
     return (
-        enrich(patient_activity(tables["appointment"], clock), places, "mrn")
+        enrich(patient_activity(tables["appointment"], clock), places.distinct(), "mrn")
         .groupBy("state", "county")
         .agg(
             F.count("*").alias("patients"),
@@ -89,7 +91,7 @@ def center_service_area(
         }
     )
     return ranked.where(f"(so_far - patients) * 100 < everyone * {percent}").selectExpr(
-        "center_name", "zip", "zip_rank", "patients", "so_far / everyone cumulative_share"
+        "center_name", "zip", "zip_rank", "patients", "so_far / everyone as cumulative_share"
     )
 
 
@@ -107,9 +109,9 @@ def catchment_by_radius(
         enrich(sites, at_home, "zip")
         .groupBy(*position)
         .agg(
-            F.expr("count(*) zips"),
-            F.expr("nvl(sum(population), 0) population"),
-            F.expr("nvl(sum(count), 0) patients"),
+            F.expr("count(*) as zips"),
+            F.expr("nvl(sum(population), 0) as population"),
+            F.expr("nvl(sum(count), 0) as patients"),
         )
     )
     reach = (
@@ -119,7 +121,7 @@ def catchment_by_radius(
             F.sum("zips").alias("zips_in_reach"),
             F.sum("population").alias("population_in_reach"),
             F.sum("patients").alias("patients_in_reach"),
-            F.expr("try_divide(sum(patients * distance_km), sum(patients)) mean_km"),
+            F.expr("try_divide(sum(patients * distance_km), sum(patients)) as mean_km"),
         )
     )
     return sites.select("zip", *position).join(reach, position).drop(*position)

@@ -35,7 +35,7 @@ def visit_volume_forecast(
     is_history = F.col("appt_date") < start.cast("timestamp_ntz")
 
     def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dept_specialty_name", F.expr("date(appt_date) visit_day")).count()
+        return rows.groupBy("dept_specialty_name", F.expr("date(appt_date) as visit_day")).count()
 
     rates = _weekday_rates(per_day(visits.where(is_history)), clock, start, half_life_weeks)
     days = rates.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumn(
@@ -44,8 +44,8 @@ def visit_volume_forecast(
     day = ["dept_specialty_name", "visit_day"]
     return days.join(per_day(visits.where(~is_history)), day, "left").selectExpr(
         *day,
-        "nvl(count, 0) actual",
-        "double(if(rate < ln(2), 0, floor(rate + 1 / 3 - 0.02 / rate))) forecast",
+        "nvl(count, 0) as actual",
+        "double(if(rate < ln(2), 0, floor(rate + 1 / 3 - 0.02 / rate))) as forecast",
     )
 
 
@@ -55,7 +55,8 @@ def _weekday_rates(history: DataFrame, clock: Clock, end: Column, half_life: flo
     weeks_ago = F.floor((F.datediff(end, "visit_day") - 1) / 7)
     # The weights of all weeks sum to 1, also those of weeks that have no visits and so no rows.
     all_weeks = (1 - F.pow(decay, F.datediff(end, clock.lookback_start) / 7)) / (1 - decay)
-    per_weekday = history.groupBy("dept_specialty_name", F.expr("weekday(visit_day) weekday")).agg(
+    weekday = F.weekday("visit_day").alias("weekday")
+    per_weekday = history.groupBy("dept_specialty_name", weekday).agg(
         F.sum("count").alias("visits"),
         F.sum(F.col("count") * F.pow(decay, weeks_ago) / all_weeks).alias("recent_visits"),
     )
@@ -65,11 +66,11 @@ def _weekday_rates(history: DataFrame, clock: Clock, end: Column, half_life: flo
     # These windows see seven rows per specialty.
     return whole_weeks.selectExpr(
         "*",
-        "sum(recent_visits) over (partition by dept_specialty_name) level",
-        "sum(visits) over (partition by dept_specialty_name) total",
-        "sum(visits) over (partition by weekday) / sum(visits) over () usual_share",
+        "sum(recent_visits) over (partition by dept_specialty_name) as level",
+        "sum(visits) over (partition by dept_specialty_name) as total",
+        "sum(visits) over (partition by weekday) / sum(visits) over () as usual_share",
     ).selectExpr(
         "dept_specialty_name",
         "weekday",
-        f"level * (visits + {_PRIOR_VISITS} * usual_share) / (total + {_PRIOR_VISITS}) rate",
+        f"level * (visits + {_PRIOR_VISITS} * usual_share) / (total + {_PRIOR_VISITS}) as rate",
     )

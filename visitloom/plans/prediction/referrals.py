@@ -52,7 +52,7 @@ def next_specialty_prediction(
     likeliest_first = [F.desc("score"), "candidate"]
     chosen = top_per_key(_score_candidates(kinds), _KIND, likeliest_first, choices, "choice_rank")
     predictions = patients.join(materialize(chosen), _KIND).selectExpr(
-        "mrn", "choice_rank", "candidate dept_specialty_name"
+        "mrn", "choice_rank", "candidate as dept_specialty_name"
     )
     since = visits.where(within("appt_date", cutoff, clock.now))
     return flag_matches(predictions, since, ["mrn", "dept_specialty_name"], "hit")
@@ -68,12 +68,12 @@ def _score_candidates(kinds: DataFrame) -> DataFrame:
     lifts = (
         per_band.join(rates, "band")
         .groupBy("used", "candidate")
-        .agg(F.expr("sum(users * rate) expected"))
+        .agg(F.expr("sum(users * rate) as expected"))
         .join(together.agg(F.sum("count").alias("observed")), ["used", "candidate"], "left")
         .selectExpr(
             "used",
             "candidate",
-            f"(nvl(observed, 0) + {_PRIOR_PATIENTS}) / (expected + {_PRIOR_PATIENTS}) lift",
+            f"(nvl(observed, 0) + {_PRIOR_PATIENTS}) / (expected + {_PRIOR_PATIENTS}) as lift",
         )
     )
     return (
@@ -81,7 +81,7 @@ def _score_candidates(kinds: DataFrame) -> DataFrame:
         .where("not array_contains(specialties, candidate)")
         .join(rates, ["band", "candidate"])
         .groupBy(*_KIND, "candidate")
-        .agg(F.expr("round(ln(max(rate)) + sum(ln(lift)), 9) score"))
+        .agg(F.expr("round(ln(max(rate)) + sum(ln(lift)), 9) as score"))
     )
 
 
@@ -95,5 +95,5 @@ def _rates_by_band(kinds: DataFrame, per_band: DataFrame) -> DataFrame:
     return (
         fill_calendar(per_band, ["used"], "band", bands)
         .join(sizes, "band")
-        .select("band", F.expr("used candidate"), rate.alias("rate"))
+        .select("band", F.expr("used as candidate"), rate.alias("rate"))
     )

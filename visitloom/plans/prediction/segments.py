@@ -35,7 +35,7 @@ def patient_segments(
             F.count("*").alias("visits"),
             *(F.count_if(specialty == name).alias(share) for share, name in shares.items()),
         )
-        .selectExpr("mrn", "visits", *(f"`{share}` / visits `{share}`" for share in shares))
+        .selectExpr("mrn", "visits", *(f"`{share}` / visits as `{share}`" for share in shares))
     )
     start = _by_main_specialty(patients, list(shares), segments)
     assigned = k_means(patients, list(shares), start).assign(patients, "segment")

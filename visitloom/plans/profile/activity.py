@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.labels import recode, text_flag
 from visitloom.functions.patients import has_status, is_primary_care
-from visitloom.operators.joins import flag_matches
 from visitloom.operators.rows import with_values
 from visitloom.plans.profile.staging import latest_visits, read_visits, stage_visits
 from visitloom.rules import (
@@ -48,13 +47,13 @@ def tally_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> D
         .withColumns(flags)
         .groupBy("mrn")
         .agg(
-            F.expr("count_if(is_counted) total_visits"),
-            F.expr(f"count_if(is_visit and appt_group = '{NEW}') new_visits"),
-            F.expr(f"count_if(is_visit and appt_group = '{FOLLOW_UP}') follow_up_visits"),
-            F.expr("min(if(is_visit, appt_date, null)) first_visit"),
-            F.expr("max(if(is_visit, appt_date, null)) last_visit"),
-            F.expr("min(if(is_booking, appt_date, null)) first_booking"),
-            F.expr("max(if(is_booking, appt_date, null)) last_booking"),
+            F.expr("count_if(is_counted) as total_visits"),
+            F.expr(f"count_if(is_visit and appt_group = '{NEW}') as new_visits"),
+            F.expr(f"count_if(is_visit and appt_group = '{FOLLOW_UP}') as follow_up_visits"),
+            F.expr("min(if(is_visit, appt_date, null)) as first_visit"),
+            F.expr("max(if(is_visit, appt_date, null)) as last_visit"),
+            F.expr("min(if(is_booking, appt_date, null)) as first_booking"),
+            F.expr("max(if(is_booking, appt_date, null)) as last_booking"),
             *measures,
         )
     )
@@ -89,10 +88,10 @@ def care_activity(tables: Warehouse, clock: Clock, rules: Rules) -> DataFrame:
     """``patient_activity`` with counted visits per specialty, in primary care and on the panel."""
     columns = rules.specialty_columns
     slots = {slot: [name] for slot, name in enumerate(columns.values())}
-    marked = flag_matches(
-        tables["appointment"], tables["provider_panel"], ["visit_prov_id"], "on_panel"
-    ).withColumns(
+    panel = tables["provider_panel"].select("visit_prov_id")
+    marked = tables["appointment"].withColumns(
         {
+            "on_panel": F.col("visit_prov_id").isin(panel),
             "specialty_slot": recode(F.col("dept_specialty_name"), slots, None),
             "in_primary_care": is_primary_care(rules),
         }
@@ -100,10 +99,10 @@ def care_activity(tables: Warehouse, clock: Clock, rules: Rules) -> DataFrame:
     return patient_activity(
         marked,
         clock,
-        F.expr("count_if(is_counted and on_panel) panel_visits"),
-        F.expr("count_if(is_counted and in_primary_care) primary_care_visits"),
+        F.expr("count_if(is_counted and on_panel) as panel_visits"),
+        F.expr("count_if(is_counted and in_primary_care) as primary_care_visits"),
         *(
-            F.expr(f"count_if(is_counted and specialty_slot = {slot}) `{column}`")
+            F.expr(f"count_if(is_counted and specialty_slot = {slot}) as `{column}`")
             for slot, column in enumerate(columns)
         ),
     )
@@ -129,7 +128,7 @@ def churn_flags(clock: Clock) -> list[Column]:
 
 def specialty_counts(rules: Rules) -> list[Column]:
     """The visit-count columns of ``care_activity``; null for a patient with no counted visit."""
-    return [F.expr(f"if(total_visits > 0, `{c}`, null) `{c}`") for c in rules.specialty_columns]
+    return [F.expr(f"if(total_visits > 0, `{c}`, null) as `{c}`") for c in rules.specialty_columns]
 
 
 def cohort_flag(visits: str) -> Column:
@@ -147,13 +146,13 @@ def cohort_flags() -> list[Column]:
 
 def first_visit_date() -> Column:
     """The first visit under its published name; null for a patient with no counted visit."""
-    return F.expr("if(total_visits > 0, first_visit, null) min_appt_date")
+    return F.expr("if(total_visits > 0, first_visit, null) as min_appt_date")
 
 
 def build_visit_totals(tables: Warehouse, clock: Clock) -> DataFrame:
     """The visit count, new-patient flag (0 or 1) and churn flags of each record number."""
     return summarize_activity(tables["appointment"], clock).select(
-        "mrn", "total_visits", F.expr("int(is_new) new_patient"), *churn_flags(clock)
+        "mrn", "total_visits", F.expr("int(is_new) as new_patient"), *churn_flags(clock)
     )
 
 

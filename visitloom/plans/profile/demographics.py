@@ -58,12 +58,12 @@ def latest_visit_columns(rules: Rules) -> list[Column]:
     """The details of a latest visit under their published names."""
     return [
         payer_group(rules).alias("most_recent_financial_class"),
-        F.expr("appt_date most_recent_visit"),
-        F.expr("center_name most_recent_visit_center"),
+        F.expr("appt_date as most_recent_visit"),
+        F.expr("center_name as most_recent_visit_center"),
         # Downstream reports rely on this spelling.
-        F.expr("visit_prov_id most_revent_visit_prov_id"),
-        F.expr("visit_provider_name most_recent_visit_provider_name"),
-        F.expr("visit_provider_type most_recent_visit_provider_type"),
+        F.expr("visit_prov_id as most_revent_visit_prov_id"),
+        F.expr("visit_provider_name as most_recent_visit_provider_name"),
+        F.expr("visit_provider_type as most_recent_visit_provider_type"),
         text_flag(is_trainee(rules)).alias("is_resident"),
     ]
 
@@ -95,7 +95,7 @@ def latest_visit_demographics(
         "age_bucket",
         "age_bucket_order",
         source_race().alias("race"),
-        F.expr("sex_name gender"),
+        F.expr("sex_name as gender"),
         "pt_language",
     )
 

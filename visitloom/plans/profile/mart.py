@@ -26,7 +26,7 @@ def build_mart(tables: Warehouse, clock: Clock, rules: Rules = STANDARD_RULES) -
     """
     visits = stage_visits(tables["appointment"], clock)
     totals = summarize_activity(visits, clock).selectExpr(
-        "mrn", "total_visits", "nvl2(mrn, first_visit, null) first_visit"
+        "mrn", "total_visits", "nvl2(mrn, first_visit, null) as first_visit"
     )
     ages = with_age_band(latest_visits(with_values(visits, "mrn")), rules)
     return with_all_lookups(enrich(totals, ages, "mrn"), tables).select(

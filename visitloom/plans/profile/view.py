@@ -43,15 +43,15 @@ def build_profile(tables: Warehouse, clock: Clock, rules: Rules = STANDARD_RULES
         "age_bucket_order",
         text_flag(F.col("is_new")).alias("new_patient"),
         *latest_visit_columns(rules),
-        F.expr("first_booking next_scheduled_appt"),
+        F.expr("first_booking as next_scheduled_appt"),
         first_visit_date(),
         *churn_flags(clock),
         *resolved_columns(rules),
         "total_visits",
         *specialty_counts(rules),
         "patient_zip_code",
-        F.expr("patient_city city"),
-        F.expr("patient_state state"),
+        F.expr("patient_city as city"),
+        F.expr("patient_state as state"),
         "county",
         "latitude",
         "longitude",

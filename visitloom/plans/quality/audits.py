@@ -42,10 +42,10 @@ def _column_figures(rows: DataFrame, kind: str) -> DataFrame:
         .count()
         .groupBy("column_name")
         .agg(
-            F.expr("sum(count) row_count"),
-            F.expr("sum(if(value is null, count, 0)) null_count"),
-            F.expr(f"sum(if({is_blank}, count, 0)) blank_count"),
-            F.expr("count(value) distinct_count"),
+            F.expr("sum(count) as row_count"),
+            F.expr("sum(if(value is null, count, 0)) as null_count"),
+            F.expr(f"sum(if({is_blank}, count, 0)) as blank_count"),
+            F.expr("count(value) as distinct_count"),
         )
     )
 
@@ -61,7 +61,7 @@ def age_audit(spark: SparkSession, source: Source) -> DataFrame:
         aged.withColumn("birth_year", F.expr("year(appt_date) - int(floor(years))"))
         .groupBy("mrn")
         .agg(
-            F.expr("count_if(years is null) bad_ages"),
+            F.expr("count_if(years is null) as bad_ages"),
             F.min("birth_year").alias("min_birth_year"),
             F.max("birth_year").alias("max_birth_year"),
         )
@@ -84,10 +84,10 @@ def stale_booking_audit(spark: SparkSession, source: Source, clock: Clock = SNAP
         flag_matches(bookings, KeyFilter(stale, "csn").narrow(outcomes, "csn"), ["csn"], "settled")
         .groupBy("mrn")
         .agg(
-            F.expr("count_if(is_stale) stale_bookings"),
-            F.expr("count_if(not is_stale) upcoming_bookings"),
-            F.expr("min(appt_date) oldest_stale"),
-            F.expr("count_if(is_stale and settled) superseded"),
+            F.expr("count_if(is_stale) as stale_bookings"),
+            F.expr("count_if(not is_stale) as upcoming_bookings"),
+            F.expr("min(appt_date) as oldest_stale"),
+            F.expr("count_if(is_stale and settled) as superseded"),
         )
         .where("stale_bookings > 0")
     )

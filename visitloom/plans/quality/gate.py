@@ -62,5 +62,7 @@ def _model_tests(
 def _store_failures(name: str, violations: DataFrame, table: StoredTable) -> DataFrame:
     table.replace(violations)
     return table.read().agg(
-        F.lit(name).alias("test_name"), F.expr("count(*) failures"), F.expr("count(*) = 0 passed")
+        F.lit(name).alias("test_name"),
+        F.expr("count(*) as failures"),
+        F.expr("count(*) = 0 as passed"),
     )

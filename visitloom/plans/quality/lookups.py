@@ -45,23 +45,23 @@ def _coverage(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     per_key = (
         stack([uses, offered.toDF("key").withColumn("listed", F.lit(True))])
         .groupBy("key")
-        .agg(F.expr("nvl(sum(uses), 0) uses"), F.expr("count(listed) > 0 listed"))
+        .agg(F.expr("nvl(sum(uses), 0) as uses"), F.expr("count(listed) > 0 as listed"))
         .withColumn("is_orphan", F.expr("key is not null and not listed"))
     )
-    per_stem = per_key.groupBy(F.expr("trim(leading '0' from trim(key)) stem")).agg(
-        F.expr("sum(uses) uses"),
-        F.expr("bool_or(listed) listed"),
-        F.expr("sum(if(is_orphan, uses, 0)) orphan_rows"),
-        F.expr("count_if(is_orphan) orphan_keys"),
-        F.expr("count_if(key is not null and uses = 0) unused_keys"),
+    per_stem = per_key.groupBy(F.expr("trim(leading '0' from trim(key)) as stem")).agg(
+        F.expr("sum(uses) as uses"),
+        F.expr("bool_or(listed) as listed"),
+        F.expr("sum(if(is_orphan, uses, 0)) as orphan_rows"),
+        F.expr("count_if(is_orphan) as orphan_keys"),
+        F.expr("count_if(key is not null and uses = 0) as unused_keys"),
     )
     return per_stem.selectExpr(
-        "sum(uses) source_rows",
-        "sum(if(stem is null, uses, 0)) null_key_rows",
-        "sum(orphan_rows) orphan_rows",
-        "sum(orphan_keys) orphan_keys",
-        "sum(if(listed and stem != '', orphan_keys, 0)) repairable_keys",
-        "sum(unused_keys) unused_keys",
+        "sum(uses) as source_rows",
+        "sum(if(stem is null, uses, 0)) as null_key_rows",
+        "sum(orphan_rows) as orphan_rows",
+        "sum(orphan_keys) as orphan_keys",
+        "sum(if(listed and stem != '', orphan_keys, 0)) as repairable_keys",
+        "sum(unused_keys) as unused_keys",
     ).fillna(0)
 
 
@@ -75,13 +75,15 @@ def join_fanout_audit(spark: SparkSession, source: Source, clock: Clock = SNAPSH
     addresses = enrich(tables["dim_patient"], repeated_zips, "patient_zip_code", "zip")
     lookup_rows = stack(
         [
-            tables["patient"].selectExpr("mrn", "1 patient_rows"),
-            tables["patient_language"].selectExpr("pat_mrn_id mrn", "1 language_rows"),
-            addresses.selectExpr("patient_mrn mrn", "1 dim_rows", "nvl(row_count, 1) address_rows"),
+            tables["patient"].selectExpr("mrn", "1 as patient_rows"),
+            tables["patient_language"].selectExpr("pat_mrn_id as mrn", "1 as language_rows"),
+            addresses.selectExpr(
+                "patient_mrn as mrn", "1 as dim_rows", "nvl(row_count, 1) as address_rows"
+            ),
         ]
     )
     counts = lookup_rows.groupBy("mrn").agg(
-        *(F.expr(f"nvl(sum({name}), 0) {name}") for name in lookup_rows.drop("mrn").columns)
+        *(F.expr(f"nvl(sum({name}), 0) as {name}") for name in lookup_rows.drop("mrn").columns)
     )
     product = "greatest(patient_rows, 1) * greatest(language_rows, 1) * greatest(address_rows, 1)"
     multiplied = counts.withColumn("profile_rows", F.expr(product)).where("profile_rows > 1")

@@ -63,14 +63,14 @@ def provider_churn_scorecard(
         )
     )
     usual = caseloads.groupBy("dept_specialty_name").agg(
-        F.expr("sum(churned) / sum(patients) usual_rate")
+        F.expr("sum(churned) / sum(patients) as usual_rate")
     )
     return (
         join_groups(caseloads, usual, ["dept_specialty_name"])
         .groupBy("visit_prov_id")
         .agg(
             *(F.sum(count).alias(count) for count in ("patients", "new_patients", "churned")),
-            F.expr("sum(patients * usual_rate) expected_churned"),
+            F.expr("sum(patients * usual_rate) as expected_churned"),
         )
         .withColumn("churn_ratio", F.try_divide("churned", "expected_churned"))
     )

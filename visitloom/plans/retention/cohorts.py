@@ -60,9 +60,9 @@ def active_base_monthly(
         F.lead("month").over(in_order).alias("next_month"),
     )
     per_month = spans.groupBy("month", "expires").agg(
-        F.expr("count_if(expired is null) joined"),
-        F.expr("count_if(expired < month) came_back"),
-        F.expr("count_if(next_month is null or next_month > expires) will_lapse"),
+        F.expr("count_if(expired is null) as joined"),
+        F.expr("count_if(expired < month) as came_back"),
+        F.expr("count_if(next_month is null or next_month > expires) as will_lapse"),
     )
     movements = per_month.selectExpr(
         "stack(2, month, joined, came_back, 0L, expires, 0L, 0L, will_lapse)"
@@ -74,10 +74,10 @@ def active_base_monthly(
     return (
         stack([movements, calendar])
         .groupBy("month_start")
-        .agg(*(F.expr(f"nvl(sum({count}), 0) {count}") for count in counts))
+        .agg(*(F.expr(f"nvl(sum({count}), 0) as {count}") for count in counts))
         .selectExpr(
             "month_start",
-            "sum(first_time + returned - lapsed) over (order by month_start) active_patients",
+            "sum(first_time + returned - lapsed) over (order by month_start) as active_patients",
             *counts,
         )
         .where(F.array_contains(reported, F.col("month_start")))
@@ -104,10 +104,11 @@ def new_patient_conversion(
         .groupBy(*_CASE, "start")
         .agg(F.min(F.when(F.col("wait").between(1, within_days), F.col("wait"))).alias("wait"))
     )
-    return starts.groupBy("dept_specialty_name", F.expr("trunc(start, 'month') start_month")).agg(
+    start_month = F.trunc("start", "month").alias("start_month")
+    return starts.groupBy("dept_specialty_name", start_month).agg(
         F.count("*").alias("new_patients"),
         F.count("wait").alias("converted"),
-        F.expr("count(wait) / count(*) conversion_rate"),
+        F.expr("count(wait) / count(*) as conversion_rate"),
         F.avg("wait").alias("mean_days"),
     )
 
@@ -123,7 +124,10 @@ def return_time_survival(spark: SparkSession, source: Source, clock: Clock = SNA
     cases = (
         top_per_key(days, _CASE, ["day"], 2, "visit_no")
         .groupBy(*_CASE)
-        .agg(F.expr("min(day) first_day"), F.expr("max(if(visit_no = 2, day, null)) second_day"))
+        .agg(
+            F.expr("min(day) as first_day"),
+            F.expr("max(if(visit_no = 2, day, null)) as second_day"),
+        )
     )
     duration = F.datediff(F.coalesce("second_day", F.to_date(clock.now)), "first_day")
     per_duration = cases.groupBy("dept_specialty_name", duration.alias("days_after")).agg(

@@ -77,7 +77,7 @@ def churn_due_soon(
         "mrn",
         "last_visit",
         "last_booking",
-        "nvl2(last_booking, 'booking_expires', 'visit_ages') reason",
+        "nvl2(last_booking, 'booking_expires', 'visit_ages') as reason",
         "total_visits",
     )
 
@@ -92,7 +92,7 @@ def next_upcoming_appointment(
     return enrich(patient_activity(appointment, clock), upcoming, "mrn").select(
         "mrn",
         "last_visit",
-        F.expr("appt_date next_appt"),
+        F.expr("appt_date as next_appt"),
         "csn",
         "dept_specialty_name",
         "visit_prov_id",

@@ -17,7 +17,9 @@ def source_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Open each source of the profile, and count its rows and those of them with a key."""
     tables = Warehouse(spark, source)
     return stack(
-        tables[name].selectExpr(f"'{name}' table_name", "count(*) row_count", f"count({key}) keyed")
+        tables[name].selectExpr(
+            f"'{name}' as table_name", "count(*) as row_count", f"count({key}) as keyed"
+        )
         for name, key in INTENDED_KEYS.items()
     )
 
@@ -50,6 +52,6 @@ def provider_visit_shares(
             "mrn",
             "visit_prov_id",
             "dept_specialty_name",
-            "try_divide(visit_count, total_visits) visit_share",
+            "try_divide(visit_count, total_visits) as visit_share",
         )
     )

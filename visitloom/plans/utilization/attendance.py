@@ -37,8 +37,8 @@ def missed_appointment_rates(
         .agg(*(F.count_if(has_status(status)).alias(name) for name, status in OUTCOMES.items()))
         .selectExpr(
             "*",
-            "try_divide(no_shows, completed + no_shows) no_show_rate",
-            "canceled / (completed + no_shows + canceled) cancel_rate",
+            "try_divide(no_shows, completed + no_shows) as no_show_rate",
+            "canceled / (completed + no_shows + canceled) as cancel_rate",
         )
     )
 

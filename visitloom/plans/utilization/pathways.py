@@ -56,12 +56,12 @@ def payer_spells(
         steps = steps.withColumn("starts", F.expr("not payer_group <=> group_before"))
         return (
             patients.running_total(steps, order, F.expr("int(starts)"), "spell_no")
-            .groupBy("mrn", F.expr("int(spell_no) spell_no"), "payer_group")
+            .groupBy("mrn", F.expr("int(spell_no) as spell_no"), "payer_group")
             .agg(
                 F.min("appt_date").alias("first_visit"),
                 F.max("appt_date").alias("last_visit"),
                 F.sum("count").alias("visits"),
-                F.expr("max(if(starts, group_before, null)) previous_group"),
+                F.expr("max(if(starts, group_before, null)) as previous_group"),
             )
         )
 
@@ -87,9 +87,9 @@ def specialty_transitions(
     """Show which specialty patients visit next after each one, and the median days until then."""
     visits = read_visits(spark, source, clock, "mrn", "dept_specialty_name")
     moves = with_values(visit_steps(visits, "dept_specialty_name"), "origin").selectExpr(
-        "origin.dept_specialty_name from_specialty",
-        "dept_specialty_name to_specialty",
-        "datediff(appt_date, origin.appt_date) days",
+        "origin.dept_specialty_name as from_specialty",
+        "dept_specialty_name as to_specialty",
+        "datediff(appt_date, origin.appt_date) as days",
         "mrn",
     )
     # One pass gives each route's distinct patients and its histogram of days. After the second
@@ -99,7 +99,7 @@ def specialty_transitions(
         moves.groupingSets([[*route, "days"], [*route, "mrn"]], *route, "days", "mrn")
         .count()
         .groupBy(*route, "days")
-        .agg(F.expr("sum(nvl2(days, count, 0)) moves"), F.count("mrn").alias("patients"))
+        .agg(F.expr("sum(nvl2(days, count, 0)) as moves"), F.count("mrn").alias("patients"))
     )
     routes = histograms.groupBy(*route).agg(
         F.sum("moves").alias("transitions"),
@@ -123,7 +123,7 @@ def specialty_overlap(spark: SparkSession, source: Source, clock: Clock = SNAPSH
         .groupBy("specialties")
         .agg(F.count("*").alias("patients"))
     )
-    sizes = mixes.selectExpr("explode(specialties) name", "patients").groupBy("name").sum()
+    sizes = mixes.selectExpr("explode(specialties) as name", "patients").groupBy("name").sum()
     shared = (
         member_pairs(mixes, "specialties", "specialty_a", "specialty_b")
         .groupBy("specialty_a", "specialty_b")

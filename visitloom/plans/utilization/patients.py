@@ -33,8 +33,8 @@ def high_utilizers(
         .selectExpr(
             "visits",
             "sum(count) over (order by visits desc) - count + 1 as visit_rank",
-            "visits / sum(visits * count) over () visit_share",
-            "sum(count) over () patients",
+            "visits / sum(visits * count) over () as visit_share",
+            "sum(count) over () as patients",
         )
         .where(f"(visit_rank - 1) * 100 < patients * {top_percent}")
     )
@@ -47,7 +47,7 @@ def high_utilizers(
 
 def _breadth_of_use(visits: DataFrame) -> DataFrame:
     """How many specialties and providers each patient has seen, and which specialty most."""
-    seen = visits.selectExpr("mrn", "dept_specialty_name specialty", "visit_prov_id provider")
+    seen = visits.selectExpr("mrn", "dept_specialty_name as specialty", "visit_prov_id as provider")
     tallies = seen.groupingSets([["mrn", "specialty"], ["mrn", "provider"]], *seen.columns).count()
     most_seen_first = F.expr("nvl2(specialty, struct(-count, specialty), null)")
     return tallies.groupBy("mrn").agg(
@@ -99,8 +99,8 @@ def continuity_of_care(spark: SparkSession, source: Source, clock: Clock = SNAPS
         .agg(
             F.sum("count").alias("visits"),
             F.count("*").alias("providers"),
-            F.expr("max(count) / sum(count) usual_provider_share"),
-            F.expr("sum(double(count) * (count - 1)) same_provider_pairs"),
+            F.expr("max(count) / sum(count) as usual_provider_share"),
+            F.expr("sum(double(count) * (count - 1)) as same_provider_pairs"),
         )
         .where("visits > 1")
         .withColumn("continuity_index", F.expr("same_provider_pairs / (visits * (visits - 1d))"))

@@ -31,8 +31,10 @@ def visit_volume_rollup(spark: SparkSession, source: Source, clock: Clock = SNAP
         reduced = visits.groupBy(*_HIERARCHY, person).count()
         return reduced.rollup(*_HIERARCHY).agg(level.alias("level_name"), *measures)
 
-    patients = rollup("mrn", F.expr("sum(count) visits"), F.expr("count(distinct mrn) patients"))
-    providers = rollup("visit_prov_id", F.expr("count(distinct visit_prov_id) providers"))
+    patients = rollup(
+        "mrn", F.expr("sum(count) as visits"), F.expr("count(distinct mrn) as patients")
+    )
+    providers = rollup("visit_prov_id", F.expr("count(distinct visit_prov_id) as providers"))
     group = ["level_name", *_HIERARCHY]
     return join_groups(patients, providers, group).select(*group, "visits", "patients", "providers")
 
@@ -45,7 +47,9 @@ def specialty_monthly_trend(
     per_month = (
         visits.where(F.col("appt_date") < clock.month_start())
         .groupBy("dept_specialty_name", F.trunc("appt_date", "month").alias("month_start"))
-        .agg(F.expr("count(*) visits"), F.count_if(F.col("appt_group") == NEW).alias("new_visits"))
+        .agg(
+            F.expr("count(*) as visits"), F.count_if(F.col("appt_group") == NEW).alias("new_visits")
+        )
     )
     months = month_starts(clock.lookback_start, clock.month_start(1))
     series = fill_calendar(per_month, ["dept_specialty_name"], "month_start", months)
@@ -97,12 +101,12 @@ def trainee_visit_share(
     group = ["dept_specialty_name", "quarter_start"]
     shares = (
         visits.groupBy(*group, "mrn")
-        .agg(F.expr("count(*) seen"), F.expr("count_if(by_trainee) seen_by_trainee"))
+        .agg(F.expr("count(*) as seen"), F.expr("count_if(by_trainee) as seen_by_trainee"))
         .groupBy(*group)
         .agg(
-            F.expr("sum(seen) visits"),
-            F.expr("sum(seen_by_trainee) trainee_visits"),
-            F.expr("count_if(mrn is not null and seen = seen_by_trainee) trainee_only_patients"),
+            F.expr("sum(seen) as visits"),
+            F.expr("sum(seen_by_trainee) as trainee_visits"),
+            F.expr("count_if(mrn is not null and seen = seen_by_trainee) as trainee_only_patients"),
         )
     )
     trainees = (
@@ -114,7 +118,7 @@ def trainee_visit_share(
         *group,
         "visits",
         "trainee_visits",
-        "trainee_visits / visits trainee_share",
-        "nvl(trainees, 0) trainees",
+        "trainee_visits / visits as trainee_share",
+        "nvl(trainees, 0) as trainees",
         "trainee_only_patients",
     )

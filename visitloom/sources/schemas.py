@@ -103,7 +103,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{table}.{column} is {stored[column]}, expected {kind}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return rows.selectExpr(*(f"cast({name} as {kind}) {name}" for name, kind in declared.items()))
+    return rows.selectExpr(
+        *(f"cast({name} as {kind}) as {name}" for name, kind in declared.items())
+    )
 
 
 def _can_stand_in(column: str, stored: str, declared: str) -> bool:

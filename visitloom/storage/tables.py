@@ -14,8 +14,10 @@ ever deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -82,6 +84,15 @@ class StoredTable:
         replaced = tuple(f"{self._partition_by}={value}/" for value in values)
         self._commit(rows, notes, keeps=lambda folder: not folder.startswith(replaced))
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Rewrite in one piece each partition that appends have spread over too many folders."""
+        version = self.version()
+        pieces = Counter(map(dirname, version.folders))
+        scattered = [folder for folder in version.folders if pieces[dirname(folder)] > max_folders]
+        if scattered:
+            rows = self.read(Version(version.number, scattered, version.schema))
+            self._commit(rows, {}, keeps=lambda folder: folder not in scattered)
+
     def register(self, name: str) -> None:
         """Point a lasting view in the catalog at the current rows, for users of plain SQL."""
         folders = self.version().folders

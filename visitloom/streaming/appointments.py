@@ -35,8 +35,8 @@ def stream_visit_totals(
         "mrn",
         "total_visits",
         "last_visit",
-        F.expr("first_booking next_scheduled_appt"),
-        F.expr("int(is_new) new_patient"),
+        F.expr("first_booking as next_scheduled_appt"),
+        F.expr("int(is_new) as new_patient"),
         *churn_flags(clock),
     )
     folder = output_folder(spark, target, "live_visit_totals")
@@ -64,7 +64,7 @@ def stream_latest_visit(
                 "mrn",
                 "pat_id",
                 "patient_zip_code",
-                F.expr("appt_date most_recent_visit"),
+                F.expr("appt_date as most_recent_visit"),
                 "csn",
                 "center_name",
                 "visit_prov_id",
@@ -82,12 +82,12 @@ def stream_latest_visit(
 def _newest_is_least() -> Column:
     """A visit as a struct that sorts as ``newest_first`` does, since streams have no ranking."""
     nulls_last = (
-        field for name in TIE_BREAKERS for field in (F.expr(f"{name} is null no_{name}"), name)
+        field for name in TIE_BREAKERS for field in (F.expr(f"{name} is null as no_{name}"), name)
     )
     return F.struct(
         reversed_time("appt_date").alias("age_of_visit"),
-        F.expr("csn is null no_csn"),
-        F.expr("~csn reversed_csn"),
+        F.expr("csn is null as no_csn"),
+        F.expr("~csn as reversed_csn"),
         *nulls_last,
         "appt_date",
         "csn",
@@ -127,12 +127,12 @@ def stream_load_quality(
         .withColumn("delay", F.datediff("loaded_at", "appt_date"))
         .groupBy(F.to_date("loaded_at").alias("load_day"))
         .agg(
-            F.expr("count(*) row_count"),
-            F.expr("count_if(mrn is null) null_mrn"),
-            F.expr("count_if(csn is null) null_csn"),
-            F.expr("count_if(appt_date is null) null_date"),
-            F.expr(f"count_if(delay > {late_after_days}) late_rows"),
-            F.expr("max(delay) max_delay_days"),
+            F.expr("count(*) as row_count"),
+            F.expr("count_if(mrn is null) as null_mrn"),
+            F.expr("count_if(csn is null) as null_csn"),
+            F.expr("count_if(appt_date is null) as null_date"),
+            F.expr(f"count_if(delay > {late_after_days}) as late_rows"),
+            F.expr("max(delay) as max_delay_days"),
         )
     )
     folder = output_folder(spark, target, "live_load_quality")

@@ -52,7 +52,7 @@ def stream_dim_patient_upsert(
             dimension.upsert(keyed.where(leaves_a_row()).select(*DIM_PATIENT), clear=keyed)
 
     # Each change without a key is a group of its own, so that none of them displaces another.
-    keys = ["patient_mrn", F.expr("if(patient_mrn is null, change_id, null) unkeyed")]
+    keys = ["patient_mrn", F.expr("if(patient_mrn is null, change_id, null) as unkeyed")]
     feed = tables.stream("dim_patient_change", pace.files_per_batch)
     run_stream(_deciding_changes(feed, keys), folder, apply, pace)
     return dimension.read()

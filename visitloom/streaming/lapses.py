@@ -36,7 +36,7 @@ def stream_lapse_alerts(
     years = KeyedTable(spark, f"{folder}_visit_years", ["mrn"])
 
     def apply(visits: DataFrame) -> None:
-        spans = visits.selectExpr("mrn", "appt_date first_visit", "appt_date last_visit")
+        spans = visits.selectExpr("mrn", "appt_date as first_visit", "appt_date as last_visit")
         if years.exists():
             arrived = visits.select("mrn").distinct()
             spans = spans.unionByName(years.read().join(arrived, "mrn", "left_semi"))

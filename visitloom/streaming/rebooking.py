@@ -45,6 +45,7 @@ def stream_cancel_rebook(
         nearby = _with_neighbours(events, log.read(), reach) if log.exists() else events
         matches.upsert(match_rebookings(nearby, reach))
         log.append(events.withColumn("month", F.trunc("changed_at", "month")))
+        log.compact()
 
     feed = Warehouse(spark, source).stream("appointment_change", pace.files_per_batch)
     run_stream(booking_events(feed), folder, apply, pace)
@@ -102,8 +103,8 @@ def match_rebookings(events: DataFrame, reach: timedelta) -> DataFrame:
             "mrn",
             "csn",
             "dept_specialty_name",
-            "changed_at canceled_at",
-            "if(in_time, taken.csn, null) rebooked_csn",
-            "if(in_time, taken.changed_at, null) rebooked_at",
+            "changed_at as canceled_at",
+            "if(in_time, taken.csn, null) as rebooked_csn",
+            "if(in_time, taken.changed_at, null) as rebooked_at",
         )
     )
