@@ -211,3 +211,7 @@ def test_the_call_list_has_one_folder_per_center(spark, messy, tmp_path):
     calls = retention.churn_outreach_list(spark, messy, target=tmp_path)
     folders = list((tmp_path / "call_list").glob("center=*"))
     assert len(folders) == calls.select("center_name").distinct().count() > 3
+
+
+def test_the_call_list_is_the_same_when_large_centers_are_sliced(spark, sample, as_if_large):
+    check(spark, retention.churn_outreach_list, sample, target=None)

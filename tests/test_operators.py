@@ -59,6 +59,19 @@ def test_sliced_sequences_equal_plain_windows(spark, dice, configure, levels):
     assert_same_rows(rows_of(per_sequence(rows, ["k", "sub"], slices, compute)), rows_of(expected))
 
 
+def test_by_default_a_key_is_crowded_if_it_is_large_and_fills_a_partition(spark, configure):
+    keys = "case when id < 300000 then -1 when id < 400000 then -2 else id div 10000 end as k"
+    rows = spark.range(1_000_000).selectExpr(keys)
+
+    def crowded():
+        return {row.k for row in rows.where(crowded_keys(rows, "k")).distinct().collect()}
+
+    assert crowded() == {-1}
+    configure("spark.sql.shuffle.partitions", "200")
+    assert crowded() == {-1, -2}
+    assert crowded_keys(rows.where("k >= 0"), "k") is None
+
+
 def test_a_flood_of_copies_is_numbered_without_gaps_and_in_many_tasks(spark, configure):
     configure(CROWDED_ROWS_SETTING, "20")
     rows = frame(spark, "k string, t long", [("hot", 5)] * 500 + [("hot", 1), ("hot", 9), ("a", 1)])

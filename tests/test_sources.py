@@ -41,3 +41,10 @@ def test_a_source_can_have_its_own_path_or_be_in_the_catalog(spark, messy, empty
 def test_a_source_without_a_location_is_named(spark):
     with pytest.raises(SchemaError, match="dim_patient"):
         Warehouse(spark, {})["dim_patient"]
+
+
+def test_a_stream_can_start_before_its_first_file_but_not_on_wrong_files(spark, messy, tmp_path):
+    waiting = Warehouse(spark, appointment=tmp_path).stream("appointment", files_per_batch=1)
+    assert waiting.isStreaming and waiting.dtypes == list(APPOINTMENT.items())
+    with pytest.raises(SchemaError, match="appointment.csn is missing"):
+        Warehouse(spark, appointment=f"{messy}/patient.parquet").stream("appointment", 1)

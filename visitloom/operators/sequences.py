@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.operators.joins import join_groups
-from visitloom.operators.rows import spread
+from visitloom.operators.rows import shuffle_partitions, spread
 from visitloom.storage import materialize
 
+# A key is crowded if it has as many rows as this setting says. Without the setting, it must have
+# both the default number and enough to fill an average shuffle partition on its own.
 CROWDED_ROWS_SETTING = "spark.visitloom.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 50_000
 
@@ -193,9 +195,14 @@ def crowded_keys(rows: DataFrame, key: str) -> Column | None:
     """
     threshold = _crowded_rows(rows)
     fraction = min(1.0, _SIGHTINGS_WHEN_CROWDED / threshold)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = sightings.where(f"count >= {threshold * fraction}").orderBy(F.desc("count"))
-    values = [row[key] for row in frequent.take(_MOST_CROWDED_KEYS)]
+    sightings = rows.select(key).sample(fraction, seed=0).rollup(key)
+    counts = sightings.agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
+    frequent = counts.where(f"seen >= {threshold * fraction}").orderBy(F.desc("seen"))
+    top = frequent.take(_MOST_CROWDED_KEYS + 1)
+    fair_share = 0
+    if top and rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, None) is None:
+        fair_share = top[0].seen / shuffle_partitions(rows)
+    values = [row[key] for row in top if not row.is_total and row.seen >= fair_share]
     if not values:
         return None
     listed = F.col(key).isin([value for value in values if value is not None])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.sources.schemas import SchemaError, conform
+from visitloom.sources.schemas import SCHEMAS, SchemaError, conform
 from visitloom.storage.files import SharedPath
 
 CATALOG_PREFIX = "table:"
@@ -61,11 +62,19 @@ class Warehouse:
         reader = reader.option("maxFileAge", "36500d")
         if location.startswith(CATALOG_PREFIX):
             return self._prepare(reader.table(location.removeprefix(CATALOG_PREFIX)), table)
+        try:
+            # Read under the declared schema, a missing column would silently be null.
+            conform(self._open(table), table)
+        except AnalysisException as error:
+            has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not has_no_files_yet:
+                raise
         if SharedPath(self.spark, location).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return self._prepare(reader.schema(self._open(table).schema).parquet(location), table)
+        declared = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+        return self._prepare(reader.schema(declared).parquet(location), table)
 
     def adjusted(self, **adjustments: Adjustment) -> Warehouse:
         """A warehouse whose named tables pass through a transformation when they are opened."""
