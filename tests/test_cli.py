@@ -49,3 +49,9 @@ def test_rules_locations_and_job_options_reach_the_job(spark, tmp_path):
 def test_a_wrong_source_ends_the_run_with_a_plain_message(messy):
     with pytest.raises(SystemExit, match="appointment.csn is missing"):
         main(["visit_totals", "--table", f"appointment={messy}/patient.parquet"])
+
+
+def test_findings_can_be_made_to_fail_the_run(messy, empty):
+    main(["check_not_null", "--source", empty, "--fail-on", "true"])
+    with pytest.raises(SystemExit, match="check_not_null has rows"):
+        main(["check_not_null", "--source", messy, "--fail-on", "column_name = 'mrn'"])

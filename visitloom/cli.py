@@ -42,7 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.save(options.output, format=options.format, header=True)
     else:
-        result.show(options.show)
+        result.show(options.show, truncate=60)
+    if options.fail_on and not result.where(options.fail_on).isEmpty():
+        raise SystemExit(f"visitloom: {options.job} has rows where {options.fail_on}")
 
 
 def build_parser() -> ArgumentParser:
@@ -76,6 +78,7 @@ def _add_common_options(command: ArgumentParser) -> None:
     add("--any-case", action="store_true", help="ignore case and trailing spaces in labels")
     add("--output", metavar="FOLDER", help="new folder to write the result to")
     add("--format", default="parquet", help="format of --output (default: parquet)")
+    add("--fail-on", metavar="SQL", help="end with an error if any result row meets the condition")
     add("--show", metavar="ROWS", type=int, default=20, help="how many rows to show (default: 20)")
 
 
@@ -104,7 +107,7 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
         else:
             kind = (get_args(hints[name]) or [hints[name]])[0]
             count = "+" if isinstance(parameter.default, tuple) else None
-            note = f"default: {parameter.default}"
+            note = None if parameter.default is None else f"default: {parameter.default}"
             add(flag, type=_READERS[kind], nargs=count, default=parameter.default, help=note)
 
 

@@ -29,8 +29,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     ``edges`` has ``a``, ``b`` and a positive integer ``weight``. A higher ``resolution`` gives
     smaller communities.
     """
-    both_ways = "stack(4, a, b, weight, b, a, weight, a, a, 0L, b, b, 0L) as (node, other, weight)"
-    arcs = materialize(edges.selectExpr("a", "b", "bigint(weight) as weight").selectExpr(both_ways))
+    arcs = materialize(_arcs(edges))
     members = level = _singletons(arcs)
     size, total_weight = members.selectExpr("count(*)", "sum(degree)").first()
     if size == 0:
@@ -56,6 +55,13 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     return join_summary(members, names, ["community"]).selectExpr("node", "name as community")
 
 
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, and a weightless loop that lets each node see its own place."""
+    ways = "stack(4, a, b, weight, b, a, weight, a, a, 0L, b, b, 0L) as (node, other, weight)"
+    arcs = edges.selectExpr("a", "b", "bigint(weight) as weight").selectExpr(ways)
+    return arcs.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+
+
 def _singletons(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("node").agg(F.expr("node as community"), F.expr("sum(weight) as degree"))
 
@@ -70,6 +76,7 @@ def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _settle(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
+    """Let nodes move for a few passes. ``crowding`` is the resolution per unit of total weight."""
     for number in range(_MOST_PASSES_PER_LEVEL):
         has_turn = f"xxhash64(node) & 1 = {number % 2} and own_volume > degree"
         is_upward = "(best.volume, best.community) > (own_volume, own)"

@@ -10,7 +10,7 @@ from visitloom.operators.joins import enrich
 from visitloom.operators.rows import ascending, first_per_key, with_values
 from visitloom.operators.spatial import points_within
 from visitloom.plans.profile.activity import has_churned, patient_activity
-from visitloom.plans.profile.demographics import seen_patients, with_geography
+from visitloom.plans.profile.demographics import seen_patients
 from visitloom.plans.profile.staging import stage_visits
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import materialize
@@ -53,7 +53,8 @@ def county_patient_summary(
 ) -> DataFrame:
     """Summarize patients, visits and churn by state and county, once per patient and place."""
     tables = Warehouse(spark, source)
-    addresses = with_geography(tables["dim_patient"], tables)
+    counties = tables["population_zipcode_irs"].select("zip", "county").distinct()
+    addresses = enrich(tables["dim_patient"], counties, "patient_zip_code", "zip")
     places = addresses.selectExpr("patient_mrn as mrn", "patient_state as state", "county")
     return (
         enrich(patient_activity(tables["appointment"], clock), places.distinct(), "mrn")

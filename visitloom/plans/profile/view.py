@@ -23,7 +23,7 @@ from visitloom.plans.profile.demographics import (
 )
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import publish_view
+from visitloom.storage import publish_view, read_view
 
 PROFILE_VIEW = "patient_profile"
 
@@ -82,4 +82,5 @@ def profile_view(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the profile of a reporting time as the view ``patient_profile``, and read it."""
-    return publish_profile(spark, source, clock, rules)
+    publish_profile(spark, source, clock, rules)
+    return read_view(spark, PROFILE_VIEW)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.storage import KeyedTable
+from visitloom.storage.workspace import is_single_machine
 
 # State grows with patients or encounters, so it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
@@ -53,7 +54,7 @@ def run_stream(
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger)
     )
-    with _defaults(rows.sparkSession, _STATE_DEFAULTS):
+    with _state_defaults(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -69,8 +70,12 @@ def upsert_stream(rows: DataFrame, folder: str, keys: Sequence[str], pace: Pace)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them as it starts."""
+    settings = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every partition has a store of its own, and a stream never merges small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
