@@ -1,5 +1,6 @@
 """Each model must beat a simple rule on a period that it never saw, and must not peek at it."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -8,7 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    rows_of,
+    sql_rows,
+    visit,
+    write_warehouse,
+)
 from visitloom import Clock
 from visitloom.functions.patients import has_status
 from visitloom.plans import prediction
@@ -48,6 +57,16 @@ def largest(data_dir):
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def flooded(sample, tmp_path_factory):
+    """The sample's appointments, with one visit copied until it makes up most of the rows."""
+    folder = tmp_path_factory.mktemp("flooded")
+    copied = visit("7", 7, "2023-05-05 10:00", dept_specialty_name="PRIMARY CARE", age="70")
+    write_warehouse(folder, appointment=[copied] * 100_000)
+    shutil.copy(f"{sample}/appointment.parquet", folder / "appointment.parquet")
+    return str(folder)
+
+
 def area_under_roc(outcomes, scores):
     outcomes, ranks = np.array(outcomes), pd.Series(scores).rank().to_numpy()
     return (ranks[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
@@ -59,9 +78,11 @@ def test_churn_risk_is_calibrated_and_beats_recency(spark, largest):
     assert area_under_roc(lapsed, risks) > 1 - area_under_roc(lapsed, last_visits) + 0.02
 
 
-def test_no_show_risk_is_calibrated_and_beats_the_payer_rate(spark, largest):
-    *_, no_shows, risks = zip(*prediction.no_show_risk_model(spark, largest).collect())
-    *_, outcomes, payer_rates = zip(*sql_rows(largest, NO_SHOW_CASES))
+@pytest.mark.parametrize("warehouse", ["largest", "flooded"])
+def test_no_show_risk_is_calibrated_and_beats_the_payer_rate(spark, request, warehouse):
+    source = request.getfixturevalue(warehouse)
+    *_, no_shows, risks = zip(*prediction.no_show_risk_model(spark, source).collect())
+    *_, outcomes, payer_rates = zip(*sql_rows(source, NO_SHOW_CASES))
     payer_rates = [np.mean(outcomes) if rate is None else rate for rate in payer_rates]
     assert abs(np.mean(risks) - np.mean(no_shows)) < 0.02
     assert area_under_roc(no_shows, risks) > area_under_roc(outcomes, payer_rates) + 0.02
@@ -153,7 +174,7 @@ def test_three_new_specialties_are_predicted_better_than_by_popularity(spark, re
         assert hits > 1.5 * popular_hits
 
 
-@pytest.mark.parametrize("warehouse", ["sample", "largest", "messy"])
+@pytest.mark.parametrize("warehouse", ["sample", "largest", "flooded", "messy"])
 def test_the_forecast_beats_repeating_the_last_week(spark, request, warehouse):
     source = request.getfixturevalue(warehouse)
     counts = Counter({row[:2]: row[2] for row in sql_rows(source, DAILY_VISITS)})

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.storage import cached, materialize
+from visitloom.storage import materialize
 
 # The model has a weight for this many categories at most. Rarer and new ones count as average.
 _MOST_CATEGORIES = 1_000
@@ -55,24 +56,33 @@ class ProbabilityModel:
         if self.regression is None:
             return cases.withColumn(name, F.lit(self.base_rate))
         predicted = self.regression.transform(cases.withColumns(self.features.columns()))
-        return predicted.select(*cases.columns, F.round("prediction", 9).alias(name))
+        probability = vector_to_array(F.col("probability"))[1]
+        return predicted.select(*cases.columns, F.round(probability, 9).alias(name))
 
 
 def fit_probability(cases: DataFrame, outcome: str, features: Features) -> ProbabilityModel:
     """Fit a logistic regression of a flag or a probability, with weights drawn slightly to 0.
 
-    Cases with equal features are counted together first. With coarse features, the few passes of
-    the fit then run over a table that stops growing long before the cases do.
+    Cases with equal features are counted together first. With coarse features, the passes of the
+    fit then run over a table that stops growing long before the cases do.
     """
-    columns = features.columns() | {"label": F.col(outcome).cast("double")}
-    kinds = materialize(cases.withColumns(columns).groupBy(*columns).count())
-    total, positive = kinds.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first()
+    columns = features.columns()
+    kinds = materialize(
+        cases.withColumns(columns)
+        .groupBy(*columns)
+        .agg(F.count("*").alias("cases"), F.avg(F.col(outcome).cast("double")).alias("rate"))
+    )
+    total, positive = kinds.selectExpr("nvl(sum(cases), 0)", "nvl(sum(cases * rate), 0)").first()
     base_rate = (positive + 1) / (total + 2)
     if positive in (0, total):
         return ProbabilityModel(features, base_rate)
-    # Spark scales the penalty by the cases' summed variance; this makes it a standard normal prior.
-    penalty = 1 / (total * base_rate * (1 - base_rate))
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
-    encoder = Pipeline(stages=features.stages()).fit(kinds)
-    with cached(encoder.transform(kinds).select("features", "label", "count")) as vectors:
-        return ProbabilityModel(features, base_rate, PipelineModel([encoder, learner.fit(vectors)]))
+
+    # Every case counts towards its kind's rate, but a flood of copies must not outvote all others.
+    weight = f"least(cases, {max(total // 100, 100)})"
+    outcomes = f"stack(2, 1d, rate * {weight}, 0d, (1 - rate) * {weight}) as (label, weight)"
+    examples = kinds.selectExpr(*columns, outcomes).where("weight > 0")
+    learner = LogisticRegression(
+        weightCol="weight", regParam=1 / total, standardization=False, tol=1e-4
+    )
+    regression = Pipeline(stages=[*features.stages(), learner]).fit(examples)
+    return ProbabilityModel(features, base_rate, regression)

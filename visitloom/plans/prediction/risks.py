@@ -29,7 +29,7 @@ _LAPSE_FEATURES = Features(
 )
 
 _NO_SHOW_FEATURES = Features(
-    numbers={"past_odds": "round(ln((missed_before + 1) / (kept_before + 6)) * 5) / 5"},
+    numbers={"past_odds": "round(ln(0.01 + (missed_before + 1) / (kept_before + 6)) * 5) / 5"},
     categories={
         "payer": "fin_class_name",
         "specialty": "dept_specialty_name",
