@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tests.messy import messy_tables
 from tests.support import (
     assert_matches_sql,
@@ -18,6 +20,7 @@ from tests.support import (
 )
 from visitloom import FEED_END, SNAPSHOT, Warehouse
 from visitloom.operators.changes import apply_changes
+from visitloom.operators.joins import KeyFilter
 from visitloom.plans import maintenance, profile, quality, retention
 from visitloom.plans.maintenance.refresh import Model, RefreshedTable, patients_with_new_lookups
 from visitloom.plans.profile.mart import build_mart
@@ -64,7 +67,9 @@ def test_the_gate_promotes_a_clean_mart_and_keeps_it_when_the_next_fails(spark,
         assert failures.read().count() == row.failures
 
 
-def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path):
+@pytest.mark.parametrize("capacity", [KeyFilter.CAPACITY, 0], ids=["filtered", "joined"])
+def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path, monkeypatch, capacity):
+    monkeypatch.setattr(KeyFilter, "CAPACITY", capacity)
     source = write_warehouse(
         tmp_path / "in",
         appointment=[
@@ -93,6 +98,11 @@ def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path):
     assert table.version() == before
 
 
+def test_a_refresh_of_too_many_patients_for_a_filter_equals_a_full_build(spark, messy, monkeypatch):
+    monkeypatch.setattr(KeyFilter, "CAPACITY", 0)
+    check(spark, maintenance.mart_incremental_refresh, messy, target=None)
+
+
 def test_refreshes_with_stops_and_late_changes_end_in_a_full_build(spark, tmp_path):
     tables = messy_tables(seed=1)
     feeds = {name: tables.pop(name) for name in ("appointment_change", "dim_patient_change")}

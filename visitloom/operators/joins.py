@@ -90,6 +90,9 @@ class KeyFilter:
     are computed from the narrowed table are right. Keys must have the same type on both sides.
     """
 
+    # With this many keys, about one in nine of the others passes too.
+    CAPACITY = 1 << 24
+
     def __init__(self, keys: DataFrame, column: str):
         word, bit = self._position(column)
         self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

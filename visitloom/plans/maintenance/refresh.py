@@ -22,7 +22,7 @@ from visitloom.clock import FEED_END, Clock
 from visitloom.functions.dates import within
 from visitloom.functions.patients import has_status
 from visitloom.operators.changes import apply_changes
-from visitloom.operators.joins import KeyFilter, keep_matches
+from visitloom.operators.joins import KeyFilter, join_groups, keep_matches
 from visitloom.operators.rows import stack
 from visitloom.plans.profile.activity import build_visit_totals
 from visitloom.plans.profile.mart import build_mart
@@ -116,12 +116,23 @@ def _between(time: str, one: Column, other: Column) -> Column:
 
 
 def _current_sources_of(patients: DataFrame, tables: Warehouse) -> Warehouse:
-    """The sources with all changes applied, narrowed to some patients before any shuffle."""
+    """The sources with all changes applied, narrowed to some patients.
+
+    A filter does that without a shuffle, unless there are too many patients for it.
+    """
+    fits_filter = patients.count() <= KeyFilter.CAPACITY
     wanted = KeyFilter(patients, "mrn")
-    current = {name: wanted.narrow(tables[name], mrn) for name, mrn in _RECORD_NUMBERS.items()}
-    for name, key in _FEED_KEYS.items():
-        changed = apply_changes(current[name], tables[f"{name}_change"], key)
-        current[name] = wanted.narrow(changed, _RECORD_NUMBERS[name])
+
+    def narrow(rows: DataFrame, table: str) -> DataFrame:
+        mrn = _RECORD_NUMBERS[table]
+        if fits_filter:
+            return wanted.narrow(rows, mrn)
+        return join_groups(rows, patients.toDF(mrn), [mrn], "left_semi")
+
+    current = {table: narrow(tables[table], table) for table in _RECORD_NUMBERS}
+    for table, key in _FEED_KEYS.items():
+        changed = apply_changes(current[table], tables[f"{table}_change"], key)
+        current[table] = narrow(changed, table)
     return Warehouse(tables.spark, tables, **current)
 
 
