@@ -38,7 +38,7 @@ _RECORD_NUMBERS = {"appointment": "mrn", **PATIENT_KEYS}
 
 @dataclass(frozen=True)
 class Model:
-    """A model in which a patient's rows depend on no other patient's source rows.
+    """A model in which a patient's rows follow from their own visits, bookings and lookup rows.
 
     Attributes:
         build: Computes the rows, which have an ``mrn``.
@@ -76,8 +76,7 @@ class RefreshedTable:
         entries = stack(feed.select("feed", "change_id") for feed in pending.values())
         if stored_clock == clock and also is None and entries.isEmpty():
             return
-        # Every row that an appointment has ever had: any of them may be in the stored result.
-        versions = stack([tables["appointment"], tables["appointment_change"]])
+        versions = _relevant_versions(tables, stored_clock, clock)
         causes = [
             keep_matches(versions, pending["appointment"], "csn"),
             pending["dim_patient"].selectExpr("patient_mrn as mrn"),
@@ -111,6 +110,13 @@ class RefreshedTable:
         return [appointment.where(visit_crossed | booking_crossed), *touched]
 
 
+def _relevant_versions(tables: Warehouse, old: Clock, new: Clock) -> DataFrame:
+    """Every row that an appointment has ever had, if it is a visit or booking by either clock."""
+    in_lookback = F.col("appt_date") >= F.least(old.lookback_start, new.lookback_start)
+    versions = stack([tables["appointment"], tables["appointment_change"]])
+    return versions.where(has_status(COMPLETED, SCHEDULED) & in_lookback)
+
+
 def _between(time: str, one: Column, other: Column) -> Column:
     return within(time, F.least(one, other), F.greatest(one, other))
 
