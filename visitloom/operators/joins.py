@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 from visitloom.operators.rows import spread, with_values
 
+_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width rows, and have it broadcast if it is small.
+
+    That spares the other side of a join its shuffle. A larger table is joined by shuffle as usual.
+    """
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys
+
 
 def enrich(
     rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None

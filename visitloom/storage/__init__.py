@@ -4,9 +4,10 @@ from visitloom.storage.keyed import KeyedTable
 from visitloom.storage.settings import SettingsChanged, pin_settings
 from visitloom.storage.tables import StoredTable
 from visitloom.storage.views import publish_view, read_view
-from visitloom.storage.workspace import cached, materialize, output_folder
+from visitloom.storage.workspace import Keep, cached, materialize, output_folder, scratch_tables
 
 __all__ = [
+    "Keep",
     "KeyedTable",
     "SettingsChanged",
     "StoredTable",
@@ -16,4 +17,5 @@ __all__ = [
     "pin_settings",
     "publish_view",
     "read_view",
+    "scratch_tables",
 ]

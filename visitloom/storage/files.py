@@ -6,6 +6,8 @@ PySpark has no API for these, so this is the one module that calls Hadoop throug
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -75,3 +77,14 @@ class SharedPath:
     def _relative(status, pattern: str) -> str:
         depth = pattern.count("/") + 1
         return "/".join(status.getPath().toString().split("/")[-depth:])
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name in ``parent``, and remove just that one afterwards."""
+    folder = SharedPath(spark, parent) / uuid4().hex
+    folder._system.mkdirs(folder._path)
+    try:
+        yield str(folder)
+    finally:
+        folder._system.delete(folder._path, True)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.storage.files import escape_glob
+from visitloom.storage.files import escape_glob, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Keep = Callable[[DataFrame], DataFrame]
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -48,13 +51,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, it
     also tells the optimizer their true size, so they are broadcast only if they really are small.
     """
-    spark = rows.sparkSession
-    application = spark.sparkContext.applicationId
-    folder = f"{shared_folder(spark)}/visitloom-scratch/{application}/{uuid4().hex}"
-    rows.write.parquet(folder)
+    return _store(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like ``materialize`` whose tables are removed when the block ends.
+
+    A result that is to outlive the block must be stored with ``materialize`` inside it.
+    """
+    with temporary_folder(spark, _scratch_folder(spark)) as folder:
+        yield lambda rows: _store(rows, folder)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/visitloom-scratch/{spark.sparkContext.applicationId}"
+
+
+def _store(rows: DataFrame, parent: str) -> DataFrame:
+    spark, folder = rows.sparkSession, f"{parent}/{uuid4().hex}"
+    # Nothing reads the shuffles behind a stored table again, so Spark may free their disk at once.
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them repeatedly. Lost parts are recomputed."""
