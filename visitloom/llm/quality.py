@@ -14,15 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.llm.batches import in_small_batches, portions
+from visitloom.llm.batches import in_small_batches, offsets_of, portions
 from visitloom.llm.corpus import plain_texts, text_or_empty
 from visitloom.llm.hashing import RangeHasher
 from visitloom.llm.ordinal import SparseRows, fit_cumulative_link
-from visitloom.llm.text_features import WIDTH, hashed_features
+from visitloom.llm.text_features import SHAPE_COLUMNS, WIDTH, hashed_features
 from visitloom.operators.rows import first_per_key, with_values
 
 TOXIC, JUNK, CLEAN = range(3)
 
+# How freely a feature's weight may grow. For a stem this is per grade by which the documents that
+# have it differ from the rest, shrunk as if it had also been seen in so many average documents.
+_SHAPE_SCALE, _STEM_SCALE, _AVERAGE_DOCUMENTS = 6, 50, 10
+_STANDARD_ERRORS = 3
+
 
 class QualityModel(NamedTuple):
     """Weights shared by all grades, and the score at which each grade from 1 up begins."""
@@ -69,7 +74,7 @@ def fit_quality_model(
 
     ``ratings`` gives a ``doc_id`` a ``grade`` from 0 to ``top_grade``. Ratings with a null, another
     grade or no document are ignored. An id with several ratings has the lowest, and one with
-    several texts the first in text order. Without any example, the model passes everything.
+    several texts the first in text order. Without any example, the model finds no fault.
     """
     sample = (
         with_values(ratings, "doc_id")
@@ -89,8 +94,31 @@ def fit_quality_model(
 
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     rows = SparseRows(*map(np.asarray, (columns.offsets, columns.values, values.values)))
-    grades = table["grade"].to_numpy()
-    return QualityModel(*fit_cumulative_link(rows, grades, top_grade, WIDTH, penalty))
+    return _fit(rows, table["grade"].to_numpy(), top_grade, penalty)
+
+
+def _fit(rows: SparseRows, grades: np.ndarray, top_grade: int, penalty: float) -> QualityModel:
+    """Fit with each stem scaled by how much it tells alone, after Wang and Manning (2012).
+
+    Otherwise the many words that occur in one document would explain its grade by themselves.
+    """
+    deviations = np.repeat(grades.astype(np.float32), np.diff(rows.offsets))
+    deviations -= deviations.mean()
+    seen = np.bincount(rows.columns, minlength=WIDTH)
+    shift = np.abs(np.bincount(rows.columns, deviations, WIDTH))
+    is_telling = shift > _STANDARD_ERRORS * deviations.std() * np.sqrt(seen)
+    scales = is_telling * _STEM_SCALE * shift / (seen + _AVERAGE_DOCUMENTS)
+    scales[:SHAPE_COLUMNS] = _SHAPE_SCALE
+
+    used, stays = np.flatnonzero(scales), (scales > 0)[rows.columns]
+    scaled = SparseRows(
+        offsets_of(stays)[rows.offsets],
+        np.searchsorted(used, rows.columns[stays]),
+        rows.values[stays] * scales[rows.columns[stays]],
+    )
+    weights = np.zeros(WIDTH)
+    weights[used], thresholds = fit_cumulative_link(scaled, grades, top_grade, len(used), penalty)
+    return QualityModel(weights * scales, thresholds)
 
 
 def grade_documents(
@@ -102,7 +130,8 @@ def grade_documents(
     ``min_chance``. Texts of any length are read whole. Null and blank texts are graded alike, and
     are never kept. Rows with null or repeated ids are graded like any other.
     """
-    scored = plain_texts(in_small_batches(documents)).withColumn("score", model.score(F.col("text")))
+    texts = in_small_batches(plain_texts(documents))
+    scored = texts.withColumn("score", model.score(F.col("text")))
     grades = range(1, len(model.thresholds) + 1)
     tails = [model.chance_of_at_least(grade, F.col("score")) for grade in (min_grade, *grades)]
     return scored.select(

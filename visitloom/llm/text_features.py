@@ -13,10 +13,9 @@ from visitloom.llm.ordinal import SparseRows
 
 _COLUMN_BITS = 18
 WIDTH = 1 << _COLUMN_BITS
-_SHAPE_COLUMNS = 1 << 12
+SHAPE_COLUMNS = 1 << 12
 # A word counts by its first bytes, which joins its inflections and keeps the vocabulary small.
 _STEM_BYTES = 6
-_STEM_VALUE = 0.25
 
 # For shapes, all small letters look alike, as do capitals and digits; marks stand for themselves.
 _LOOK = np.arange(256, dtype=np.uint64)
@@ -30,9 +29,9 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 def hashed_features(texts: pa.Array, hasher: RangeHasher) -> SparseRows:
     """One sparse row of ``WIDTH`` columns per text.
 
-    A stem counts if it is there at all, so one slur is not diluted by a long text. A shape (a
-    word's first and last character, and whether it repeats the word before) counts by the root of
-    its share of the words. A text without words has column 0 alone.
+    Each word has a stem and a shape: its first and last character, and whether it repeats the word
+    before. Shapes fill the first ``SHAPE_COLUMNS``. A value is the root of a share of the words, so
+    that a rare slur still shows in a long text. A text without words has column 0 alone.
     """
     data, starts, ends, offsets = split_words(texts)
     counts = np.diff(offsets)
@@ -40,19 +39,18 @@ def hashed_features(texts: pa.Array, hasher: RangeHasher) -> SparseRows:
     hasher.load(_LOWER.take(data))
 
     stem_ends = np.minimum(starts + _STEM_BYTES, ends - _IS_MARK[data[ends - 1]])
-    stems = _SHAPE_COLUMNS + _column(hasher.between(starts, stem_ends), WIDTH - _SHAPE_COLUMNS)
+    stems = SHAPE_COLUMNS + _column(hasher.between(starts, stem_ends), WIDTH - SHAPE_COLUMNS)
     is_new = changes(hasher.between(starts, ends), row)
     looks = _LOOK[data[starts]] << 16 | _LOOK[data[ends - 1]] << 8 | is_new
-    shapes = 1 + _column(looks, _SHAPE_COLUMNS - 1)
+    shapes = 1 + _column(looks, SHAPE_COLUMNS - 1)
 
     wordless = np.flatnonzero(counts == 0)
     cells = np.sort(np.concatenate([row * WIDTH + stems, row * WIDTH + shapes, wordless * WIDTH]))
     firsts = np.flatnonzero(changes(cells))
     row, column = cells[firsts] >> _COLUMN_BITS, cells[firsts] & (WIDTH - 1)
     share = np.diff(firsts, append=len(cells)) / np.maximum(counts, 1)[row]
-    values = np.where(column < _SHAPE_COLUMNS, np.sqrt(share), _STEM_VALUE)
     bounds = np.searchsorted(row, np.arange(len(offsets)))
-    return SparseRows(bounds, column.astype(np.int32), values.astype(np.float32))
+    return SparseRows(bounds, column.astype(np.int32), np.sqrt(share, dtype=np.float32))
 
 
 def _column(hashes: np.ndarray, columns: int) -> np.ndarray:
