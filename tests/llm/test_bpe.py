@@ -45,7 +45,8 @@ def packed(ids):
 @given(strategies.lists(strategies.text("'' \n\t stremvldA1é!😀", max_size=12), min_size=1))
 def test_pieces_are_the_matches_of_the_pattern(texts):
     data, offsets = byte_view(pa.array(texts))
-    pieces = [str(data[a:b], "utf-8") for a, b in pairwise(PRETOKENIZER.piece_offsets(data, offsets))]
+    bounds = pairwise(PRETOKENIZER.piece_offsets(data, offsets))
+    pieces = [str(data[start:end], "utf-8") for start, end in bounds]
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 

@@ -46,7 +46,8 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     rows = documents(spark, ROWS)
     remaining = drop_exact_duplicates(rows)
     assert remaining.columns == rows.columns
-    assert sorted(row.text or "" for row in remaining.collect()) == sorted({t or "" for _, t in ROWS})
+    texts = [row.text or "" for row in remaining.collect()]
+    assert sorted(texts) == sorted({text or "" for _, text in ROWS})
 
 
 def test_no_rows(spark):

@@ -80,7 +80,8 @@ def test_pruning_drops_hopeless_pairs_only(similarity, surviving):
 
 def test_dropping_leaves_one_whole_row_of_each_class(spark):
     text = prose(5, 200)
-    rows = [(2, text), (2, text), (None, text), (3, edited(text, 1, 1)), (4, prose(6, 9)), (5, None)]
+    rows = [(2, text), (2, text), (None, text), (3, edited(text, 1, 1))]
+    rows += [(4, prose(6, 9)), (5, None)]
     remaining = drop_near_duplicates(documents(spark, rows))
     assert bag(remaining) == bag(documents(spark, [rows[0], *rows[-2:]]))
 

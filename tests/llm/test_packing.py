@@ -42,7 +42,8 @@ def count_gapless_sequences(pieces, capacity):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    assert round_up_in_groups({90: 1, 80: 3, 70: 1, 60: 1, 50: 2}, 4) == {90: 2, 80: 2, 70: 2, 50: 2}
+    rounded = round_up_in_groups({90: 1, 80: 3, 70: 1, 60: 1, 50: 2}, groups=4)
+    assert rounded == {90: 2, 80: 2, 70: 2, 50: 2}
 
 
 def test_configurations_beat_plain_best_fit_on_its_worst_case():

@@ -31,7 +31,8 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
         return sorted(map(tuple, stored.select("doc_id", "text").collect()), key=str)
 
     redacted = {201: contact[201].replace("a@b.example", "[EMAIL]")}
-    assert texts_after("quality_classifier") == sorted((r for r in rows if r[0] not in junk), key=str)
+    well_formed = [row for row in rows if row[0] not in junk]
+    assert texts_after("quality_classifier") == sorted(well_formed, key=str)
     assert texts_after("exact_dedup") == sorted((clean | near_copy | contact).items(), key=str)
     assert texts_after("ngram_jaccard_join") == sorted((clean | contact).items(), key=str)
     assert texts_after("pii") == sorted((clean | redacted).items(), key=str)

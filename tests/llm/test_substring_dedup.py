@@ -66,8 +66,10 @@ def test_passages_overlaps_and_odd_rows(spark, as_if_large):
     passage, digits = prose(0, 80), "".join(random.Random(0).choices("0123456789", k=200))
     rows = [(50 - n, f"{prose(n, n)} {passage[n:]} {prose(-n, 9)}") for n in range(1, 40)]
     rows += [(60, digits), (61, f"<{digits[:99]}>"), (62, f"({digits[100:]})"), (63, digits[:100])]
-    rows += [(64, digits[:50]), (65, digits[50:100]), (66, "é" + digits[:99]), (67, "©" + digits[:99])]
-    rows += [(70, "a" * 3000), (71, "abc " * 500), (72, prose(7, 60_000) * 2), *odd_rows(prose(8, 40))]
+    rows += [(64, digits[:50]), (65, digits[50:100])]
+    rows += [(66, "é" + digits[:99]), (67, "©" + digits[:99])]
+    rows += [(70, "a" * 3000), (71, "abc " * 500), (72, prose(7, 60_000) * 2)]
+    rows += odd_rows(prose(8, 40))
     assert_matches_brute_force(spark, rows, 100)
 
 
@@ -88,8 +90,8 @@ def test_no_rows(spark):
 
 def test_the_query_matches_brute_force(spark, sample):
     rows = pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    expected = []
-    for (doc_id, text), (spans, kept) in brute_force(sorted(tuple(r.values()) for r in rows), 100).items():
+    results, expected = brute_force(sorted(tuple(row.values()) for row in rows), 100), []
+    for (doc_id, text), (spans, kept) in results.items():
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert bag(queries.repeated_substring_removals(spark, sample)) == bag(expected)

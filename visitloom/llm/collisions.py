@@ -50,8 +50,8 @@ def compare_colliding(
 ) -> DataFrame:
     """Call ``compare(tile, left, right)`` with the row numbers of the pairs that each tile owns.
 
-    ``items`` must be stored, since it is read three times. A bucket is cut into parts whose ``bulk``
-    sums to about ``part_size``. A tile has the columns of its items and a ``tile`` number.
+    ``items`` must be stored, since it is read three times. A bucket is cut into parts whose
+    ``bulk`` sums to about ``part_size``. A tile has its items' columns and a ``tile`` number.
     """
     entries = items.select("node", "bulk", F.posexplode("keys").alias("table", "key"))
     buckets = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.llm.corpus import ROW_KEY, keyed_rows, keyed_texts
-from visitloom.llm.pii_mentions import CANDIDATE, KINDS, find_mentions
+from visitloom.llm.pii_mentions import KINDS, find_mentions
 from visitloom.llm.pii_patterns import BootstrapSettings, bootstrap
 from visitloom.operators.joins import keep_matches
 from visitloom.storage import materialize, scratch_tables
@@ -79,7 +79,7 @@ def learned_patterns(documents: DataFrame, settings: BootstrapSettings | None =
 
 
 def _spans(texts: DataFrame, settings: BootstrapSettings | None) -> DataFrame:
-    """The ordered ``spans`` of each text that has any, and how far those before have ``covered``."""
+    """The ordered ``spans`` of each text with any, and how far those before have ``covered``."""
     with scratch_tables(texts.sparkSession) as keep:
         mentions = keep(find_mentions(texts))
         _, known = bootstrap(texts, mentions, settings or BootstrapSettings(), keep)
