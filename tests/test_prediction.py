@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    booking,
     rows_of,
     sql_rows,
     visit,
@@ -20,6 +21,7 @@ from tests.support import (
 )
 from visitloom import Clock
 from visitloom.functions.patients import has_status
+from visitloom.operators.learning import Features, fit_probability
 from visitloom.plans import prediction
 from visitloom.plans.profile.sql import SPECIALTY_COUNTS
 from visitloom.plans.sql import NOW, PATIENTS, TWO_YEARS_AGO, YEAR_AGO
@@ -219,3 +221,33 @@ def test_segments_are_settled_and_tighter_than_main_specialties(
     for segment, size, *shares in StoredTable(spark, tmp_path / "patient_segment").read().collect():
         assert size == (segments == segment).sum()
         assert shares == pytest.approx(points[segments == segment].mean(axis=0))
+
+
+def test_a_booking_without_a_record_number_is_scored_without_history(spark, tmp_path):
+    past = [visit(mrn, 1, "2023-01-01") for mrn in "AB"]
+    past += [visit(mrn, 2, "2023-02-01", appt_status="No Show") for mrn in ("A", None)]
+    upcoming = [booking(mrn, 3, "2024-06-03") for mrn in (None, "first time", "A")]
+    source = write_warehouse(tmp_path, appointment=past + upcoming)
+    risks = {row.mrn: row.risk for row in prediction.upcoming_no_show_risk(spark, source).collect()}
+    assert risks[None] == risks["first time"] != risks["A"]
+
+
+def test_every_category_is_learned_and_every_case_has_its_full_weight(spark):
+    cases = spark.range(200_000).selectExpr("least(id div 40, 1500) as kind", "id % 10 as lot")
+    cases = cases.withColumn("outcome", F.expr("lot < if(kind % 2 = 0, 1, 9)"))
+    model = fit_probability(cases, "outcome", Features({}, {"kind": "kind"}))
+    scored = model.score(cases, "risk")
+    assert scored.where("(risk > 0.5) != (kind % 2 = 1)").isEmpty()
+    assert scored.selectExpr("avg(risk - int(outcome))").first()[0] == pytest.approx(0, abs=2e-3)
+
+
+def test_the_forecast_follows_a_real_surge(spark, tmp_path):
+    mondays = [date(2024, 1, 22) - timedelta(weeks=back) for back in range(100)]
+    visits = [
+        visit("A", csn, str(day), dept_specialty_name="INFUSION")
+        for back, day in enumerate(mondays)
+        for csn in range(100 if back < 6 else 1)
+    ]
+    source = write_warehouse(tmp_path, appointment=visits)
+    forecast = prediction.visit_volume_forecast(spark, source)
+    assert forecast.agg(F.max("forecast")).first()[0] == pytest.approx(50, abs=1)

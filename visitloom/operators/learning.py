@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from visitloom.storage import materialize
 
-# The model has a weight for this many categories at most. Rarer and new ones count as average.
-_MOST_CATEGORIES = 1_000
+# The largest vocabulary that MLlib can index, so that every category seen gets a weight.
+_ALL_CATEGORIES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Features:
             labels = ", ".join(f"concat_ws('=', '{n}', string(_{n}))" for n in self.categories)
             stages = [
                 SQLTransformer(statement=f"select *, array({labels}) _labels from __THIS__"),
-                CountVectorizer(inputCol="_labels", outputCol="_flags", vocabSize=_MOST_CATEGORIES),
+                CountVectorizer(inputCol="_labels", outputCol="_flags", vocabSize=_ALL_CATEGORIES),
             ]
             inputs.append("_flags")
         return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
@@ -77,9 +77,7 @@ def fit_probability(cases: DataFrame, outcome: str, features: Features) -> Proba
     if positive in (0, total):
         return ProbabilityModel(features, base_rate)
 
-    # Every case counts towards its kind's rate, but a flood of copies must not outvote all others.
-    weight = f"least(cases, {max(total // 100, 100)})"
-    outcomes = f"stack(2, 1d, rate * {weight}, 0d, (1 - rate) * {weight}) as (label, weight)"
+    outcomes = "stack(2, 1d, rate * cases, 0d, (1 - rate) * cases) as (label, weight)"
     examples = kinds.selectExpr(*columns, outcomes).where("weight > 0")
     learner = LogisticRegression(
         weightCol="weight", regParam=1 / total, standardization=False, tol=1e-4

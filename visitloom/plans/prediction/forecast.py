@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
@@ -14,7 +14,6 @@ from visitloom.sources import Source
 
 # A specialty's weekday pattern starts from the whole system's, with the weight of this many visits.
 _PRIOR_VISITS = 50
-_OUTLIER_FACTOR = 3
 
 
 def visit_volume_forecast(
@@ -38,7 +37,9 @@ def visit_volume_forecast(
     def per_day(rows: DataFrame) -> DataFrame:
         return rows.groupBy("dept_specialty_name", F.expr("date(appt_date) as visit_day")).count()
 
-    rates = _weekday_rates(per_day(visits.where(is_history)), clock, start, half_life_weeks)
+    # Copies of a row are a loading accident, and say nothing about the weeks to come.
+    encounters = visits.where(is_history).select("dept_specialty_name", "appt_date", "csn")
+    rates = _weekday_rates(per_day(encounters.distinct()), clock, start, half_life_weeks)
     days = rates.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumn(
         "visit_day", F.date_add(start, F.expr("week * 7 + weekday"))
     )
@@ -56,9 +57,6 @@ def _weekday_rates(history: DataFrame, clock: Clock, end: Column, half_life: flo
     weeks_ago = F.floor((F.datediff(end, "visit_day") - 1) / 7)
     # The weights of all weeks sum to 1, also those of weeks that have no visits and so no rows.
     all_weeks = (1 - F.pow(decay, F.datediff(end, clock.lookback_start) / 7)) / (1 - decay)
-    # A day far beyond the busiest normal ones is a loading accident, and must not set the pattern.
-    busy_day = F.percentile_approx("count", 0.9).over(Window.partitionBy("dept_specialty_name"))
-    history = history.withColumn("count", F.least("count", _OUTLIER_FACTOR * busy_day))
     weekday = F.weekday("visit_day").alias("weekday")
     per_weekday = history.groupBy("dept_specialty_name", weekday).agg(
         F.sum("count").alias("visits"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import shift_months, within
 from visitloom.functions.patients import age_years, has_status, plausible
-from visitloom.operators.learning import Features, fit_probability
+from visitloom.operators.learning import Features, ProbabilityModel, fit_probability
 from visitloom.operators.rows import stack, with_values
 from visitloom.operators.sequences import per_day
 from visitloom.rules import CHURN_MONTHS, COMPLETED, FOLLOW_UP, NEW, NO_SHOW, OUTCOMES, SCHEDULED
@@ -106,10 +106,10 @@ def no_show_risk_model(
     A score uses what was known of the appointment beforehand, and the patient's record of showing
     up on earlier days. ``no_show`` tells what really happened.
     """
-    cases = _attendance_cases(read_table(spark, source, "appointment").where(_was_due(clock)))
+    appointment = with_values(read_table(spark, source, "appointment"), "mrn")
+    cases = _attendance_cases(appointment.where(_was_due(clock)))
     is_test = F.col("appt_date") >= clock.month_start(test_months - 1)
-    model = fit_probability(cases.where(~is_test), "no_show", _NO_SHOW_FEATURES)
-    scored = model.score(cases.where(is_test), "risk")
+    scored = _learn_no_shows(cases.where(~is_test)).score(cases.where(is_test), "risk")
     return scored.select("mrn", "csn", "appt_date", "no_show", "risk")
 
 
@@ -119,23 +119,28 @@ def upcoming_no_show_risk(
     """Score every upcoming booking for the risk of a no-show, to decide who gets a reminder call.
 
     This puts to use the model that ``no_show_risk_model`` tests, trained on all past appointments.
+    A booking without a record number is scored like that of a patient with no history.
     """
     is_upcoming = has_status(SCHEDULED) & (F.col("appt_date") >= clock.now)
     appointment = read_table(spark, source, "appointment")
     cases = _attendance_cases(appointment.where(_was_due(clock) | is_upcoming))
-    model = fit_probability(with_values(cases, "no_show"), "no_show", _NO_SHOW_FEATURES)
+    model = _learn_no_shows(with_values(cases, "mrn", "no_show"))
     scored = model.score(cases.where("no_show is null"), "risk")
     return scored.select("mrn", "csn", "appt_date", "dept_specialty_name", "risk")
 
 
+def _learn_no_shows(cases: DataFrame) -> ProbabilityModel:
+    """Fit on each appointment once, however many copies of its row have been loaded."""
+    return fit_probability(cases.distinct(), "no_show", _NO_SHOW_FEATURES)
+
+
 def _was_due(clock: Clock) -> Column:
     return has_status(COMPLETED, NO_SHOW) & (F.col("appt_date") < clock.now)
 
 
 def _attendance_cases(appointments: DataFrame) -> DataFrame:
     """What the model may know of each appointment, and ``no_show``, which is null for a booking."""
-    known = with_values(appointments, "mrn").withColumn("years", age_years())
-    cases = known.select(
+    cases = appointments.withColumn("years", age_years()).select(
         "mrn",
         "csn",
         "appt_date",
@@ -151,7 +156,10 @@ def _attendance_cases(appointments: DataFrame) -> DataFrame:
 def _with_attendance_record(cases: DataFrame) -> DataFrame:
     """Add how many appointments the patient had ``missed_before`` and ``kept_before`` that day."""
     earlier = Window.partitionBy("mrn").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    tallies = {"missed": F.expr("int(no_show)"), "kept": F.expr("int(not no_show)")}
+    tallies = {
+        "missed": F.expr("int(mrn is not null and no_show)"),
+        "kept": F.expr("int(mrn is not null and not no_show)"),
+    }
 
     def look_back(rows: DataFrame) -> DataFrame:
         totals = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in tallies}
