@@ -52,3 +52,17 @@ def test_every_provider_is_in_exactly_one_team_on_messy_rows(spark, messy):
     assert sorted(row.visit_prov_id for row in rows) == sorted(providers)
     sizes = Counter(row.team_id for row in rows)
     assert all(row.team_size == sizes[row.team_id] for row in rows)
+
+
+def test_providers_who_share_patients_form_a_team_whatever_the_order_of_visits(spark, tmp_path):
+    # Between any two visits in their team, patients see a provider who sees nobody else.
+    visits = [
+        visit(f"{team}{n}", 1, f"2023-01-{2 * step + gap + 1:02}", visit_prov_id=provider)
+        for team in "ab"
+        for n in range(3)
+        for step in range(3)
+        for gap, provider in enumerate([f"{team}{step}", f"x{team}{n}{step}"])
+    ]
+    rows = networks.provider_care_teams(spark, write_warehouse(tmp_path, appointment=visits))
+    teams = {row.visit_prov_id: row.team_id for row in rows.collect()}
+    assert [teams[f"{team}{step}"] for team in "ab" for step in range(3)] == ["a0"] * 3 + ["b0"] * 3

@@ -9,48 +9,42 @@ own. Turns are drawn by hash and weights are integers, so partitioning does not
 
 from __future__ import annotations
 
+from itertools import count
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.operators.joins import join_summary
 from visitloom.storage import materialize
 
-# A level is settled when no more than this share of its nodes would rather be elsewhere.
-_RESTLESS_SHARE = 0.05
-_MOST_PASSES_PER_LEVEL = 3
-
-# Another level is worth trying only if the last one left at most this share of its nodes.
-_WORTHWHILE_SHRINKAGE = 0.5
-
 
-def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3
+) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``community``, named by its smallest member.
 
     ``edges`` has ``a``, ``b`` and a positive integer ``weight``. A higher ``resolution`` gives
-    smaller communities.
+    smaller communities. Passes and levels go on until they raise modularity, which is at most 1,
+    by no more than ``tolerance``.
     """
     arcs = materialize(_arcs(edges))
-    members = level = _singletons(arcs)
-    size, total_weight = members.selectExpr("count(*)", "sum(degree)").first()
-    if size == 0:
-        return members.select("node", "community")
-    crowding = resolution / total_weight
-
-    graph = arcs
-    while True:
-        level = _settle(graph, level, crowding)
+    total_weight = arcs.agg(F.sum("weight")).first()[0]
+    if total_weight is None:
+        return _singletons(arcs).select("node", "community")
+    crowding, least_gain = resolution / total_weight, tolerance * total_weight
+
+    members, gain = _settle(arcs, _singletons(arcs), crowding, least_gain)
+    while gain > least_gain:
+        graph = materialize(_between_communities(arcs, members))
+        level, gain = _settle(graph, _singletons(graph), crowding, least_gain)
         mergers = level.selectExpr("node as community", "community as merged")
         members = materialize(
             members.join(mergers, "community").selectExpr("node", "merged as community", "degree")
         )
-        size_before, size = size, level.select("community").distinct().count()
-        if size > size_before * _WORTHWHILE_SHRINKAGE:
-            break
-        graph = materialize(_between_communities(arcs, members))
-        level = _singletons(graph)
 
     # Whole groups have moved since single nodes last could, so these get a final turn.
-    members = _settle(arcs, members, crowding)
+    members, _ = _settle(arcs, members, crowding, least_gain)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return join_summary(members, names, ["community"]).selectExpr("node", "name as community")
 
@@ -75,24 +69,26 @@ def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _settle(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
-    """Let nodes move for a few passes. ``crowding`` is the resolution per unit of total weight."""
-    for number in range(_MOST_PASSES_PER_LEVEL):
+def _settle(
+    arcs: DataFrame, members: DataFrame, crowding: float, least_gain: float
+) -> tuple[DataFrame, float]:
+    """Let nodes move while that pays; returns the best communities met and what they gain.
+
+    ``crowding`` is the resolution per unit of total weight. Gains are in units of weight.
+    """
+    scored: list[tuple[float, DataFrame]] = []
+    for number in count():
+        choices = materialize(_best_communities(arcs, members, crowding))
+        score = choices.selectExpr(f"sum(own_tie - {crowding}d * degree * own_volume)").first()[0]
+        scored.append((round(score, 3), choices.selectExpr("node", "own as community", "degree")))
+        if number and score - scored[-2][0] <= least_gain:
+            best_score, best = max(scored, key=itemgetter(0))
+            return best, best_score - scored[0][0]
         has_turn = f"xxhash64(node) & 1 = {number % 2} and own_volume > degree"
         is_upward = "(best.volume, best.community) > (own_volume, own)"
-        members = materialize(
-            _best_communities(arcs, members, crowding).selectExpr(
-                "node",
-                f"if({is_upward} or {has_turn}, best.community, own) as community",
-                "degree",
-                "best.community as wanted",
-                "best.community != own as restless",
-            )
+        members = choices.selectExpr(
+            "node", f"if({is_upward} or {has_turn}, best.community, own) as community", "degree"
         )
-        if members.selectExpr("avg(int(restless))").first()[0] <= _RESTLESS_SHARE:
-            # So few will hardly get in each other's way, and can all move.
-            return members.selectExpr("node", "wanted as community", "degree")
-    return members
 
 
 def _best_communities(arcs: DataFrame, members: DataFrame, crowding: float) -> DataFrame:
@@ -111,5 +107,6 @@ def _best_communities(arcs: DataFrame, members: DataFrame, crowding: float) -> D
         .agg(
             F.expr(f"max(struct({gain}, community = own, volume, community)) as best"),
             F.expr("max(if(community = own, volume, null)) as own_volume"),
+            F.expr("max(if(community = own, tie, null)) as own_tie"),
         )
     )

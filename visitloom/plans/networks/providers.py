@@ -15,7 +15,7 @@ from visitloom.plans.utilization.pathways import visit_steps
 from visitloom.sources import Source
 from visitloom.storage import materialize
 
-# Ties between providers are counted in millionths of a patient, so that their sums are exact.
+# Links are counted in millionths of a patient, so that their sums are exact.
 _WHOLE_PATIENT = 1_000_000
 
 
@@ -50,42 +50,43 @@ def provider_care_teams(
 ) -> DataFrame:
     """Discover informal care teams: communities of providers who share many patients.
 
-    Two providers are tied by each patient who went straight from one to the other. That takes no
-    more rows than there are visits, where pairing all of a patient's providers would take their
-    square. A patient with n ties gives each the weight 1 / sqrt(n), so that a record number used by
-    many people cannot glue all teams together.
+    Communities are found in the graph that links each patient to all their providers. That takes
+    no more rows than there are visits, where pairing a patient's providers would take their square.
+    Every shared patient weighs the same, split evenly over their providers, so that a record number
+    used by many people cannot glue all teams together.
 
     Returns every provider with their team, named by its smallest provider id, their number of
-    patients, and the share of their ties that stays in the team. One without ties is a team alone.
+    patients, and the share of their shared patients' weight that stays in the team. One who shares
+    no patient is a team alone.
     """
     visits = read_visits(spark, source, clock, "mrn", "visit_prov_id")
-    links = (
-        provider_steps(visits)
-        .where("src != dst")
-        .selectExpr("mrn", "least(src, dst) as a", "greatest(src, dst) as b")
-        .distinct()
-    )
-    ties = materialize(
-        join_summary(links, links.groupBy("mrn").count(), ["mrn"])
-        .groupBy("a", "b")
-        .agg(F.expr(f"sum(ceil({_WHOLE_PATIENT} / sqrt(count))) as weight"))
+    seen = visits.select("mrn", "visit_prov_id").distinct()
+    seen = materialize(join_summary(seen, seen.groupBy("mrn").count(), ["mrn"]))
+    links = seen.where("count > 1").selectExpr(
+        "visit_prov_id",
+        "concat('provider ', visit_prov_id) as a",
+        "concat('patient ', mrn) as b",
+        f"ceil({_WHOLE_PATIENT} / count) as weight",
     )
-    teams = find_communities(ties, resolution)
-    loyalty = (
-        ties.selectExpr("stack(2, a, b, b, a) as (node, other)", "weight")
-        .join(teams, "node")
-        .join(teams.toDF("other", "their_community"), "other")
-        .groupBy("node", "community")
+    # Patients double the volume of a community, which halving the resolution makes up for.
+    communities = materialize(find_communities(links, resolution / 2))
+    members = (
+        links.join(communities.toDF("a", "community"), "a")
+        .join(communities.toDF("b", "their_community"), "b")
+        .groupBy("visit_prov_id", "community")
         .agg(
             F.expr("sum(if(community = their_community, weight, 0)) / sum(weight) as in_team_share")
         )
     )
-    loyalty = join_summary(loyalty, teams.groupBy("community").count(), ["community"])
-    providers = visits.groupBy("visit_prov_id").agg(F.count_distinct("mrn").alias("patients"))
-    return enrich(providers, loyalty, "visit_prov_id", "node").selectExpr(
+    teams = members.groupBy("community").agg(
+        F.min("visit_prov_id").alias("team_id"), F.count("*").alias("team_size")
+    )
+    providers = seen.groupBy("visit_prov_id").agg(F.count("*").alias("patients"))
+    members = join_summary(members, teams, ["community"])
+    return enrich(providers, members, "visit_prov_id").selectExpr(
         "visit_prov_id",
-        "nvl(community, visit_prov_id) as team_id",
-        "nvl(count, 1) as team_size",
+        "nvl(team_id, visit_prov_id) as team_id",
+        "nvl(team_size, 1) as team_size",
         "patients",
         "in_team_share",
     )
