@@ -64,10 +64,15 @@ def test_linkage_gives_each_pair_once_on_messy_rows(spark, messy):
     assert all(row.mrn_a < row.mrn_b and 0 <= row.match_probability <= 1 for row in proposals)
 
 
-def test_linkage_chains_the_bearers_of_a_placeholder_name_instead_of_pairing_all(spark, tmp_path):
+def test_linkage_scores_every_pair_of_namesakes(spark, tmp_path):
     placeholder = {"patient_name": "Doe, Jo", "patient_zip_code": "99999"}
-    people = [placeholder | {"patient_mrn": str(number)} for number in range(2000)]
+    people = [placeholder | {"patient_mrn": str(number)} for number in range(300)]
     source = write_warehouse(tmp_path, dim_patient=people)
-    pairs = identity.patient_record_linkage(spark, source, min_probability=0).collect()
-    assert len(pairs) == 1999 + 1998
-    assert len({mrn for pair in pairs for mrn in pair[:2]}) == 2000
+    pairs = identity.patient_record_linkage(spark, source, min_probability=0)
+    assert pairs.count() == 300 * 299 / 2
+
+
+def test_linkage_scores_every_duplicate_candidate_whichever_address_is_shared(spark, sample, empty):
+    unmerged = Warehouse(spark, sample, mrn_merge=f"{empty}/mrn_merge.parquet")
+    scored = identity.patient_record_linkage(spark, unmerged, min_probability=0)
+    assert {pair[:2] for pair in all_close_pairs(sample)} <= {row[:2] for row in scored.collect()}

@@ -1,9 +1,8 @@
 """Proposing record merges with a model learned from the merges that staff have already made.
 
-A *circle* holds the records with one name, or those in one ZIP code with one name or with either of
-two nearly equal names. Each record is compared with the two born just before it in each of its
-circles. One person's records are neighbours in that order, so merging these pairs unites them all,
-and even a placeholder name gives only two pairs per record.
+Two numbers are compared if any of their rows have nearly the same name in one ZIP code, or if they
+have the same name and were born about a year apart or less. Every such pair is scored, and a name
+with very many bearers is spread over tasks in tiles.
 
 A logistic model learns how agreement in each field tells the merged pairs from the others. Those
 others include the duplicates nobody has found yet. So a first fit estimates how likely each of them
@@ -24,30 +23,29 @@ from visitloom.functions.patients import (
     resolved_race,
     standard_zip,
 )
-from visitloom.operators.fuzzy import similar_texts
-from visitloom.operators.joins import enrich, flag_matches, join_summary
+from visitloom.operators.joins import enrich, flag_matches, join_summary, tiled_join
 from visitloom.operators.learning import Features, ProbabilityModel, fit_probability
 from visitloom.operators.rows import stack, with_values
-from visitloom.operators.sequences import Sequences, per_sequence
+from visitloom.plans.identity.duplicates import namesake_pairs
 from visitloom.plans.identity.master import master_records
 from visitloom.plans.identity.merges import PAIR, merge_survivors, merged_pairs
 from visitloom.rules import UNKNOWN, UNKNOWN_RACE
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import materialize
 
-# How two records compare; null where either lacks the value.
+# How the closest rows of two numbers compare; null where either lacks the value.
 _EVIDENCE = {
-    "name_distance": "if(a.name = b.name, 0, levenshtein(a.name, b.name))",
-    "same_zip": "a.zip = b.zip",
-    "same_city": "a.city = b.city",
-    "birth_gap_years": "round(abs(a.born - b.born), 1)",
-    "same_sex": "a.sex = b.sex",
-    "same_race": "a.race = b.race",
-    "same_language": "a.languages = b.languages",
+    "name_distance": "min(if(a.name = b.name, 0, levenshtein(a.name, b.name)))",
+    "same_zip": "bool_or(a.zip = b.zip)",
+    "same_city": "bool_or(a.city = b.city)",
+    "birth_gap_years": "min(round(abs(a.born - b.born), 1))",
+    "same_sex": "bool_or(a.sex = b.sex)",
+    "same_race": "bool_or(a.race = b.race)",
+    "same_language": "bool_or(a.languages = b.languages)",
 }
 
 _FEATURES = Features(
-    numbers={"commonness": "round(ln(greatest(a.namesakes, b.namesakes)), 1)"},
+    numbers={"commonness": "round(ln(namesakes), 1)"},
     categories={
         "name": "name_distance",
         "address": "case when same_zip then 'zip' when same_city then 'city' else 'apart' end",
@@ -71,7 +69,7 @@ def patient_record_linkage(
     """
     tables = Warehouse(spark, source)
     records = materialize(_describe_records(tables))
-    namesakes = records.groupBy("name").agg(F.count("*").alias("namesakes"))
+    namesakes = records.groupBy("name").agg(F.count_distinct("mrn").alias("namesakes"))
     known = enrich(records, merge_survivors(tables["mrn_merge"]), "mrn", "old_mrn")
     known = join_summary(known, namesakes, ["name"])
 
@@ -79,13 +77,13 @@ def patient_record_linkage(
     for side in "ab":
         described = known.select(F.col("mrn").alias(f"mrn_{side}"), F.struct("*").alias(side))
         pairs = pairs.join(described, f"mrn_{side}")
-    pairs = materialize(
-        flag_matches(pairs, merged_pairs(tables["mrn_merge"]), PAIR, "has_entry").selectExpr(
-            "*",
-            "has_entry or nvl(a.surviving_mrn, mrn_a) = nvl(b.surviving_mrn, mrn_b) as merged",
-            *(f"{comparison} as {name}" for name, comparison in _EVIDENCE.items()),
-        )
+    pairs = pairs.groupBy(*PAIR).agg(
+        F.expr("max(greatest(a.namesakes, b.namesakes)) as namesakes"),
+        F.expr("bool_or(nvl(a.surviving_mrn, mrn_a) = nvl(b.surviving_mrn, mrn_b)) as united"),
+        *(F.expr(comparison).alias(name) for name, comparison in _EVIDENCE.items()),
     )
+    pairs = flag_matches(pairs, merged_pairs(tables["mrn_merge"]), PAIR, "has_entry")
+    pairs = materialize(pairs.withColumn("merged", F.expr("has_entry or united")))
 
     return (
         _learn_from_merges(pairs)
@@ -105,22 +103,25 @@ def _learn_from_merges(pairs: DataFrame) -> ProbabilityModel:
 
 
 def _describe_records(tables: Warehouse) -> DataFrame:
-    """One row of standardized values for each record number with a name."""
+    """Standardized values of each record number, once for each of its names and addresses."""
 
     def unless(value: Column, unknown: str) -> Column:
         return F.nullif(value, F.lit(unknown))
 
-    records = enrich(master_records(tables), _birth_times(tables["appointment"]), "mrn")
-    return records.select(
-        "mrn",
+    addresses = tables["dim_patient"].select(
+        F.expr("patient_mrn as mrn"),
         plain_letters(F.col("patient_name")).alias("name"),
-        standard_zip().alias("zip"),
+        F.coalesce(standard_zip(), "patient_zip_code").alias("zip"),
         plain_letters(F.col("patient_city")).alias("city"),
+    )
+    people = enrich(master_records(tables), _birth_times(tables["appointment"]), "mrn").select(
+        "mrn",
         "born",
         unless(resolved_gender(), UNKNOWN).alias("sex"),
         unless(resolved_race(), UNKNOWN_RACE).alias("race"),
         "languages",
-    ).where("name != ''")
+    )
+    return addresses.where("name != ''").distinct().join(people, "mrn")
 
 
 def _birth_times(appointment: DataFrame) -> DataFrame:
@@ -138,32 +139,10 @@ def _birth_times(appointment: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs worth scoring: those at most two places apart by birth in some circle."""
-    named = records.selectExpr("mrn", "born", "zip as block", "name as text")
-    placed = with_values(named, "block")
-    spellings = similar_texts(placed.select("block", "text").distinct(), max_edits).selectExpr(
-        "block",
-        "explode(array(text_a, text_b)) as text",
-        "xxhash64(block, text_a, text_b) as circle",
-    )
-    members = stack(
-        [
-            placed.join(spellings, ["block", "text"]),
-            placed.withColumn("circle", F.xxhash64("block", "text")),
-            with_values(named, "born").withColumn("circle", F.xxhash64("text")),
-        ]
-    )
-    # The lot orders those born at the same or an unknown time, and lets even them be sliced.
-    members = materialize(members.selectExpr("circle", "born", "hash(mrn) & 255 as lot", "mrn"))
-
-    def chain(rows: DataFrame, circles: Sequences) -> DataFrame:
-        order = ["born", "lot", "mrn"]
-        rows = circles.previous(rows, order, F.col("mrn"), "elder")
-        rows = circles.previous(rows, order, F.col("elder"), "next_elder")
-        return rows.selectExpr("mrn", "explode(array_compact(array(elder, next_elder))) as other")
-
-    return (
-        per_sequence(members, ["circle"], [F.struct("born", "lot")], chain)
-        .selectExpr("least(mrn, other) as mrn_a", "greatest(mrn, other) as mrn_b")
-        .distinct()
-    )
+    """Every pair that shares a ZIP code and nearly a name, or a name and a time of birth."""
+    names = records.selectExpr("mrn", "zip as block", "name as text")
+    births = with_values(records, "born").selectExpr("mrn", "name", "floor(born) as year")
+    elders = births.selectExpr("mrn as other", "name", "explode(array(year, year + 1)) as year")
+    peers = tiled_join(elders, births, ["name", "year"]).where("mrn != other")
+    peers = peers.selectExpr("least(mrn, other) as mrn_a", "greatest(mrn, other) as mrn_b")
+    return stack([namesake_pairs(names, max_edits).select(*PAIR), peers]).distinct()
