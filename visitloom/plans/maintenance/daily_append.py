@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
-from visitloom.functions.dates import local_time, within
+from visitloom.functions.dates import local_time
+from visitloom.operators.rows import stack
 from visitloom.sources import Source, read_table
 from visitloom.storage import StoredTable, materialize, output_folder
 
@@ -25,18 +26,43 @@ class MonthlyAppointments:
     def load_initial(self, appointment: DataFrame, before: date) -> None:
         """Store the rows loaded before a day or at an unknown time, unless that has been done."""
         if not self.table.exists():
-            is_initial = F.isnull("loaded_at") | (F.col("loaded_at") < local_time(before))
-            last_moment = f"{before - timedelta(days=1)} 23:59:59.999999"
-            self._append(appointment.where(is_initial), None, last_moment)
-
-    def append_new_days(self, appointment: DataFrame) -> None:
-        """Append what was loaded since, day by day. A day that was cut short is continued."""
-        mark = F.lit(self.table.version().notes["loaded_through"]).cast("timestamp_ntz")
-        fresh = materialize(appointment.where(F.col("loaded_at") > mark))
-        days = fresh.groupBy(F.to_date("loaded_at")).agg(F.max("loaded_at").cast("string"))
-        for day, last_moment in sorted(days.collect()):
-            on_day = within("loaded_at", local_time(day), local_time(day) + timedelta(days=1))
-            self._append(fresh.where(on_day), day.isoformat(), last_moment)
+            initial = _with_increment_day(appointment, before).where("increment_day is null")
+            self._append(initial, first_increment=before.isoformat(), last_load_day=None)
+
+    def append_missing(self, appointment: DataFrame) -> None:
+        """Append, day by day, the rows that the source has and the table lacks.
+
+        Rows are counted per load day on both sides, and only days with more in the source are
+        compared row by row. So a row is stored whenever it arrives, whatever its ``loaded_at``.
+        The source must only ever gain rows.
+        """
+        notes = self.table.version().notes
+        source = _with_increment_day(appointment, date.fromisoformat(notes["first_increment"]))
+        stored = self.table.read().select(*source.columns)
+        both = stack([source.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1))])
+        missing = F.sum("sign").alias("missing")
+
+        load_day = F.to_date("loaded_at")
+        short = dict(both.groupBy(load_day).agg(missing).where("missing > 0").collect())
+        if not short:
+            return
+        days = [day for day in short if day]
+        # The lower bound lets Parquet skip the files of all earlier days.
+        is_short = load_day.isin(days) & (F.col("loaded_at") >= local_time(min([*days, date.max])))
+        fresh = materialize(
+            both.where(is_short | (F.isnull("loaded_at") & F.lit(None in short)))
+            .groupBy(*source.columns)
+            .agg(missing)
+            .where("missing > 0")
+            .withColumn("missing", F.expr("explode(sequence(1, missing))"))
+            .drop("missing")
+        )
+        increments = fresh.select("increment_day").distinct().orderBy("increment_day").collect()
+        last_day = notes["last_load_day"]
+        for (day,) in increments:
+            last_day = max(last_day or "", day.isoformat()) if day else last_day
+            increment = fresh.where(F.col("increment_day").eqNullSafe(day))
+            self._append(increment, last_load_day=last_day)
 
     def monthly_counts(self) -> DataFrame:
         """Per month, the rows from the initial load and from increments, as stored."""
@@ -51,16 +77,16 @@ class MonthlyAppointments:
             )
         )
 
-    def _append(self, rows: DataFrame, day: str | None, loaded_through: str) -> None:
-        laid_out = rows.withColumns(
-            {"increment_day": F.lit(day).cast("date"), "appt_month": F.trunc("appt_date", "month")}
-        )
+    def _append(self, rows: DataFrame, **notes: str | None) -> None:
+        laid_out = rows.withColumn("appt_month", F.trunc("appt_date", "month"))
         # Rebalancing gathers a small month into one file and splits a large one among tasks.
-        self.table.append(
-            laid_out.hint("rebalance", "appt_month"),
-            last_load_day=day,
-            loaded_through=loaded_through,
-        )
+        self.table.append(laid_out.hint("rebalance", "appt_month"), **notes)
+
+
+def _with_increment_day(appointment: DataFrame, first: date) -> DataFrame:
+    """Add the load day of the rows loaded from the first increment on; null for the others."""
+    is_recent = F.col("loaded_at") >= local_time(first)
+    return appointment.withColumn("increment_day", F.when(is_recent, F.to_date("loaded_at")))
 
 
 def appointment_daily_append(
@@ -77,5 +103,5 @@ def appointment_daily_append(
     appointment = read_table(spark, source, "appointment")
     stored = MonthlyAppointments(spark, output_folder(spark, target, "appointment_by_month"))
     stored.load_initial(appointment, before=clock.as_of.date() - timedelta(days=recent_days - 1))
-    stored.append_new_days(appointment)
+    stored.append_missing(appointment)
     return stored.monthly_counts()
