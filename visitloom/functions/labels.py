@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal with optional outer spaces. The quantifiers never backtrack.
-_PLAIN_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:[.][0-9]++)?|[.][0-9]++) *+\z"
+PLAIN_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:[.][0-9]++)?|[.][0-9]++) *+\z"
 
 # Unicode's blocks from Basic Latin to Latin Extended-B, and Latin Extended Additional.
 _LATIN_CODE_POINTS = (*range(0x0250), *range(0x1E00, 0x1F00))
@@ -33,9 +33,8 @@ def text_flag(condition: Column) -> Column:
 
 
 def contains_any(text: Column, terms: Sequence[str]) -> Column:
-    """Whether the text contains one of the terms, with case; false for null."""
-    found = reduce(or_, (text.contains(term) for term in terms), F.lit(False))
-    return F.coalesce(found, F.lit(False))
+    """Whether the text contains one of the terms, with case. Parquet can apply this itself."""
+    return reduce(or_, (text.contains(term) for term in terms), F.lit(False))
 
 
 def recode(label: Column, groups: Mapping[str, Sequence[str]], default: str | None) -> Column:
@@ -59,7 +58,7 @@ def to_number(text: Column, strict: bool = False) -> Column:
 
     A bare cast would also take ``'NaN'``, ``'inf'`` and ``'3d'`` for numbers.
     """
-    number = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     if strict:
         return number.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), text)))
     return number
@@ -79,9 +78,13 @@ def plain_letters(text: Column) -> Column:
 
 def respell(label: Column, spellings: Iterable[str]) -> Column:
     """Give a label its listed spelling if it differs only in ASCII case or trailing spaces."""
-    return first_match(
-        ((label.rlike(rf"(?i)\A{re.escape(known)} *\z"), known) for known in spellings), label
-    )
+    to_upper = str.maketrans(ascii_lowercase, ascii_uppercase)
+    listed = {known.translate(to_upper): known for known in spellings}
+    if not listed:
+        return label
+    lookup = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values())))
+    respelled = F.coalesce(F.try_element_at(lookup, ascii_upper(F.rtrim(label))), label)
+    return F.when(label.isin(*listed.values()), label).otherwise(respelled)
 
 
 def respell_terms(text: Column, terms: Iterable[str]) -> Column:
