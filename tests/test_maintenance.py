@@ -18,13 +18,11 @@ from tests.support import (
     visit,
     write_warehouse,
 )
-from visitloom import FEED_END, SNAPSHOT, Warehouse
+from visitloom import FEED_END, SNAPSHOT, Rules, Warehouse
 from visitloom.operators.changes import apply_changes
-from visitloom.operators.joins import KeyFilter
 from visitloom.plans import maintenance, profile, quality, retention
-from visitloom.plans.maintenance.refresh import Model, RefreshedTable, patients_with_new_lookups
-from visitloom.plans.profile.mart import build_mart
-from visitloom.storage import KeyedTable, StoredTable
+from visitloom.plans.maintenance.refresh import reload_profile_lookups
+from visitloom.storage import KeyedTable, SettingsChanged, StoredTable
 
 
 def check(spark, job, source, target, **options):
@@ -39,8 +37,8 @@ def test_a_stopped_mart_build_leaves_the_old_mart_and_a_rerun_replaces_it(spark,
     assert StoredTable(spark, tmp_path / "out/prod/patient_mart").read().count() == 1
     check(spark, profile.profile_mart_build, messy, tmp_path / "out", environment="prod")
     assert [path.name for path in (tmp_path / "out/prod").iterdir()] == ["patient_mart"]
-    for view, status in [("visits", "Completed"), ("bookings", "Scheduled")]:
-        assert {row.appt_status for row in spark.table(f"prod_staged_{view}").collect()} == {status}
+    for model in (profile.completed_visits, profile.scheduled_visits):
+        assert_matches_sql(spark.table(f"prod_{model.__name__}"), messy, statement_for(model))
 
 
 def test_the_marts_name_in_the_catalog_follows_each_build(spark, messy, empty, tmp_path):
@@ -67,9 +65,28 @@ def test_the_gate_promotes_a_clean_mart_and_keeps_it_when_the_next_fails(spark,
         assert failures.read().count() == row.failures
 
 
-@pytest.mark.parametrize("capacity", [KeyFilter.CAPACITY, 0], ids=["filtered", "joined"])
-def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path, monkeypatch, capacity):
-    monkeypatch.setattr(KeyFilter, "CAPACITY", capacity)
+def redone_patients(spark, path):
+    return {row.mrn for row in StoredTable(spark, path).read().where("_layer > 0").collect()}
+
+
+@pytest.mark.parametrize(
+    ("job", "path", "also_affected"),
+    [
+        (maintenance.mart_incremental_refresh, "dev/patient_mart", {"moves house"}),
+        (
+            maintenance.profile_incremental_refresh,
+            "patient_profile_current",
+            {"churns", "loses booking", "books", "moves house"},
+        ),
+        (
+            maintenance.visit_totals_incremental_refresh,
+            "visit_totals_current",
+            {"churns", "loses booking", "books"},
+        ),
+    ],
+    ids=["mart", "profile", "totals"],
+)
+def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path, job, path, also_affected):
     source = write_warehouse(
         tmp_path / "in",
         appointment=[
@@ -81,26 +98,38 @@ def test_a_refresh_recomputes_only_the_affected_patients(spark, tmp_path, monkey
             booking("loses booking", 6, "2021-02-20"),
             visit("gives", 7, "2024-01-01"),
             visit("moves house", 8, "2024-01-01"),
+            visit("books", 9, "2024-01-01"),
+        ],
+        appointment_change=[
+            change(1, "update", "2024-03-01", visit("untouched", 7, "2024-01-01")),
+            change(2, "update", "2024-03-02", visit("takes", 7, "2024-01-01")),
+            change(3, "insert", "2024-03-02", booking("books", 10, "2024-06-01")),
         ],
-        appointment_change=[change(1, "update", "2024-03-02", visit("takes", 7, "2024-01-01"))],
         dim_patient_change=[change(1, "insert", "2024-03-02", {"patient_mrn": "moves house"})],
     )
-    check(spark, maintenance.profile_incremental_refresh, source, tmp_path)
-    table = StoredTable(spark, tmp_path / "patient_profile_current")
-    redone = {row.mrn for row in table.read().where("_layer > 0").collect()}
-    assert redone == {"ages out", "churns", "loses booking", "gives", "takes", "moves house"}
-    assert table.version().notes["clock"]["as_of"] == "2024-03-31T12:00:00"
-    ledger = StoredTable(spark, tmp_path / "patient_profile_current_applied_changes")
-    assert ledger.read().count() == 2
+    check(spark, job, source, tmp_path)
+    assert redone_patients(spark, tmp_path / path) == {"ages out", "gives", "takes"} | also_affected
+    table = StoredTable(spark, tmp_path / path)
+    assert table.version().notes["as_of"] == "2024-03-31T12:00:00"
+    inputs = StoredTable(spark, tmp_path / path / "inputs").read()
+    applied = inputs.where("source = 'appointment_change'").select("key", "state")
+    assert dict(applied.collect()) == {"7": 2, "10": 3}
 
     before = table.version()
-    maintenance.profile_incremental_refresh(spark, source, target=tmp_path)
+    job(spark, source, target=tmp_path)
     assert table.version() == before
 
 
-def test_a_refresh_of_too_many_patients_for_a_filter_equals_a_full_build(spark, messy, monkeypatch):
-    monkeypatch.setattr(KeyFilter, "CAPACITY", 0)
-    check(spark, maintenance.mart_incremental_refresh, messy, target=None)
+def test_a_refresh_continues_the_built_mart_under_its_catalog_name(spark, messy, tmp_path):
+    job, options = maintenance.mart_incremental_refresh, {"catalog_name": "one_mart"}
+    profile.profile_mart_build(spark, messy, target=tmp_path, **options)
+    built = StoredTable(spark, tmp_path / "dev/patient_mart").version()
+    job(spark, messy, target=tmp_path, **options)
+    assert StoredTable(spark, tmp_path / "dev/patient_mart").version().folders[:-1] == built.folders
+    assert [path.name for path in tmp_path.glob("*/*")] == ["patient_mart"]
+    assert_matches_sql(spark.newSession().table("one_mart"), messy, statement_for(job))
+    with pytest.raises(SettingsChanged):
+        job(spark, messy, rules=Rules(age_bands={"any": 0}), target=tmp_path)
 
 
 def test_refreshes_with_stops_and_late_changes_end_in_a_full_build(spark, tmp_path):
@@ -109,9 +138,9 @@ def test_refreshes_with_stops_and_late_changes_end_in_a_full_build(spark, tmp_pa
     on_time = {name: rows[::2] for name, rows in feeds.items()}
     source = write_warehouse(tmp_path / "in", **tables, **on_time)
     job = maintenance.mart_incremental_refresh
-    with stopping_at_commit(2):
+    with stopping_at_commit(4):
         job(spark, source, target=tmp_path)
-    stored = KeyedTable(spark, tmp_path / "patient_mart_current", ["mrn"])
+    stored = KeyedTable(spark, tmp_path / "dev/patient_mart", ["mrn"])
     assert_matches_sql(stored.read(), source, statement_for(profile.profile_mart_build))
     check(spark, job, source, tmp_path)
     for name, rows in feeds.items():
@@ -130,24 +159,27 @@ def test_a_refresh_can_move_the_clock_alone_in_either_direction(spark, messy, tm
         assert_same_rows(rows_of(stored), rows_of(profile.visit_totals(spark, current, clock)))
 
 
-def test_a_refresh_takes_in_changes_to_lookups_that_have_no_feed(spark, tmp_path):
-    tables = {
-        "appointment": [visit(mrn, 1, "2024-01-01") for mrn in "ABCD"],
-        "dim_patient": [{"patient_mrn": "C", "patient_zip_code": "00001"}],
-    }
-    added = {
-        "patient": [{"mrn": "A"}] * 2,
-        "patient_language": [{"pat_mrn_id": "B"}] * 3,
-        "population_zipcode_irs": [{"zip": "00001"}] * 4,
-    }
-    before = Warehouse(spark, write_warehouse(tmp_path / "before", **tables))
-    after = Warehouse(spark, write_warehouse(tmp_path / "after", **tables, **added))
-    affected = patients_with_new_lookups(before, after)
-    assert sorted(row.mrn for row in affected.collect()) == ["A", "B", "C"]
-    table = RefreshedTable(spark, str(tmp_path / "mart"), Model(build_mart))
-    table.build_if_missing(before, SNAPSHOT)
-    table.refresh(after, SNAPSHOT, also=affected)
-    assert "".join(sorted(row.mrn for row in table.rows.read().collect())) == "AABBBCCCCD"
+@pytest.mark.parametrize("path", ["patient_profile_current", "patient_profile_stored"])
+def test_a_refresh_takes_in_changes_to_lookups_that_have_no_feed(spark, tmp_path, path):
+    source = write_warehouse(
+        tmp_path / "in",
+        appointment=[visit(mrn, 1, "2024-01-01", visit_prov_id=mrn) for mrn in "ABCDEF"],
+        dim_patient=[{"patient_mrn": "C", "patient_zip_code": "00001"}],
+        patient=[{"mrn": "E"}, {"mrn": "F"}],
+    )
+
+    def refreshed():
+        if path == "patient_profile_stored":
+            return reload_profile_lookups(spark, source, {}, target=tmp_path)
+        return maintenance.profile_incremental_refresh(spark, source, target=tmp_path)
+
+    refreshed()
+    deliver(source, "patient", [{"mrn": "A", "race_1": "Asian"}, {"mrn": "E"}])
+    deliver(source, "patient_language", [{"pat_mrn_id": "B", "pt_language": "Spanish"}])
+    deliver(source, "population_zipcode_irs", [{"zip": "00001", "county": "Lake"}])
+    deliver(source, "provider_panel", [{"visit_prov_id": "D"}])
+    assert_same_rows(rows_of(refreshed()), rows_of(profile.patient_profile(spark, source)))
+    assert redone_patients(spark, tmp_path / path) == set("ABCDE")
 
 
 def test_merging_twice_changes_nothing_and_keyless_changes_are_set_aside(spark, messy, tmp_path):
@@ -186,6 +218,30 @@ def test_daily_appends_resume_and_leave_other_months_alone(spark, tmp_path):
     assert files == {path: path.stat().st_mtime_ns for path in old_month.rglob("*.parquet")}
 
 
+def test_later_deliveries_are_stored_once_whatever_their_load_time(spark, tmp_path):
+    def loaded(*times):
+        return [visit("A", 1, "2024-02-01", loaded_at=time) for time in times]
+
+    job = maintenance.appointment_daily_append
+    source = write_warehouse(tmp_path / "in", appointment=loaded("2024-02-25", None, "2099-01-01"))
+    job(spark, source, target=tmp_path)
+    deliver(source, "appointment", loaded("2024-02-25", "2024-02-25", None, "2020-01-01"))
+    with stopping_at_commit(2):
+        job(spark, source, target=tmp_path)
+    deliver(source, "appointment", loaded("2024-02-24", "2099-01-01"))
+    check(spark, job, source, tmp_path)
+    table = StoredTable(spark, tmp_path / "appointment_by_month", partition_by="appt_month")
+    assert_matches_sql(table.read().drop("appt_month", "increment_day"), source, "from appointment")
+
+
+def test_a_repeated_or_stopped_run_is_logged_once(spark, messy, tmp_path):
+    with stopping_at_commit(6):
+        maintenance.mart_run_history(spark, messy, target=tmp_path, environment="logged")
+    check(spark, maintenance.mart_run_history, messy, tmp_path, environment="logged")
+    latest = statement_for(maintenance.mart_incremental_refresh)
+    assert_matches_sql(spark.table("logged_patient_mart"), messy, latest)
+
+
 def test_a_backfill_finishes_missing_months_and_rebuilds_only_those_asked(spark, messy, tmp_path):
     job = maintenance.monthly_snapshot_backfill
     table = StoredTable(spark, tmp_path / "patient_snapshot", partition_by="snapshot_date")

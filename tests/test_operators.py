@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, edit_distance, frame, rows_of, solve
 from visitloom.operators.communities import find_communities
 from visitloom.operators.fuzzy import similar_texts
 from visitloom.operators.graphs import connected_components, follow_pointers, page_rank
-from visitloom.operators.joins import KeyFilter, join_summary, tiled_join
+from visitloom.operators.joins import join_summary, tiled_join
 from visitloom.operators.learning import Features, fit_probability
 from visitloom.operators.sequences import (
     CROWDED_ROWS_SETTING,
@@ -115,14 +115,6 @@ def test_a_frequent_key_is_split_when_joined_to_a_summary(spark, configure, caps
     assert is_split and not plain_is_split
 
 
-def test_a_key_filter_passes_all_rows_of_its_keys_and_hardly_any_others(spark):
-    rows = spark.range(40_000).selectExpr("nullif(string(id div 2), '7') k")
-    wanted = frame(spark, "k string", [(None,), *((str(n),) for n in range(100, 1100))])
-    passed = [row.k for row in KeyFilter(wanted, "k").narrow(rows, "k").collect()]
-    assert sum(key is None or 100 <= int(key) < 1100 for key in passed) == 2002
-    assert len(passed) < 2010
-
-
 @pytest.mark.parametrize(("max_edits", "bucket_size"), [(1, 1000), (2, 1000), (2, 2), (3, 20)])
 def test_similar_texts_misses_no_pair(spark, dice, max_edits, bucket_size):
     def mistype(text):

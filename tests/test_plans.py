@@ -3,8 +3,18 @@
 import re
 
 import pytest
-
-from visitloom.plans import population, profile, quality, retention, utilization
+from pyspark.sql import DataFrameWriter
+
+from visitloom.plans import (
+    identity,
+    maintenance,
+    population,
+    profile,
+    quality,
+    retention,
+    steps,
+    utilization,
+)
 from visitloom.sources import Warehouse, read_table
 from visitloom.sources.schemas import PATIENT_KEYS
 
@@ -35,12 +45,13 @@ def test_visit_totals_take_one_narrow_filtered_scan_and_one_shuffle(plan_of):
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Sort" not in plan
 
 
-def test_the_profile_reduces_appointments_before_shuffling_and_shuffles_each_input_once(plan_of):
-    plan = plan_of(profile.patient_profile)
+@pytest.mark.parametrize("job", [profile.patient_profile, profile.profile_view])
+def test_the_profile_reduces_appointments_first_and_shuffles_each_input_once(plan_of, job):
+    plan = plan_of(job)
     scans = appointment_scans(plan)
     assert len(scans) == 2 and all("GreaterThanOrEqual(appt_date" in scan for scan in scans)
     assert re.search(r"WindowGroupLimit .* 1, Partial", plan) and "partial_count" in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(mrn", plan)) == 5
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*mrn", plan)) == 5
     assert "SortAggregate" not in plan
 
 
@@ -68,3 +79,35 @@ def test_sources_bucketed_by_record_number_need_no_shuffle(spark, messy, capsys,
 )
 def test_no_join_compares_all_pairs_and_no_row_passes_through_python(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan_of(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (quality.check_unique, 2),
+        (quality.stale_booking_audit, 3),
+        (maintenance.encounter_dedup, 1),
+        (identity.patient_profile_deduplicated, 1),
+        (utilization.high_utilizers, 2),
+        # Two for the first build, and two for the refresh.
+        (maintenance.profile_incremental_refresh, 4),
+    ],
+)
+def test_scans_of_the_appointments_over_all_steps_of_a_job(plan_of, monkeypatch, job, scans):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert len(appointment_scans(plan_of(job))) == scans
+
+
+def test_labels_in_any_case_take_no_regular_expression(plan_of):
+    assert "RLIKE" not in plan_of(profile.visit_totals_any_case)
+
+
+def test_the_search_for_trainees_reaches_the_files(plan_of):
+    (scan,) = appointment_scans(plan_of(steps.trainee_visits))
+    assert "StringContains(visit_provider_type,Fellow)" in scan

@@ -1,18 +1,15 @@
 """The profile on cases that were worked out by hand. The patients are made up for these tests."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import at, booking, deliver, rows_of, visit, write_warehouse
+from tests.support import at, booking, rows_of, visit, write_warehouse
 from visitloom import SNAPSHOT, Rules, Warehouse
 from visitloom.plans import profile
-from visitloom.plans.profile.view import publish_profile
 from visitloom.rules import HISPANIC_GROUPS, STANDARD_RULES, UNKNOWN_RACE
 from visitloom.sources.schemas import SCHEMAS
 from visitloom.sources.spelling import in_any_case
-from visitloom.storage import read_view
 
 VISIT_COLUMNS = """mrn csn appt_date appt_group dept_specialty_name visit_prov_id
     visit_provider_type fin_class_name age""".split()
@@ -201,13 +198,3 @@ def test_labels_can_be_read_in_any_case(spark, tmp_path):
     found = profile.patient_profile(spark, in_any_case(Warehouse(spark, source))).collect()
     columns = "most_recent_financial_class", "is_resident", "pt_language"
     assert values(found, *columns) == {"A": ("Medicaid", "TRUE", "Unknown")}
-
-
-def test_the_view_follows_the_present_time_and_new_source_files(spark, tmp_path):
-    now = datetime.now()
-    source = write_warehouse(tmp_path, appointment=[visit("A", 1, now - timedelta(days=400))])
-    publish_profile(spark, source, view="live_profile")
-    columns = "total_visits", "12_month_churn"
-    assert values(spark.sql("select * from live_profile").collect(), *columns) == {"A": (1, "TRUE")}
-    deliver(source, "appointment", [visit("A", 2, now - timedelta(days=3))])
-    assert values(read_view(spark, "live_profile").collect(), *columns) == {"A": (2, "FALSE")}

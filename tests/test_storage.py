@@ -3,12 +3,13 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, rows_of
-from visitloom.storage import KeyedTable, StoredTable, materialize
+from visitloom.storage import KeyedTable, StoredTable, materialize, scratch_tables
 from visitloom.storage.files import SharedPath
 from visitloom.storage.workspace import shared_folder
 
@@ -94,3 +95,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_tables(spark) as keep:
+        files = [Path(urlparse(name).path) for name in keep(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3

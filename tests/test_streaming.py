@@ -16,7 +16,7 @@ from tests.support import (
     write_warehouse,
 )
 from visitloom import FEED_END, streaming
-from visitloom.storage import KeyedTable, SettingsChanged
+from visitloom.storage import KeyedTable, SettingsChanged, StoredTable
 from visitloom.streaming.runner import Pace
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -25,11 +25,12 @@ ONE_FILE = Pace(files_per_batch=1)
 STREAMS = {
     "stream_visit_totals": ("appointment", 2),
     "stream_latest_visit": ("appointment", 2),
-    "stream_daily_center_volume": ("appointment", 2),
+    "stream_daily_center_volume": ("appointment", 3),
     "stream_load_quality": ("appointment", 2),
     "stream_lapse_alerts": ("appointment", 3),
     "stream_cancel_rebook": ("appointment_change", 3),
-    "stream_open_bookings": ("appointment_change", 5),
+    "stream_open_bookings": ("appointment_change", 10),
+    "stream_churn_moving_clock": ("appointment_change", 10),
     "stream_dim_patient_upsert": ("dim_patient_change", 4),
 }
 
@@ -93,3 +94,39 @@ def test_a_stream_is_not_continued_under_another_clock(spark, messy, tmp_path):
     streaming.stream_visit_totals(spark, messy, target=tmp_path)
     with pytest.raises(SettingsChanged, match="2024-02-29"):
         streaming.stream_visit_totals(spark, messy, FEED_END, target=tmp_path)
+
+
+@pytest.mark.parametrize("job", [streaming.stream_visit_totals, streaming.stream_lapse_alerts])
+def test_a_folder_without_files_gives_an_empty_table(spark, empty, tmp_path, job):
+    assert_matches_sql(job(spark, {"appointment": tmp_path}), empty, statement_for(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed", "row"),
+    [
+        (streaming.stream_lapse_alerts, "appointment", visit("7", 7, "2023-01-01")),
+        (streaming.stream_daily_center_volume, "appointment", visit("7", 7, "2022-01-01")),
+        (
+            streaming.stream_open_bookings,
+            "appointment_change",
+            change(1, "delete", "2024-03-02", {"csn": 7}),
+        ),
+    ],
+    ids=["lapses", "volume", "bookings"],
+)
+def test_a_batch_of_one_row_reads_one_bucket(spark, tmp_path, monkeypatch, job, streamed, row):
+    rows = [visit(str(n), 100 + n, f"2022-01-{1 + n % 28:02}") for n in range(60)]
+    rows += [booking(str(n), n, "2024-06-01") for n in range(60)]
+    source = write_warehouse(tmp_path / "in", appointment=rows)
+    job(spark, source, target=tmp_path)
+    read, buckets_read = StoredTable.read, []
+
+    def note_buckets(table, version=None):
+        folders = (version or table.version()).folders
+        buckets_read.append({name.split("/")[0] for name in folders if name.startswith("bucket=")})
+        return read(table, version)
+
+    monkeypatch.setattr(StoredTable, "read", note_buckets)
+    deliver(source, streamed, [row])
+    assert_matches_sql(job(spark, source, target=tmp_path), source, statement_for(job))
+    assert max(map(len, buckets_read)) == 1

@@ -13,8 +13,8 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from visitloom.clock import Clock
-from visitloom.jobs import JOBS
+from visitloom.clock import Clock, LiveClock
+from visitloom.jobs import COMMANDS
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.session import create_session
 from visitloom.sources import SchemaError, Warehouse
@@ -29,7 +29,7 @@ _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = build_parser().parse_args(arguments)
-    job = JOBS[options.job]
+    job = COMMANDS[options.job]
     parameters = _job_parameters(job, options)
     spark = create_session(f"visitloom {options.job}")
     tables = Warehouse(spark, options.source, **dict(options.table))
@@ -51,7 +51,7 @@ def build_parser() -> ArgumentParser:
     """The parser for all jobs."""
     parser = ArgumentParser(prog="visitloom", description="Outpatient analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -115,7 +115,9 @@ def _job_parameters(job: Callable[..., DataFrame], options: Namespace) -> dict[s
     values = {name: getattr(options, name, None) for name in _own_parameters(job)}
     if "clock" in values:
         as_of = options.as_of or datetime.now()
-        values["clock"] = Clock(as_of, options.lookback_months, options.future_bookings_only)
+        is_live = options.as_of is None and _own_parameters(job)["clock"].default is None
+        kind = LiveClock if is_live else Clock
+        values["clock"] = kind(as_of, options.lookback_months, options.future_bookings_only)
     if values.get("since"):
         values["since"] = replace(values["clock"], as_of=options.since)
     if "pace" in values:

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitloom.functions.dates import local_time, month_floor, shift_months
+from visitloom.functions.dates import month_floor, shift_months
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,15 @@ class Clock:
         if self.lookback_months < 1:
             raise ValueError("lookback_months must be at least 1")
 
+    @property
+    def now_sql(self) -> str:
+        """The as-of time in SQL."""
+        return f"timestamp_ntz '{self.as_of.isoformat()}'"
+
     @property
     def now(self) -> Column:
         """The as-of time."""
-        return local_time(self.as_of)
+        return F.expr(self.now_sql)
 
     @property
     def lookback_start(self) -> Column:
@@ -72,9 +77,9 @@ class LiveClock(Clock):
     """A clock for views: Spark reads it anew, once, for each query."""
 
     @property
-    def now(self) -> Column:
+    def now_sql(self) -> str:
         """The local time at which the query starts."""
-        return F.localtimestamp()
+        return "localtimestamp()"
 
 
 # The reporting period that jobs use unless they are given a clock: the time at which the

@@ -20,6 +20,7 @@ from visitloom.plans import (
     steps,
     utilization,
 )
+from visitloom.plans.profile.view import deploy_views, publish_profile
 
 PACKAGES = (
     profile,
@@ -39,3 +40,6 @@ PACKAGES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in PACKAGES for name in package.__all__
 }
+
+# The command line also offers the jobs whose views follow the present time.
+COMMANDS = {"deploy_views": deploy_views, "publish_profile": publish_profile, **JOBS}

@@ -89,39 +89,3 @@ def tiled_join(
     visiting = placed(left, F.explode(F.sequence(F.lit(0), tile_count - 1)))
     dealt = placed(right, F.pmod(F.xxhash64(*right.columns), tile_count))
     return visiting.join(dealt, [*keys, "_tile"]).drop("_tile")
-
-
-class KeyFilter:
-    """Narrows a large table to a set of keys where it is read, without shuffling it.
-
-    Each key sets one of 2**27 bits, and these are broadcast as at most 2**21 rows of 64 bits,
-    however many keys there are. Every row of a given key passes, null included. Another key passes
-    only if it shares a bit with one of them, and then with all its rows, so per-key results that
-    are computed from the narrowed table are right. Keys must have the same type on both sides.
-    """
-
-    # With this many keys, about one in nine of the others passes too.
-    CAPACITY = 1 << 24
-
-    def __init__(self, keys: DataFrame, column: str):
-        word, bit = self._position(column)
-        self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-
-    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose key may be in the set."""
-        return self._join(rows, column, "left_semi")
-
-    def rest(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows that ``narrow`` leaves out, whose key is certainly not in the set."""
-        return self._join(rows, column, "left_anti")
-
-    def _join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
-        word, bit = self._position(column)
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return rows.join(F.broadcast(self._words), is_set, how)
-
-    @staticmethod
-    def _position(column: str) -> tuple[Column, Column]:
-        hashed = f"xxhash64(`{column}`)"
-        word = F.expr(f"shiftrightunsigned({hashed}, 64 - 21)")
-        return word, F.expr(f"shiftleft(1L, int({hashed} & 63))")

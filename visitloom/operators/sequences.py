@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitloom.operators.joins import join_groups
@@ -24,8 +24,9 @@ from visitloom.storage import materialize
 CROWDED_ROWS_SETTING = "spark.visitloom.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 50_000
 
-# A key outside the 1,000 most frequent has under a thousandth of the rows and can stay whole.
-_MOST_CROWDED_KEYS = 1_000
+# A key outside the n most frequent has under an n-th of the rows. With n at least the number of
+# shuffle partitions, it fills less than an average one and can stay whole.
+_LEAST_KEYS_CONSIDERED = 1_000
 _SIGHTINGS_WHEN_CROWDED = 50
 
 Order = Sequence[Column | str]
@@ -181,7 +182,7 @@ def number_rows(
 
 def _unfold(placed: DataFrame, name: str) -> DataFrame:
     """Repeat each row ``_copies`` times with numbers up to ``_last``, a long run in many tasks."""
-    step = _crowded_rows(placed)
+    step = crowded_rows(placed.sparkSession)
     starts = F.explode(F.expr(f"sequence(_last - _copies + 1, _last, {step})"))
     numbers = F.explode(F.expr(f"sequence(int(_start), int(least(_start + {step - 1}, _last)))"))
     runs = spread(placed.withColumn("_start", starts), "_start")
@@ -193,12 +194,12 @@ def crowded_keys(rows: DataFrame, key: str) -> Column | None:
 
     Runs one small job, which estimates frequencies from a thin sample of the key column.
     """
-    threshold = _crowded_rows(rows)
+    threshold = crowded_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_WHEN_CROWDED / threshold)
     sightings = rows.select(key).sample(fraction, seed=0).rollup(key)
     counts = sightings.agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
     frequent = counts.where(f"seen >= {threshold * fraction}").orderBy(F.desc("seen"))
-    top = frequent.take(_MOST_CROWDED_KEYS + 1)
+    top = frequent.take(max(_LEAST_KEYS_CONSIDERED, shuffle_partitions(rows)) + 1)
     fair_share = 0
     if top and rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, None) is None:
         fair_share = top[0].seen / shuffle_partitions(rows)
@@ -209,5 +210,6 @@ def crowded_keys(rows: DataFrame, key: str) -> Column | None:
     return F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
 
 
-def _crowded_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
+def crowded_rows(spark: SparkSession) -> int:
+    """How many rows make a key crowded in a session."""
+    return int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))

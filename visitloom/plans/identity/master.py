@@ -10,11 +10,12 @@ from visitloom.functions.patients import resolved_gender
 from visitloom.operators.joins import enrich
 from visitloom.operators.rows import fullest_per_key, stack, with_values
 from visitloom.plans.maintenance.merges import current_encounters
+from visitloom.plans.profile.staging import is_visit_or_booking
 from visitloom.plans.profile.view import build_profile
 from visitloom.rules import STANDARD_RULES, UNKNOWN, Rules
 from visitloom.sources import Source, Warehouse
 from visitloom.sources.schemas import INTENDED_KEYS, PATIENT_KEYS
-from visitloom.storage import StoredTable, output_folder
+from visitloom.storage import StoredTable, materialize, output_folder
 
 
 def master_records(tables: Warehouse, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -71,5 +72,6 @@ def patient_profile_deduplicated(
     tables = Warehouse(spark, source)
     lookups = {name: key for name, key in INTENDED_KEYS.items() if name != "appointment"}
     cleaned = {name: fullest_per_key(tables[name], key) for name, key in lookups.items()}
-    cleaned["appointment"] = current_encounters(tables["appointment"])
+    encounters = current_encounters(tables["appointment"]).where(is_visit_or_booking(clock))
+    cleaned["appointment"] = materialize(encounters)
     return build_profile(Warehouse(spark, tables, **cleaned), clock, rules)

@@ -31,6 +31,24 @@ PATIENT_PROFILE_DEDUPLICATED = f"""
 with {", ".join(f"{name} as {_fullest(name)}" for name in INTENDED_KEYS if name != "appointment")}
 select * from ({patient_tables(f"({ENCOUNTER_DEDUP})")} {profile_rows()})"""
 
+_TRAITS = ["county", "race", "gender", "age_bucket"]
+_MASKING_LEVELS = ", ".join(
+    f"""level{level} as (
+    select *, {level} masked_traits,
+        count(*) over (partition by {", ".join([*_TRAITS[level:], "true"])}) >= 11 released
+    from left{level}
+), left{level + 1} as (
+    select * exclude (masked_traits, released) from level{level} where not released)"""
+    for level in range(5)
+)
+PROFILE_MASKED_EXTRACT = f"""
+with left0 as ({PATIENT_PROFILE_DEDUPLICATED}), {_MASKING_LEVELS}
+select masked_traits,
+    {", ".join(f"if(masked_traits > {n}, null, {name}) {name}" for n, name in enumerate(_TRAITS))},
+    most_recent_financial_class, new_patient, "12_month_churn", "24_month_churn", total_visits,
+    pcp_population
+from ({" union all ".join(f"from level{level}" for level in range(5))}) where released"""
+
 MRN_MERGE_SURVIVORS = """
 with recursive pointer as (
     select distinct on (old_mrn) old_mrn, new_mrn from mrn_merge

@@ -2,6 +2,7 @@
 
 from visitloom.plans.maintenance.daily_append import appointment_daily_append
 from visitloom.plans.maintenance.extracts import extract_ingest
+from visitloom.plans.maintenance.facts import visit_fact_build
 from visitloom.plans.maintenance.merges import (
     appointment_merge,
     dim_patient_history,
@@ -13,6 +14,7 @@ from visitloom.plans.maintenance.refresh import (
     profile_incremental_refresh,
     visit_totals_incremental_refresh,
 )
+from visitloom.plans.maintenance.runs import mart_run_history
 from visitloom.plans.maintenance.snapshots import monthly_snapshot_backfill
 
 __all__ = [
@@ -22,8 +24,10 @@ __all__ = [
     "encounter_dedup",
     "extract_ingest",
     "mart_incremental_refresh",
+    "mart_run_history",
     "monthly_snapshot_backfill",
     "profile_incremental_refresh",
+    "visit_fact_build",
     "visit_totals_change_log",
     "visit_totals_incremental_refresh",
 ]

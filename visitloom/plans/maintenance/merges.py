@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.clock import FEED_END, Clock
+from visitloom.functions.dates import reversed_time
 from visitloom.operators.changes import apply_changes, version_history
-from visitloom.operators.checks import repeated_keys
-from visitloom.operators.joins import KeyFilter, enrich
-from visitloom.operators.rows import ascending, first_per_key, stack, with_values
 from visitloom.plans.profile.activity import has_churned, patient_activity
 from visitloom.sources import Source, Warehouse, read_table
-from visitloom.storage import StoredTable, materialize, output_folder
+from visitloom.storage import StoredTable, output_folder
 
 
 def appointment_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -44,23 +42,18 @@ def dim_patient_history(
 def current_encounters(appointment: DataFrame) -> DataFrame:
     """The last-loaded whole row of each encounter, with the ``source_rows`` it stands for.
 
-    Rows without an encounter number are merged only with their exact copies.
+    Rows without an encounter number are merged only with their exact copies. It takes one scan,
+    and repeats are folded before the shuffle.
     """
-    columns = appointment.columns
-    others = [column for column in columns if column not in ("csn", "loaded_at")]
-    last_loaded_first = [F.desc_nulls_last("loaded_at"), *ascending(others)]
-    # Most encounters have one row, and these go from the scan to the result without a shuffle.
-    repeats = materialize(repeated_keys(appointment, ["csn"]))
-    repeated, numbered = KeyFilter(repeats, "csn"), with_values(appointment, "csn")
-    chosen = first_per_key(repeated.narrow(numbered, "csn"), ["csn"], last_loaded_first)
-    unnumbered = appointment.where("csn is null").groupBy(*columns)
-    return stack(
-        [
-            repeated.rest(numbered, "csn"),
-            enrich(chosen, repeats, "csn"),
-            unnumbered.agg(F.count("*").alias("row_count")),
-        ]
-    ).selectExpr(*columns, "nvl(row_count, 1) as source_rows")
+    others = [column for column in appointment.columns if column not in ("csn", "loaded_at")]
+    order = [reversed_time("loaded_at"), *map(F.col, others)]
+    last_loaded_first = F.struct(*(part for value in order for part in (value.isNull(), value)))
+    whole_row = F.struct(*appointment.columns)
+    return (
+        appointment.groupBy("csn", F.when(F.isnull("csn"), whole_row).alias("unnumbered"))
+        .agg(F.min_by(whole_row, last_loaded_first).alias("row"), F.count("*").alias("source_rows"))
+        .select("row.*", "source_rows")
+    )
 
 
 def encounter_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,180 +1,21 @@
-"""Keeping stored per-patient models current without rebuilding them.
-
-A patient's rows go out of date in two ways: a change feed touches their source rows, or a cutoff
-moves past one of their appointments. A refresh finds these patients, runs the model on their source
-rows alone and upserts the result, so the table equals a full build on the changed sources.
-
-The sources are a snapshot and the feeds of all changes since. ``patient``, ``patient_language`` and
-the ZIP codes have no feed; ``patients_with_new_lookups`` finds who is affected when they change.
-"""
+"""Keeping the stored mart, profile and visit totals current without rebuilding them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.clock import FEED_END, Clock
-from visitloom.functions.dates import within
-from visitloom.functions.patients import has_status
-from visitloom.operators.changes import apply_changes
-from visitloom.operators.joins import KeyFilter, join_groups, keep_matches
-from visitloom.operators.rows import stack
+from visitloom.clock import FEED_END, SNAPSHOT, Clock
 from visitloom.plans.profile.activity import build_visit_totals
-from visitloom.plans.profile.mart import build_mart
+from visitloom.plans.profile.mart import environment_folder, stored_mart
+from visitloom.plans.profile.stored import Model, StoredModel
 from visitloom.plans.profile.view import build_profile
-from visitloom.rules import CHURN_HORIZONS, COMPLETED, SCHEDULED, STANDARD_RULES, Rules
+from visitloom.rules import CHURN_HORIZONS, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.sources.schemas import PATIENT_KEYS
-from visitloom.storage import KeyedTable, StoredTable, materialize, output_folder, pin_settings
-
-_FEED_KEYS = {"appointment": "csn", "dim_patient": "patient_mrn"}
-_RECORD_NUMBERS = {"appointment": "mrn", **PATIENT_KEYS}
-
-
-@dataclass(frozen=True)
-class Model:
-    """A model in which a patient's rows follow from their own visits, bookings and lookup rows.
-
-    Attributes:
-        build: Computes the rows, which have an ``mrn``.
-        churn_horizons: The months of the churn flags in it.
-        last_visit: Its column with the time of the latest visit, if it has one. This narrows down
-            whom a moved churn cutoff affects.
-    """
-
-    build: Callable[[Warehouse, Clock], DataFrame]
-    churn_horizons: Sequence[int] = ()
-    last_visit: str | None = None
-
-
-class RefreshedTable:
-    """A stored model, with the clock it stands at and a ledger of the changes applied to it."""
-
-    def __init__(self, spark: SparkSession, path: str, model: Model):
-        self.rows = KeyedTable(spark, path, ["mrn"])
-        self.ledger = StoredTable(spark, f"{path}_applied_changes")
-        self._model = model
-
-    def build_if_missing(self, tables: Warehouse, clock: Clock) -> None:
-        """Store a full build on the snapshot, unless the table already exists."""
-        if not self.rows.exists():
-            self.rows.replace(self._model.build(tables, clock), clock=_to_note(clock))
-
-    def refresh(self, tables: Warehouse, clock: Clock, also: DataFrame | None = None) -> None:
-        """Apply the changes not yet in the ledger, move to ``clock`` and redo the mrn in ``also``.
-
-        The ledger is written last. After a stop just before that, the same patients are recomputed
-        to the same rows.
-        """
-        stored_clock = _from_note(self.rows.version().notes["clock"])
-        pending = {table: self._pending(tables, f"{table}_change") for table in _FEED_KEYS}
-        entries = stack(feed.select("feed", "change_id") for feed in pending.values())
-        if stored_clock == clock and also is None and entries.isEmpty():
-            return
-        versions = _relevant_versions(tables, stored_clock, clock)
-        causes = [
-            keep_matches(versions, pending["appointment"], "csn"),
-            pending["dim_patient"].selectExpr("patient_mrn as mrn"),
-            *self._touched_by_clock(versions, stored_clock, clock),
-            *([] if also is None else [also]),
-        ]
-        affected = materialize(stack(cause.select("mrn") for cause in causes).distinct())
-        recomputed = self._model.build(_current_sources_of(affected, tables), clock)
-        self.rows.upsert(recomputed, clear=affected, clock=_to_note(clock))
-        self.ledger.append(entries.distinct().withColumn("applied_as_of", clock.now))
-
-    def _pending(self, tables: Warehouse, feed: str) -> DataFrame:
-        changes = tables[feed].withColumn("feed", F.lit(feed))
-        if not self.ledger.exists():
-            return changes
-        return changes.join(self.ledger.read(), ["feed", "change_id"], "left_anti")
-
-    def _touched_by_clock(self, appointment: DataFrame, old: Clock, new: Clock) -> list[DataFrame]:
-        touched = []
-        visit_crossed = _between("appt_date", old.lookback_start, new.lookback_start)
-        booking_crossed = _between("appt_date", old.bookings_start, new.bookings_start)
-        stored = self.rows.read()
-        for months in self._model.churn_horizons:
-            cutoffs = old.months_ago(months), new.months_ago(months)
-            if self._model.last_visit:
-                touched.append(stored.where(_between(self._model.last_visit, *cutoffs)))
-            else:
-                visit_crossed |= _between("appt_date", *cutoffs)
-        visit_crossed &= has_status(COMPLETED)
-        booking_crossed &= has_status(SCHEDULED)
-        return [appointment.where(visit_crossed | booking_crossed), *touched]
-
-
-def _relevant_versions(tables: Warehouse, old: Clock, new: Clock) -> DataFrame:
-    """Every row that an appointment has ever had, if it is a visit or booking by either clock."""
-    in_lookback = F.col("appt_date") >= F.least(old.lookback_start, new.lookback_start)
-    versions = stack([tables["appointment"], tables["appointment_change"]])
-    return versions.where(has_status(COMPLETED, SCHEDULED) & in_lookback)
-
-
-def _between(time: str, one: Column, other: Column) -> Column:
-    return within(time, F.least(one, other), F.greatest(one, other))
-
-
-def _current_sources_of(patients: DataFrame, tables: Warehouse) -> Warehouse:
-    """The sources with all changes applied, narrowed to some patients.
-
-    A filter does that without a shuffle, unless there are too many patients for it.
-    """
-    fits_filter = patients.count() <= KeyFilter.CAPACITY
-    wanted = KeyFilter(patients, "mrn")
-
-    def narrow(rows: DataFrame, table: str) -> DataFrame:
-        mrn = _RECORD_NUMBERS[table]
-        if fits_filter:
-            return wanted.narrow(rows, mrn)
-        return join_groups(rows, patients.toDF(mrn), [mrn], "left_semi")
-
-    current = {table: narrow(tables[table], table) for table in _RECORD_NUMBERS}
-    for table, key in _FEED_KEYS.items():
-        changed = apply_changes(current[table], tables[f"{table}_change"], key)
-        current[table] = narrow(changed, table)
-    return Warehouse(tables.spark, tables, **current)
-
-
-def patients_with_new_lookups(before: Warehouse, after: Warehouse) -> DataFrame:
-    """The ``mrn`` of everyone whose rows in the lookups without a feed differ between two loads."""
-
-    def differences(table: str) -> DataFrame:
-        old, new = before[table], after[table]
-        return old.exceptAll(new).unionByName(new.exceptAll(old))
-
-    zips = differences("population_zipcode_irs").selectExpr("zip as patient_zip_code")
-    addresses = stack([after["dim_patient"], after["dim_patient_change"]])
-    return stack(
-        [
-            differences("patient").select("mrn"),
-            differences("patient_language").selectExpr("pat_mrn_id as mrn"),
-            addresses.join(zips, "patient_zip_code", "left_semi").selectExpr("patient_mrn as mrn"),
-        ]
-    ).distinct()
-
-
-def _to_note(clock: Clock) -> dict[str, object]:
-    return asdict(clock) | {"as_of": clock.as_of.isoformat()}
-
-
-def _from_note(note: dict) -> Clock:
-    return Clock(**(note | {"as_of": datetime.fromisoformat(note["as_of"])}))
-
-
-def _bring_up_to_date(
-    tables: Warehouse, path: str, model: Model, clock: Clock, since: Clock | None
-) -> DataFrame:
-    table = RefreshedTable(tables.spark, path, model)
-    table.build_if_missing(tables, since or clock.at_month_end(-1))
-    table.refresh(tables, clock)
-    return table.rows.read()
+from visitloom.sources.schemas import PATIENT_KEYS, SCHEMAS
+from visitloom.sources.warehouse import Location
+from visitloom.storage import output_folder
 
 
 def mart_incremental_refresh(
@@ -184,15 +25,15 @@ def mart_incremental_refresh(
     since: Clock | None = None,
     rules: Rules = STANDARD_RULES,
     target: str | None = None,
+    environment: str = "dev",
+    catalog_name: str | None = None,
 ) -> DataFrame:
-    """Bring the stored mart up to date with the feeds and the clock, redoing only those affected.
+    """Bring the mart of ``profile_mart_build`` up to date, redoing only the affected patients.
 
     If there is none yet, it is first built at ``since``, by default the end of the month before.
     """
-    path = output_folder(spark, target, "patient_mart_current")
-    pin_settings(spark, path, rules=rules)
-    model = Model(partial(build_mart, rules=rules))
-    return _bring_up_to_date(Warehouse(spark, source), path, model, clock, since)
+    mart = stored_mart(spark, environment_folder(spark, target, environment), rules)
+    return _bring_up_to_date(mart, Warehouse(spark, source), clock, since).read(catalog_name)
 
 
 def profile_incremental_refresh(
@@ -202,15 +43,37 @@ def profile_incremental_refresh(
     since: Clock | None = None,
     rules: Rules = STANDARD_RULES,
     target: str | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
-    """Bring the stored profile up to date with the feeds and its three moving cutoffs.
+    """Bring the stored profile up to date with the feeds, the lookups and its moving cutoffs.
 
     If there is none yet, it is first built at ``since``, by default the end of the month before.
     """
-    path = output_folder(spark, target, "patient_profile_current")
-    pin_settings(spark, path, rules=rules)
-    model = Model(partial(build_profile, rules=rules), CHURN_HORIZONS, "most_recent_visit")
-    return _bring_up_to_date(Warehouse(spark, source), path, model, clock, since)
+    profile = _stored_profile(spark, output_folder(spark, target, "patient_profile_current"), rules)
+    return _bring_up_to_date(profile, Warehouse(spark, source), clock, since).read(catalog_name)
+
+
+def reload_profile_lookups(
+    spark: SparkSession,
+    source: Source,
+    reloaded: dict[str, Location],
+    clock: Clock = SNAPSHOT,
+    rules: Rules = STANDARD_RULES,
+    target: str | None = None,
+    catalog_name: str = "stored_patient_profile",
+) -> DataFrame:
+    """Carry new loads of whole lookups into a stored profile that follows no change feed.
+
+    ``reloaded`` gives the locations of the new loads by table name. Only the patients whose lookup
+    rows, ZIP code or panel providers differ from the last load are recomputed. If there is no
+    profile yet, it is first built from ``source`` as it is.
+    """
+    tables = Warehouse(spark, source)
+    profile = _stored_profile(spark, output_folder(spark, target, "patient_profile_stored"), rules)
+    if not profile.rows.exists():
+        profile.rebuild(tables, clock, with_feeds=False)
+    profile.refresh(Warehouse(spark, tables, **reloaded), clock, with_feeds=False)
+    return profile.read(catalog_name)
 
 
 def visit_totals_incremental_refresh(
@@ -219,11 +82,33 @@ def visit_totals_incremental_refresh(
     clock: Clock = FEED_END,
     since: Clock | None = None,
     target: str | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
-    """Bring the stored visit totals and churn flags up to date with the feeds and the clock.
+    """Bring the stored visit totals and churn flags up to date with the feed and the clock.
 
     If there is no table yet, it is built at ``since``, by default the end of the month before.
     """
-    path = output_folder(spark, target, "visit_totals_current")
-    model = Model(build_visit_totals, CHURN_HORIZONS)
-    return _bring_up_to_date(Warehouse(spark, source), path, model, clock, since)
+    model = Model(build_visit_totals, churn_horizons=CHURN_HORIZONS)
+    totals = StoredModel(spark, output_folder(spark, target, "visit_totals_current"), model)
+    return _bring_up_to_date(totals, Warehouse(spark, source), clock, since).read(catalog_name)
+
+
+def _stored_profile(spark: SparkSession, path: str, rules: Rules) -> StoredModel:
+    lookups = {name: list(SCHEMAS[name])[1:] for name in (*PATIENT_KEYS, "population_zipcode_irs")}
+    model = Model(
+        partial(build_profile, rules=rules),
+        lookups=lookups | {"provider_panel": []},
+        churn_horizons=CHURN_HORIZONS,
+        last_visit="most_recent_visit",
+        rules=rules,
+    )
+    return StoredModel(spark, path, model)
+
+
+def _bring_up_to_date(
+    stored: StoredModel, tables: Warehouse, clock: Clock, since: Clock | None
+) -> StoredModel:
+    if not stored.rows.exists():
+        stored.rebuild(tables, since or clock.at_month_end(-1), with_feeds=False)
+    stored.refresh(tables, clock)
+    return stored

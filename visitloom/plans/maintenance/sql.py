@@ -1,7 +1,7 @@
 """What the maintained tables must hold, in plain SQL. A refresh must equal a full build."""
 
 from visitloom.plans.profile.sql import TOTALS, mart_rows, profile_rows
-from visitloom.plans.sql import PATIENTS, PATIENTS_AFTER_FEED, after_changes
+from visitloom.plans.sql import PATIENTS, PATIENTS_AFTER_FEED, after_changes, patient_tables
 from visitloom.sources.schemas import DIM_PATIENT, ENCOUNTER
 
 _DIMENSION_AFTER_FEED = after_changes("dim_patient", "patient_mrn")
@@ -48,6 +48,41 @@ select {_DIMENSION},
     valid_from, valid_to, valid_to is null is_current
 from closed where present"""
 
+VISIT_FACT_BUILD = f"""
+with history as ({DIM_PATIENT_HISTORY})
+select mrn, csn, appt_date, center_name, dept_specialty_name, visit_prov_id,
+    case when version_no is not null then 'valid'
+         when mrn in (select patient_mrn from history) then 'outside'
+         else 'unknown' end patient_match,
+    version_no, pat_id, patient_sex, race, language, patient_zip_code, county
+from ({APPOINTMENT_MERGE})
+left join history on patient_mrn = mrn
+    and ifnull(valid_from, '-infinity') <= appt_date and appt_date < ifnull(valid_to, 'infinity')
+left join (
+    select distinct on (zip) * from population_zipcode_irs
+    order by irs_estimated_population desc, county
+) on zip = patient_zip_code
+where appt_status = 'Completed' and appt_date is not null"""
+
+_RUNS = [
+    (1, "full", "timestamp '2024-02-29 12:00'"),
+    (2, "incremental", "timestamp '2024-03-01 12:00'"),
+    (3, "full", "timestamp '2024-03-15 12:00'"),
+    (4, "incremental", "timestamp '2024-03-31 12:00'"),
+]
+_MARTS = " union all ".join(
+    f"""select {number} after_run, * from (
+    {patient_tables(after_changes("appointment", "csn", as_of), as_of)}
+    {mart_rows(after_changes("dim_patient", "patient_mrn", as_of))})"""
+    for number, _, as_of in _RUNS
+)
+MART_RUN_HISTORY = f"""
+select * exclude (after_run), sum(if(after_run = run_no, 1, -1))::bigint row_delta
+from (values {", ".join(f"({n}, '{mode}', {as_of})" for n, mode, as_of in _RUNS)})
+    runs(run_no, run_mode, as_of)
+join ({_MARTS}) on after_run in (run_no, run_no - 1)
+group by all having row_delta <> 0"""
+
 APPOINTMENT_DAILY_APPEND = """
 select date_trunc('month', appt_date)::date appt_month, count(*) - count(load_day) initial_rows,
     count(load_day) appended_rows, count(distinct load_day) increments, max(load_day) last_increment

@@ -14,14 +14,18 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.labels import recode, text_flag
 from visitloom.functions.patients import has_status, is_primary_care
 from visitloom.operators.rows import with_values
-from visitloom.plans.profile.staging import latest_visits, read_visits, stage_visits
+from visitloom.plans.profile.staging import (
+    is_visit_or_booking,
+    latest_visits,
+    read_visits,
+    stage_visits,
+)
 from visitloom.rules import (
     CHURN_HORIZONS,
     CHURN_MONTHS,
     COMPLETED,
     FOLLOW_UP,
     NEW,
-    SCHEDULED,
     STANDARD_RULES,
     Rules,
 )
@@ -43,7 +47,7 @@ def tally_activity(appointment: DataFrame, clock: Clock, *measures: Column) -> D
         "is_booking": ~is_visit & (appt_date >= clock.bookings_start) & F.isnotnull("mrn"),
     }
     return (
-        appointment.where(has_status(COMPLETED, SCHEDULED) & (appt_date >= clock.lookback_start))
+        appointment.where(is_visit_or_booking(clock))
         .withColumns(flags)
         .groupBy("mrn")
         .agg(

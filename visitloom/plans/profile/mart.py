@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,11 @@ from visitloom.operators.joins import enrich
 from visitloom.operators.rows import with_values
 from visitloom.plans.profile.activity import first_visit_date, summarize_activity
 from visitloom.plans.profile.demographics import with_age_band, with_all_lookups
-from visitloom.plans.profile.staging import latest_visits, stage_bookings, stage_visits
-from visitloom.rules import STANDARD_RULES, Rules
+from visitloom.plans.profile.staging import latest_visits, publish_staging, stage_visits
+from visitloom.plans.profile.stored import Model, StoredModel
+from visitloom.rules import COMPLETED, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import StoredTable, output_folder, publish_view
+from visitloom.storage import output_folder
 
 MART_TABLE = "patient_mart"
 
@@ -41,13 +43,12 @@ def environment_folder(spark: SparkSession, target: str | None, environment: str
     return output_folder(spark, target, environment)
 
 
-def publish_mart(rows: DataFrame, folder: str, clock: Clock, catalog_name: str | None) -> DataFrame:
-    """Replace an environment's mart, give it a name in the catalog if asked, and read it back."""
-    mart = StoredTable(rows.sparkSession, f"{folder}/{MART_TABLE}")
-    mart.replace(rows, as_of=clock.as_of.isoformat())
-    if catalog_name:
-        mart.register(catalog_name)
-    return mart.read()
+def stored_mart(spark: SparkSession, folder: str, rules: Rules) -> StoredModel:
+    """The one mart of an environment, which full builds and refreshes both write."""
+    lookups = dict.fromkeys(["patient", "patient_language", "population_zipcode_irs"], ())
+    lookups["dim_patient"] = ("pat_id", "patient_zip_code")
+    model = Model(partial(build_mart, rules=rules), [COMPLETED], lookups, rules=rules)
+    return StoredModel(spark, f"{folder}/{MART_TABLE}", model)
 
 
 def patient_profile_mart(
@@ -68,14 +69,12 @@ def profile_mart_build(
 ) -> DataFrame:
     """Build the mart layer by layer and store it as ``<target>/<environment>/patient_mart``.
 
-    Visits and bookings become the views ``<environment>_staged_visits`` and
-    ``<environment>_staged_bookings``. The models between them and the mart are not stored. The
+    The numbered visits and bookings become the views ``<environment>_completed_visits`` and
+    ``<environment>_scheduled_visits``. The models between them and the mart are not stored. The
     previous mart stays readable until the new one is complete.
     """
-    folder = environment_folder(spark, target, environment)
+    mart = stored_mart(spark, environment_folder(spark, target, environment), rules)
     tables = Warehouse(spark, source)
-    appointment = tables["appointment"]
-    visits = publish_view(stage_visits(appointment, clock), f"{environment}_staged_visits")
-    publish_view(stage_bookings(appointment, clock), f"{environment}_staged_bookings")
-    staged = Warehouse(spark, tables, appointment=visits)
-    return publish_mart(build_mart(staged, clock, rules), folder, clock, catalog_name)
+    publish_staging(tables, clock, environment)
+    mart.rebuild(tables, clock, with_feeds=False)
+    return mart.read(catalog_name)

@@ -14,14 +14,12 @@ from visitloom.functions.dates import hour_number, reversed_time
 from visitloom.functions.patients import has_status
 from visitloom.operators.rows import ascending, first_per_key, with_values
 from visitloom.operators.sequences import number_rows
+from visitloom.plans.profile import statements
 from visitloom.rules import COMPLETED, SCHEDULED
-from visitloom.sources import Source, read_table
-from visitloom.sources.schemas import ENCOUNTER
+from visitloom.sources import Source, Warehouse, read_table
+from visitloom.sources.schemas import TIE_BREAKERS
 from visitloom.storage import publish_view
 
-# What decides between a patient's appointments of the same status, time and encounter number.
-TIE_BREAKERS = [c for c in ENCOUNTER if c not in ("mrn", "appt_status", "appt_date", "csn")]
-
 
 def newest_first(visits: DataFrame) -> list[Column]:
     """The order of a patient's visits. It is total, so results never depend on partitioning."""
@@ -34,6 +32,11 @@ def earliest_first() -> list[Column]:
     return ascending(["appt_date", "csn", *TIE_BREAKERS])
 
 
+def is_visit_or_booking(clock: Clock) -> Column:
+    """Whether an appointment is completed or scheduled, and in the lookback."""
+    return has_status(COMPLETED, SCHEDULED) & (F.col("appt_date") >= clock.lookback_start)
+
+
 def stage_visits(appointment: DataFrame, clock: Clock, *required: str) -> DataFrame:
     """The visits that have a value in each of the required columns."""
     is_visit = has_status(COMPLETED) & (F.col("appt_date") >= clock.lookback_start)
@@ -79,13 +82,19 @@ def completed_visits(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, view: str = "completed_visits"
 ) -> DataFrame:
     """Publish the visits of the lookback as a staging view, numbered newest first per patient."""
-    numbered = number_visits(read_visits(spark, source, clock).select(*ENCOUNTER))
-    return publish_view(numbered.withColumnRenamed("csn", "pat_enc_csn_id"), view)
+    publish_view(spark, view, statements.completed_visits(Warehouse(spark, source), clock))
+    return spark.table(view)
 
 
 def scheduled_visits(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, view: str = "scheduled_visits"
 ) -> DataFrame:
     """Publish the bookings as a staging view, numbered earliest first per patient."""
-    numbered = number_bookings(stage_bookings(read_table(spark, source, "appointment"), clock))
-    return publish_view(numbered.withColumnRenamed("appt_date", "next_scheduled_appt"), view)
+    publish_view(spark, view, statements.scheduled_visits(Warehouse(spark, source), clock))
+    return spark.table(view)
+
+
+def publish_staging(tables: Warehouse, clock: Clock, environment: str) -> None:
+    """Publish ``<environment>_completed_visits`` and ``<environment>_scheduled_visits``."""
+    for model in (statements.completed_visits, statements.scheduled_visits):
+        publish_view(tables.spark, f"{environment}_{model.__name__}", model(tables, clock))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock, LiveClock
 from visitloom.functions.labels import text_flag
+from visitloom.plans.profile import statements
 from visitloom.plans.profile.activity import (
     care_activity,
     churn_flags,
@@ -21,9 +22,10 @@ from visitloom.plans.profile.demographics import (
     with_age_band,
     with_all_lookups,
 )
+from visitloom.plans.profile.staging import publish_staging
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import publish_view, read_view
+from visitloom.storage import publish_view
 
 PROFILE_VIEW = "patient_profile"
 
@@ -74,13 +76,34 @@ def publish_profile(
     rules: Rules = STANDARD_RULES,
     view: str = PROFILE_VIEW,
 ) -> DataFrame:
-    """Publish the profile as a view. Without a clock, each read is as of the time of that read."""
-    return publish_view(patient_profile(spark, source, clock or LiveClock(), rules), view)
+    """Publish the profile as a catalog view that follows the source files, and read it.
+
+    Without an as-of time, each read is as of the time of that read.
+    """
+    statement = statements.patient_profile(Warehouse(spark, source), clock or LiveClock(), rules)
+    publish_view(spark, view, statement)
+    return spark.table(view)
+
+
+def deploy_views(
+    spark: SparkSession,
+    source: Source,
+    clock: Clock | None = None,
+    rules: Rules = STANDARD_RULES,
+    environment: str = "dev",
+) -> DataFrame:
+    """Publish the profile and both numbered staging models as catalog views, and read the first.
+
+    Their names are ``patient_profile``, ``completed_visits`` and ``scheduled_visits`` after the
+    prefix ``<environment>_``. Without an as-of time, each read is as of the time of that read.
+    """
+    tables = Warehouse(spark, source)
+    publish_staging(tables, clock or LiveClock(), environment)
+    return publish_profile(spark, tables, clock, rules, f"{environment}_{PROFILE_VIEW}")
 
 
 def profile_view(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Publish the profile of a reporting time as the view ``patient_profile``, and read it."""
-    publish_profile(spark, source, clock, rules)
-    return read_view(spark, PROFILE_VIEW)
+    """Publish the profile of a fixed reporting time as the view ``patient_profile``; read it."""
+    return publish_profile(spark, source, clock, rules)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.patients import age_years, has_status, plausible
-from visitloom.operators.joins import KeyFilter, flag_matches
+from visitloom.operators.joins import flag_matches
 from visitloom.operators.rows import stack, with_values
 from visitloom.plans.profile.activity import patient_activity
 from visitloom.plans.profile.staging import stage_bookings, stage_visits
@@ -78,10 +78,9 @@ def stale_booking_audit(spark: SparkSession, source: Source, clock: Clock = SNAP
     bookings = stage_bookings(appointment, clock, "mrn").select(
         "mrn", "csn", "appt_date", (F.col("appt_date") < clock.now).alias("is_stale")
     )
-    stale = bookings.where("is_stale")
     outcomes = appointment.where(has_status(*OUTCOMES.values()))
     per_patient = (
-        flag_matches(bookings, KeyFilter(stale, "csn").narrow(outcomes, "csn"), ["csn"], "settled")
+        flag_matches(bookings, outcomes, ["csn"], "settled")
         .groupBy("mrn")
         .agg(
             F.expr("count_if(is_stale) as stale_bookings"),
@@ -91,7 +90,7 @@ def stale_booking_audit(spark: SparkSession, source: Source, clock: Clock = SNAP
         )
         .where("stale_bookings > 0")
     )
-    visits = KeyFilter(stale, "mrn").narrow(stage_visits(appointment, clock), "mrn")
+    visits = stage_visits(appointment, clock)
     is_idle = F.coalesce(F.col("last_visit") < clock.months_ago(CHURN_MONTHS), F.lit(False))
     return per_patient.join(patient_activity(visits, clock), "mrn", "left").select(
         *per_patient.columns, (is_idle & F.expr("upcoming_bookings = 0")).alias("hides_churn")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.operators.checks import null_violations, repeated_keys, unexpected_values
-from visitloom.operators.joins import KeyFilter
 from visitloom.operators.rows import stack, with_values
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse, read_table
 from visitloom.sources.schemas import INTENDED_KEYS
+from visitloom.storage import materialize
 
 _ESSENTIAL_COLUMNS = ("mrn", "csn", "appt_status", "appt_date")
 
@@ -24,9 +24,9 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """List the repeated keys of the profile's sources; one version means exact copies."""
     tables = Warehouse(spark, source)
-    # Finding the repeated encounters first spares the other appointments a shuffle in full width.
-    repeated = KeyFilter(repeated_keys(tables["appointment"], ["csn"]), "csn")
-    suspects = tables.adjusted(appointment=lambda rows: repeated.narrow(rows, "csn"))
+    # Once stored, the repeated encounters have a known size, so Spark can filter the scan by them.
+    repeated = materialize(repeated_keys(tables["appointment"], ["csn"]).select("csn"))
+    suspects = tables.adjusted(appointment=lambda rows: rows.join(repeated, "csn", "left_semi"))
     return stack(
         _repeats_with_versions(suspects[name], key).select(
             F.lit(name).alias("table_name"),

@@ -9,7 +9,7 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.checks import null_violations, repeated_keys, unexpected_values
 from visitloom.operators.rows import stack
 from visitloom.plans.profile.activity import build_visit_totals
-from visitloom.plans.profile.mart import MART_TABLE, build_mart, environment_folder, publish_mart
+from visitloom.plans.profile.mart import MART_TABLE, build_mart, environment_folder, stored_mart
 from visitloom.plans.profile.staging import stage_visits
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
@@ -42,7 +42,10 @@ def model_test_gate(
     )
     promoted = outcomes.agg(F.bool_and("passed")).first()[0]
     if promoted:
-        publish_mart(mart, folder, clock, catalog_name)
+        published = stored_mart(spark, folder, rules)
+        published.rebuild(tables, clock, with_feeds=False, rows=mart)
+        if catalog_name:
+            published.rows.register(catalog_name)
     return outcomes.withColumn("promoted", F.lit(promoted))
 
 

@@ -54,13 +54,14 @@ LANGUAGE = f"""coalesce(
     'Unknown')"""
 
 
-def after_changes(table: str, key: str) -> str:
-    """A subquery for a table with its change feed applied."""
+def after_changes(table: str, key: str, until: str = "timestamp 'infinity'") -> str:
+    """A subquery for a table with the changes that its feed has made by some time."""
+    feed = f"(from {table}_change where changed_at <= {until})"
     return f"""(
-    select * from {table} anti join {table}_change using ({key})
+    select * from {table} anti join {feed} using ({key})
     union all
     select * exclude (change_id, change_kind, changed_at) from (
-        select distinct on ({key}) * from {table}_change
+        select distinct on ({key}) * from {feed}
         where {key} is not null order by changed_at desc, change_id desc
     ) where change_kind <> 'delete')"""
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.rows import stack
+from visitloom.plans.profile import statements
 from visitloom.plans.profile.activity import patient_activity, summarize_by_provider, visit_totals
 from visitloom.plans.profile.staging import read_visits
 from visitloom.sources import Source, Warehouse
@@ -28,7 +30,8 @@ def visit_totals_view(
     spark: SparkSession, source: Source, clock: Clock = SNAPSHOT, view: str = "visit_totals"
 ) -> DataFrame:
     """Publish the visit totals as a view, which is computed at each read."""
-    return publish_view(visit_totals(spark, source, clock), view)
+    publish_view(spark, view, statements.visit_totals(Warehouse(spark, source), clock))
+    return spark.table(view)
 
 
 def visit_totals_table(
@@ -47,11 +50,8 @@ def provider_visit_shares(
     visits = read_visits(spark, source, clock)
     return (
         summarize_by_provider(visits)
+        .groupBy("mrn", "visit_prov_id")
+        .agg(F.sum("visit_count").alias("visits"))
         .join(patient_activity(visits, clock), "mrn")
-        .selectExpr(
-            "mrn",
-            "visit_prov_id",
-            "dept_specialty_name",
-            "try_divide(visit_count, total_visits) as visit_share",
-        )
+        .selectExpr("mrn", "visit_prov_id", "try_divide(visits, total_visits) as visit_share")
     )

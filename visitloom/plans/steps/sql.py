@@ -39,9 +39,9 @@ SOURCE_INVENTORY = " union all ".join(
 VISIT_TOTALS_VIEW = VISIT_TOTALS
 VISIT_TOTALS_TABLE = VISIT_TOTALS
 PROVIDER_VISIT_SHARES = f"""{PATIENTS}
-select mrn, visit_prov_id, dept_specialty_name,
+select mrn, visit_prov_id,
     count(csn) / nullif(sum(count(csn)) over (partition by mrn), 0) visit_share
-from seen where mrn is not null group by 1, 2, 3"""
+from seen where mrn is not null group by 1, 2"""
 
 # Appointments.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import reversed_time
 from visitloom.functions.patients import is_primary_care
-from visitloom.operators.joins import KeyFilter, flag_matches
+from visitloom.operators.joins import flag_matches
 from visitloom.plans.profile.staging import read_visits
 from visitloom.rules import STANDARD_RULES, Rules
 from visitloom.sources import Source, read_table
@@ -25,7 +25,7 @@ def high_utilizers(
     """List the top percent of patients by recent visits, for care management; ties all stay."""
     visits = read_visits(spark, source, clock, "mrn", "csn")
     visits = visits.where(F.col("appt_date") >= clock.months_ago(months))
-    per_patient = visits.groupBy("mrn").agg(F.count("*").alias("visits"))
+    per_patient = materialize(visits.groupBy("mrn").agg(F.count("*").alias("visits")))
     # Ranks come from the histogram of visit counts, which for n visits has under sqrt(2n) rows.
     ranks = (
         per_patient.groupBy("visits")
@@ -39,7 +39,7 @@ def high_utilizers(
         .where(f"(visit_rank - 1) * 100 < patients * {top_percent}")
     )
     top = materialize(per_patient.join(F.broadcast(ranks), "visits"))
-    breadth = _breadth_of_use(KeyFilter(top, "mrn").narrow(visits, "mrn"))
+    breadth = _breadth_of_use(visits.join(top, "mrn", "left_semi"))
     return top.join(breadth, "mrn").select(
         "mrn", "visits", "visit_rank", "specialties", "providers", "main_specialty", "visit_share"
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.sources.schemas import SCHEMAS, SchemaError, conform
 from visitloom.storage.files import SharedPath
+from visitloom.storage.views import quoted
 
 CATALOG_PREFIX = "table:"
 
@@ -50,6 +52,19 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._prepare(self._open(table), table)
 
+    def statement(self, table: str) -> str:
+        """SQL that reads a table under its declared schema, which is checked now."""
+        rows, location = self[table], self._location(table)
+        if isinstance(location, DataFrame) or table in dict(self._adjustments):
+            relation = f"{table}_{uuid4().hex}"
+            rows.createTempView(relation)
+        elif location.startswith(CATALOG_PREFIX):
+            relation = location.removeprefix(CATALOG_PREFIX)
+        else:
+            relation = f"parquet.{quoted(SharedPath(self.spark, location).absolute())}"
+        columns = (f"cast({name} as {kind}) as {name}" for name, kind in SCHEMAS[table].items())
+        return f"select {', '.join(columns)} from {relation}"
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive in it, held to the declared schema."""
         location = self._location(table)

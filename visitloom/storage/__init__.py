@@ -3,7 +3,7 @@
 from visitloom.storage.keyed import KeyedTable
 from visitloom.storage.settings import SettingsChanged, pin_settings
 from visitloom.storage.tables import StoredTable
-from visitloom.storage.views import publish_view, read_view
+from visitloom.storage.views import publish_view
 from visitloom.storage.workspace import Keep, cached, materialize, output_folder, scratch_tables
 
 __all__ = [
@@ -16,6 +16,5 @@ __all__ = [
     "output_folder",
     "pin_settings",
     "publish_view",
-    "read_view",
     "scratch_tables",
 ]

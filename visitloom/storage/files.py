@@ -34,6 +34,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def absolute(self) -> str:
+        """The location with its scheme, which means the same in any session and folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path names an existing file rather than a folder."""
         return self._system.isFile(self._path)
@@ -42,11 +46,6 @@ class SharedPath:
         """The paths below this folder that match a glob pattern, relative to it, in order."""
         return [self._relative(found, pattern) for found in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of ``matches``, without fetching the others from the JVM."""
-        found = self._glob(pattern)
-        return self._relative(found[len(found) - 1], pattern) if found else None
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

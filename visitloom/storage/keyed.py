@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.storage.tables import StoredTable, Version
+from visitloom.storage.views import publish_view, quoted
 
 
 class KeyedTable:
@@ -20,7 +21,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
-        self._table = StoredTable(spark, path)
+        self._spark, self._table = spark, StoredTable(spark, path)
         self._keys = list(keys)
         self._max_layers = max_layers
 
@@ -32,9 +33,9 @@ class KeyedTable:
         """Whether any write has been completed."""
         return self._table.exists()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        version = self.version()
+    def read(self, number: int | None = None) -> DataFrame:
+        """The current rows, or those of the version with a given number."""
+        version = self._table.version(number)
         layers = self._table.read(version)
         if version.notes["top_layer"] == 0:
             return layers.drop("_layer", "_is_row")
@@ -60,21 +61,27 @@ class KeyedTable:
         else:
             self.replace(self._flatten(layer.unionByName(self._table.read(version))), **notes)
 
+    def register(self, name: str) -> None:
+        """Point a lasting view in the catalog at the current rows, for users of plain SQL."""
+        layers = f"with layers as ({self._table.statement()})"
+        publish_view(self._spark, name, f"{layers} {self._flattening('layers')}")
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention policy to clear."""
         return self._table.unused_folders()
 
     def _flatten(self, layers: DataFrame) -> DataFrame:
-        upserts = layers.where("_layer > 0")
-        newest = upserts.groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
-        same_key = F.expr(" and ".join(f"stored.`{key}` <=> newest.`{key}`" for key in self._keys))
-        return (
-            layers.alias("stored")
-            .join(newest.alias("newest"), same_key, "left")
-            .where("_is_row and _layer = nvl(_newest, 0)")
-            .select("stored.*")
-            .drop("_layer", "_is_row")
-        )
+        return layers.sparkSession.sql(self._flattening("{layers}"), layers=layers)
+
+    def _flattening(self, layers: str) -> str:
+        keys = list(map(quoted, self._keys))
+        return f"""
+            select stored.* except (_layer, _is_row) from {layers} as stored
+            left join (
+                select {", ".join(keys)}, max(_layer) as _newest
+                from {layers} where _layer > 0 group by all
+            ) as newest on {" and ".join(f"stored.{key} <=> newest.{key}" for key in keys)}
+            where _is_row and _layer = nvl(_newest, 0)"""
 
 
 def _as_layer(rows: DataFrame, number: int, is_row: bool) -> DataFrame:

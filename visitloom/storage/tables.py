@@ -14,6 +14,7 @@ ever deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitloom.storage.files import SharedPath, escape_glob
+from visitloom.storage.views import publish_view, quoted
 
 _WRITE_ID = "write_id"
 
@@ -52,10 +54,10 @@ class StoredTable:
         self._root = SharedPath(spark, str(path))
         self._partition_by = partition_by
 
-    def version(self) -> Version:
-        """The current state."""
-        newest = self._root.last_match("_versions/*.json")
-        return Version(**json.loads((self._root / newest).read_text())) if newest else Version()
+    def version(self, number: int | None = None) -> Version:
+        """The current state, or the one with a given number."""
+        number = number or self._newest_number()
+        return Version(**json.loads(self._file_of(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -71,6 +73,12 @@ class StoredTable:
         folders = [escape_glob(f"{self._root}/{folder}") for folder in version.folders]
         return reader.parquet(*folders).to(schema.toNullable())
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The current rows of the partitions with the given dates or numbers."""
+        version, wanted = self.version(), self._prefixes(values)
+        folders = [folder for folder in version.folders if folder.startswith(wanted)]
+        return self.read(Version(version.number, folders, version.schema))
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole content of the table."""
         self._commit(rows, notes, keeps=lambda folder: False)
@@ -81,7 +89,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], **notes: Any) -> None:
         """Put rows in the place of the partitions with the given dates or numbers."""
-        replaced = tuple(f"{self._partition_by}={value}/" for value in values)
+        replaced = self._prefixes(values)
         self._commit(rows, notes, keeps=lambda folder: not folder.startswith(replaced))
 
     def compact(self, max_folders: int = 16) -> None:
@@ -93,20 +101,37 @@ class StoredTable:
             rows = self.read(Version(version.number, scattered, version.schema))
             self._commit(rows, {}, keeps=lambda folder: folder not in scattered)
 
+    def statement(self) -> str:
+        """SQL that reads the current rows of a table without partitions."""
+        if self._partition_by is not None:
+            raise ValueError("a partitioned table cannot be read by its path alone")
+        files = f"{escape_glob(self._root.absolute())}/{{{','.join(self.version().folders)}}}"
+        return f"select * from parquet.{quoted(files)}"
+
     def register(self, name: str) -> None:
         """Point a lasting view in the catalog at the current rows, for users of plain SQL."""
-        folders = self.version().folders
-        if self._partition_by is not None or len(folders) != 1:
-            raise ValueError("only a table that has been written in one piece can be registered")
-        location = escape_glob(f"{self._root}/{folders[0]}").replace("`", "``")
-        view = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
-        self._spark.sql(f"create or replace view {view} as select * from parquet.`{location}`")
+        publish_view(self._spark, name, self.statement())
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention policy to clear."""
         current = set(self.version().folders)
         return [f"{self._root}/{name}" for name in self._folders("*") if name not in current]
 
+    def _file_of(self, number: int) -> SharedPath:
+        return self._root / f"_versions/{number:010}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last without listing them."""
+        beyond = 1
+        while self._file_of(beyond).is_file():
+            beyond *= 2
+        numbers = range(beyond // 2 + 1, beyond)
+        present = bisect_left(numbers, True, key=lambda n: not self._file_of(n).is_file())
+        return beyond // 2 + present
+
+    def _prefixes(self, values: Iterable[object]) -> tuple[str, ...]:
+        return tuple(f"{self._partition_by}={value}/" for value in values)
+
     def _commit(self, rows: DataFrame, notes: dict[str, Any], keeps: Callable[[str], bool]) -> None:
         before = self.version()
         kept = [folder for folder in before.folders if keeps(folder)]
@@ -118,7 +143,7 @@ class StoredTable:
             schema=rows.schema.jsonValue(),
             notes=before.notes | notes,
         )
-        (self._root / f"_versions/{after.number:010}.json").create_text(json.dumps(asdict(after)))
+        self._file_of(after.number).create_text(json.dumps(asdict(after)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         # The letter keeps Spark from trying to read the folder's name as a number.

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make rows available to the session's SQL under a name, and return them as read by it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def quoted(name: str) -> str:
+    """One name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def read_view(spark: SparkSession, name: str) -> DataFrame:
-    """Read a view from its sources as they are now.
+def publish_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Put a statement in the catalog under a name, where other sessions can read it too.
 
-    Spark remembers which files a Parquet source had when it was opened, so this lists them anew.
-    In SQL, ``REFRESH TABLE <name>`` does the same.
+    The catalog keeps the text, so each read lists the source files anew. Only a view of sources
+    that exist in this session alone, such as DataFrames, is confined to the session.
     """
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    view = ".".join(map(quoted, name.split(".")))
+    try:
+        spark.sql(f"create or replace view {view} as {statement}")
+    except AnalysisException as error:
+        if error.getCondition() != "INVALID_TEMP_OBJ_REFERENCE":
+            raise
+        spark.sql(f"create or replace temporary view {view} as {statement}")
+    else:
+        # A session view of the same name would hide the new one.
+        spark.catalog.dropTempView(name)

@@ -10,12 +10,14 @@ from visitloom.streaming.appointments import (
     stream_load_quality,
     stream_visit_totals,
 )
+from visitloom.streaming.churn import stream_churn_moving_clock
 from visitloom.streaming.feeds import stream_dim_patient_upsert, stream_open_bookings
 from visitloom.streaming.lapses import stream_lapse_alerts
 from visitloom.streaming.rebooking import stream_cancel_rebook
 
 __all__ = [
     "stream_cancel_rebook",
+    "stream_churn_moving_clock",
     "stream_daily_center_volume",
     "stream_dim_patient_upsert",
     "stream_lapse_alerts",

@@ -9,13 +9,16 @@ from visitloom.clock import SNAPSHOT, Clock
 from visitloom.functions.dates import reversed_time
 from visitloom.functions.labels import text_flag
 from visitloom.functions.patients import has_status, is_trainee
-from visitloom.operators.rows import thin_copies, with_values
+from visitloom.operators.joins import join_groups
+from visitloom.operators.rows import with_values
 from visitloom.plans.profile.activity import churn_flags, patient_activity
 from visitloom.plans.profile.demographics import with_lookups
-from visitloom.plans.profile.staging import TIE_BREAKERS, stage_visits
+from visitloom.plans.profile.staging import stage_visits
 from visitloom.rules import OUTCOMES, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
-from visitloom.storage import KeyedTable, output_folder, pin_settings
+from visitloom.sources.schemas import TIE_BREAKERS
+from visitloom.storage import KeyedTable, cached, output_folder, pin_settings
+from visitloom.streaming.buckets import BUCKETS, BucketedTable
 from visitloom.streaming.runner import CATCH_UP, Pace, run_stream, upsert_stream
 
 
@@ -95,23 +98,44 @@ def _newest_is_least() -> Column:
 
 
 def stream_daily_center_volume(
-    spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep count of each center's completed, missed and canceled encounters per day.
 
-    An encounter counts once per outcome, however far apart its copies arrive.
+    An encounter counts once per outcome, however far apart its copies arrive. The stream's state
+    has the encounters of each center and day in blocks of 4,096 numbers, so copies are folded
+    before the shuffle and no entry can outgrow its block.
     """
-    day = ["center_name", "appt_day"]
+    folder, day = output_folder(spark, target, "live_center_volume"), ["center_name", "appt_day"]
+    pin_settings(spark, folder, buckets=buckets)
+    volumes = KeyedTable(spark, folder, day)
+    blocks = BucketedTable(spark, f"{folder}_blocks", "appt_day", buckets)
+
+    def store(batch: DataFrame) -> None:
+        with cached(batch) as updated:
+            blocks.append(updated)
+            days = updated.select(*day).distinct()
+            known = join_groups(blocks.read(blocks.buckets_of(updated)), days, day, "left_semi")
+            # A block's counts only rise, so the largest are the latest.
+            latest = known.groupBy(*day, "block").agg(*(F.max(n).alias(n) for n in OUTCOMES))
+            volumes.upsert(latest.groupBy(*day).agg(*(F.sum(n).alias(n) for n in OUTCOMES)))
+
+    def encounters(status: str) -> Column:
+        return F.size(F.collect_set(F.when(has_status(status), F.col("csn"))))
+
     counts = (
         with_values(_arrivals(spark, source, pace), "csn", "appt_date")
         .where(has_status(*OUTCOMES.values()))
-        .select("center_name", F.to_date("appt_date").alias("appt_day"), "appt_status", "csn")
-        .transform(thin_copies)
-        .dropDuplicates()
-        .groupBy(*day)
-        .agg(*(F.count_if(has_status(status)).alias(name) for name, status in OUTCOMES.items()))
+        .withColumns({"appt_day": F.to_date("appt_date"), "block": F.shiftright("csn", 12)})
+        .groupBy(*day, "block")
+        .agg(*(encounters(status).alias(name) for name, status in OUTCOMES.items()))
     )
-    return upsert_stream(counts, output_folder(spark, target, "live_center_volume"), day, pace)
+    run_stream(counts, folder, store, pace)
+    return volumes.read()
 
 
 def stream_load_quality(

@@ -1,6 +1,6 @@
 """Tables kept current from change feeds.
 
-The stream's state holds the deciding change of each key, deletes included. So an older change that
+A job remembers the deciding change of each key, deletes included. So an older change that
 arrives late has no effect, and cannot bring a deleted row back.
 """
 
@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from visitloom.clock import FEED_END, Clock
 from visitloom.functions.patients import has_status
 from visitloom.operators.changes import leaves_a_row
-from visitloom.operators.joins import join_groups
-from visitloom.operators.rows import stack, with_values
+from visitloom.operators.rows import with_values
 from visitloom.rules import SCHEDULED
 from visitloom.sources import Source, Warehouse
-from visitloom.sources.schemas import CHANGE, DIM_PATIENT
-from visitloom.storage import KeyedTable, cached, output_folder, pin_settings
+from visitloom.sources.schemas import DIM_PATIENT
+from visitloom.storage import KeyedTable, StoredTable, cached, output_folder, pin_settings
+from visitloom.streaming.buckets import BUCKETS, EncounterHistory
 from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 _PLACE = ["center_name", "dept_specialty_name"]
-_BOOKING = ["csn", "mrn", "appt_date", *_PLACE]
 
 
 def _deciding_changes(feed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -64,43 +63,37 @@ def stream_open_bookings(
     clock: Clock = FEED_END,
     target: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep live counts of future bookings per center and specialty as they are made and undone.
 
-    Distinct patients and the earliest time cannot be taken back from a total. So the open bookings
-    themselves are stored too, and the places that a batch touches are counted again from them.
+    Distinct patients and the earliest time cannot be taken back from a total, but they add up over
+    buckets of patients. So only the buckets that a batch touches are counted again.
     """
     tables = Warehouse(spark, source)
     folder = output_folder(spark, target, "live_open_bookings")
-    pin_settings(spark, folder, as_of=clock.as_of)
-    counts = KeyedTable(spark, folder, _PLACE)
-    bookings = KeyedTable(spark, f"{folder}_detail", ["csn"])
+    pin_settings(spark, folder, as_of=clock.as_of, buckets=buckets)
     is_open = has_status(SCHEDULED) & (F.col("appt_date") >= clock.now)
-    if not counts.exists():
-        bookings.replace(tables["appointment"].where(is_open).select(*_BOOKING))
-        counts.replace(_count_bookings(bookings.read()))
-
-    def apply(batch: DataFrame) -> None:
-        with cached(batch) as changes:
-            before = bookings.read()
-            opened = changes.where(leaves_a_row() & is_open).select(*_BOOKING)
-            after = stack([before.join(changes, "csn", "left_anti"), opened])
-            touched = stack([before.join(changes, "csn", "left_semi"), opened])
-            places = touched.select(*_PLACE).distinct()
-            recounted = _count_bookings(join_groups(after, places, _PLACE, "left_semi"))
-            # The counts go first: once the bookings are replaced, their old places are forgotten.
-            counts.upsert(recounted, clear=places)
-            bookings.upsert(opened, clear=changes)
+    bookings = EncounterHistory(spark, folder, buckets, ["appt_date", *_PLACE], is_open, F.lit(0))
+    subtotals = KeyedTable(spark, f"{folder}_subtotals", ["bucket"])
+    counts = StoredTable(spark, folder)
+
+    def recount(touched: Sequence[int]) -> None:
+        current = bookings.by_patient.table.read_partitions(touched).where("until is null")
+        recounted = current.groupBy("bucket", *_PLACE).agg(
+            F.count("*").alias("bookings"),
+            F.count_distinct("mrn").alias("patients"),
+            F.min("appt_date").alias("first_booking"),
+        )
+        every_bucket = spark.range(buckets).selectExpr("int(id) as bucket")
+        subtotals.upsert(recounted, clear=every_bucket.where(F.col("bucket").isin(*touched)))
+        totals = (F.sum(name).alias(name) for name in ("bookings", "patients"))
+        earliest = F.min("first_booking").alias("first_booking")
+        counts.replace(subtotals.read().groupBy(*_PLACE).agg(*totals, earliest))
 
+    if not counts.exists():
+        bookings.start(tables["appointment"])
+        recount(range(buckets))
     feed = with_values(tables.stream("appointment_change", pace.files_per_batch), "csn")
-    feed = feed.select(*CHANGE, *_BOOKING, "appt_status")
-    run_stream(_deciding_changes(feed, ["csn"]), folder, apply, pace)
+    run_stream(feed, folder, lambda changes: recount(bookings.apply(changes)), pace)
     return counts.read()
-
-
-def _count_bookings(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy(*_PLACE).agg(
-        F.count("*").alias("bookings"),
-        F.count_distinct("mrn").alias("patients"),
-        F.min("appt_date").alias("first_booking"),
-    )

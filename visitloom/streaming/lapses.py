@@ -15,6 +15,7 @@ from visitloom.functions.dates import shift_months
 from visitloom.plans.profile.staging import visits_before
 from visitloom.sources import Source, Warehouse
 from visitloom.storage import KeyedTable, cached, output_folder, pin_settings
+from visitloom.streaming.buckets import BUCKETS, BucketedTable
 from visitloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -24,6 +25,7 @@ def stream_lapse_alerts(
     clock: Clock = SNAPSHOT,
     target: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Raise an alert when a patient passes twelve months without a visit, and close it on return.
 
@@ -31,18 +33,17 @@ def stream_lapse_alerts(
     withdraws or corrects its alert.
     """
     folder = output_folder(spark, target, "live_lapse_alerts")
-    pin_settings(spark, folder, as_of=clock.as_of)
+    pin_settings(spark, folder, as_of=clock.as_of, buckets=buckets)
     alerts = KeyedTable(spark, folder, ["mrn"])
-    years = KeyedTable(spark, f"{folder}_visit_years", ["mrn"])
+    years = BucketedTable(spark, f"{folder}_visit_years", "mrn", buckets)
 
     def apply(visits: DataFrame) -> None:
         spans = visits.selectExpr("mrn", "appt_date as first_visit", "appt_date as last_visit")
-        if years.exists():
-            arrived = visits.select("mrn").distinct()
-            spans = spans.unionByName(years.read().join(arrived, "mrn", "left_semi"))
-        with cached(_one_span_per_year(spans)) as merged:
-            years.upsert(merged)
-            alerts.upsert(_lapses(merged, clock), clear=merged.select("mrn").distinct())
+        with cached(_one_span_per_year(spans)) as arrived:
+            years.append(arrived)
+            patients = arrived.select("mrn").distinct()
+            known = years.read(years.buckets_of(arrived)).join(patients, "mrn", "left_semi")
+            alerts.upsert(_lapses(_one_span_per_year(known), clock), clear=patients)
 
     arrivals = Warehouse(spark, source).stream("appointment", pace.files_per_batch)
     run_stream(visits_before(arrivals, clock.now).select("mrn", "appt_date"), folder, apply, pace)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.storage import KeyedTable
+from visitloom.storage.files import SharedPath
 from visitloom.storage.workspace import is_single_machine
 
 # State grows with patients or encounters, so it is kept on disk and checkpointed by its changes.
@@ -60,6 +61,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not SharedPath(rows.sparkSession, folder).matches("_checkpoint/commits/*"):
+        # No file has arrived yet. An empty batch still gives the tables their columns.
+        handle(rows.sparkSession.createDataFrame([], rows.schema))
 
 
 def upsert_stream(rows: DataFrame, folder: str, keys: Sequence[str], pace: Pace) -> DataFrame:

@@ -1,7 +1,7 @@
 """What each stream's table must hold once all rows have arrived, in plain SQL."""
 
 from visitloom.plans.profile.sql import CHURN_FLAGS
-from visitloom.plans.sql import BY_TRAINEE, NOW, PATIENTS, after_changes, as_text
+from visitloom.plans.sql import BY_TRAINEE, NOW, PATIENTS, after_changes, as_text, patient_tables
 
 STREAM_VISIT_TOTALS = f"""{PATIENTS}
 select mrn, total_visits, last_visit, first_booking next_scheduled_appt, is_new::int new_patient,
@@ -55,3 +55,22 @@ left join (select * from usable where change_kind = 'insert' and appt_status = '
     on b.mrn = c.mrn and b.dept_specialty_name = c.dept_specialty_name and b.csn <> c.csn
     and b.changed_at between c.changed_at and c.changed_at + interval 168 hour
 order by b.changed_at, b.change_id"""
+
+_TICKS = [f"(timestamp '2024-02-29 12:00' + interval {day} day)" for day in range(32)]
+_DAILY_FLAGS = " union all ".join(
+    f"""({patient_tables(after_changes("appointment", "csn", tick), tick)}
+    select mrn, {tick} as_of, churned, long_churned, last_visit from standing)"""
+    for tick in _TICKS
+)
+STREAM_CHURN_MOVING_CLOCK = f"""
+with daily as materialized ({_DAILY_FLAGS}),
+yesterday as (
+    select mrn, as_of + interval 1 day as as_of, churned was, long_churned was_long from daily
+)
+select mrn, as_of,
+    case when was is null then 'entered' when churned is null then 'left'
+         when churned > was or long_churned > was_long then 'lapsed' else 'recovered' end alert,
+    {CHURN_FLAGS}, last_visit
+from daily full join yesterday using (mrn, as_of)
+where mrn is not null and as_of <= {_TICKS[-1]}
+    and (churned is distinct from was or long_churned is distinct from was_long)"""
