@@ -88,9 +88,10 @@ def visit_totals_incremental_refresh(
 
     If there is no table yet, it is built at ``since``, by default the end of the month before.
     """
-    model = Model(build_visit_totals, churn_horizons=CHURN_HORIZONS)
+    model = Model(partial(build_visit_totals, also=["last_visit"]), churn_horizons=CHURN_HORIZONS)
     totals = StoredModel(spark, output_folder(spark, target, "visit_totals_current"), model)
-    return _bring_up_to_date(totals, Warehouse(spark, source), clock, since).read(catalog_name)
+    _bring_up_to_date(totals, Warehouse(spark, source), clock, since)
+    return totals.read(catalog_name).drop("last_visit")
 
 
 def _stored_profile(spark: SparkSession, path: str, rules: Rules) -> StoredModel:

@@ -7,6 +7,8 @@ others, and Spark leaves out the measures that a job does not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,10 +155,10 @@ def first_visit_date() -> Column:
     return F.expr("if(total_visits > 0, first_visit, null) as min_appt_date")
 
 
-def build_visit_totals(tables: Warehouse, clock: Clock) -> DataFrame:
-    """The visit count, new-patient flag (0 or 1) and churn flags of each record number."""
+def build_visit_totals(tables: Warehouse, clock: Clock, also: Sequence[str] = ()) -> DataFrame:
+    """The visit count, new-patient flag (0 or 1), churn flags and ``also`` other tallies."""
     return summarize_activity(tables["appointment"], clock).select(
-        "mrn", "total_visits", F.expr("int(is_new) as new_patient"), *churn_flags(clock)
+        "mrn", "total_visits", F.expr("int(is_new) as new_patient"), *churn_flags(clock), *also
     )
 
 

@@ -42,8 +42,8 @@ class Model:
         statuses: The statuses of the appointments that it reads.
         lookups: The lookups that it reads, each with the columns that it uses besides the key.
         churn_horizons: The months of the churn flags in it.
-        last_visit: Its column with the time of the latest visit, if it has one. This narrows down
-            whom a moved churn cutoff affects.
+        last_visit: With churn flags, its column with the time of the latest visit. This tells whom
+            a moved churn cutoff affects.
         rules: Whatever else its rows depend on. A refresh insists that this stays the same.
     """
 
@@ -51,7 +51,7 @@ class Model:
     statuses: Sequence[str] = (COMPLETED, SCHEDULED)
     lookups: Mapping[str, Sequence[str]] = field(default_factory=dict)
     churn_horizons: Sequence[int] = ()
-    last_visit: str | None = None
+    last_visit: str = "last_visit"
     rules: object = None
 
     @property
@@ -154,15 +154,12 @@ class StoredModel:
             zips = keys("population_zipcode_irs", "patient_zip_code")
             residents = versions("dim_patient").join(zips, "patient_zip_code", "left_semi")
             causes.append(residents.selectExpr("patient_mrn as mrn"))
+        for months in self._model.churn_horizons:
+            cutoffs = old.months_ago(months), new.months_ago(months)
+            causes.append(self.rows.read().where(_between(self._model.last_visit, *cutoffs)))
 
         visit_matters = _between("appt_date", old.lookback_start, new.lookback_start)
         visit_matters |= F.col("panel_changed")
-        for months in self._model.churn_horizons:
-            cutoffs = old.months_ago(months), new.months_ago(months)
-            if self._model.last_visit:
-                causes.append(self.rows.read().where(_between(self._model.last_visit, *cutoffs)))
-            else:
-                visit_matters |= _between("appt_date", *cutoffs)
         booking_matters = _between("appt_date", old.bookings_start, new.bookings_start)
 
         # A null change id stands for the encounter's rows in the table itself.
