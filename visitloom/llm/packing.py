@@ -53,7 +53,7 @@ def cut_pieces(
     return encodable_texts(documents).mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 48) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 64) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows that have a ``length``.
 
     Only the number of pieces of each length leaves the executors; see ``packing_plan``. The n-th

@@ -26,7 +26,7 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(
-    histogram: Mapping[int, int], capacity: int, groups: int = 48, small_share: float = 1 / 8
+    histogram: Mapping[int, int], capacity: int, groups: int = 64, small_share: float = 1 / 6
 ) -> list[Layout]:
     """Layouts that together hold exactly the pieces counted by length in ``histogram``.
 
@@ -98,14 +98,15 @@ def _substitute(
     """Fill the slots of each configuration from ``unplaced``, which is reduced accordingly.
 
     A slot takes the longest piece that leaves room for the slots after it. So it also uses what
-    earlier slots left empty, which wins back most of the loss from rounding up.
+    earlier slots left empty, and so does one spare slot at the end. That wins back most of the
+    loss from rounding up.
     """
     lengths, layouts = sorted(unplaced), []
     for slots, uses in sorted(configurations, reverse=True):
         remaining = int(uses)
         while remaining > 0:
             pieces, room = Counter(), capacity - sum(slots)
-            for slot in slots:
+            for slot in [*slots, 0]:
                 room += slot
                 for index in reversed(range(bisect_right(lengths, room))):
                     if pieces[length := lengths[index]] < unplaced[length]:
