@@ -103,3 +103,13 @@ def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
         files = [Path(urlparse(name).path) for name in keep(lasting).inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files) and lasting.count() == 3
+
+
+def test_small_upserts_are_folded_without_rewriting_the_base(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_layers=3)
+    table.replace(spark.range(100).selectExpr("id", "0 as value"))
+    base = table.version().folders
+    for step in range(1, 5):
+        table.upsert(spark.sql(f"select 0L as id, {step} as value"), spark.range(step, step + 1))
+    assert table.version().folders[:1] == base and len(table.version().folders) <= 3
+    assert_same_rows(rows_of(table.read()), [(0, 4), *((key, 0) for key in range(5, 100))])

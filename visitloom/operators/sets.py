@@ -77,10 +77,10 @@ def _pairs_through_hubs(hub_links: DataFrame, threshold: float) -> DataFrame:
     Their overlap must cover a share t of the larger set and 2t / (1 + t) of the smaller.
     """
     share, lenient = F.expr("hubs / size"), threshold * (1 - 1e-9)
-    larger = hub_links.where(share >= lenient).selectExpr("member", "owner as larger")
+    larger = hub_links.where(share >= lenient).selectExpr("member", "struct(size, owner) as a")
     smaller = hub_links.where(share >= 2 * lenient / (1 + lenient))
     return (
-        tiled_join(larger, smaller.selectExpr("member", "owner as smaller"), ["member"])
-        .where("larger != smaller")
-        .selectExpr("least(larger, smaller) as owner_a", "greatest(larger, smaller) as owner_b")
+        tiled_join(larger, smaller.selectExpr("member", "struct(size, owner) as b"), ["member"])
+        .where("a > b")
+        .selectExpr("least(a.owner, b.owner) as owner_a", "greatest(a.owner, b.owner) as owner_b")
     )

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitloom.operators.joins import join_groups
 from visitloom.storage.tables import StoredTable, Version
 from visitloom.storage.views import publish_view, quoted
 
@@ -16,8 +17,9 @@ class KeyedTable:
     """A stored table that takes upserts at a cost that follows their size, not the table's.
 
     An upsert is appended as a numbered layer, and a read takes each key from the highest layer
-    that mentions it. Beyond ``max_layers`` they are folded into one. A key may have several rows,
-    and null is a key like any other. Repeating an upsert changes nothing.
+    that mentions it. Beyond ``max_layers`` the upserts are folded into one, and into the base only
+    once they are half its size. A key may have several rows, and null is a key like any other.
+    Repeating an upsert changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
@@ -58,8 +60,17 @@ class KeyedTable:
             layer = layer.unionByName(markers, allowMissingColumns=True)
         if number < self._max_layers:
             self._table.append(layer, top_layer=number, **notes)
+            return
+        stored = self._table.read(version)
+        layers = layer.unionByName(stored)
+        if 3 * stored.where("_layer > 0").count() >= stored.count():
+            self.replace(self._flatten(layers), **notes)
         else:
-            self.replace(self._flatten(layer.unionByName(self._table.read(version))), **notes)
+            upserts = layers.where("_layer > 0")
+            newest = upserts.groupBy(*self._keys).agg(F.max("_layer").alias("_layer"))
+            folded = join_groups(upserts, newest, newest.columns, "left_semi")
+            folded = folded.withColumn("_layer", F.lit(1))
+            self._table.replace_appended(folded, top_layer=1, **notes)
 
     def register(self, name: str) -> None:
         """Point a lasting view in the catalog at the current rows, for users of plain SQL."""

@@ -87,6 +87,11 @@ class StoredTable:
         """Add rows, leaving all existing files as they are."""
         self._commit(rows, notes, keeps=lambda folder: True)
 
+    def replace_appended(self, rows: DataFrame, **notes: Any) -> None:
+        """Put rows in the place of all that has been appended since the last full write."""
+        first = self.version().folders[:1]
+        self._commit(rows, notes, keeps=lambda folder: folder in first)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], **notes: Any) -> None:
         """Put rows in the place of the partitions with the given dates or numbers."""
         replaced = self._prefixes(values)
