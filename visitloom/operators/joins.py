@@ -19,9 +19,11 @@ _BROADCAST_ROWS = 500_000
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a stored table of fixed-width rows, and have it broadcast if it is small.
 
-    That spares the other side of a join its shuffle. A larger table is joined by shuffle as usual.
+    That spares the other side of a join its shuffle. A larger table, or any in a session that
+    has turned broadcasts off, is joined by shuffle as usual.
     """
-    return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys
+    is_allowed = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(keys) if is_allowed and keys.count() <= _BROADCAST_ROWS else keys
 
 
 def enrich(
