@@ -42,7 +42,7 @@ def test_colliding_digests_are_told_apart_at_every_level(spark):
     )
 
 
-def test_dropping_leaves_one_whole_row_of_each_text(spark):
+def test_dropping_leaves_one_whole_row_of_each_text(spark, as_if_large):
     rows = documents(spark, ROWS)
     remaining = drop_exact_duplicates(rows)
     assert remaining.columns == rows.columns

@@ -38,6 +38,14 @@ def test_the_threshold_admits_a_second_part():
     assert main_text(page) == "\n".join(STORY * 2)
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div", "main"])
+def test_a_headline_gathers_its_sections_and_leaves_unlabelled_comments(wrapper):
+    comment = f"<div><a href=/u>user</a> <time>today</time><p>{prose(8, 25)}</p></div>"
+    page = f"""<div>{LINKS}</div><{wrapper}><h1>Title</h1><section>{PARAGRAPHS}</section>
+        <section><h2>Last</h2><p>End.</p></section></{wrapper}><div>{comment * 6}</div>"""
+    assert main_text(page) == "\n".join(["Title", *STORY, "Last", "End."])
+
+
 @pytest.mark.parametrize("wrapper", ["article", "div", "form", "div class='has-sidebar'"])
 def test_labelled_boilerplate_goes_however_wordy_it_is(wrapper):
     noise = f"<p>{prose(9, 400)}</p>" * 3

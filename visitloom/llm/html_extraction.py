@@ -22,8 +22,9 @@ from visitloom.llm.batches import in_small_batches
 from visitloom.llm.corpus import text_or_empty
 from visitloom.llm.html_tree import BLOCKS, CONTAINERS, Element, parse
 
-# A further part of the article needs at least this share of the best density sum.
+# A further part of the article needs at least this share of the best density and density sum.
 _FURTHER_PART_SHARE = 0.3
+_BYLINE_LINKS = 2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -85,32 +86,50 @@ def measure_densities(elements: list[Element]) -> None:
 
 def _select_parts(elements: list[Element]) -> tuple[list[Element], float]:
     """The subtrees that make up the article, in page order, and the body-path threshold."""
-    best = max(elements, key=lambda element: element.density_sum)
-    path = list(best.path_to_body())
-    threshold = min(element.density for element in path)
-
-    articles = [element for element in elements if element.tag == "article" and element.chars]
-    if around := [element for element in path if element.tag == "article"]:
-        return around[:1], threshold
-    # A paragraph or an emphasis is part of an article, never all of it.
-    main = next(element for element in path if element.tag in CONTAINERS)
-    if len(articles) == 1 and main in articles[0].path_to_body():
-        if 2 * articles[0].chars > main.chars - main.link_chars:
-            return articles, threshold
+    headline = next((e for e in elements if e.tag == "h1" and e.chars > e.link_chars), None)
+    # Where the headline stands in an article element, nothing outside such elements competes.
+    rivals = [e for e in elements if e.in_article] if headline and headline.in_article else elements
+    best = max(rivals, key=lambda element: element.density_sum)
+    threshold = min(element.density for element in best.path_to_body())
+    main = _whole_article(best, headline)
+    if main.tag == "article":
+        return [main], threshold
 
     parts, pending, above = [], [elements[0]], set(main.path_to_body())
     while pending:
         element = pending.pop()
-        is_strong = element.density_sum >= _FURTHER_PART_SHARE * best.density_sum
-        if element is main or (is_strong and element not in above):
+        is_strong = (
+            element.density_sum >= _FURTHER_PART_SHARE * best.density_sum
+            and element.density >= _FURTHER_PART_SHARE * main.density
+        )
+        if element in (main, headline) or (is_strong and element not in above):
             parts.append(element)
         else:
             pending += [
-                child for child in reversed(element.children()) if child.density >= threshold
+                child
+                for child in reversed(element.children())
+                if child.density >= threshold or child in above or child is headline
             ]
     return parts, threshold
 
 
+def _whole_article(best: Element, headline: Element | None) -> Element:
+    """The container of the best element, widened or narrowed to the bounds that the page marks."""
+
+    def container_of(element: Element) -> Element:
+        # A paragraph or an emphasis is part of an article, never all of it.
+        containers = [outer for outer in element.path_to_body() if outer.tag in CONTAINERS]
+        return next((outer for outer in containers if outer.tag == "article"), containers[0])
+
+    main = container_of(best)
+    frame = container_of(headline) if headline else main
+    if main in frame.path_to_body():
+        holds_most = 2 * frame.chars > main.chars - main.link_chars
+        return frame if frame.tag == "article" or holds_most else main
+    adds_no_menu = frame.parent is not None and frame.links - main.links <= _BYLINE_LINKS
+    return frame if frame in main.path_to_body() and adds_no_menu else main
+
+
 def _blocks(root: Element, threshold: float) -> Iterator[str]:
     """The text of each block below an element, leaving out lists of links."""
     run: list[str] = []

@@ -33,9 +33,10 @@ _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright foot footer gdpr login menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead", "topbar"])
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

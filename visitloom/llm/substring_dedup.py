@@ -60,6 +60,8 @@ def remove_repeated_substrings(
     Returns one row per row: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans``
     and the ``kept`` bytes, which may be cut inside a character. Null, empty and short texts lose
     nothing. Repeated rows are one document, and share its result. No rows give no rows.
+
+    The documents are read three times, and should come from a stored table.
     """
     if window < 1 or group_segments < 1:
         raise ValueError("window and group_segments must be positive")
