@@ -88,17 +88,17 @@ class StoredModel:
             raise SettingsChanged("the table was built under other rules; build it in full again")
         stored_clock = Clock(**notes["clock"] | {"as_of": datetime.fromisoformat(notes["as_of"])})
         before = self.inputs.read(self.inputs.version(notes["inputs"]))
+        after = self._inputs_of(tables, feeds)
+        if stored_clock == clock and _differences(before, after).isEmpty():
+            return
+        self.inputs.replace(after)
         with scratch_tables(self._spark) as keep:
-            after = keep(self._inputs_of(tables, feeds))
-            changed = keep(_differences(before, after))
-            if stored_clock == clock and changed.isEmpty():
-                return
+            changed = keep(_differences(before, self.inputs.read()))
             affected = keep(self._affected(tables, feeds, changed, stored_clock, clock))
             current = _with_changes(tables, feeds)
             theirs = current["appointment"].where(self._is_read_from(clock.lookback_start))
             theirs = keep(join_groups(theirs, affected, ["mrn"], "left_semi"))
             redone = self._model.build(Warehouse(self._spark, current, appointment=theirs), clock)
-            self.inputs.replace(after)
             self.rows.upsert(redone, clear=affected, **self._notes(clock))
 
     def read(self, catalog_name: str | None = None) -> DataFrame:
