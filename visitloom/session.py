@@ -14,9 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs of many short steps would otherwise describe every plan at length and compile it anew.
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
