@@ -57,6 +57,18 @@ def test_labelled_boilerplate_goes_however_wordy_it_is(wrapper):
     assert main_text(page) == "\n".join(["Title", *STORY])
 
 
+@pytest.mark.parametrize("classes", ["post category-social", "tag-cookies", "has-comments no-ads"])
+def test_classes_that_only_describe_an_article_do_not_remove_it(classes):
+    page = f"<nav>{LINKS}</nav><article class='{classes}'><h2>Title</h2>{PARAGRAPHS}</article>"
+    assert main_text(page) == "\n".join(["Title", *STORY])
+
+
+def test_heading_anchors_and_highlighted_code_are_no_labels():
+    page = f"""<article><h1>Title</h1>{PARAGRAPHS}<h2 id=related-work>Related work</h2>
+        <pre><code>x = 1 <span class=hl-comment># one</span></code></pre></article>"""
+    assert main_text(page) == "\n".join(["Title", *STORY, "Related work", "x = 1 # one"])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -39,6 +39,9 @@ _BOILERPLATE_WORDS = frozenset(
     share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead", "topbar"])
+# Classes such as "category-social" or "has-comments" say what an element is about or comes with.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic|has|with|no)[-_]\S*")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,6 +57,7 @@ class Element:
         self.content: list[Element | str] = []
         self.is_link = tag == "a" and "href" in attributes
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.in_code = bool(parent and (parent.in_code or parent.tag in ("code", "pre")))
         self.block: Element = parent.block if parent and tag not in BLOCKS else self
         self.boilerplate = False
 
@@ -88,7 +92,13 @@ def parse(html: str) -> list[Element]:
 
 
 def _label_words(element: Element) -> set[str]:
-    labels = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+    """The words by which an element's class and id say what it is."""
+    # In a listing, classes name kinds of syntax, and the id of a heading only repeats its text.
+    if element.in_code:
+        return set()
+    labels = _DESCRIBING_CLASS.sub("", element.attributes.get("class") or "")
+    if element.tag not in _HEADINGS:
+        labels += f" {element.attributes.get('id') or ''}"
     return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)}
 
 
@@ -107,7 +117,7 @@ def _is_labelled_boilerplate(element: Element) -> bool:
         return True
     if attributes.get("role") in _BOILERPLATE_ROLES or _is_header(element):
         return True
-    # A form, or a class such as "has-sidebar", may also just wrap the whole layout.
+    # A form, or a class such as "sidebar-left", may also just wrap the whole layout.
     is_suspect = element.tag == "form" or not _BOILERPLATE_WORDS.isdisjoint(_label_words(element))
     return is_suspect and not element.holds_article
 
