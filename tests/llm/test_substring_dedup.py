@@ -12,9 +12,11 @@ from hypothesis import given, settings, strategies
 
 from tests.llm.support import bag, documents, in_corpus_order, odd_rows, prose
 from visitloom.llm import queries
+from visitloom.llm.anchors import shared_segments
 from visitloom.llm.bwt import merge_transforms, suffix_array
 from visitloom.llm.corpus import keyed_texts
 from visitloom.llm.substring_dedup import remove_repeated_substrings
+from visitloom.storage import materialize
 
 
 def brute_force(ordered_rows, window):
@@ -95,3 +97,16 @@ def test_the_query_matches_brute_force(spark, sample):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert bag(queries.repeated_substring_removals(spark, sample)) == bag(expected)
+
+
+def test_a_row_that_is_repeated_very_often_is_cut_once_per_task(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    first, later = (1, prose(1, 80)), (None, f"{prose(2, 30)} {prose(1, 80)}")
+
+    def segments(copies):
+        texts = keyed_texts(documents(spark, [first, *[later] * copies]))
+        texts = materialize(texts.selectExpr("ordinal", "tag", "binary(text)").coalesce(1))
+        return shared_segments(texts, 100, 64, materialize).count()
+
+    assert 0 < segments(2000) == segments(1)
+    assert_matches_brute_force(spark, [first, *[later] * 2000], 100)

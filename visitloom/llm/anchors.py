@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitloom.llm.batches import binary_array, byte_view, changes, offsets_of, portions, ranges
+from visitloom.llm.batches import (
+    binary_array,
+    byte_view,
+    changes,
+    first_sightings,
+    offsets_of,
+    portions,
+    ranges,
+)
 from visitloom.llm.corpus import ROW_KEY
 from visitloom.llm.hashing import RangeHasher
 from visitloom.storage import Keep
@@ -32,10 +40,11 @@ def shared_segments(texts: DataFrame, window: int, leeway: int, keep: Keep) -> D
     """The segments whose anchor occurs more than once. No other segment can hold a repeat.
 
     ``texts`` has ``ROW_KEY`` and a binary ``text``. Only hashes are shuffled to find the anchors.
+    A task works on a repeated row once, so that its copies do not crowd the row's key later.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RangeHasher()
+        hasher, batches = RangeHasher(), first_sightings(batches, "tag")
         for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
             data, offsets = byte_view(rows["text"])
             found = find_segments(data, offsets, window, leeway, hasher)
@@ -58,7 +67,7 @@ def _shared_anchors(texts: DataFrame, window: int, leeway: int) -> DataFrame:
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
-        for batch in batches:
+        for batch in first_sightings(batches, "tag"):
             anchors, tags = [], []
             for rows in portions(batch["text"]):
                 found = find_segments(*byte_view(batch["text"][rows]), window, leeway, hasher)

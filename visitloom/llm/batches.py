@@ -44,6 +44,18 @@ def portions(values: pa.Array, size: int = _PORTION_BYTES) -> Iterator[slice]:
     return slices_between(changes(byte_view(values)[1][:-1] // size))
 
 
+def first_sightings(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """A task's batches without the rows whose ``key`` it has already had. None is empty."""
+    seen: set[int] = set()
+    for batch in batches:
+        is_new = []
+        for value in batch[key].to_pylist():
+            is_new.append(value not in seen)
+            seen.add(value)
+        if any(is_new):
+            yield batch if all(is_new) else batch.filter(pa.array(is_new))
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs from the row before in any of the columns."""
     differs = np.ones(len(columns[0]), bool)

@@ -70,7 +70,7 @@ def remove_repeated_substrings(
     with scratch_tables(documents.sparkSession) as keep:
         repeats = _find_repeats(texts.drop("doc_id"), window, group_segments, keep)
         by_text = repeats.repartition(*ROW_KEY).groupBy(*ROW_KEY)
-        repeats = materialize(by_text.agg(F.expr("collect_list(struct(start, end)) as repeats")))
+        repeats = materialize(by_text.agg(F.expr("collect_set(struct(start, end)) as repeats")))
     return (
         texts.join(repeats, ROW_KEY, "left")
         .drop(*ROW_KEY)
