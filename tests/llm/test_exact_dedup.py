@@ -50,6 +50,12 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark, as_if_large):
     assert sorted(texts) == sorted({text or "" for _, text in ROWS})
 
 
+def test_one_row_stays_where_an_id_has_a_text_in_several_cases(spark):
+    rows = [(1, "ab"), (2, "Ab"), (2, "aB"), (2, "aB"), (None, "C"), (None, "c")]
+    remaining = drop_exact_duplicates(documents(spark, rows), "largest", ignore_ascii_case=True)
+    assert bag(remaining.selectExpr("doc_id", "lower(text)")) == bag([(2, "ab"), (None, "c")])
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

@@ -40,15 +40,20 @@ def exact_duplicates(
     whole. A null id stays only in a group that has no other. Repeated rows each count towards
     ``group_size`` and share one result. No rows give no rows.
     """
-    return _resolve(documents, keep, ignore_ascii_case, fan_in, block_entries).drop(*ROW_KEY)
+    groups = _resolve(documents, keep, ignore_ascii_case, fan_in, block_entries)
+    return groups.drop(*ROW_KEY, "keep_tag")
 
 
 def drop_exact_duplicates(
     documents: DataFrame, keep: Survivor = "smallest", ignore_ascii_case: bool = False
 ) -> DataFrame:
-    """Exactly one whole row of each group of ``exact_duplicates``, even if that row is repeated."""
+    """Exactly one whole row of each group of ``exact_duplicates``.
+
+    That also holds if the row is repeated, or if its id has the text in several cases.
+    """
     copies = _resolve(documents, keep, ignore_ascii_case).where("group_size > 1")
-    return keep_one_per_group(documents, copies)
+    chosen = F.expr("kept and tag = keep_tag")
+    return keep_one_per_group(documents, copies.withColumn("kept", chosen))
 
 
 def _resolve(
@@ -75,8 +80,9 @@ def _resolve(
             F.spark_partition_id().alias("run"),
         )
     )
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), preference("doc_id").alias("id"), "tag")
     leaves = rows.groupBy("run", "digest", "sha").agg(
-        F.min(preference("doc_id")).alias("rank"), F.count("*").alias("copies")
+        F.min(rank).alias("rank"), F.count("*").alias("copies")
     )
     runs, longest = rows.groupBy("run").count().agg(F.max("run") + 1, F.max("count")).first()
     root = merge_runs(leaves, runs or 1, longest or 1, fan_in, block_entries)
@@ -86,9 +92,10 @@ def _resolve(
     return join_summary(rows, verdicts, ["run", "sha"]).select(
         "doc_id",
         *ROW_KEY,
-        preference("rank").alias("keep_id"),
+        preference("rank.id").alias("keep_id"),
+        F.col("rank.tag").alias("keep_tag"),
         F.col("copies").alias("group_size"),
-        F.col("doc_id").eqNullSafe(preference("rank")).alias("kept"),
+        F.col("doc_id").eqNullSafe(preference("rank.id")).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
 
@@ -105,9 +112,7 @@ def merge_runs(
         return max(1, math.ceil(math.log2(entries / block_entries)))
 
     # Entries sort by digest, then by what verifies it, and among equal texts by preference.
-    entries = leaves.selectExpr(
-        "run", "struct(digest, sha, rank is null as unnamed, rank, copies) as entry"
-    )
+    entries = leaves.selectExpr("run", "struct(digest, sha, rank, copies) as entry")
     bits = prefix_bits(longest * min(runs, fan_in))
     blocks = entries.groupBy("run", F.expr(f"{_prefix(bits)} as block")).agg(
         F.sort_array(F.collect_list("entry")).alias("entries")
@@ -141,8 +146,7 @@ def _merge_blocks(blocks: DataFrame) -> DataFrame:
         i -> i = 0 or merged[i].digest != merged[i - 1].digest or merged[i].sha != merged[i - 1].sha
     )"""
     folded = """transform(firsts, (i, n) -> struct(
-        merged[i].digest as digest, merged[i].sha as sha,
-        merged[i].unnamed as unnamed, merged[i].rank as rank,
+        merged[i].digest as digest, merged[i].sha as sha, merged[i].rank as rank,
         aggregate(
             slice(merged, i + 1, nvl(get(firsts, n + 1), size(merged)) - i),
             0L, (copies, entry) -> copies + entry.copies
