@@ -113,3 +113,16 @@ def test_small_upserts_are_folded_without_rewriting_the_base(spark, tmp_path):
         table.upsert(spark.sql(f"select 0L as id, {step} as value"), spark.range(step, step + 1))
     assert table.version().folders[:1] == base and len(table.version().folders) <= 3
     assert_same_rows(rows_of(table.read()), [(0, 4), *((key, 0) for key in range(5, 100))])
+
+
+def test_a_scratch_table_has_no_checksum_files_and_still_notices_damage(spark):
+    stored = materialize(spark.range(0, 1000, 1, 1).selectExpr("xxhash64(id) as value"))
+    file = Path(urlparse(stored.inputFiles()[0]).path)
+    assert len(stored.collect()) == 1000 and not list(file.parent.glob(".*.crc"))
+
+    # One bit among the values is flipped on purpose.
+    content = bytearray(file.read_bytes())
+    content[len(content) // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.select("value").collect()

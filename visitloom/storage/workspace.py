@@ -14,6 +14,13 @@ from visitloom.storage.files import escape_glob, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# On a mounted folder, Hadoop would put a checksum file beside every data file, and may start a
+# process to set the permissions of each. The checksums of Parquet's own pages are verified instead.
+_SCRATCH_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 
 type Keep = Callable[[DataFrame], DataFrame]
 
@@ -72,8 +79,8 @@ def _store(rows: DataFrame, parent: str) -> DataFrame:
     spark, folder = rows.sparkSession, f"{parent}/{uuid4().hex}"
     # Nothing reads the shuffles behind a stored table again, so Spark may free their disk at once.
     with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(folder, compression="zstd")
+    return spark.read.options(**_SCRATCH_OPTIONS).schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
