@@ -56,6 +56,13 @@ def test_one_row_stays_where_an_id_has_a_text_in_several_cases(spark):
     assert bag(remaining.selectExpr("doc_id", "lower(text)")) == bag([(2, "ab"), (None, "c")])
 
 
+def test_dropping_reads_the_documents_once_unless_a_kept_row_is_repeated(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "a"), (2, "a"), (3, "b")]).write.parquet(f"{tmp_path}/in")
+    remaining = drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/in"))
+    assert bag(remaining.select("doc_id")) == bag([(1,), (3,)])
+    assert "Union" not in remaining._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

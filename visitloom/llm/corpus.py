@@ -45,12 +45,19 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """The whole rows that are no ``members`` of a group, and one row of each member ``kept``."""
-    members = materialize(members.select(*ROW_KEY, "kept").distinct())
-    rows = keyed_rows(documents)
-    alone = rows.join(broadcast_if_few(members), ROW_KEY, "left_anti")
-    staying = rows.join(broadcast_if_few(members.where("kept")), ROW_KEY, "left_semi")
-    return alone.unionByName(first_per_key(staying, ROW_KEY, [F.to_json("row")])).select("row.*")
+    """The whole rows that are no ``members`` of a group, and one row of each member ``kept``.
+
+    ``members`` has a row for each row in a group, repeats included. The documents are read a
+    second time only if a row that is kept is itself repeated.
+    """
+    counts = members.groupBy(*ROW_KEY, "kept").count()
+    surplus = materialize(counts.where("not kept or count > 1").drop("count"))
+    rows, repeated = keyed_rows(documents), surplus.where("kept")
+    staying = rows.join(broadcast_if_few(surplus), ROW_KEY, "left_anti")
+    if not repeated.isEmpty():
+        twins = rows.join(broadcast_if_few(repeated), ROW_KEY, "left_semi")
+        staying = staying.unionByName(first_per_key(twins, ROW_KEY, [F.to_json("row")]))
+    return staying.select("row.*")
 
 
 def _row_key() -> list[Column]:

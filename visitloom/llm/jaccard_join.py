@@ -102,29 +102,28 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings | None = Non
     which is the one kept. A text shorter than a shingle is one shingle. A null or blank text has
     none, and links to nothing. Texts of any length are used whole. No rows give no rows.
     """
-    return _classify(documents, settings or JaccardSettings()).drop(*ROW_KEY)
+    with scratch_tables(documents.sparkSession) as keep:
+        return materialize(_classify(documents, settings or JaccardSettings(), keep).drop(*ROW_KEY))
 
 
 def drop_near_duplicates(
     documents: DataFrame, settings: JaccardSettings | None = None
 ) -> DataFrame:
     """Exactly one whole row of each class of ``near_duplicates``."""
-    classes = _classify(documents, settings or JaccardSettings())
-    return keep_one_per_group(documents, classes.where("n_links > 0"))
+    with scratch_tables(documents.sparkSession) as keep:
+        classes = _classify(documents, settings or JaccardSettings(), keep)
+        return keep_one_per_group(documents, classes.where("n_links > 0"))
 
 
-def _classify(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _classify(documents: DataFrame, settings: JaccardSettings, keep: Keep) -> DataFrame:
     texts = in_small_batches(keyed_texts(documents)).withColumn("text", F.make_valid_utf8("text"))
-    with scratch_tables(documents.sparkSession) as keep:
-        sketches = keep(_sketch(texts, settings))
-        items = keep(distinct_items(sketches, "bulk", "keys", "signature"))
-        survivors = keep(_prune_candidates(items.drop("digest"), settings))
-        links = keep(_verify(survivors, texts, settings, keep))
-        return materialize(
-            classes_of(sketches, items, links).selectExpr(
-                "member.*", "smallest.doc_id as class_id", "n_links", "member <=> smallest as kept"
-            )
-        )
+    sketches = keep(_sketch(texts, settings))
+    items = keep(distinct_items(sketches, "bulk", "keys", "signature"))
+    survivors = keep(_prune_candidates(items.drop("digest"), settings))
+    links = keep(_verify(survivors, texts, settings, keep))
+    return classes_of(sketches, items, links).selectExpr(
+        "member.*", "smallest.doc_id as class_id", "n_links", "member <=> smallest as kept"
+    )
 
 
 def _shingles(texts: pa.Array, size: int, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
