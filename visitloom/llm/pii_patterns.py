@@ -50,7 +50,7 @@ def bootstrap(
     from its own discoveries, and confidence only falls with the distance from the seeds.
     """
     edges = mentions.selectExpr("instance", _PATTERNS_OF_MENTION).where("phrase is not null")
-    edges = keep(edges.groupBy(*_PATTERN, "instance").count())
+    edges = edges.groupBy(*_PATTERN, "instance").count()
     edges = keep(edges.join(_selective_patterns(texts, edges, settings, keep), _PATTERN))
 
     seeds = mentions.where(F.col("kind") != CANDIDATE).select("instance").distinct()
