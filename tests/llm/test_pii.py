@@ -98,6 +98,9 @@ def test_redaction_changes_only_the_spans(spark):
         (4, "", ""),
         (5, "é a@b.example, " * 30_000, "é [EMAIL], " * 30_000),
     ]
+    gaps = [("😀\r\né " * 120)[:length] for length in range(1, 600)]
+    cases += [(6, f"{gap}a@b.example{gap}10.0.0.1", f"{gap}[EMAIL]{gap}[IP]") for gap in gaps]
+    cases += [(7, f"10.0.0.1{gap}", f"[IP]{gap}") for gap in gaps]
 
     def corpus(column):
         rows = documents(spark, [(case[0], case[column]) for case in cases])

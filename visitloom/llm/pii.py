@@ -10,7 +10,7 @@ with a null or repeated id. No rows give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.llm.corpus import ROW_KEY, keyed_rows, keyed_texts
@@ -19,18 +19,8 @@ from visitloom.llm.pii_patterns import BootstrapSettings, bootstrap
 from visitloom.operators.joins import keep_matches
 from visitloom.storage import materialize, scratch_tables
 
-# A span that reaches past all before it gives the text up to its start, and its placeholder.
-_REDACTED = """concat(
-    array_join(transform(spans, span -> if(
-        span.start < span.covered,
-        '',
-        concat(
-            array_join(slice(characters, span.covered + 1, span.start - span.covered), ''),
-            '[', upper(span.kind), ']'
-        )
-    )), ''),
-    array_join(slice(characters, array_max(spans.end) + 1, size(characters)), '')
-)"""
+# A substring counts code points from the start of its text each time, so texts are cut up first.
+_CHUNK_CHARS = 256
 
 
 def find_personal_data(
@@ -57,14 +47,14 @@ def redact_personal_data(
     """
     rows = keyed_rows(documents).join(_spans(keyed_texts(documents), settings), ROW_KEY, "left")
     has_spans = F.isnotnull("spans")
-    # A substring counts code points from the start of its text each time, which a slice does not.
-    rows = rows.withColumn("characters", F.when(has_spans, F.split("row.text", "")))
+    chunks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    rows = rows.withColumn("chunks", F.when(has_spans, chunks))
     redacted = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in documents.columns:
         length = F.length("redacted").cast(documents.schema["n_chars"].dataType)
         redacted = redacted.withField("n_chars", length)
     return (
-        rows.withColumn("redacted", F.expr(_REDACTED))
+        rows.withColumn("redacted", _with_placeholders(F.col("chunks"), F.col("spans")))
         .select(F.when(has_spans, redacted).otherwise(F.col("row")).alias("row"))
         .select("row.*")
     )
@@ -78,6 +68,22 @@ def learned_patterns(documents: DataFrame, settings: BootstrapSettings | None =
         return materialize(bootstrap(texts, mentions, settings or BootstrapSettings(), keep)[0])
 
 
+def _with_placeholders(chunks: Column, spans: Column) -> Column:
+    """Put a text together from its chunks, with a placeholder for each of its ordered spans."""
+
+    def between(start: Column, end: Column) -> Column:
+        first, count = ((chars / _CHUNK_CHARS).cast("int") for chars in (start, end - start))
+        around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+        return around.substr(start % _CHUNK_CHARS + 1, end - start)
+
+    def up_to(span: Column) -> Column:
+        lead = F.when(span.start >= span.covered, between(span.covered, span.start))
+        return F.concat(lead, F.lit("["), F.upper(span.kind), F.lit("]"))
+
+    rest = between(F.array_max(spans.end), F.size(chunks) * _CHUNK_CHARS)
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+
 def _spans(texts: DataFrame, settings: BootstrapSettings | None) -> DataFrame:
     """The ordered ``spans`` of each text with any, and how far those before have ``covered``."""
     with scratch_tables(texts.sparkSession) as keep:
