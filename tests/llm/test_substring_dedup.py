@@ -13,7 +13,7 @@ from hypothesis import given, settings, strategies
 from tests.llm.support import bag, documents, in_corpus_order, odd_rows, prose
 from visitloom.llm import queries
 from visitloom.llm.anchors import shared_segments
-from visitloom.llm.bwt import merge_transforms, suffix_array
+from visitloom.llm.bwt import merge_transforms, starts_earlier, suffix_array
 from visitloom.llm.corpus import keyed_texts
 from visitloom.llm.substring_dedup import remove_repeated_substrings
 from visitloom.storage import materialize
@@ -64,6 +64,23 @@ def test_merging_gives_the_order_and_prefixes_of_sorting_all_suffixes(shards):
     assert common.tolist() == [len(os.path.commonprefix(p)) for p in zip(["", *suffixes], suffixes)]
 
 
+@pytest.mark.parametrize("length", [1, 2, 37, 100, 300])
+@pytest.mark.parametrize("shard_symbols", [1, 1000, 100_000])
+def test_blocks_that_rest_for_many_passes_still_split_at_the_right_one(length, shard_symbols):
+    pick = random.Random(length)
+    passage = pick.choices(range(1, 257), k=400)
+    strings = [[], [256] * 350, [1, 2] * 200, passage]
+    for changed in pick.sample(range(400), 20):
+        strings.append([*passage[:changed], pick.randint(1, 256), *passage[changed + 1 :]])
+    symbols = [symbol for string in strings for symbol in (*string, 0)]
+
+    firsts, expected = {}, []
+    for start in range(len(symbols)):
+        window = tuple(symbols[start : start + length])
+        expected.append(0 not in window and firsts.setdefault(window, start) < start)
+    assert starts_earlier(np.array(symbols, np.uint16), length, shard_symbols).tolist() == expected
+
+
 def test_passages_overlaps_and_odd_rows(spark, as_if_large):
     passage, digits = prose(0, 80), "".join(random.Random(0).choices("0123456789", k=200))
     rows = [(50 - n, f"{prose(n, n)} {passage[n:]} {prose(-n, 9)}") for n in range(1, 40)]

@@ -1,8 +1,9 @@
 """Burrows-Wheeler transforms of string collections, and merging them without sorting anew.
 
 The merge is that of Holt and McMillan, "Merging of multi-string BWTs with applications" (2014).
-Common prefixes fall out of it, as Egidi and Manzini (2017) observed. A collection is an array of
-symbols in which 0 ends each string. Ends differ from each other and sort by position.
+Common prefixes fall out of it, and settled rows can be skipped, as Egidi and Manzini (2017)
+observed. A collection is an array of symbols in which 0 ends each string. Ends differ from each
+other and sort by position.
 """
 
 from __future__ import annotations
@@ -13,21 +14,27 @@ import numpy as np
 
 from visitloom.llm.batches import changes, offsets_of
 
+_KEY_BITS = 63
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The positions of one shard's suffixes in order, by prefix doubling."""
-    count, is_end = len(symbols), symbols == 0
-    keys, depth = np.where(is_end, np.arange(count) - count, symbols), 1
-    ranks = np.empty(count, np.int64)
+    """The positions of one shard's suffixes in order.
+
+    This is prefix doubling, but each sort key holds as many ranks as fit into it, not just two.
+    """
+    is_end = symbols == 0
+    ranks, depth = np.where(is_end, np.cumsum(is_end), symbols + is_end.sum()), 1
     while True:
+        bits, keys = int(ranks.max()).bit_length(), ranks.copy()
+        reach = depth * (_KEY_BITS // bits)
+        for ahead in range(depth, reach, depth):
+            keys <<= bits
+            keys[:-ahead] |= ranks[ahead:]
         suffixes = np.argsort(keys)
-        differs = changes(keys[suffixes])
+        differs = changes(keys.take(suffixes))
         if differs.all():
             return suffixes
-        ranks[suffixes] = np.cumsum(differs)
-        keys = ranks * (count + 1)
-        keys[:-depth] += ranks[depth:]
-        depth *= 2
+        ranks[suffixes], depth = np.cumsum(differs), reach
 
 
 def merge_transforms(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,28 +44,51 @@ def merge_transforms(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarr
     common prefix with the one before, up to ``depth``. Only the transforms are read. Each pass
     deals the rows into the buckets of their preceding symbols, which makes the interleave right
     for one more symbol. Two neighbours part in the pass in which they come from different blocks.
+
+    A block that stayed whole in one pass would be dealt to the same places in the next, so only
+    the blocks that have just split are dealt. A long common prefix thus costs no more than a short.
     """
     transform, bases = np.concatenate(shards), offsets_of([len(shard) for shard in shards])
-    last_to_first = np.empty(len(transform), np.int64)
-    for base, shard in zip(bases, shards):
-        last_to_first[base + np.argsort(shard, kind="stable")] = base + np.arange(len(shard))
-    ends = last_to_first[transform == 0]
-
-    begins_block = changes(np.sort(transform, kind="stable"))
-    begins_block[: len(ends)] = True
-    interleave, block = np.arange(len(transform)), np.zeros(len(transform), np.int32)
-    common_prefix = np.zeros(len(transform), np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(transform.take(interleave), kind="stable")
-        interleave = last_to_first.take(interleave.take(dealt))
-        interleave[: len(ends)] = ends
-        origin = block.take(dealt)
-        begins_block[1:] |= origin[1:] != origin[:-1]
-        common_prefix += ~begins_block
-        np.cumsum(begins_block.astype(np.int32), out=block)
-        if block[-1] == len(block):
+    last_to_first = np.concatenate(
+        [base + _inverse(np.argsort(shard, kind="stable")) for base, shard in zip(bases, shards)]
+    )
+
+    # The first pass orders all rows by one symbol. The ends lead, and never move again.
+    dealt = np.argsort(transform, kind="stable")
+    rows, symbols = last_to_first.take(dealt), transform.take(dealt)
+    begins_block = changes(symbols) | (symbols == 0)
+    common_prefix = np.where(begins_block, 0, depth).astype(np.min_scalar_type(depth))
+    place = _inverse(rows)
+
+    for matched in range(1, depth):
+        symbols = transform.take(rows)
+        dealt = np.argsort(symbols, kind="stable")[len(rows) - np.count_nonzero(symbols) :]
+        origin = np.cumsum(begins_block, dtype=np.int32).take(dealt)
+        # The rows that are reached make up whole blocks, and trade places within them.
+        rows = last_to_first.take(rows.take(dealt))
+        place[rows] = places = np.sort(place.take(rows))
+        began_block = common_prefix.take(places) < depth
+        parted = np.flatnonzero(changes(origin) & ~began_block)
+        if not len(parted):
             break
-    return interleave, common_prefix
+        common_prefix[places.take(parted)] = matched
+        unsettled = _in_blocks_with(parted, began_block)
+        rows, begins_block = rows.take(unsettled), common_prefix.take(places[unsettled]) < depth
+    return _inverse(place), common_prefix
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
+def _in_blocks_with(members: np.ndarray, begins_block: np.ndarray) -> np.ndarray:
+    """All positions of the blocks that hold any of the positions ``members``."""
+    block = np.cumsum(begins_block)
+    is_wanted = np.zeros(block[-1] + 1, bool)
+    is_wanted[block.take(members)] = True
+    return np.flatnonzero(is_wanted.take(block))
 
 
 def starts_earlier(symbols: np.ndarray, length: int, shard_symbols: int) -> np.ndarray:
