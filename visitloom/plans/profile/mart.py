@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitloom.clock import SNAPSHOT, Clock
 from visitloom.operators.joins import enrich
 from visitloom.operators.rows import with_values
+from visitloom.parallel import side_by_side
 from visitloom.plans.profile.activity import first_visit_date, summarize_activity
 from visitloom.plans.profile.demographics import with_age_band, with_all_lookups
 from visitloom.plans.profile.staging import latest_visits, publish_staging, stage_visits
@@ -75,6 +76,9 @@ def profile_mart_build(
     """
     mart = stored_mart(spark, environment_folder(spark, target, environment), rules)
     tables = Warehouse(spark, source)
-    publish_staging(tables, clock, environment)
-    mart.rebuild(tables, clock, with_feeds=False)
+    side_by_side(
+        spark,
+        partial(publish_staging, Warehouse(spark, tables), clock, environment),
+        partial(mart.rebuild, tables, clock, with_feeds=False),
+    )
     return mart.read(catalog_name)

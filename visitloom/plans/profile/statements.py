@@ -6,7 +6,7 @@ same rows. Nothing in it depends on the data at the time of publishing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from visitloom.clock import Clock
 from visitloom.functions.labels import PLAIN_NUMBER
@@ -116,7 +116,8 @@ left join dim_patient on mrn = patient_mrn
 left join population_zipcode_irs on patient_zip_code = zip"""
 
 
-def _sources(tables: Warehouse, names: Iterable[str]) -> str:
+def _sources(tables: Warehouse, names: Sequence[str]) -> str:
+    tables.open_all(names)
     return "with " + ",\n".join(f"{name} as ({tables.statement(name)})" for name in names)
 
 

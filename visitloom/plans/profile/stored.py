@@ -24,6 +24,7 @@ from visitloom.functions.patients import has_status
 from visitloom.operators.changes import apply_changes, last_changes
 from visitloom.operators.joins import join_groups
 from visitloom.operators.rows import stack, with_values
+from visitloom.parallel import side_by_side
 from visitloom.rules import COMPLETED, SCHEDULED
 from visitloom.sources import Warehouse
 from visitloom.sources.schemas import INTENDED_KEYS, PATIENT_KEYS
@@ -73,9 +74,14 @@ class StoredModel:
     ) -> None:
         """Replace the table by a full build, or by ``rows`` if that has already been made."""
         feeds = self._model.feeds if with_feeds else []
-        self.inputs.replace(self._inputs_of(tables, feeds))
-        rows = self._model.build(_with_changes(tables, feeds), clock) if rows is None else rows
-        self.rows.replace(rows, **self._notes(clock))
+        tables.open_all(["appointment", *self._model.lookups, *feeds])
+        current = _with_changes(tables, feeds)
+        built, _ = side_by_side(
+            self._spark,
+            lambda: self._model.build(current, clock) if rows is None else rows,
+            lambda: self.inputs.replace(self._inputs_of(tables, feeds)),
+        )
+        self.rows.replace(built, **self._notes(clock))
 
     def refresh(self, tables: Warehouse, clock: Clock, with_feeds: bool = True) -> None:
         """Redo the patients whom the sources or the clock have affected since the last write.
@@ -86,6 +92,7 @@ class StoredModel:
         notes, feeds = self.rows.version().notes, self._model.feeds if with_feeds else []
         if notes["rules"] != repr(self._model.rules):
             raise SettingsChanged("the table was built under other rules; build it in full again")
+        tables.open_all(["appointment", *self._model.lookups, *feeds])
         stored_clock = Clock(**notes["clock"] | {"as_of": datetime.fromisoformat(notes["as_of"])})
         before = self.inputs.read(self.inputs.version(notes["inputs"]))
         after = self._inputs_of(tables, feeds)

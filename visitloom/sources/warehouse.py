@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from os import PathLike
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from visitloom.parallel import side_by_side
 from visitloom.sources.schemas import SCHEMAS, SchemaError, conform
 from visitloom.storage.files import SharedPath
 from visitloom.storage.views import quoted
@@ -52,6 +54,11 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._prepare(self._open(table), table)
 
+    def open_all(self, tables: Iterable[str]) -> None:
+        """List the files and read the schemas of several tables at once, ahead of their use."""
+        closed = [table for table in dict.fromkeys(tables) if table not in self._opened]
+        side_by_side(self.spark, *(partial(self._open, table) for table in closed))
+
     def statement(self, table: str) -> str:
         """SQL that reads a table under its declared schema, which is checked now."""
         rows, location = self[table], self._location(table)
