@@ -82,8 +82,21 @@ def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_the_query_deletes_later_copies_of_a_lone_short_line(spark, tmp_path):
+    # The documents and their legal notice are made up for this test.
+    notice = "All rights reserved."
+    rows = [(1, f"one\n{notice}"), (2, f"two\n{notice}\n\nend"), (3, "Yes.\nthree\nYes.")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.texts_without_repeated_lines(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, f"one\n{notice}", 2, 0, 1),
+        (2, "two\n\nend", 4, 1, 1),
+        (3, "Yes.\nthree", 3, 1, 1),
+    ]
+
+
 def test_the_query_matches_brute_force(spark, sample):
     rows = pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    results = brute_force(sorted(tuple(row.values()) for row in rows))
+    results = brute_force(sorted(tuple(row.values()) for row in rows), min_lines=1)
     found = queries.texts_without_repeated_lines(spark, sample).drop("longest_repeat")
     assert bag(found) == bag((doc_id, *result) for (doc_id, _), result in results.items())

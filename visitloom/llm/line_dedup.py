@@ -70,16 +70,18 @@ def line_sequences(texts: DataFrame) -> DataFrame:
 def _verdicts(suffixes: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
     """The numbers of each document's ``removed`` lines, and its ``longest_repeat``."""
     successors = suffixes.selectExpr("index - 1 as index", "common as common_after")
-    suffixes = (
-        suffixes.join(_earliest_in_intervals(suffixes, 1, "first_line"), "index", "left")
-        .join(_earliest_in_intervals(suffixes, min_lines, "first_run"), "index", "left")
-        .join(successors, "index", "left")
-    )
-    reaching_here = Window.partitionBy(*ROW_KEY).orderBy("position").rangeBetween(1 - min_lines, 0)
-    in_later_run = F.bool_or(F.isnull("first_run")).over(reaching_here)
-    is_later_long_line = F.isnull("first_line") & (F.col("detail.chars") >= long_line_chars)
+    first_lines = _earliest_in_intervals(suffixes, 1, "first_line")
+    judged = suffixes.join(first_lines, "index", "left").join(successors, "index", "left")
+    goes = F.isnull("first_line")
+    if min_lines > 1:
+        first_runs = _earliest_in_intervals(suffixes, min_lines, "first_run")
+        judged = judged.join(first_runs, "index", "left")
+        in_document = Window.partitionBy(*ROW_KEY).orderBy("position")
+        reaching_here = in_document.rangeBetween(1 - min_lines, 0)
+        in_later_run = F.bool_or(F.isnull("first_run")).over(reaching_here)
+        goes = in_later_run | (goes & (F.col("detail.chars") >= long_line_chars))
     return (
-        suffixes.withColumn("goes", in_later_run | is_later_long_line)
+        judged.withColumn("goes", goes)
         .groupBy(*ROW_KEY)
         .agg(
             F.expr("sort_array(collect_list(if(goes, detail.number, null))) as removed"),

@@ -104,6 +104,6 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines, and long lines, that have occurred before."""
-    remaining = remove_repeated_lines(read_table(spark, folder, "documents"))
+    """Each document without the lines that have occurred before, however short; blank ones stay."""
+    remaining = remove_repeated_lines(read_table(spark, folder, "documents"), min_lines=1)
     return remaining.drop("removed_lines")
