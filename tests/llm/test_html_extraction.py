@@ -38,6 +38,18 @@ def test_the_threshold_admits_a_second_part():
     assert main_text(page) == "\n".join(STORY * 2)
 
 
+@pytest.mark.parametrize("title", [[], ["Title"]])
+@pytest.mark.parametrize("short", ["article", "div"])
+@pytest.mark.parametrize("long", ["article", "div"])
+def test_very_unequal_parts_are_all_kept(long, short, title):
+    headline = "".join(f"<h1>{text}</h1>" for text in title)
+    opening, ending = prose(5, 60), prose(6, 60)
+    page = f"""<div>{LINKS}</div><{short}><p>{opening}</p></{short}>
+        <{long}>{headline}{PARAGRAPHS * 3}</{long}><div>{LINKS}</div>
+        <{short}><p>{ending}</p></{short}><div>Small print</div>"""
+    assert main_text(page) == "\n".join([opening, *title, *STORY * 3, ending])
+
+
 @pytest.mark.parametrize("wrapper", ["article", "div", "main"])
 def test_a_headline_gathers_its_sections_and_leaves_unlabelled_comments(wrapper):
     comment = f"<div><a href=/u>user</a> <time>today</time><p>{prose(8, 25)}</p></div>"

@@ -6,7 +6,8 @@ children's densities have the largest sum holds the article. The lowest density
 it to the body is the threshold that further parts of the article must reach.
 
 Density cannot tell a wordy advert or reader comment from prose, so what the markup itself labels
-as such counts as having no text.
+as such counts as having no text. Outside the main part, a thread of comments without a label is
+known by its form: sibling posts that each open with a link and a time.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from visitloom.llm.batches import in_small_batches
 from visitloom.llm.corpus import text_or_empty
 from visitloom.llm.html_tree import BLOCKS, CONTAINERS, Element, parse
 
-# A further part of the article needs at least this share of the best density and density sum.
-_FURTHER_PART_SHARE = 0.3
 _BYLINE_LINKS = 2
 
 
@@ -92,27 +91,39 @@ def _select_parts(elements: list[Element]) -> tuple[list[Element], float]:
     best = max(rivals, key=lambda element: element.density_sum)
     threshold = min(element.density for element in best.path_to_body())
     main = _whole_article(best, headline)
-    if main.tag == "article":
-        return [main], threshold
 
     parts, pending, above = [], [elements[0]], set(main.path_to_body())
     while pending:
         element = pending.pop()
-        is_strong = (
-            element.density_sum >= _FURTHER_PART_SHARE * best.density_sum
-            and element.density >= _FURTHER_PART_SHARE * main.density
-        )
-        if element in (main, headline) or (is_strong and element not in above):
+        if element in above and element is not main:
+            pending += reversed(element.children())
+        elif element in (main, headline) or element.density >= threshold:
             parts.append(element)
-        else:
-            pending += [
-                child
-                for child in reversed(element.children())
-                if child.density >= threshold or child in above or child is headline
-            ]
+    _label_comments(elements[0], main)
     return parts, threshold
 
 
+def _label_comments(body: Element, main: Element) -> None:
+    """Mark as boilerplate the posts of every thread that lies outside the main part."""
+
+    def is_post(element: Element) -> bool:
+        tags = [child.tag for child in element.children()]
+        is_signed = set(tags[:2]) == {"a", "time"} and not BLOCKS.isdisjoint(tags[2:])
+        return is_signed and element.tag not in ("article", "p") and element not in above
+
+    pending, above = [body], set(main.path_to_body())
+    while pending:
+        element = pending.pop()
+        if element is main or element.boilerplate:
+            continue
+        children = element.children()
+        posts = [child for child in children if is_post(child)]
+        if len(posts) > 1:
+            for post in posts:
+                post.boilerplate = True
+        pending += children
+
+
 def _whole_article(best: Element, headline: Element | None) -> Element:
     """The container of the best element, widened or narrowed to the bounds that the page marks."""
 
