@@ -5,8 +5,18 @@ from math import inf
 
 import pytest
 
-from tests.support import assert_same_rows, at, booking, deliver, rows_of, visit, write_warehouse
-from visitloom import Clock, LiveClock, Rules, Warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    booking,
+    deliver,
+    rows_of,
+    statement_for,
+    visit,
+    write_warehouse,
+)
+from visitloom import SNAPSHOT, Clock, LiveClock, Rules, Warehouse
 from visitloom.plans import profile, steps
 from visitloom.plans.profile.view import deploy_views, publish_profile
 from visitloom.sources.spelling import in_any_case
@@ -36,6 +46,47 @@ def test_another_session_sees_added_and_replaced_files_without_a_refresh(spark,
     assert seen() == [("C", 1, "FALSE"), ("C", 1, "FALSE"), (9,), (0,)]
 
 
+@pytest.fixture
+def steps_of(capsys, configure):
+    """A function that counts a query's scans of the appointments, its shuffles and its sorts."""
+    # An adaptive plan shows which shuffles it reuses only once it has run.
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "2000")
+
+    def count(query):
+        query.explain()
+        plan = capsys.readouterr().out
+        marks = {"scans": "/appointment.parquet", "shuffles": " Exchange hash", "sorts": "Sort ["}
+        return {step: plan.count(mark) for step, mark in marks.items()}
+
+    return count
+
+
+def test_the_deployed_profile_finds_latest_visits_only_if_they_are_read(spark, messy, steps_of):
+    deployed = deploy_views(spark, messy, environment="pruned")
+    assert steps_of(deployed.groupBy("mrn", "12_month_churn").count())["scans"] == 1
+    alone = publish_profile(spark, messy)
+    for wanted in ("true", "age_bucket = 'unknown'"):
+        assert steps_of(deployed.where(wanted)) == steps_of(alone.where(wanted))
+
+
+def test_the_staging_views_share_their_search_for_crowded_numbers(spark, messy, steps_of):
+    deploy_views(spark, messy, environment="paired")
+    views = spark.table("paired_completed_visits"), spark.table("paired_scheduled_visits")
+    apart = sum(steps_of(view)["scans"] for view in views)
+    assert steps_of(views[0].join(views[1], "mrn"))["scans"] == apart - 1
+
+
+@pytest.mark.parametrize("warehouse", ["messy", "empty"])
+def test_deployed_views_keep_nulls_repeats_and_crowded_keys(spark, request, warehouse, as_if_large):
+    source = request.getfixturevalue(warehouse)
+    deploy_views(spark, source, SNAPSHOT, environment=warehouse)
+    for model in (profile.patient_profile, profile.completed_visits, profile.scheduled_visits):
+        view = spark.table(f"{warehouse}_{model.__name__}")
+        assert_matches_sql(view, source, statement_for(model))
+
+
 def test_the_view_equals_the_model_under_other_rules_and_over_dataframes(spark, messy):
     tables = in_any_case(Warehouse(spark, messy))
     clock = Clock(at("2023-11-30 08:00"), lookback_months=20, future_bookings_only=True)

@@ -97,4 +97,5 @@ def scheduled_visits(
 def publish_staging(tables: Warehouse, clock: Clock, environment: str) -> None:
     """Publish ``<environment>_completed_visits`` and ``<environment>_scheduled_visits``."""
     for model in (statements.completed_visits, statements.scheduled_visits):
-        publish_view(tables.spark, f"{environment}_{model.__name__}", model(tables, clock))
+        statement = model(tables, clock, paired=True)
+        publish_view(tables.spark, f"{environment}_{model.__name__}", statement)

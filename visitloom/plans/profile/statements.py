@@ -31,24 +31,36 @@ from visitloom.sources.schemas import ENCOUNTER, INTENDED_KEYS, TIE_BREAKERS
 _NEWEST_FIRST = ", ".join(
     f"{key} nulls last" for key in ("appt_date desc", "csn desc", *TIE_BREAKERS)
 )
+_LATEST_VISIT = (
+    "appt_date",
+    "age",
+    "fin_class_name",
+    "center_name",
+    "visit_prov_id",
+    "visit_provider_name",
+    "visit_provider_type",
+)
 _HOUR = "unix_date(date(appt_date)) * 24L + hour(appt_date)"
 # No more keys than this can each hold that share of the rows, which bounds their broadcast.
 _CROWDED_SHARES = 100_000
 
 
-def completed_visits(tables: Warehouse, clock: Clock) -> str:
-    """The visits, numbered newest first per patient."""
+def completed_visits(tables: Warehouse, clock: Clock, paired: bool = False) -> str:
+    """The visits, numbered newest first per patient. For ``paired``, see ``_crowded``."""
     columns = ", ".join(ENCOUNTER)
     visits = f"select {columns} from appointment where {_is_visit(clock)}"
     moment = "struct(timestamp_ntz '1970-01-01' - appt_date, csn is null, shiftright(~csn, 16))"
-    numbered = _numbered(tables, visits, columns, _NEWEST_FIRST, f"-({_HOUR})", moment)
+    crowded = _crowded(tables, clock, "visits", paired)
+    numbered = _numbered(tables, visits, crowded, columns, _NEWEST_FIRST, f"-({_HOUR})", moment)
     return f"{numbered} select {columns.replace('csn', 'csn as pat_enc_csn_id')}, rn from numbered"
 
 
-def scheduled_visits(tables: Warehouse, clock: Clock) -> str:
-    """The booked times, numbered earliest first per patient."""
-    bookings = f"select mrn, appt_date from appointment where {_is_booking(clock)}"
-    numbered = _numbered(tables, bookings, "mrn, appt_date", "appt_date", _HOUR, "appt_date")
+def scheduled_visits(tables: Warehouse, clock: Clock, paired: bool = False) -> str:
+    """The booked times, numbered earliest first per patient. For ``paired``, see ``_crowded``."""
+    columns = "mrn, appt_date"
+    bookings = f"select {columns} from appointment where {_is_booking(clock)}"
+    crowded = _crowded(tables, clock, "bookings", paired)
+    numbered = _numbered(tables, bookings, crowded, columns, "appt_date", _HOUR, "appt_date")
     return f"{numbered} select mrn, appt_date as next_scheduled_appt, rn from numbered"
 
 
@@ -59,8 +71,13 @@ select mrn, total_visits, int(is_new) as new_patient, {_churn_flags(clock)}
 from ({_activity(clock, "appointment")})"""
 
 
-def patient_profile(tables: Warehouse, clock: Clock, rules: Rules) -> str:
-    """The 44-column profile, from one scan for all counts and one for the latest visit."""
+def patient_profile(
+    tables: Warehouse, clock: Clock, rules: Rules, partial_reads: bool = False
+) -> str:
+    """The 44-column profile, from one scan for all counts and one for the latest visit.
+
+    With ``partial_reads``, a query that uses nothing of the latest visit is spared that scan.
+    """
     marked = """(
         select *, visit_prov_id in (select visit_prov_id from provider_panel) as on_panel
         from appointment where mrn is not null)"""
@@ -81,10 +98,7 @@ def patient_profile(tables: Warehouse, clock: Clock, rules: Rules) -> str:
 activity as ({_activity(clock, marked, counted | {"panel_visits": "on_panel"})}),
 latest as (
     select *, case when age rlike {_text(PLAIN_NUMBER)} then double(age) {odd_age} end as years
-    from (
-        select *, row_number() over (partition by mrn order by {_NEWEST_FIRST}) as recency
-        from appointment where {_is_visit(clock)} and mrn is not null
-    ) where recency = 1
+    from ({_latest_visits(clock, grouped=partial_reads)})
 )
 select mrn, pat_id, patient_name,
     {_first_label(labels, UNKNOWN_AGE)} as age_bucket,
@@ -140,8 +154,43 @@ def _activity(clock: Clock, rows: str, counted: Mapping[str, str] | None = None)
     group by mrn having last_visit is not null"""
 
 
+def _latest_visits(clock: Clock, grouped: bool) -> str:
+    """Each known patient's whole latest visit.
+
+    Spark drops a left join whose columns go unused only if it knows that no key repeats, which it
+    can tell from a grouping but not from a row number. The rows are already partitioned and sorted
+    by patient, so grouping them takes one more pass, but no shuffle or sort.
+    """
+    latest = f"""(
+        select *, row_number() over (partition by mrn order by {_NEWEST_FIRST}) as recency
+        from appointment where {_is_visit(clock)} and mrn is not null
+    ) where recency = 1"""
+    if not grouped:
+        return f"select * from {latest}"
+    columns = ", ".join(f"any_value({column}) as {column}" for column in _LATEST_VISIT)
+    return f"select mrn, {columns} from {latest} group by mrn"
+
+
+def _crowded(tables: Warehouse, clock: Clock, kind: str, paired: bool) -> str:
+    """The record numbers with too many rows of a kind, ``visits`` or ``bookings``, for one task.
+
+    Two ``paired`` views each count both kinds in the same way, so a query that reads both views
+    scans and counts only once.
+    """
+    both = {"visits": _is_visit(clock), "bookings": _is_booking(clock)}
+    kinds = both if paired else {kind: both[kind]}
+    counts = ", ".join(f"count_if({condition}) as {name}" for name, condition in kinds.items())
+    size, least = " + ".join(kinds), crowded_rows(tables.spark)
+    return f"""
+    select crowded_mrn from (
+        select mrn as crowded_mrn, {counts} from appointment where {" or ".join(kinds.values())}
+        group by mrn having {size} >= {least}
+        order by {size} desc, crowded_mrn limit {_CROWDED_SHARES}
+    ) where {kind} >= {least}"""
+
+
 def _numbered(
-    tables: Warehouse, staged: str, columns: str, order: str, coarse: str, fine: str
+    tables: Warehouse, staged: str, crowded: str, columns: str, order: str, coarse: str, fine: str
 ) -> str:
     """A WITH clause that ends in ``numbered``: the staged rows with ``rn``, as ``number_rows``.
 
@@ -151,10 +200,7 @@ def _numbered(
     step, tasks = crowded_rows(tables.spark), shuffle_partitions(tables["appointment"])
     return f"""{_sources(tables, ["appointment"])},
 staged as ({staged}),
-crowded as (
-    select * from (select mrn as crowded_mrn, count(*) as size from staged group by mrn)
-    where size >= {step} order by size desc, crowded_mrn limit {_CROWDED_SHARES}
-),
+crowded as ({crowded}),
 folded as (
     select /*+ broadcast(crowded) */ {columns}, count(*) as copies,
         struct(mrn, {coarse} as coarse, {fine} as fine) as slice

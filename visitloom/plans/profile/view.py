@@ -75,12 +75,15 @@ def publish_profile(
     clock: Clock | None = None,
     rules: Rules = STANDARD_RULES,
     view: str = PROFILE_VIEW,
+    partial_reads: bool = False,
 ) -> DataFrame:
     """Publish the profile as a catalog view that follows the source files, and read it.
 
-    Without an as-of time, each read is as of the time of that read.
+    Without an as-of time, each read is as of the time of that read. ``partial_reads`` saves a scan
+    for queries that use nothing of the latest visit, and costs the others a pass over the patients.
     """
-    statement = statements.patient_profile(Warehouse(spark, source), clock or LiveClock(), rules)
+    tables = Warehouse(spark, source)
+    statement = statements.patient_profile(tables, clock or LiveClock(), rules, partial_reads)
     publish_view(spark, view, statement)
     return spark.table(view)
 
@@ -99,7 +102,8 @@ def deploy_views(
     """
     tables = Warehouse(spark, source)
     publish_staging(tables, clock or LiveClock(), environment)
-    return publish_profile(spark, tables, clock, rules, f"{environment}_{PROFILE_VIEW}")
+    view = f"{environment}_{PROFILE_VIEW}"
+    return publish_profile(spark, tables, clock, rules, view, partial_reads=True)
 
 
 def profile_view(
