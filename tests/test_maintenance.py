@@ -22,6 +22,7 @@ from visitloom import FEED_END, SNAPSHOT, Rules, Warehouse
 from visitloom.operators.changes import apply_changes
 from visitloom.plans import maintenance, profile, quality, retention
 from visitloom.plans.maintenance.refresh import reload_profile_lookups
+from visitloom.sources.schemas import TIE_BREAKERS
 from visitloom.storage import KeyedTable, SettingsChanged, StoredTable
 
 
@@ -41,6 +42,18 @@ def test_a_stopped_mart_build_leaves_the_old_mart_and_a_rerun_replaces_it(spark,
         assert_matches_sql(spark.table(f"prod_{model.__name__}"), messy, statement_for(model))
 
 
+def test_the_mart_settles_tied_visits_as_the_profile_does(spark, tmp_path):
+    rows = [
+        visit(column, None, "2024-01-01", **{"age": age, column: value})
+        for column in TIE_BREAKERS
+        for age, value in [("1", None), ("30", "9"), ("80", "8")]
+    ]
+    source = write_warehouse(tmp_path, appointment=rows)
+    mart = profile.patient_profile_mart(spark, source)
+    whole = profile.patient_profile(spark, source)
+    assert_same_rows(rows_of(mart), rows_of(whole.select(*mart.columns)))
+
+
 def test_the_marts_name_in_the_catalog_follows_each_build(spark, messy, empty, tmp_path):
     for source in (messy, empty):
         mart = profile.profile_mart_build(
@@ -234,14 +247,42 @@ def test_later_deliveries_are_stored_once_whatever_their_load_time(spark, tmp_pa
     assert_matches_sql(table.read().drop("appt_month", "increment_day"), source, "from appointment")
 
 
-def test_a_repeated_or_stopped_run_is_logged_once(spark, messy, tmp_path):
-    with stopping_at_commit(6):
+@pytest.mark.parametrize("commit", [6, 7], ids=["before its rows", "before its entry"])
+def test_a_repeated_or_stopped_run_is_logged_once(spark, messy, tmp_path, commit):
+    with stopping_at_commit(commit):
         maintenance.mart_run_history(spark, messy, target=tmp_path, environment="logged")
     check(spark, maintenance.mart_run_history, messy, tmp_path, environment="logged")
     latest = statement_for(maintenance.mart_incremental_refresh)
     assert_matches_sql(spark.table("logged_patient_mart"), messy, latest)
 
 
+def test_a_series_of_runs_sees_reloaded_lookups_odd_rows_and_moved_cutoffs(spark, tmp_path):
+    rows = [*[visit("A", 1, "2024-01-01")] * 2, visit(None, 2, "2021-01-15"), visit("B", 3, None)]
+    source = write_warehouse(tmp_path / "in", appointment=rows)
+
+    def logged(*days):
+        runs = tuple(f"incremental={day}" for day in days)
+        log = maintenance.mart_run_history(spark, source, runs, target=tmp_path)
+        return rows_of(log.select("run_no", "mrn", "pat_id", "total_visits", "row_delta"))
+
+    logged("2024-02-01")
+    deliver(source, "dim_patient", [{"patient_mrn": "A", "pat_id": "P"}, {"pat_id": "Q"}])
+    logged("2024-02-02", "2024-01-31")
+    logged("2024-02-03", "2024-02-04")
+    deliver(source, "patient", [{"mrn": "A"}] * 2)
+    assert_same_rows(
+        logged("2024-02-05"),
+        [
+            (1, "A", None, 2, 1),
+            (2, "A", None, 2, -1),
+            (2, "A", "P", 2, 1),
+            (3, None, None, 1, 1),
+            (4, None, None, 1, -1),
+            (6, "A", "P", 2, 1),
+        ],
+    )
+
+
 def test_a_backfill_finishes_missing_months_and_rebuilds_only_those_asked(spark, messy, tmp_path):
     job = maintenance.monthly_snapshot_backfill
     table = StoredTable(spark, tmp_path / "patient_snapshot", partition_by="snapshot_date")

@@ -81,6 +81,17 @@ def test_no_join_compares_all_pairs_and_no_row_passes_through_python(plan_of, jo
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan_of(job))
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
@@ -93,15 +104,14 @@ def test_no_join_compares_all_pairs_and_no_row_passes_through_python(plan_of, jo
         (maintenance.profile_incremental_refresh, 4),
     ],
 )
-def test_scans_of_the_appointments_over_all_steps_of_a_job(plan_of, monkeypatch, job, scans):
-    write = DataFrameWriter.parquet
+def test_scans_of_the_appointments_over_all_steps_of_a_job(plan_of, explained_writes, job, scans):
+    assert len(appointment_scans(plan_of(job))) == scans
 
-    def explain_and_write(writer, *arguments, **options):
-        writer._df.explain()
-        write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    assert len(appointment_scans(plan_of(job))) == scans
+def test_a_series_of_runs_scans_appointments_and_checksums_lookups_once(plan_of, explained_writes):
+    plans = plan_of(maintenance.mart_run_history)
+    assert len(appointment_scans(plans)) == 1
+    assert plans.count("xxhash64(") == len([*PATIENT_KEYS, "population_zipcode_irs"])
 
 
 def test_labels_in_any_case_take_no_regular_expression(plan_of):

mart_run_history: do the work that its runs share only once

Symptom: Four runs over the same sources scanned all appointments eight times and took the same lookup checksums four times.
Evidence: Of 38,460,247 rows read, 20.3 million were appointments and about 7 million went into taking and comparing checksums.
Fix: The runs of one call share one scratch table of completed visits and one record of the lookups, and compare only their feeds; the mart sorts just the columns that decide the latest age, so the denser visits do not enlarge its sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1299 -> 1184 s, shuffle 4.93 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1045 -> 977 MB; at 6 GB of input CPU 6960 -> 5098 s, shuffle 93.12 -> 62.11 GB, spill 0.71 -> 0.00 GB, read 33.94 -> 20.31 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 1243 -> 706 MB; with hot keys, at 1 GB of input CPU 1454 -> 1127 s, shuffle 4.59 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1003 -> 969 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,19 @@ def mart_run_history(
 ) -> DataFrame:
     """Take the mart through runs, given as ``<mode>=<as-of time>``, and list what each changed.
 
-    The catalog name, by default ``<environment>_patient_mart``, shows the latest run.
+    The catalog name, by default ``<environment>_patient_mart``, shows the latest run. Several
+    runs in one call share one pass over the appointments and one set of lookup checksums.
     """
     tables, folder = Warehouse(spark, source), environment_folder(spark, target, environment)
-    for run in runs:
-        mode, _, as_of = run.partition("=")
-        clock = Clock(datetime.fromisoformat(as_of))
-        run_mart(tables, folder, mode, clock, catalog_name or f"{environment}_{MART_TABLE}", rules)
-    return _run_log(spark, folder).read()
+    mart, log = stored_mart(spark, folder, rules), _run_log(spark, folder)
+    catalog_name = catalog_name or f"{environment}_{MART_TABLE}"
+    schedule, logged = [_parse_run(run) for run in runs], log.version().notes.get("runs", [])
+    due = [clock for mode, clock in schedule if _run_name(mode, clock) not in logged]
+    in_series = len(due) > 1
+    with mart.series(tables, due) if in_series else nullcontext(tables) as sources:
+        for mode, clock in schedule:
+            run_mart(sources, folder, mode, clock, catalog_name, rules, in_series)
+    return log.read()
 
 
 def run_mart(
@@ -52,23 +58,25 @@ def run_mart(
     clock: Clock,
     catalog_name: str,
     rules: Rules = STANDARD_RULES,
+    in_series: bool = False,
 ) -> None:
     """Make one ``full`` or ``incremental`` run on the changes made by ``clock``, and log it.
 
     A run that is in the log is not made again. One that was stopped before its entry is made again
-    to the same rows, and then compared with the mart as of the last entry.
+    to the same rows, and then compared with the mart as of the last entry. ``in_series`` says that
+    the tables come from the mart's ``series``.
     """
     if mode not in ("full", "incremental"):
         raise ValueError(f"a run is 'full' or 'incremental', not {mode!r}")
     mart, log = stored_mart(tables.spark, folder, rules), _run_log(tables.spark, folder)
-    notes, run = log.version().notes, f"{mode}={clock.as_of.isoformat()}"
+    notes, run = log.version().notes, _run_name(mode, clock)
     runs = notes.get("runs", [])
     if run in runs:
         return
 
     made = {feed: tables[feed].where(F.col("changed_at") <= clock.now) for feed in FEEDS}
     write = mart.refresh if mode == "incremental" and mart.rows.exists() else mart.rebuild
-    write(Warehouse(tables.spark, tables, **made), clock, with_feeds=True)
+    write(Warehouse(tables.spark, tables, **made), clock, with_feeds=True, in_series=in_series)
 
     after = mart.read(catalog_name)
     before = mart.rows.read(notes["mart_version"]) if runs else after.limit(0)
@@ -83,5 +91,14 @@ def run_mart(
     log.append(entries, runs=[*runs, run], mart_version=mart.rows.version().number)
 
 
+def _parse_run(run: str) -> tuple[str, Clock]:
+    mode, _, as_of = run.partition("=")
+    return mode, Clock(datetime.fromisoformat(as_of))
+
+
+def _run_name(mode: str, clock: Clock) -> str:
+    return f"{mode}={clock.as_of.isoformat()}"
+
+
 def _run_log(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{MART_TABLE}_runs")

@@ -17,9 +17,12 @@ from visitloom.plans.profile.staging import latest_visits, publish_staging, stag
 from visitloom.plans.profile.stored import Model, StoredModel
 from visitloom.rules import COMPLETED, STANDARD_RULES, Rules
 from visitloom.sources import Source, Warehouse
+from visitloom.sources.schemas import TIE_BREAKERS
 from visitloom.storage import output_folder
 
 MART_TABLE = "patient_mart"
+# Of the latest visit the mart needs only the age, which no later tie-breaker can change.
+_DECIDES_AGE = ["mrn", "appt_date", "csn", *TIE_BREAKERS[: TIE_BREAKERS.index("age") + 1]]
 
 
 def build_mart(tables: Warehouse, clock: Clock, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -31,7 +34,7 @@ def build_mart(tables: Warehouse, clock: Clock, rules: Rules = STANDARD_RULES) -
     totals = summarize_activity(visits, clock).selectExpr(
         "mrn", "total_visits", "nvl2(mrn, first_visit, null) as first_visit"
     )
-    ages = with_age_band(latest_visits(with_values(visits, "mrn")), rules)
+    ages = with_age_band(latest_visits(with_values(visits, "mrn").select(*_DECIDES_AGE)), rules)
     return with_all_lookups(enrich(totals, ages, "mrn"), tables).select(
         "mrn", "pat_id", "age_bucket", "age_bucket_order", "total_visits", first_visit_date()
     )

@@ -11,9 +11,11 @@ The appointments themselves are taken to change only through their feed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +71,31 @@ class StoredModel:
         self.inputs = StoredTable(spark, f"{path}/inputs")
         self._spark, self._model = spark, model
 
+    @contextmanager
+    def series(self, tables: Warehouse, clocks: Sequence[Clock]) -> Iterator[Warehouse]:
+        """Do once what is the same for several writes that differ only in clock and feeds.
+
+        The lookups are recorded, and the appointments that the model reads at any of the clocks
+        are set aside. Each write in the block takes the yielded sources and ``in_series=True``.
+        """
+        tables.open_all(["appointment", *self._model.lookups])
+        self.inputs.replace(self._inputs_of(tables, feeds=[]))
+        notes = self.rows.version().notes
+        if "clock" in notes:
+            # A refresh must also see the appointments that have left the lookback since then.
+            clocks = [*clocks, _noted_clock(notes)]
+        earliest = min(clocks, key=lambda clock: clock.first_of_month(-clock.lookback_months))
+        with scratch_tables(self._spark) as keep:
+            read = keep(tables["appointment"].where(self._is_read_from(earliest.lookback_start)))
+            yield Warehouse(self._spark, tables, appointment=read)
+
     def rebuild(
-        self, tables: Warehouse, clock: Clock, with_feeds: bool, rows: DataFrame | None = None
+        self,
+        tables: Warehouse,
+        clock: Clock,
+        with_feeds: bool,
+        rows: DataFrame | None = None,
+        in_series: bool = False,
     ) -> None:
         """Replace the table by a full build, or by ``rows`` if that has already been made."""
         feeds = self._model.feeds if with_feeds else []
@@ -79,11 +104,13 @@ class StoredModel:
         built, _ = side_by_side(
             self._spark,
             lambda: self._model.build(current, clock) if rows is None else rows,
-            lambda: self.inputs.replace(self._inputs_of(tables, feeds)),
+            lambda: self._record(tables, feeds, in_series),
         )
         self.rows.replace(built, **self._notes(clock))
 
-    def refresh(self, tables: Warehouse, clock: Clock, with_feeds: bool = True) -> None:
+    def refresh(
+        self, tables: Warehouse, clock: Clock, with_feeds: bool = True, in_series: bool = False
+    ) -> None:
         """Redo the patients whom the sources or the clock have affected since the last write.
 
         Raises:
@@ -93,14 +120,13 @@ class StoredModel:
         if notes["rules"] != repr(self._model.rules):
             raise SettingsChanged("the table was built under other rules; build it in full again")
         tables.open_all(["appointment", *self._model.lookups, *feeds])
-        stored_clock = Clock(**notes["clock"] | {"as_of": datetime.fromisoformat(notes["as_of"])})
+        stored_clock = _noted_clock(notes)
         before = self.inputs.read(self.inputs.version(notes["inputs"]))
-        after = self._inputs_of(tables, feeds)
-        if stored_clock == clock and _differences(before, after).isEmpty():
+        if stored_clock == clock and _differences(before, self._inputs_of(tables, feeds)).isEmpty():
             return
-        self.inputs.replace(after)
+        self._record(tables, feeds, in_series)
         with scratch_tables(self._spark) as keep:
-            changed = keep(_differences(before, self.inputs.read()))
+            changed = keep(self._changed_since(notes["inputs"]))
             affected = keep(self._affected(tables, feeds, changed, stored_clock, clock))
             current = _with_changes(tables, feeds)
             theirs = current["appointment"].where(self._is_read_from(clock.lookback_start))
@@ -124,14 +150,29 @@ class StoredModel:
             "rules": repr(self._model.rules),
         }
 
-    def _inputs_of(self, tables: Warehouse, feeds: Sequence[str]) -> DataFrame:
+    def _record(self, tables: Warehouse, feeds: Sequence[str], in_series: bool) -> None:
+        """Write the record of the inputs. In a series, its part on the lookups stays as it is."""
+        write = self.inputs.replace_appended if in_series else self.inputs.replace
+        write(self._inputs_of(tables, feeds, with_lookups=not in_series))
+
+    def _changed_since(self, number: int) -> DataFrame:
+        """How the record differs from an earlier one. A folder that is in both is not read."""
+        old, new = self.inputs.version(number), self.inputs.version()
+        before = replace(old, folders=[name for name in old.folders if name not in new.folders])
+        after = replace(new, folders=[name for name in new.folders if name not in old.folders])
+        return _differences(self.inputs.read(before), self.inputs.read(after))
+
+    def _inputs_of(
+        self, tables: Warehouse, feeds: Sequence[str], with_lookups: bool = True
+    ) -> DataFrame:
         """The ``state`` of each ``key`` of each ``source``: a change id, or a checksum of rows."""
 
         def states(rows: DataFrame, source: str, key: str, state: Column) -> DataFrame:
             return with_values(rows, key).select(F.lit(source), F.col(key).cast("string"), state)
 
         parts = [self._spark.sql("select '', '', 0L limit 0")]
-        for name, columns in self._model.lookups.items():
+        lookups = self._model.lookups if with_lookups else {}
+        for name, columns in lookups.items():
             checksum = F.xxhash64(F.to_json(F.struct(_LOOKUP_KEYS[name], *columns)))
             parts.append(states(tables[name], name, _LOOKUP_KEYS[name], checksum))
         for feed in feeds:
@@ -184,6 +225,10 @@ class StoredModel:
         return stack(cause.select("mrn") for cause in causes).distinct()
 
 
+def _noted_clock(notes: Mapping[str, Any]) -> Clock:
+    return Clock(**notes["clock"] | {"as_of": datetime.fromisoformat(notes["as_of"])})
+
+
 def _fed_table(feed: str) -> str:
     return feed.removesuffix("_change")
 
