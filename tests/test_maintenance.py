@@ -205,6 +205,21 @@ def test_merging_twice_changes_nothing_and_keyless_changes_are_set_aside(spark,
     assert_matches_sql(quarantine, messy, keyless)
 
 
+def test_current_encounters_keep_whole_rows_and_exact_load_times(spark, tmp_path):
+    # Two of these times are skipped or repeated by the clocks of the session's zone.
+    times = [None, "0001-01-02", "2024-03-10 02:30", "2023-11-05 01:30", "9999-12-30 23:59:59.9999"]
+    rows = [
+        *(visit("alone", csn, None, loaded_at=time) for csn, time in enumerate(times)),
+        *(visit("reloaded", 10, time, loaded_at=time) for time in times),
+        *(visit("unnumbered", None, None, loaded_at=time) for time in times * 2),
+        *(visit(mrn, 11, None, age=age) for mrn, age in [(None, "1"), ("", None), ("A", "2")]),
+        *[{}] * 2,
+    ]
+    source = write_warehouse(tmp_path / "in", appointment=rows[::2])
+    deliver(source, "appointment", rows[1::2])
+    check(spark, maintenance.encounter_dedup, source, tmp_path)
+
+
 def test_daily_appends_resume_and_leave_other_months_alone(spark, tmp_path):
     source = write_warehouse(
         tmp_path / "in",

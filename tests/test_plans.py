@@ -114,6 +114,12 @@ def test_a_series_of_runs_scans_appointments_and_checksums_lookups_once(plan_of,
     assert plans.count("xxhash64(") == len([*PATIENT_KEYS, "population_zipcode_irs"])
 
 
+def test_encounters_are_folded_before_a_shuffle_of_each_value_once(plan_of, explained_writes):
+    plan = plan_of(maintenance.encounter_dedup)
+    (shuffled,) = re.findall(r"functions=\[partial_.*", plan)
+    assert len(re.findall(r" mrn#", shuffled)) == 1 and plan.count("Exchange") == 1
+
+
 def test_labels_in_any_case_take_no_regular_expression(plan_of):
     assert "RLIKE" not in plan_of(profile.visit_totals_any_case)
 

encounter_dedup: shuffle each row's values once instead of twice

Symptom: Deduplicating 47 MB of appointments shuffled 628 MB.
Evidence: The partial min_by carried every row as its value and again as its sort key, and 2,501,649 of 2,532,605 rows reached the shuffle.
Fix: Take the least sort key, which already holds every value, and read the row back from it; repeats are still folded before the shuffle and nothing is broadcast.
Effect: at 1 GB of input CPU 679 -> 611 s, shuffle 6.32 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.22 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 2817 -> 2371 s, shuffle 37.89 -> 22.64 GB, spill 14.91 -> 14.46 GB, read 9.24 -> 9.24 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 679 -> 547 s, shuffle 6.24 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.19 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -43,16 +43,21 @@ def current_encounters(appointment: DataFrame) -> DataFrame:
     """The last-loaded whole row of each encounter, with the ``source_rows`` it stands for.
 
     Rows without an encounter number are merged only with their exact copies. It takes one scan,
-    and repeats are folded before the shuffle.
+    and repeats are folded before the shuffle. The sort key holds every value of a row, so only the
+    key is shuffled and the row is read back from it.
     """
     others = [column for column in appointment.columns if column not in ("csn", "loaded_at")]
-    order = [reversed_time("loaded_at"), *map(F.col, others)]
+    order = map(F.col, ["loaded_at", *others])
     last_loaded_first = F.struct(*(part for value in order for part in (value.isNull(), value)))
     whole_row = F.struct(*appointment.columns)
     return (
-        appointment.groupBy("csn", F.when(F.isnull("csn"), whole_row).alias("unnumbered"))
-        .agg(F.min_by(whole_row, last_loaded_first).alias("row"), F.count("*").alias("source_rows"))
-        .select("row.*", "source_rows")
+        appointment.withColumn("loaded_at", reversed_time("loaded_at"))
+        .groupBy("csn", F.when(F.isnull("csn"), whole_row).alias("unnumbered"))
+        .agg(F.min(last_loaded_first).alias("row"), F.count("*").alias("source_rows"))
+        .select("csn", "row.*", "source_rows")
+        # Reversing a time twice gives the time itself.
+        .withColumn("loaded_at", reversed_time("loaded_at"))
+        .select(*appointment.columns, "source_rows")
     )
 
 
